@@ -225,11 +225,9 @@ class RangedOrder:
         return tails
 
 
-def assign_ids(
-    rows: DataFrame, order: Sequence[str], name: str, *, start: int = 1, size: int | None = None
-) -> DataFrame:
+def assign_ids(rows: DataFrame, order: Sequence[str], name: str, *, start: int = 1) -> DataFrame:
     """Number rows without gaps in the given order, however they are partitioned."""
-    ranged = RangedOrder(rows, order, size=size)
+    ranged = RangedOrder(rows, order)
     return ranged.rows.withColumn(name, ranged.position() + (start - 1)).drop(RANGE)
 
 

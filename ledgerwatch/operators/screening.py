@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.rules import Rule, reason_per_rule
+from ledgerwatch.functions.rules import Rule, fired_count, reason_per_rule
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.ordering import assign_ids
-from ledgerwatch.schema import FRAUD_LOG, PENDING, RECEIVER, SENDER
+from ledgerwatch.operators.ordering import RangedOrder
+from ledgerwatch.schema import PENDING, RECEIVER, SENDER
 
 
 def with_sender_status(rows: DataFrame, accounts: DataFrame, how: str, **spread) -> DataFrame:
@@ -47,15 +47,25 @@ def with_parties(
     return with_method(rows, methods, "left", **spread)
 
 
-def raise_flags(transfers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One pending flag, timed like its transfer, for each rule that fires; `rule` is its place."""
-    fired = F.posexplode(F.array(*reason_per_rule(rules))).alias("rule", "reason")
-    return transfers.select(
-        "txn_id", fired, F.col("txn_time").alias("fraud_time"), F.lit(PENDING).alias("case_status")
-    ).where("reason IS NOT NULL")
+def flagged_in_id_order(transfers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The transfers on which a rule fires, with `flag_count` and its running total `flags_so_far`."""
+    flagged = transfers.withColumn("flag_count", fired_count(rules)).where("flag_count > 0")
+    ranged = RangedOrder(flagged, ["txn_id"])
+    return ranged.rows.withColumn("flags_so_far", *ranged.running_sums(F.col("flag_count")))
 
 
-def log_entries(flags: DataFrame, last_fraud_id: int, *, size: int | None = None) -> DataFrame:
-    """Fraud log rows for raised flags, numbered on by `txn_id` and then in rule order."""
-    numbered = assign_ids(flags, ["txn_id", "rule"], "fraud_id", start=last_fraud_id + 1, size=size)
-    return numbered.select(*FRAUD_LOG.columns)
+def log_entries(flagged: DataFrame, rules: Sequence[Rule], last_fraud_id: int) -> DataFrame:
+    """One pending fraud log row, timed like its transfer, for each rule that fires.
+
+    They are numbered on from `last_fraud_id` by the transfers' `flags_so_far`, then in rule order.
+    """
+    fired = F.posexplode(F.array_compact(F.array(*reason_per_rule(rules)))).alias("place", "reason")
+    first_id = F.col("flags_so_far") - F.col("flag_count") + (last_fraud_id + 1)
+    entries = flagged.where("flag_count > 0").select("*", fired)
+    return entries.select(
+        (first_id + F.col("place")).alias("fraud_id"),
+        "txn_id",
+        "reason",
+        F.col("txn_time").alias("fraud_time"),
+        F.lit(PENDING).alias("case_status"),
+    )

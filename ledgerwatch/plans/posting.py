@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits, Rule, fired_count, standard_rules
 from ledgerwatch.operators.admission import POSTED, admit_transfers
-from ledgerwatch.operators.screening import log_entries, raise_flags
+from ledgerwatch.operators.screening import flagged_in_id_order, log_entries
 from ledgerwatch.schema import FRAUD_LOG, INCOMING_TRANSFERS, TRANSFERS
 from ledgerwatch.sources.books import Books, append_rows, quarantine
 from ledgerwatch.sources.output import APPEND, Write
@@ -60,7 +60,7 @@ def posting_writes(books: Books, offered: DataFrame, rules: Sequence[Rule]) -> l
     judged = admit_transfers(offered, ledger.transfers, ledger.accounts, ledger.methods)
     posted = F.col("outcome") == POSTED
     last_fraud_id = books.last_id(FRAUD_LOG)
-    flags = log_entries(raise_flags(judged.where(posted), rules), last_fraud_id)
+    flags = log_entries(flagged_in_id_order(judged.where(posted), rules), rules, last_fraud_id)
     flag_count = F.when(posted, fired_count(rules)).alias("flag_count")
     return [
         append_rows(TRANSFERS, judged.where(posted)),

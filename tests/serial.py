@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from ledgerwatch import Ledger
 from tests.builders import read_records
+from tests.compare import assert_same_rows
 
 LIMITS = {
     "UPI": (100_000, "UPI > 1 Lakh"),
@@ -96,3 +98,9 @@ class SerialLedger:
 
 def _holds_less(account: dict, amount) -> bool:
     return account["balance"] is not None and account["balance"] < amount
+
+
+def assert_same_ledger(ledger: Ledger, serial: SerialLedger) -> None:
+    assert_same_rows(ledger.accounts, serial.accounts.values())
+    assert_same_rows(ledger.transfers, serial.transfers)
+    assert_same_rows(ledger.fraud_log, serial.fraud_log)
