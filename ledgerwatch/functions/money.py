@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.schema import MONEY_TOTAL
+from ledgerwatch.schema import MONEY, MONEY_TOTAL
 
 Amount = Decimal | int
 
@@ -22,6 +22,11 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
+def from_cents(count: Column) -> Column:
+    """The amount for a count of cents."""
+    return (count * CENT).cast(MONEY)
+
+
 def total_cents(total_amount: Column) -> Column:
     """A sum of amounts as a count of cents."""
     return (total_amount * 100).cast("decimal(24,0)")

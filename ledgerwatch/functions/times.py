@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# The reporting date used when a caller gives none. Nothing reads the clock, so reruns agree.
+# The reporting date, and the end of the models' training period, when a caller gives none.
+# Nothing reads the clock, so reruns agree.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
+DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 _AFTER_ALL_TIMES = 2**63 - 1
 

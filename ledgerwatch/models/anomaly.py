@@ -34,19 +34,19 @@ def transfer_anomaly_scores(
     The fraud log serves only to judge the scores against confirmed cases.
     """
     ledger = open_ledger(spark, source)
-    transfers = _with_context(ledger)
     traits = _traits()
+    bins = (value.alias(name) for name, value in traits.items())
+    binned = stage(_with_context(ledger).select("txn_id", *bins))
 
     def fit() -> DataFrame:
-        binned = transfers.select(*(bins.alias(name) for name, bins in traits.items()))
         return binned.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count()
 
     def score(model: DataFrame) -> DataFrame:
         histograms: dict[str, dict[int, int]] = {name: {} for name in traits}
         for trait, number, count in sorted(model.collect()):
             histograms[trait][number] = count
-        rarity = sum(_rarity(bins, histograms[name]) for name, bins in traits.items())
-        return transfers.select("txn_id", rarity.alias("anomaly_score"))
+        rarity = sum(_rarity(F.col(name), histogram) for name, histogram in histograms.items())
+        return binned.select("txn_id", rarity.alias("anomaly_score"))
 
     def outcomes(scores: DataFrame) -> DataFrame:
         cases = ledger.fraud_log.where(F.col("case_status") == CONFIRMED)

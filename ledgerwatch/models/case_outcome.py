@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import standard_rules
-from ledgerwatch.functions.times import instant, utc_hour
+from ledgerwatch.functions.times import DEFAULT_CUTOFF, instant, utc_hour
 from ledgerwatch.models import logistic
 from ledgerwatch.models.workflow import fit_score_and_judge
 from ledgerwatch.operators.joins import lookup
@@ -18,8 +18,6 @@ from ledgerwatch.sources.books import LedgerSource, open_ledger
 from ledgerwatch.sources.output import Output
 from ledgerwatch.sources.staging import stage, staging_scope
 
-DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
-
 
 @staging_scope()
 def predict_case_outcome(

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits
-from ledgerwatch.functions.times import DAY, instant
+from ledgerwatch.functions.times import DAY, DEFAULT_CUTOFF, instant
 from ledgerwatch.models import logistic
-from ledgerwatch.models.case_outcome import DEFAULT_CUTOFF
 from ledgerwatch.models.workflow import fit_score_and_judge
 from ledgerwatch.operators.screening import with_method
 from ledgerwatch.schema import INACTIVE, SENDER

@@ -15,12 +15,11 @@ import json
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType
 
 from ledgerwatch.operators.joins import sample_keys, shuffle_partitions
 
@@ -31,27 +30,23 @@ _RANGES_PER_PARTITION = 8
 _SAMPLE_ROWS_PER_RANGE = 16
 
 
-@dataclass
-class _RangeSums:
-    """Per range, a value's sum over all rows and over the groups on its lower and upper cut."""
+class _Carried(NamedTuple):
+    """Per range, a value's sum over the rows in other ranges that bear on it."""
 
     kind: DataType
-    whole: list
-    head: list
-    tail: list
-
-    def before_each_range(self) -> list:
-        return [0, *accumulate(self.whole[:-1])]
+    group_before: list
+    ties_before: list
+    ties_after: list
 
 
 class RangedOrder:
-    """Rows sorted by `group` and then `order`, cut into ranges.
+    """Rows sorted by `order` within each `group`, cut into ranges.
 
-    The key columns must be numeric and never null, and rows that agree in all of them must be
-    interchangeable. Select the columns that the methods return from `self.rows`. Each method reads
-    the rows once more, so stage them first if they are costly to compute.
+    All key columns must be integers and never null. Select the columns that the methods return
+    from `self.rows`. Each method reads the rows once more, so stage them first if they are costly.
 
     Args:
+        spread_by: where many rows may tie in `order`, a column by which to cut through them.
         like: a frame with the same keys that is cheaper to read. It is sampled in their place.
         size: the number of rows, if it is known already.
         ranges: how many ranges to cut; by default several for each shuffle partition.
@@ -63,55 +58,49 @@ class RangedOrder:
         order: Sequence[str],
         group: Sequence[str] = (),
         *,
+        spread_by: str | None = None,
         like: DataFrame | None = None,
         size: int | None = None,
         ranges: int | None = None,
     ):
-        self._group, self._order, self._keys = list(group), list(order), [*group, *order]
-        self._schema = rows.schema
+        self._group, self._order, self._tie = list(group), list(order), [*group, *order]
+        self._keys = [*self._tie, spread_by] if spread_by else self._tie
         keys = (rows if like is None else like).select(*self._keys)
+        if not all(isinstance(key.dataType, IntegralType) for key in keys.schema):
+            raise TypeError(f"sort keys must be integers, not {keys.schema.simpleString()}")
         self.size = keys.count() if size is None else size
         if ranges is None:
             ranges = min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(self.size))
         self._cuts = _choose_cuts(keys, self.size, min(ranges, MAX_RANGES))
-        self._cut_groups = [cut[: len(group)] for cut in self._cuts]
         self.rows = self._with_range(rows)
 
     def position(self) -> Column:
-        """Each row's number within its group, from 1."""
-        (counts,) = self._sums(F.lit(1))
-        return F.row_number().over(self._window()) + self._from_earlier_ranges(counts)
+        """Each row's number within its group, from 1, like `row_number`."""
+        (counts,) = self._carried(F.lit(1))
+        earlier = self._on_lower_cut(self._group, counts.group_before, counts.kind)
+        return F.row_number().over(self._window()) + earlier.otherwise(0)
+
+    def rank(self) -> Column:
+        """One more than the number of strictly earlier rows in the group, like `rank`."""
+        (counts,) = self._carried(F.lit(1))
+        earlier = self._on_lower_cut(self._group, counts.group_before, counts.kind)
+        tied = self._on_lower_cut(self._tie, counts.ties_before, counts.kind)
+        return F.rank().over(self._window()) + earlier.otherwise(0) - tied.otherwise(0)
 
     def running_sums(self, *values: Column) -> list[Column]:
-        """For each value, its sum over the row's group up to and including the row."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """For each never-null value, its sum over the group up to the row and all tied with it."""
         return [
-            F.sum(value).over(so_far) + self._from_earlier_ranges(sums)
-            for value, sums in zip(values, self._sums(*values))
-        ]
-
-    def rows_before_group(self) -> Column:
-        """How many rows all earlier groups hold: a rank from 0, in which a group's rows tie."""
-        (counts,) = self._sums(F.lit(1))
-        in_range = F.rank().over(Window.partitionBy(RANGE).orderBy(*self._group)) - 1
-        before_range = _by_range(counts.before_each_range(), counts.kind)
-        return before_range + in_range - self._from_earlier_ranges(counts)
-
-    def sums_through_group(self, *values: Column) -> list[Column]:
-        """For each value, its sum over all earlier groups and the whole of the row's own."""
-        through_group = Window.partitionBy(RANGE).orderBy(*self._group)
-        return [
-            _by_range(sums.before_each_range(), sums.kind)
-            + F.sum(value).over(through_group)
-            + self._from_later_ranges(sums)
-            for value, sums in zip(values, self._sums(*values))
+            F.sum(value).over(self._window())
+            + self._on_lower_cut(self._group, sums.group_before, sums.kind).otherwise(0)
+            + self._on_upper_cut(self._tie, sums.ties_after, sums.kind).otherwise(0)
+            for value, sums in zip(values, self._carried(*values))
         ]
 
     def lags(self, column: str, depth: int) -> list[Column]:
         """A never-null column's values 1 to `depth` rows earlier in the group, or else null."""
         window = self._window()
         carried = self._latest_before_range(column, depth)
-        place = F.row_number().over(window)
+        place = F.row_number().over(window) if depth > 1 else F.lit(1)
         return [
             F.coalesce(F.lag(column, steps).over(window), F.get(carried, steps - place))
             for steps in range(1, depth + 1)
@@ -124,94 +113,105 @@ class RangedOrder:
         return F.coalesce(F.last(column, ignorenulls=True).over(so_far), carried)
 
     def rows_at(self, first: int, last: int) -> DataFrame:
-        """The rows at positions `first` to `last` of the whole order. No other range is sorted."""
-        (counts,) = self._sums(F.lit(1))
-        starts = counts.before_each_range()
+        """The rows at positions `first` to `last` of an order without groups.
+
+        Only the ranges that hold them are sorted.
+        """
+        (counts,) = self._carried(F.lit(1))
+        starts, rows = counts.group_before, self.rows
         lowest, highest = (max(bisect_left(starts, at) - 1, 0) for at in (first, last))
-        key, rows = F.struct(*self._keys), self.rows
         if lowest > 0:
-            rows = rows.where(key > self._structs([self._cuts[lowest - 1]], self._keys)[0])
+            rows = rows.where(_above(self._keys, self._cuts[lowest - 1]))
         if highest < len(self._cuts):
-            rows = rows.where(key <= self._structs([self._cuts[highest]], self._keys)[0])
-        in_range = F.row_number().over(Window.partitionBy(RANGE).orderBy(*self._keys))
-        placed = rows.withColumn("_position", _by_range(starts, counts.kind) + in_range)
+            rows = rows.where(f"NOT {_above(self._keys, self._cuts[highest])}")
+        position = _by_range(starts, counts.kind) + F.row_number().over(self._window())
+        placed = rows.withColumn("_position", position)
         return placed.where(F.col("_position").between(first, last)).drop("_position", RANGE)
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Count the cuts below each row's key by binary search, one projection per step.
 
-        Do not filter on the result: Spark would inline the steps, doubling the filter with each.
+        Do not filter on the result: Spark would inline the steps, multiplying the filter with each.
         """
-        rows = rows.withColumns({"_key": F.struct(*self._keys), RANGE: F.lit(0)})
+        rows = rows.withColumn(RANGE, F.lit(0))
         for level in reversed(range(len(self._cuts).bit_length())):
-            pivots = self._structs(self._cuts[2**level - 1 :: 2 ** (level + 1)], self._keys)
-            above = F.when(F.col("_key") > F.get(pivots, RANGE), 1).otherwise(0)
-            rows = rows.withColumn(RANGE, F.col(RANGE) * 2 + above)
-        return rows.drop("_key")
+            pivot = _key_by_range(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            step = f"shiftleft({RANGE}, 1) | if({_above(self._keys, pivot)}, 1, 0)"
+            rows = rows.withColumn(RANGE, F.expr(step))
+        return rows
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(RANGE, *self._group).orderBy(*self._order)
-
-    def _structs(self, values: Sequence[tuple | None], names: Sequence[str]) -> Column:
-        kind = StructType([self._schema[name] for name in names])
-        return _array([value and dict(zip(names, value)) for value in values], kind)
-
-    def _in_group(self, group_per_range: Sequence[tuple | None]) -> Column:
-        if not self._group:
-            return F.lit(True)
-        groups = self._structs(group_per_range, self._group)
-        return F.struct(*self._group).eqNullSafe(F.get(groups, RANGE))
-
-    def _in_head(self) -> Column:
-        """Whether the row's group lies on its range's lower cut, and so began before it."""
-        return self._in_group([None, *self._cut_groups])
-
-    def _in_tail(self) -> Column:
-        """Whether the row's group lies on its range's upper cut, and so may go on after it."""
-        return self._in_group(self._cut_groups)
-
-    def _sums(self, *values: Column) -> list[_RangeSums]:
-        summary = self.rows.groupBy(RANGE, self._in_head().alias("h"), self._in_tail().alias("t"))
-        summary = summary.agg(*map(F.sum, values))
-        zeros = [0] * (len(self._cuts) + 1)
-        result = [
-            _RangeSums(field.dataType, zeros.copy(), zeros.copy(), zeros.copy())
-            for field in summary.schema.fields[3:]
+        return Window.partitionBy(*self._group, RANGE).orderBy(*self._order)
+
+    def _matches_cut(self, keys: Sequence[str], *, upper: bool) -> Column:
+        """Whether the row's leading `keys` equal those of its range's lower or upper cut."""
+        no_cut = [(None,) * len(self._keys)]
+        cut = _key_by_range(self._cuts + no_cut if upper else no_cut + self._cuts)
+        return F.expr(" AND ".join(f"{key} <=> {value}" for key, value in zip(keys, cut)) or "true")
+
+    def _on_lower_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
+        applies = self._matches_cut(keys, upper=False) if any(values) else F.lit(False)
+        return F.when(applies, _by_range(values, kind))
+
+    def _on_upper_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
+        applies = self._matches_cut(keys, upper=True) if any(values) else F.lit(False)
+        return F.when(applies, _by_range(values, kind))
+
+    def _prefixes(self, keys: Sequence[str]) -> list[tuple]:
+        return [cut[: len(keys)] for cut in self._cuts]
+
+    def _rows_near_cuts(self) -> DataFrame:
+        """The rows that can matter to another range: a group that no cut touches carries nothing."""
+        if not self._group or not self._cuts:
+            return self.rows
+        on_a_cut = ", ".join(sorted({str(cut[0]) for cut in self._cuts}))
+        return self.rows.where(f"{self._group[0]} IN ({on_a_cut})")
+
+    def _carried(self, *values: Column) -> list[_Carried]:
+        """Sum each value at the ends of every range, and pass the sums on across the cuts."""
+        ties_are_cut = self._keys != self._tie
+        ends = {
+            "last_group": self._matches_cut(self._group, upper=True),
+            "last_tie": self._matches_cut(self._tie, upper=True) & ties_are_cut,
+            "first_tie": self._matches_cut(self._tie, upper=False) & ties_are_cut,
+        }
+        summary = self._rows_near_cuts().withColumns(ends).groupBy(RANGE, *ends)
+        summary = summary.agg(F.struct(*map(F.sum, values)).alias("sums"))
+        collected = summary.collect() if self._cuts else []
+
+        def at_end(end: str, number: int) -> list:
+            sums = [0] * (len(self._cuts) + 1)
+            for row in collected:
+                sums[row[RANGE]] += row.sums[number] if row[end] else 0
+            return sums
+
+        groups, ties = self._prefixes(self._group), self._prefixes(self._tie)
+        return [
+            _Carried(
+                field.dataType,
+                group_before=_carry(at_end("last_group", number), groups),
+                ties_before=_carry(at_end("last_tie", number), ties),
+                ties_after=_carry(at_end("first_tie", number)[::-1], ties[::-1])[::-1],
+            )
+            for number, field in enumerate(summary.schema["sums"].dataType)
         ]
-        for index, in_head, in_tail, *totals in summary.collect() if self._cuts else ():
-            for sums, total in zip(result, totals):
-                sums.whole[index] += total or 0
-                sums.head[index] += (total or 0) * in_head
-                sums.tail[index] += (total or 0) * in_tail
-        return result
-
-    def _from_earlier_ranges(self, sums: _RangeSums) -> Column:
-        carried = _carry(sums.tail, self._cut_groups)
-        return F.when(self._in_head(), _by_range(carried, sums.kind)).otherwise(0)
-
-    def _from_later_ranges(self, sums: _RangeSums) -> Column:
-        carried = _carry(sums.head[::-1], self._cut_groups[::-1])[::-1]
-        return F.when(self._in_tail(), _by_range(carried, sums.kind)).otherwise(0)
 
     def _latest_before_range(self, column: str, depth: int) -> Column:
         """The group's last `depth` non-null values in earlier ranges, latest first."""
-        tails = self._tails(column, depth) if self._cuts else {}
+        groups = self._prefixes(self._group)
+        tails = self._tails(column, depth) if groups else {}
         carried: list[list] = [[]]
-        for index, group in enumerate(self._cut_groups):
-            goes_back = index > 0 and group == self._cut_groups[index - 1]
-            latest = tails.get((index, group), []) + (carried[-1] if goes_back else [])
-            carried.append(latest[:depth])
-        kind = ArrayType(self._schema[column].dataType)
-        return F.when(self._in_head(), _by_range(carried, kind))
+        for index, group in enumerate(groups):
+            earlier = carried[-1] if index and group == groups[index - 1] else []
+            carried.append((tails.get((index, group), []) + earlier)[:depth])
+        kind = ArrayType(self.rows.schema[column].dataType)
+        return self._on_lower_cut(self._group, carried, kind)
 
     def _tails(self, column: str, depth: int) -> dict[tuple, list]:
         """Each range's last `depth` non-null values, latest first, keyed by range and group."""
-        rows = self.rows.where(F.isnotnull(column))
-        if self._group:
-            on_a_cut = ", ".join(sorted({str(group[0]) for group in self._cut_groups}))
-            rows = rows.where(f"{self._group[0]} IN ({on_a_cut})")
         backwards = Window.partitionBy(RANGE).orderBy(*map(F.desc, self._keys))
-        placed = rows.select(
+        known = self._rows_near_cuts().where(F.isnotnull(column))
+        placed = known.select(
             RANGE,
             *self._group,
             F.col(column).alias("_value"),
@@ -237,29 +237,29 @@ def trailing_sums(
     time: str,
     row_id: str,
     spans: Mapping[str, int],
-    returned: Column | None = None,
+    returned: str = "true",
 ) -> DataFrame:
     """Sum columns over a sliding span of time within each group.
 
     Gives each row's `group`, `time` and `row_id`, and for each column named in `spans` its sum
-    over the group's rows with a time in (time - span, time]. If `returned` is given, the rows that
-    fail it still count towards the sums of others but are left out of the result.
+    over the group's rows with a time in (time - span, time]. Rows that fail the SQL condition
+    `returned` count towards the sums of others but are left out of the result.
 
     A value is added when its row occurs and taken off again one span later, so a single running
     sum gives every answer, and the cost does not depend on how many rows a span holds.
     """
 
-    def event(delay: int, wanted: Column, values: Mapping[str, Column]) -> Column:
-        changes = (values.get(name, F.lit(0)).alias(name) for name in spans)
-        return F.struct((F.col(time) + delay).alias(time), wanted.alias("_wanted"), *changes)
-
-    wanted = F.lit(True) if returned is None else returned
-    arrival = event(0, wanted, {name: F.col(name) for name in spans})
-    expiries = (event(span, F.lit(False), {name: -F.col(name)}) for name, span in spans.items())
-    events = rows.select(*group, row_id, F.inline(F.array(arrival, *expiries)))
-    events = events.where(" OR ".join(["_wanted", *(f"{name} != 0" for name in spans)]))
-    ranged = RangedOrder(events, [row_id], [*group, time], like=rows)
-    sums = ranged.sums_through_group(*map(F.col, spans))
+    def events(source: DataFrame, delay: int, wanted: str, changes: Mapping[str, str]) -> DataFrame:
+        values = (f"{changes.get(name, 0)} AS {name}" for name in spans)
+        moment = f"{time} + {delay} AS {time}"
+        return source.selectExpr(*group, moment, row_id, f"{wanted} AS _wanted", *values)
+
+    timeline = events(rows, 0, returned, {name: name for name in spans})
+    for name, span in spans.items():
+        expiries = events(rows.where(f"{name} != 0"), span, "false", {name: f"-{name}"})
+        timeline = timeline.unionByName(expiries)
+    ranged = RangedOrder(timeline, [time], group, spread_by=row_id, like=rows)
+    sums = ranged.running_sums(*map(F.col, spans))
     return ranged.rows.withColumns(dict(zip(spans, sums))).where("_wanted").drop("_wanted", RANGE)
 
 
@@ -275,15 +275,25 @@ def _carry(sums: Sequence, cut_groups: Sequence[tuple]) -> list:
     """For each range, what the group on the cut before it has gathered in the ranges before."""
     carried = [0]
     for index, group in enumerate(cut_groups):
-        goes_back = index > 0 and group == cut_groups[index - 1]
-        carried.append(sums[index] + (carried[-1] if goes_back else 0))
+        earlier = carried[-1] if index and group == cut_groups[index - 1] else 0
+        carried.append(sums[index] + earlier)
     return carried
 
 
-def _array(values: Sequence, kind: DataType) -> Column:
-    """An array literal, passed as one JSON text because `F.lit` makes a call per element."""
-    return F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(kind))
+def _above(keys: Sequence[str], bound: Sequence) -> str:
+    """SQL for whether the keys sort after the bound. Comparing structs is several times slower."""
+    (key, *later_keys), (value, *later_values) = keys, bound
+    tied = f" OR {key} = {value} AND {_above(later_keys, later_values)}" if later_keys else ""
+    return f"({key} > {value}{tied})"
+
+
+def _key_by_range(keys: Sequence[tuple]) -> list[str]:
+    """SQL for each column of the key that belongs to the row's range."""
+    return [
+        f"get(from_json('{json.dumps(column)}', 'array<bigint>'), {RANGE})" for column in zip(*keys)
+    ]
 
 
 def _by_range(values: Sequence, kind: DataType) -> Column:
-    return F.get(_array(values, kind), RANGE)
+    """The value for the row's range. As JSON, the whole list is a single literal in the plan."""
+    return F.get(F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(kind)), RANGE)

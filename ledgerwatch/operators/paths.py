@@ -17,7 +17,8 @@ from ledgerwatch.session import runs_on_executors
 from ledgerwatch.sources.staging import stage, stage_measured
 
 LINKS_PER_TASK = 100_000
-HOPS_BETWEEN_SPLITS = 8
+THIN_HOPS_BEFORE_SPLIT = 8
+THIN_SHARE = 0.05
 
 
 def nearest_targets(
@@ -27,13 +28,14 @@ def nearest_targets(
     length, `hops`, and the lowest `target` at that distance. Paths may be of any length.
 
     The search runs backwards from the targets, one hop per Spark job, and keeps only the links
-    whose payer is still unreached. Long chains would cost a job per hop, so from time to time the
-    remaining links are split into independent pieces, and each piece of at most `links_per_task`
-    links is searched to its end within a task.
+    whose payer is still unreached. Long chains would cost a job per hop, so after several hops that
+    reach next to nothing, the remaining links are split into independent pieces, and each piece of
+    at most `links_per_task` links is searched to its end within a task.
     """
     frontier = stage(targets.selectExpr("account_id", "account_id AS target"))
     found = [frontier.withColumn("hops", F.lit(0))]
     remaining = links.select("payer", "payee").distinct()
+    thin_hops = 0
     for hops in count(1):
         links, left = stage_measured(_step(remaining, frontier, links), arrived=F.count("target"))
         if not left["arrived"]:
@@ -41,12 +43,13 @@ def nearest_targets(
         if left["rows"] <= links_per_task:
             found.append(_search_in_tasks(links.withColumn("task", F.lit(0)), hops))
             break
-        if hops % HOPS_BETWEEN_SPLITS == 0:
+        thin_hops += left["arrived"] < left["rows"] * THIN_SHARE
+        if thin_hops == THIN_HOPS_BEFORE_SPLIT:
             dealt = _deal_small_pieces(links, left["rows"], links_per_task)
             found.append(_search_in_tasks(dealt.where("task IS NOT NULL"), hops))
-            links = dealt.where("task IS NULL")
+            links, thin_hops = dealt.where("task IS NULL"), 0
         arrived = links.where("target IS NOT NULL").groupBy(F.col("payer").alias("account_id"))
-        frontier = arrived.agg(F.min("target").alias("target"))
+        frontier = stage(arrived.agg(F.min("target").alias("target")))
         found.append(frontier.withColumn("hops", F.lit(hops)))
         remaining = links.where("target IS NULL").select("payer", "payee")
     return reduce(DataFrame.unionByName, found)

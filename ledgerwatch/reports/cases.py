@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.money import cents
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import assign_ids
 from ledgerwatch.schema import PENDING, SENDER
@@ -24,8 +25,8 @@ def pending_case_queue(spark: SparkSession, source: LedgerSource) -> DataFrame:
     transfers = ledger.transfers.select("txn_id", SENDER, "payment_id", "amount")
     flagged = stage(transfers.join(per_transfer, "txn_id"))
 
-    open_cases = flagged.where("pending_flags > 0").selectExpr(
-        "*", "-pending_flags AS fewer_flags", "-amount AS less_money"
+    open_cases = flagged.where("pending_flags > 0").withColumns(
+        {"fewer_flags": -F.col("pending_flags"), "less_money": -cents(F.col("amount"))}
     )
     queue = assign_ids(open_cases, ["fewer_flags", "less_money", "txn_id"], "queue_position")
     senders = flagged.groupBy(SENDER).agg(F.sum("flag_count").alias("sender_flags"))

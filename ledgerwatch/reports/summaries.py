@@ -70,24 +70,14 @@ def daily_figures(
     marked = ledger.marked_transfers
     if dates:
         marked = marked.where(on_dates("txn_time", dates))
+    dated = ledger.with_method_type(marked).withColumn("txn_date", utc_date("txn_time"))
     flagged = F.col("flag_count") > 0
-    per_sender = (
-        ledger.with_method_type(marked)
-        .groupBy(utc_date("txn_time").alias("txn_date"), "method_type", SENDER)
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.sum("amount").alias("total_amount"),
-            F.count_if(flagged).alias("flagged_count"),
-            F.sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
-            F.sum("flag_count").alias("flag_count"),
-        )
-    )
     levels = [["txn_date", "method_type"], ["txn_date"]]
-    return per_sender.groupingSets(levels, "txn_date", "method_type").agg(
-        F.sum("txn_count").alias("txn_count"),
-        total("total_amount").alias("total_amount"),
+    return dated.groupingSets(levels, "txn_date", "method_type").agg(
+        F.count("*").alias("txn_count"),
+        total("amount").alias("total_amount"),
         F.count_distinct(SENDER).alias("sender_count"),
-        F.sum("flagged_count").alias("flagged_count"),
-        total("flagged_amount").alias("flagged_amount"),
+        F.count_if(flagged).alias("flagged_count"),
+        total(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
         F.sum("flag_count").alias("flag_count"),
     )

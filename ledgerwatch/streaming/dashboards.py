@@ -1,4 +1,4 @@
-"""Running totals for dashboards, kept in Spark's state store and upserted into tables.
+"""Running totals for dashboards, upserted into tables after every micro-batch.
 
 There is no watermark, so a row counts however late it is. State grows with the number of accounts
 or of hours, not with the number of rows.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.times import utc_hour_start
 from ledgerwatch.ledger import money_flows
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import FRAUD_LOG, MONEY_TOTAL, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
 from ledgerwatch.sources.output import UPSERT, Output, Write
@@ -22,24 +23,40 @@ ACCOUNT_TOTALS = "account_totals"
 
 
 def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
-    """Follow the fraud log, and keep the count and amount of dated flags per hour and reason."""
-
-    def per_hour(flags: DataFrame) -> DataFrame:
-        return (
-            flags.where("fraud_time IS NOT NULL")
-            .join(transfers.select("txn_id", "amount"), "txn_id")
-            .groupBy(utc_hour_start("fraud_time").alias("hour_start"), "reason")
-            .agg(F.count("*").alias("flag_count"), total("amount").alias("flagged_amount"))
+    """Follow the fraud log, and keep the count and amount of dated flags per hour and reason.
+
+    A join on the stream itself could not be salted, so each micro-batch looks up its amounts and
+    adds its totals to the published ones.
+    """
+    key = ["hour_start", "reason"]
+
+    def writes(flags: DataFrame, batch: str) -> list[Write]:
+        amounts = transfers.selectExpr("txn_id", "amount AS flagged_amount")
+        dated = flags.where("fraud_time IS NOT NULL")
+        entries = lookup(dated, amounts, "txn_id", "inner", spread_by="fraud_id").select(
+            utc_hour_start("fraud_time").alias("hour_start"),
+            "reason",
+            F.lit(1).alias("flag_count"),
+            "flagged_amount",
+            F.lit(True).alias("changed"),
         )
+        if output.last_change(HOURLY_FLAGS):
+            entries = entries.unionByName(output.read(HOURLY_FLAGS), allowMissingColumns=True)
+        hours = entries.groupBy(*key).agg(
+            F.sum("flag_count").alias("flag_count"),
+            total("flagged_amount").alias("flagged_amount"),
+            F.bool_or("changed").alias("changed"),
+        )
+        return [Write(HOURLY_FLAGS, UPSERT, hours.where("changed").drop("changed"), key)]
 
-    def writes(changed: DataFrame, batch: str) -> list[Write]:
-        return [Write(HOURLY_FLAGS, UPSERT, changed, key=["hour_start", "reason"])]
-
-    return StreamJob("fraud_monitor", FRAUD_LOG, output, writes, per_hour)
+    return StreamJob("fraud_monitor", FRAUD_LOG, output, writes)
 
 
 def account_totals_job(output: Output) -> StreamJob:
-    """Follow the transfers, and keep each account's money sent, money received and net outflow."""
+    """Follow the transfers, and keep each account's money sent, money received and net outflow.
+
+    The totals live in Spark's state store, so a micro-batch touches only the accounts it names.
+    """
 
     def writes(changed: DataFrame, batch: str) -> list[Write]:
         net = (F.col("total_debit") - F.col("total_credit")).cast(MONEY_TOTAL).alias("net_outflow")

@@ -50,7 +50,8 @@ def nearest_by_relaxation(links, targets):
 
 @pytest.mark.parametrize("links_per_task", [70, 100_000])
 def test_nearest_targets_along_long_chains(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(paths, "HOPS_BETWEEN_SPLITS", 2)
+    monkeypatch.setattr(paths, "THIN_HOPS_BEFORE_SPLIT", 2)
+    monkeypatch.setattr(paths, "THIN_SHARE", 1)
     rng = random.Random(2)
     tangle = [(rng.randrange(150), rng.randrange(150)) for _ in range(330)]
     chains = [link for end in (1, 2, 3) for link in pairwise([*range(end * 1000, end * 1000 + 60), end])]
