@@ -1,4 +1,4 @@
-"""Exact arithmetic on amounts. Spark rounds decimal quotients, so these work in whole cents."""
+"""Exact arithmetic on amounts. Decimal quotients lose digits, so these work in whole cents."""
 
 from __future__ import annotations
 

@@ -66,7 +66,8 @@ class Limits:
 
     def of_method_type(self) -> Column:
         """The limit for a row's `method_type`; null for a type that has none."""
-        return F.coalesce(*(F.when(limit.applies(), limit.amount) for limit in self.in_rule_order()))
+        limits = self.in_rule_order()
+        return F.coalesce(*(F.when(limit.applies(), limit.amount) for limit in limits))
 
 
 DEFAULT_LIMITS = Limits()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.rules import DEFAULT_LIMITS
 from ledgerwatch.functions.times import utc_hour
 from ledgerwatch.ledger import Ledger
-from ledgerwatch.models.workflow import fit_score_and_judge
+from ledgerwatch.models.workflow import run_model
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import CONFIRMED, SENDER
 from ledgerwatch.sources.books import LedgerSource, open_ledger
@@ -31,7 +31,7 @@ def transfer_anomaly_scores(
     """A score for every transfer that is higher the more unusual it is.
 
     It weighs the amount, the payment method, the time of day and the sender's other transfers.
-    The fraud log serves only to judge the scores against confirmed cases.
+    The fraud log serves only to evaluate the scores against confirmed cases.
     """
     ledger = open_ledger(spark, source)
     traits = _traits()
@@ -50,11 +50,12 @@ def transfer_anomaly_scores(
 
     def outcomes(scores: DataFrame) -> DataFrame:
         cases = ledger.fraud_log.where(F.col("case_status") == CONFIRMED)
-        judged = scores.join(cases.selectExpr("txn_id", "true AS label").distinct(), "txn_id", "left")
-        return judged.selectExpr("anomaly_score AS score", "label IS NOT NULL AS label")
+        confirmed = cases.selectExpr("txn_id", "true AS label").distinct()
+        labelled = scores.join(confirmed, "txn_id", "left")
+        return labelled.selectExpr("anomaly_score AS score", "label IS NOT NULL AS label")
 
     output = Output(spark, output_dir)
-    return fit_score_and_judge(output, "anomaly", fit=fit, score=score, outcomes=outcomes)
+    return run_model(output, "anomaly", fit=fit, score=score, outcomes=outcomes)
 
 
 def _with_context(ledger: Ledger) -> DataFrame:
@@ -64,7 +65,7 @@ def _with_context(ledger: Ledger) -> DataFrame:
     """
     size = F.round(F.log10(F.abs(F.col("amount").cast("double")) + 1) * 100).cast("bigint")
     sized = ledger.transfers.withColumn("size", size)
-    habits = stage(sized.groupBy(SENDER).agg(F.count("*").alias("sent"), F.sum("size").alias("sizes")))
+    habits = sized.groupBy(SENDER).agg(F.count("*").alias("sent"), F.sum("size").alias("sizes"))
     with_habits = ledger.with_method_type(lookup(sized, habits, SENDER, spread_by="txn_id"), "left")
     return with_habits.withColumn("usual_size", F.expr("try_divide(sizes - size, sent - 1)"))
 
@@ -81,12 +82,13 @@ def _traits() -> dict[str, Column]:
         "sender_usual_amount": F.floor(usual_size / half_powers_of_ten),
         "hour": utc_hour("txn_time"),
     }
-    return {name: F.coalesce(value.cast("int"), F.lit(_UNKNOWN_BIN)) for name, value in bins.items()}
+    return {name: F.ifnull(value.cast("int"), F.lit(_UNKNOWN_BIN)) for name, value in bins.items()}
 
 
 def _rarity(bins: Column, histogram: dict[int, int]) -> Column:
     """Minus the log of a bin's smoothed frequency, which is finite even for a bin never seen."""
     size = sum(histogram.values()) + len(histogram) + 1
-    entries = (f"{number}, {math.log(size / (count + 1))!r}D" for number, count in histogram.items())
-    known = F.expr(f"cast(map({', '.join(entries)}) AS map<int, double>)")
+    rarities = {number: math.log(size / (count + 1)) for number, count in histogram.items()}
+    entries = ", ".join(f"{number}, {rarity!r}D" for number, rarity in rarities.items())
+    known = F.expr(f"cast(map({entries}) AS map<int, double>)")
     return F.coalesce(F.try_element_at(known, bins), F.lit(math.log(size)))

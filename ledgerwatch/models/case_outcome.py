@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.rules import standard_rules
 from ledgerwatch.functions.times import DEFAULT_CUTOFF, instant, utc_hour
 from ledgerwatch.models import logistic
-from ledgerwatch.models.workflow import fit_score_and_judge
+from ledgerwatch.models.workflow import run_model
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import CLEARED, CONFIRMED
 from ledgerwatch.sources.books import LedgerSource, open_ledger
@@ -29,7 +29,7 @@ def predict_case_outcome(
 ) -> DataFrame:
     """The chance of being confirmed, for every flag raised at or after `cutoff`.
 
-    The model learns from the verdicts on earlier flags. Later verdicts serve only to judge it.
+    The model learns from the verdicts on earlier flags. Later verdicts serve only to evaluate it.
     """
     ledger = open_ledger(spark, source)
     transfers = stage(ledger.flagged_transfers.select("txn_id", "amount", "txn_time", "flag_count"))
@@ -44,10 +44,10 @@ def predict_case_outcome(
         return flags.where(is_later).select("fraud_id", "txn_id", chance)
 
     def outcomes(scores: DataFrame) -> DataFrame:
-        judged = scores.join(ledger.fraud_log.where(is_later & has_verdict), "fraud_id")
-        return judged.select(F.col("fraud_probability").alias("score"), confirmed.alias("label"))
+        labelled = scores.join(ledger.fraud_log.where(is_later & has_verdict), "fraud_id")
+        return labelled.select(F.col("fraud_probability").alias("score"), confirmed.alias("label"))
 
-    return fit_score_and_judge(
+    return run_model(
         Output(spark, output_dir),
         "case_outcome",
         fit=lambda: logistic.fit(flags.where(~is_later & has_verdict), features, confirmed),

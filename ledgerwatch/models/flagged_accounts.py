@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits
 from ledgerwatch.functions.times import DAY, DEFAULT_CUTOFF, instant
 from ledgerwatch.models import logistic
-from ledgerwatch.models.workflow import fit_score_and_judge
+from ledgerwatch.models.workflow import run_model
 from ledgerwatch.operators.screening import with_method
 from ledgerwatch.schema import INACTIVE, SENDER
 from ledgerwatch.sources.books import LedgerSource, open_ledger
@@ -34,7 +34,7 @@ def predict_flagged_accounts(
     """For every sender before `cutoff`, the chance of a flagged transfer within `horizon` after.
 
     The model learns the same task one horizon earlier, so training and scoring both use only
-    transfers dated before the cutoff. Those after it serve only to judge the scores.
+    transfers dated before the cutoff. Those after it serve only to evaluate the scores.
     """
     ledger = open_ledger(spark, source)
     transfers = with_method(
@@ -56,10 +56,10 @@ def predict_flagged_accounts(
         return present.select(SENDER, "past_flags", chance)
 
     def outcomes(scores: DataFrame) -> DataFrame:
-        judged = scores.join(present, SENDER)
-        return judged.selectExpr("flag_probability AS score", "flagged_next AS label")
+        labelled = scores.join(present, SENDER)
+        return labelled.selectExpr("flag_probability AS score", "flagged_next AS label")
 
-    return fit_score_and_judge(
+    return run_model(
         Output(spark, output_dir),
         "flagged_accounts",
         fit=lambda: logistic.fit(earlier, features, F.col("flagged_next")),
@@ -74,6 +74,7 @@ def _seen_from(moment: datetime, horizon: timedelta, limits: Limits) -> Column:
     past = time < instant(moment)
     recent = past & (time >= instant(moment - _RECENT))
     very_recent = past & (time >= instant(moment - _VERY_RECENT))
+    coming = ~past & (time < instant(moment + horizon))
     limit_used = F.try_divide(F.col("amount").cast("double"), limits.of_method_type())
     return F.struct(
         F.count_if(past).alias("transfers"),
@@ -84,7 +85,7 @@ def _seen_from(moment: datetime, horizon: timedelta, limits: Limits) -> Column:
         F.count_if(very_recent & flagged).alias("just_flagged"),
         F.count_if(past & (F.col("payment_status") == INACTIVE)).alias("on_inactive_methods"),
         F.max(F.when(past, limit_used)).alias("limit_used"),
-        (F.count_if(~past & (time < instant(moment + horizon)) & flagged) > 0).alias("flagged_next"),
+        (F.count_if(coming & flagged) > 0).alias("flagged_next"),
     )
 
 

@@ -1,4 +1,4 @@
-"""The steps that all models share: fit and save, score with the saved model, and judge."""
+"""The steps that all models share: fit and save, score with the saved model, and evaluate."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from ledgerwatch.sources.staging import stage_measured
 log = logging.getLogger(__name__)
 
 
-def fit_score_and_judge(
+def run_model(
     output: Output,
     name: str,
     *,
@@ -33,7 +33,7 @@ def fit_score_and_judge(
 
     def publish(table: str, rows: Callable[[], DataFrame]) -> DataFrame:
         table = f"{name}/{table}"
-        output.once(f"{table} {len(output.commits)}", lambda: [Write(table, REPLACE, rows())])
+        output.publish(table, lambda: [Write(table, REPLACE, rows())])
         return output.read(table)
 
     model = publish("model", fit)

@@ -30,7 +30,7 @@ def balances_of(accounts: DataFrame, ids: DataFrame, *, strict: bool = True) ->
     return balances
 
 
-def apply_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+def move_money(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Move the money of settled transfers. A null balance stays null; an overflow fails."""
     net = money_flows(transfers).selectExpr("account_id", "total_credit - total_debit AS net")
     closing = F.col("balance") + F.zeroifnull("net")

@@ -62,5 +62,5 @@ def _ranked(links: DataFrame) -> DataFrame:
 
 
 def _neighbour_lists(links: DataFrame, account: str, neighbour: str) -> DataFrame:
-    entry = F.struct(neighbour, F.struct("txn_count", "total_amount"))
-    return stage(links.groupBy(account).agg(F.map_from_entries(F.collect_list(entry)).alias("list")))
+    entries = F.collect_list(F.struct(neighbour, F.struct("txn_count", "total_amount")))
+    return stage(links.groupBy(account).agg(F.map_from_entries(entries).alias("neighbours")))

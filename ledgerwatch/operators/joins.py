@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -127,9 +128,27 @@ def repeated_lookup(
 def already_stored(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The batch's keys that occur in a history, which holds each key once and may be far larger.
 
-    The history is the streamed side, so a small batch filters it without shuffling it.
+    Keys rise over time, so the batch's lowest key lets Parquet skip most of a long history. What
+    remains is the streamed side of the join, so a small batch filters it without shuffling it.
     """
-    return history.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    stored = history.select(key)
+    if not fits_broadcast(stored):
+        stored = stored.where(F.col(key) >= batch.agg(F.min(key)).collect()[0][0])
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def merge_by_key(rows: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, null included, its rows in the latest of `rows` and `changes` that has any."""
+    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(changes))
+    changed = reduce(DataFrame.unionByName, numbered)
+    changed_keys = changed.select(*(F.col(name).alias(f"_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+    if len(changes) > 1:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
+        changed = changed.withColumn("_age", age).where("_age = 1")
+    columns = changes[-1].columns
+    kept = rows.join(changed_keys, same_key, "left_anti")
+    return kept.select(*columns).union(changed.select(*columns))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

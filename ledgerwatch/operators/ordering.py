@@ -161,7 +161,7 @@ class RangedOrder:
         return [cut[: len(keys)] for cut in self._cuts]
 
     def _rows_near_cuts(self) -> DataFrame:
-        """The rows that can matter to another range: a group that no cut touches carries nothing."""
+        """The rows that can matter to another range: those of groups that lie on a cut."""
         if not self._group or not self._cuts:
             return self.rows
         on_a_cut = ", ".join(sorted({str(cut[0]) for cut in self._cuts}))

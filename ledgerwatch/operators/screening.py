@@ -21,7 +21,9 @@ def with_sender_status(rows: DataFrame, accounts: DataFrame, how: str, **spread)
 
 def with_method(rows: DataFrame, methods: DataFrame, how: str, **spread) -> DataFrame:
     """Add `method_type`, `payment_status` and `method_known`. Further arguments go to `lookup`."""
-    known = methods.selectExpr("payment_id", "method_type", "payment_status", "true AS method_known")
+    known = methods.selectExpr(
+        "payment_id", "method_type", "payment_status", "true AS method_known"
+    )
     return lookup(rows, known, "payment_id", how, **spread)
 
 
@@ -48,7 +50,7 @@ def with_parties(
 
 
 def flagged_in_id_order(transfers: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The transfers on which a rule fires, with `flag_count` and its running total `flags_so_far`."""
+    """The transfers that a rule flags, with `flag_count` and its running total `flags_so_far`."""
     flagged = transfers.withColumn("flag_count", fired_count(rules)).where("flag_count > 0")
     ranged = RangedOrder(flagged, ["txn_id"])
     return ranged.rows.withColumn("flags_so_far", *ranged.running_sums(F.col("flag_count")))

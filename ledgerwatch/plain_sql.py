@@ -11,4 +11,5 @@ from pathlib import Path
 
 def plain_sql() -> dict[str, str]:
     """The statements by name."""
-    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    return {path.stem: path.read_text() for path in files}

@@ -1,7 +1,7 @@
 """Batch jobs that change the ledger or publish tables.
 
-Each is a function `(spark, input_dir, output_dir=None, **options) -> DataFrame`. It leaves its input
-unchanged, publishes its tables in the output folder all at once, and returns its main result. Run
-again with the same input and output, it repeats no finished step. Jobs that share an output folder
-work on one ledger, each starting from where the last left off.
+Each is a function `(spark, input_dir, output_dir=None, **options) -> DataFrame`. It leaves its
+input unchanged, publishes its tables in the output folder all at once, and returns its main result.
+Run again with the same input and output, it repeats no finished step. Jobs that share an output
+folder work on one ledger, each starting from where the last left off.
 """

@@ -59,13 +59,14 @@ def block_fraud_accounts(
     def writes() -> list[Write]:
         ledger = books.ledger()
         swept = block_repeat_offenders(ledger.accounts, stage(ledger.flagged_senders), max_flags)
-        listed = swept.where("blocked_by_sweep").select("account_id", "flag_count", "already_blocked")
+        blocked = swept.where("blocked_by_sweep")
+        listed = blocked.select("account_id", "flag_count", "already_blocked")
         return [
             Write(ACCOUNTS.name, REPLACE, swept.drop("already_blocked")),
             Write(SWEPT_ACCOUNTS, REPLACE, listed),
         ]
 
-    return books.written_by(books.once(f"sweep {len(books.commits)}", writes), ACCOUNTS.name)
+    return books.written_by(books.publish("sweep", writes), ACCOUNTS.name)
 
 
 def get_balance(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:

@@ -57,16 +57,16 @@ def detect_fraud(
 def posting_writes(books: Books, offered: DataFrame, rules: Sequence[Rule]) -> list[Write]:
     """Everything that posting a batch of offered transfers changes, to be published together."""
     ledger = books.ledger()
-    judged = admit_transfers(offered, ledger.transfers, ledger.accounts, ledger.methods)
+    vetted = admit_transfers(offered, ledger.transfers, ledger.accounts, ledger.methods)
     posted = F.col("outcome") == POSTED
     last_fraud_id = books.last_id(FRAUD_LOG)
-    flags = log_entries(flagged_in_id_order(judged.where(posted), rules), rules, last_fraud_id)
+    flags = log_entries(flagged_in_id_order(vetted.where(posted), rules), rules, last_fraud_id)
     flag_count = F.when(posted, fired_count(rules)).alias("flag_count")
     return [
-        append_rows(TRANSFERS, judged.where(posted)),
+        append_rows(TRANSFERS, vetted.where(posted)),
         append_rows(FRAUD_LOG, flags, after_id=last_fraud_id),
-        quarantine(INCOMING_TRANSFERS, judged.where(~posted)),
-        Write(OUTCOMES, APPEND, judged.select("row_id", "txn_id", "outcome", flag_count)),
+        quarantine(INCOMING_TRANSFERS, vetted.where(~posted)),
+        Write(OUTCOMES, APPEND, vetted.select("row_id", "txn_id", "outcome", flag_count)),
     ]
 
 

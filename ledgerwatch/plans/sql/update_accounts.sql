@@ -1,6 +1,7 @@
 WITH applied AS (
     SELECT account_id,
-           last(balance ORDER BY change_time, change_id) FILTER (balance IS NOT NULL) AS new_balance,
+           last(balance ORDER BY change_time, change_id) FILTER (balance IS NOT NULL)
+               AS new_balance,
            last(account_status ORDER BY change_time, change_id) FILTER (account_status <> '')
                AS new_status,
            count(DISTINCT change_id) AS changes

@@ -35,13 +35,14 @@ def append_missing_flags(
 
     def writes() -> list[Write]:
         ledger, last_id = books.ledger(), books.last_id(FRAUD_LOG)
-        missing = fraud_log_reconciliation(spark, ledger, limits=limits).where("finding = 'MISSING'")
+        findings = fraud_log_reconciliation(spark, ledger, limits=limits)
+        missing = stage(findings.where("finding = 'MISSING'"))
         times = ledger.transfers.selectExpr("txn_id", "txn_time AS fraud_time")
-        timed = stage(stage(missing).join(times, "txn_id"))
+        timed = stage(missing.join(times, "txn_id"))
         flags = assign_ids(timed, ["txn_id"], "fraud_id", start=last_id + 1)
         return [append_rows(FRAUD_LOG, flags, after_id=last_id)]
 
-    return books.written_by(books.once(f"repair {len(books.commits)}", writes), FRAUD_LOG.name)
+    return books.written_by(books.publish("repair", writes), FRAUD_LOG.name)
 
 
 def export_ledger(

@@ -21,12 +21,13 @@ def scan_tables(spark: SparkSession, source: LedgerSource) -> DataFrame:
     ledger = open_ledger(spark, source)
 
     def profile(table: Table) -> DataFrame:
-        nulls = F.array(*(F.count_if(F.isnull(name)) for name in table.columns))
-        per_column = F.map_from_arrays(F.lit(list(table.columns)), nulls)
-        counts = ledger.table(table).agg(F.count("*").alias("row_count"), per_column.alias("nulls"))
-        return counts.select("row_count", F.explode("nulls").alias("column_name", "null_count")).select(
-            F.lit(table.name).alias("table_name"), "column_name", "row_count", "null_count"
+        counts = ledger.table(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            *(f"count(*) - count({name}) AS {name}" for name in table.columns),
         )
+        per_column = counts.unpivot(["table_name", "row_count"], None, "column_name", "null_count")
+        return per_column.select("table_name", "column_name", "row_count", "null_count")
 
     return reduce(DataFrame.unionByName, map(profile, LEDGER_TABLES))
 
@@ -52,7 +53,7 @@ def ledger_violations(spark: SparkSession, source: LedgerSource) -> DataFrame:
     ledger = open_ledger(spark, source)
     dangling = stage(_dangling_ids(ledger))
     findings = (
-        found.select(F.lit(table.name).alias("table_name"), "constraint_name", "row_key", "row_count")
+        found.selectExpr(f"'{table.name}' AS table_name", "constraint_name", "row_key", "row_count")
         for table in LEDGER_TABLES
         for found in (
             _key_violations(ledger.table(table), table),
@@ -69,7 +70,8 @@ def _dangling_ids(ledger: Ledger) -> DataFrame:
     """
 
     def ids_in(table: Table) -> DataFrame:
-        mentions = [f"'{parent.name}', {name}, false" for name, parent in table.foreign_keys.items()]
+        pointers = table.foreign_keys.items()
+        mentions = [f"'{parent.name}', {name}, false" for name, parent in pointers]
         if any(table in child.foreign_keys.values() for child in LEDGER_TABLES):
             mentions.append(f"'{table.name}', {table.key}, true")
         stacked = f"stack({len(mentions)}, {', '.join(mentions)}) AS (parent, id, is_key)"

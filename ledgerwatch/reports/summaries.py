@@ -34,17 +34,20 @@ def account_profiles(spark: SparkSession, source: LedgerSource) -> DataFrame:
     )
     suspects = sent.where("flag_count > 0").selectExpr(f"{SENDER} AS {RECEIVER}", "true AS suspect")
     pairs = transfers.select(SENDER, RECEIVER).distinct()
-    payees = lookup(pairs, suspects, RECEIVER, spread_by=SENDER, like=transfers).groupBy(SENDER)
-    details = [
-        sent,
-        payees.agg(F.count("*").alias("receiver_count"), F.bool_or("suspect").alias("pays_flagged")),
-        transfers.groupBy(F.col(RECEIVER).alias(SENDER)).agg(F.sum("amount").alias("total_credit")),
-        repeated_amount_senders(spark, ledger).selectExpr(SENDER, "true AS repeats_amount").distinct(),
-        ledger.owned_accounts.selectExpr(f"account_id AS {SENDER}", "name"),
-    ]
-    profiles = ledger.accounts
-    for detail in details:
-        profiles = profiles.join(detail.withColumnRenamed(SENDER, "account_id"), "account_id", "left")
+    payees = (
+        lookup(pairs, suspects, RECEIVER, spread_by=SENDER, like=transfers)
+        .groupBy(SENDER)
+        .agg(F.count("*").alias("receiver_count"), F.bool_or("suspect").alias("pays_flagged"))
+    )
+    repeats = repeated_amount_senders(spark, ledger).selectExpr(SENDER, "true AS repeats_amount")
+    as_sender = sent.join(payees, SENDER).join(repeats.distinct(), SENDER, "left")
+    received = transfers.groupBy(RECEIVER).agg(F.sum("amount").alias("total_credit"))
+    names = ledger.users.select("user_id", "name")
+    profiles = (
+        lookup(ledger.accounts, names, "user_id", spread_by="account_id")
+        .join(as_sender.withColumnRenamed(SENDER, "account_id"), "account_id", "left")
+        .join(received.withColumnRenamed(RECEIVER, "account_id"), "account_id", "left")
+    )
 
     counts = ["sent_count", "receiver_count", "flag_count", "risk_score"]
     return (

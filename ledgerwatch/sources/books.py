@@ -5,36 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerwatch.ledger import Ledger
-from ledgerwatch.schema import LEDGER_TABLES, Table
+from ledgerwatch.schema import ACCOUNTS, LEDGER_TABLES, Table
 from ledgerwatch.sources.files import Location, short_hash
 from ledgerwatch.sources.output import APPEND, REPLACE, Commit, Output, Write, live_parts
 from ledgerwatch.sources.tables import conform, fingerprint, read_table
 
 LedgerSource = Ledger | str
 
-_OPENING_FILE = "_opening_ledger"
-
 
 class Books(Output):
     """An output folder that keeps a ledger up to date.
 
-    The first run notes its input folder as the opening ledger. Those tables are read in place and
-    must stay as they are, so that appending a day's transfers need not copy all history. Later runs
-    take only their feeds from their input folder.
+    The input folder of the first published step is the opening ledger. Its tables are read in place
+    and must stay as they are, so that appending a day's transfers need not copy all history. Later
+    runs take only their feeds from their input folder.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        note = Location(spark, f"{self.folder}/{_OPENING_FILE}")
-        if not note.exists():
-            opening = Location(spark, input_dir)
-            if not opening.exists():
-                raise FileNotFoundError(f"input folder is missing: {opening}")
-            note.create(str(opening))
-        self._opening_folder = note.read_text()
+        self.opening_ledger = self.opening_ledger or str(Location(spark, input_dir))
 
     def ledger(self, after: str | None = None) -> Ledger:
         """The ledger just after a step, by default the latest. Later steps do not affect it."""
@@ -48,7 +40,7 @@ class Books(Output):
         """A tag for the state of the ledger's tables just after a step, by default the latest."""
         history = self._history(after)
         parts = (part.folder for table in LEDGER_TABLES for part in live_parts(history, table.name))
-        return short_hash(self._opening_folder, *parts)
+        return short_hash(self.opening_ledger, *parts)
 
     def last_id(self, table: Table) -> int:
         """The table's highest key, or 0. The table is scanned only if its last part cannot tell."""
@@ -57,15 +49,26 @@ class Books(Output):
             return parts[-1].last_id
         return self.ledger().last_id(table)
 
+    def change_accounts(self, accounts: DataFrame, changed: Column, size: int) -> Write:
+        """A write of the whole new accounts table, in which about `size` rows are `changed`."""
+        changes, whole = conform(accounts.where(changed), ACCOUNTS), conform(accounts, ACCOUNTS)
+        return self.upsert(ACCOUNTS.name, changes, [ACCOUNTS.key], size, whole)
+
+    def own_copies(self) -> list[Write]:
+        """Writes of the whole of each table that still rests on the opening ledger."""
+        ledger = self.ledger()
+        borrowed = (table for table in LEDGER_TABLES if not _is_whole(self.commits, table))
+        return [Write(table.name, REPLACE, ledger.table(table)) for table in borrowed]
+
     def _history(self, step: str | None) -> list[Commit]:
         steps = [commit.step for commit in self.commits]
         return self.commits[: steps.index(step) + 1 if step else None]
 
     def _table(self, history: Sequence[Commit], table: Table) -> DataFrame:
         parts = live_parts(history, table.name)
-        if parts and parts[0].mode == REPLACE:
+        if _is_whole(history, table):
             return self._read_parts(parts).select(*table.columns)
-        opening = read_table(self.spark, self._opening_folder, table)
+        opening = read_table(self.spark, self.opening_ledger, table)
         return opening.unionByName(self._read_parts(parts)) if parts else opening
 
 
@@ -81,21 +84,16 @@ def quarantine(feed: Table, refused: DataFrame) -> Write:
 
 def open_ledger(spark: SparkSession, source: LedgerSource) -> Ledger:
     """The ledger in an input folder or in a job's output folder; a `Ledger` is passed through."""
-    if isinstance(source, Ledger):
-        return source
-    if books := _existing_books(spark, source):
-        return books.ledger()
-    return Ledger(partial(read_table, spark, source))
+    return source if isinstance(source, Ledger) else Books(spark, source, source).ledger()
 
 
 def open_versioned(spark: SparkSession, folder: str) -> tuple[Ledger, str]:
     """A folder's ledger, and a tag for its state by which a rerun can tell if it has changed."""
-    if books := _existing_books(spark, folder):
+    books = Books(spark, folder, folder)
+    if any(books.last_change(table.name) for table in LEDGER_TABLES):
         return books.ledger(), books.version()
-    tables = (fingerprint(spark, folder, table) for table in LEDGER_TABLES)
-    return open_ledger(spark, folder), short_hash(*tables)
+    return books.ledger(), fingerprint(spark, folder, *LEDGER_TABLES)
 
 
-def _existing_books(spark: SparkSession, folder: str) -> Books | None:
-    kept = Location(spark, f"{folder}/{_OPENING_FILE}").exists()
-    return Books(spark, folder, folder) if kept else None
+def _is_whole(history: Sequence[Commit], table: Table) -> bool:
+    return any(part.mode == REPLACE for part in live_parts(history, table.name))

@@ -18,7 +18,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -36,11 +36,13 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def fingerprint(self) -> str:
-        """A short tag that changes when the content is replaced or added to."""
-        changed = self._fs.getFileStatus(self._path).getModificationTime()
+    def version(self) -> tuple[str, int, int]:
+        """Path, modification time and total size, one of which changes with the content."""
+        if not self.exists():
+            raise FileNotFoundError(str(self))
+        status = self._fs.getFileStatus(self._path)
         size = self._fs.getContentSummary(self._path).getLength()
-        return short_hash(self, changed, size)
+        return str(self), status.getModificationTime(), size
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -15,15 +15,15 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.operators.joins import merge_by_key
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.files import Location
-from ledgerwatch.sources.staging import output_folder, staging_scope, write_measured
+from ledgerwatch.sources.staging import output_folder, stage_measured, staging_scope, write_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +31,16 @@ REPLACE = "replace"
 APPEND = "append"
 UPSERT = "upsert"
 
-MAX_PENDING_UPSERTS = 16
+# A table is written anew once it has this many upserts, or they amount to this share of it.
+MAX_UPSERTS = 16
+MAX_UPSERT_SHARE = 0.25
 
 
 class Write(NamedTuple):
-    """Rows to publish.
+    """Rows to publish. Upserts come from `Output.upsert`.
 
-    An upsert's rows take the place of all earlier rows with their `key`. An append whose rows are
-    numbered without gaps names in `after_id` the id they follow, so the next need not look for it.
+    An append whose rows are numbered without gaps names in `after_id` the id that they follow, so
+    that the next need not look for the highest.
     """
 
     table: str
@@ -62,10 +64,11 @@ class Part:
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished step and the part that it wrote for each table."""
+    """A finished step, the part it wrote for each table, and the ledger it built on, if any."""
 
     step: str
     parts: Mapping[str, Part]
+    opening_ledger: str | None
 
 
 class Output:
@@ -77,6 +80,7 @@ class Output:
         self._log = Location(spark, f"{self.folder}/_commits")
         self._lock = threading.Lock()
         self.commits = [_parse((self._log / name).read_text()) for name in self._log.names()]
+        self.opening_ledger = self.commits[-1].opening_ledger if self.commits else None
 
     def once(self, step: str, prepare: Callable[[], Sequence[Write]]) -> str:
         """Publish what `prepare` returns, unless the step is published already. Returns `step`.
@@ -88,15 +92,48 @@ class Output:
             return step
         with staging_scope():
             writes = prepare()
-            parts = in_parallel(self.spark, [partial(self._write, write) for write in writes])
-        commit = Commit(step, {write.table: part for write, part in zip(writes, parts)})
+            written = in_parallel(self.spark, [partial(self._write, write) for write in writes])
+        parts = {write.table: part for write, part in zip(writes, written)}
+        commit = Commit(step, parts, self.opening_ledger)
         with self._lock:
             entry = self._log / f"{len(self.commits) + 1:08d}.json"
             entry.create(json.dumps(asdict(commit), indent=1))
             self.commits.append(commit)
-        log.info("published %s: %s", step, {name: part.rows for name, part in commit.parts.items()})
+        log.info("published %s: %s", step, {table: part.rows for table, part in parts.items()})
         return step
 
+    def publish(self, job: str, prepare: Callable[[], Sequence[Write]]) -> str:
+        """Like `once`, under a new step name each time, for work that is safe to repeat."""
+        return self.once(f"{job} {len(self.commits) + 1}", prepare)
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        size: int | None = None,
+        whole: DataFrame | None = None,
+    ) -> Write:
+        """A write by which rows take the place of all earlier rows with their key.
+
+        A small change is written on its own and merged when the table is read. Otherwise the table
+        is written anew, from `whole` if the caller has the result at hand. The rows are staged to
+        count them unless their `size` is given.
+        """
+        parts = live_parts(self.commits, table)
+        if not parts:
+            return Write(table, REPLACE, rows if whole is None else whole)
+        if size is None:
+            rows, counts = stage_measured(rows)
+            size = counts["rows"]
+        pending = [part.rows for part in parts if part.mode == UPSERT]
+        room = parts[0].rows * MAX_UPSERT_SHARE if parts[0].mode == REPLACE else 0
+        if len(pending) < MAX_UPSERTS and sum(pending) + size < room:
+            return Write(table, UPSERT, rows, key)
+        if whole is None:
+            whole = merge_by_key(self.read(table), [rows], key)
+        return Write(table, REPLACE, whole)
+
     def finished(self, step: str) -> Commit | None:
         """The step's commit, if it has been published."""
         return next((commit for commit in self.commits if commit.step == step), None)
@@ -106,30 +143,30 @@ class Output:
         return next((commit for commit in reversed(self.commits) if table in commit.parts), None)
 
     def read(self, table: str) -> DataFrame:
-        """A table as it is now."""
+        """All that has been published of a table."""
         if parts := live_parts(self.commits, table):
             return self._read_parts(parts)
         raise FileNotFoundError(f"no table {table} has been published in {self.folder}")
 
     def written_by(self, step: str, table: str) -> DataFrame:
         """Just the rows that a finished step wrote to a table."""
-        return self._scan(self.finished(step).parts[table])
+        return self._scan([self.finished(step).parts[table]])
 
     def _write(self, write: Write) -> Part:
         table, mode, rows, key, after_id = write
-        if mode == UPSERT and _due_for_rewrite(parts := live_parts(self.commits, table)):
-            mode, rows = REPLACE, _latest_per_key([*map(self._scan, parts), rows], key)
         folder = f"{table}/{uuid.uuid4().hex}"
         count = write_measured(rows, f"{self.folder}/{folder}")["rows"]
         last_id = None if after_id is None else after_id + count
         return Part(folder, mode, rows.schema.toNullable().toDDL(), count, list(key), last_id)
 
     def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        if parts[-1].mode == UPSERT:
-            return _latest_per_key([self._scan(part) for part in parts], parts[-1].key)
-        return self._scan(*parts)
+        upserts = [part for part in parts if part.mode == UPSERT]
+        rows = self._scan([part for part in parts if part.mode != UPSERT])
+        if not upserts:
+            return rows
+        return merge_by_key(rows, [self._scan([part]) for part in upserts], upserts[-1].key)
 
-    def _scan(self, *parts: Part) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         folders = (f"{self.folder}/{part.folder}" for part in parts)
         return self.spark.read.schema(parts[-1].schema).parquet(*folders)
 
@@ -147,26 +184,5 @@ def live_parts(commits: Sequence[Commit], table: str) -> list[Part]:
 
 def _parse(text: str) -> Commit:
     entry = json.loads(text)
-    return Commit(entry["step"], {table: Part(**part) for table, part in entry["parts"].items()})
-
-
-def _due_for_rewrite(parts: Sequence[Part]) -> bool:
-    """Upserts are written on their own until they are many, or as large as the table itself."""
-    if not parts:
-        return True
-    base, *pending = parts
-    return len(pending) >= MAX_PENDING_UPSERTS or sum(part.rows for part in pending) >= base.rows
-
-
-def _latest_per_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, its rows in the last version that has any."""
-    if len(versions) == 1:
-        return versions[0]
-    numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .withColumn("_age", F.rank().over(newest_first))
-        .where("_age = 1")
-        .drop("_version", "_age")
-    )
+    parts = {table: Part(**part) for table, part in entry["parts"].items()}
+    return Commit(entry["step"], parts, entry["opening_ledger"])

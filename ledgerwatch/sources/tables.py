@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.schema import Table
-from ledgerwatch.sources.files import Location
+from ledgerwatch.sources.files import Location, short_hash
 
 
 class SchemaMismatch(ValueError):
@@ -20,12 +20,9 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def fingerprint(spark: SparkSession, folder: str, table: Table) -> str:
-    """A tag for the table's present content, by which a rerun recognises its input."""
-    location = Location(spark, table_path(folder, table))
-    if not location.exists():
-        raise FileNotFoundError(f"table {table.name} is missing: {location}")
-    return location.fingerprint()
+def fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
+    """A tag for the present content of tables, by which a rerun recognises its input."""
+    return short_hash(*(Location(spark, table_path(folder, table)).version() for table in tables))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.accounts import MAX_FLAGS, blocking
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.schema import ACCOUNTS, FRAUD_LOG, SENDER
+from ledgerwatch.schema import FRAUD_LOG, SENDER
 from ledgerwatch.sources.books import Books
-from ledgerwatch.sources.output import APPEND, REPLACE, Write
-from ledgerwatch.sources.staging import stage
+from ledgerwatch.sources.output import APPEND, Write
+from ledgerwatch.sources.staging import stage, stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 NOTICES = "block_notices"
@@ -30,21 +30,25 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
         flags = lookup(flags, senders, "txn_id", "inner", spread_by="fraud_id")
         flags = flags.selectExpr("account_id", "fraud_id", "fraud_time", "true AS is_new")
         if books.last_change(FIRST_FLAGS):
-            flags = flags.unionByName(books.read(FIRST_FLAGS).withColumn("is_new", F.lit(False)))
+            flags = stage(flags)
+            concerned = flags.select("account_id").distinct()
+            earlier = books.read(FIRST_FLAGS).join(concerned, "account_id", "left_semi")
+            flags = flags.unionByName(earlier.withColumn("is_new", F.lit(False)))
         place = F.row_number().over(Window.partitionBy("account_id").orderBy("is_new", "fraud_id"))
         counted = flags.withColumn("place", place).where(F.col("place") <= max_flags + 1)
-        counted = stage(counted.where("is_new"))
+        counted, counts = stage_measured(counted.where("is_new"))
 
         decisive = counted.where(F.col("place") > max_flags)
+        blocked = F.isnotnull("fraud_id")
         accounts = ledger.accounts.join(decisive, "account_id", "left")
-        accounts = accounts.withColumns(blocking(F.isnotnull("fraud_id")))
-        notices = accounts.where("fraud_id IS NOT NULL").selectExpr(
+        accounts = accounts.withColumns(blocking(blocked))
+        notices = accounts.where(blocked).selectExpr(
             "account_id", "fraud_id", "fraud_time AS blocked_at", "already_blocked"
         )
         return [
             Write(FIRST_FLAGS, APPEND, counted.select("account_id", "fraud_id", "fraud_time")),
             Write(NOTICES, APPEND, notices),
-            Write(ACCOUNTS.name, REPLACE, accounts.select(*ACCOUNTS.columns)),
+            books.change_accounts(accounts, blocked, counts["rows"]),
         ]
 
     return StreamJob("blocking", FRAUD_LOG, books, writes)

@@ -1,8 +1,8 @@
 """Bursts of back-to-back transfers per sender, kept right as late transfers arrive.
 
 A *run* is a longest series of one sender's transfers, each less than a set gap after the one
-before. A *burst* is a run of two or more. Spark's session windows need a watermark to emit anything,
-which would drop late rows, so the runs are kept in a table and merged with each micro-batch.
+before. A *burst* is a run of two or more. Spark's session windows need a watermark, which would
+drop late rows, so the runs are kept in a table and merged with each micro-batch.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.times import HOUR, micros, period_number
 from ledgerwatch.schema import SENDER, TRANSFERS
-from ledgerwatch.sources.output import UPSERT, Output, Write
-from ledgerwatch.sources.staging import stage
+from ledgerwatch.sources.output import Output, Write
+from ledgerwatch.sources.staging import stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 RUNS = "transfer_runs"
@@ -42,10 +42,11 @@ def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
         if output.last_change(RUNS):
             senders = singles.select(SENDER).distinct()
             pieces = pieces.unionByName(output.read(RUNS).join(senders, SENDER, "left_semi"))
-        runs = stage(_merge(pieces, gap))
+        is_burst = F.col("txn_count") > 1
+        runs, counts = stage_measured(_merge(pieces, gap), bursts=F.count_if(is_burst))
         return [
-            Write(RUNS, UPSERT, runs, key=[SENDER]),
-            Write(BURSTS, UPSERT, runs.where("txn_count > 1"), key=[SENDER]),
+            output.upsert(RUNS, runs, [SENDER], counts["rows"]),
+            output.upsert(BURSTS, runs.where(is_burst), [SENDER], counts["bursts"]),
         ]
 
     return StreamJob("bursts", TRANSFERS, output, writes)
@@ -70,7 +71,8 @@ def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
     by_start = Window.partitionBy(SENDER).orderBy("burst_start")
     reach = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.unix_micros("burst_start") - F.unix_micros(reach) >= micros(gap)
-    numbered = pieces.withColumn("apart", apart).withColumn("run", F.count_if("apart").over(by_start))
+    run = F.count_if("apart").over(by_start)
+    numbered = pieces.withColumn("apart", apart).withColumn("run", run)
     return _combine(numbered.groupBy(SENDER, "run"))
 
 

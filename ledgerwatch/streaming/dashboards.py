@@ -15,7 +15,7 @@ from ledgerwatch.ledger import money_flows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import FRAUD_LOG, MONEY_TOTAL, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
-from ledgerwatch.sources.output import UPSERT, Output, Write
+from ledgerwatch.sources.output import Output, Write
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 HOURLY_FLAGS = "hourly_flags"
@@ -47,7 +47,7 @@ def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
             total("flagged_amount").alias("flagged_amount"),
             F.bool_or("changed").alias("changed"),
         )
-        return [Write(HOURLY_FLAGS, UPSERT, hours.where("changed").drop("changed"), key)]
+        return [output.upsert(HOURLY_FLAGS, hours.where("changed").drop("changed"), key)]
 
     return StreamJob("fraud_monitor", FRAUD_LOG, output, writes)
 
@@ -63,7 +63,7 @@ def account_totals_job(output: Output) -> StreamJob:
         totals = changed.select(
             "account_id", "total_debit", "total_credit", net, "sent_count", "last_txn"
         )
-        return [Write(ACCOUNT_TOTALS, UPSERT, totals, key=["account_id"])]
+        return [output.upsert(ACCOUNT_TOTALS, totals, ["account_id"])]
 
     return StreamJob("account_totals", TRANSFERS, output, writes, money_flows)
 

@@ -78,7 +78,8 @@ class StreamJob:
         spark, replays = self.output.spark, self._location("replay")
         version = fingerprint(spark, input_dir, self.feed)
         if not replays.names():
-            ranged = RangedOrder(read_table(spark, input_dir, self.feed), [self.feed.key], ranges=deliveries)
+            table = read_table(spark, input_dir, self.feed)
+            ranged = RangedOrder(table, [self.feed.key], ranges=deliveries)
             draft = replays / f"_{uuid.uuid4().hex}"
             if ranged.size:
                 rows = ranged.rows.withColumnRenamed(RANGE, "delivery")

@@ -20,6 +20,7 @@ def stopped_before_commit(number: int) -> Iterator[None]:
             raise OSError("stopped for the test")
         create(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "create", create_or_fail)
-        yield
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

@@ -33,7 +33,7 @@ class SerialLedger:
         results = []
         for request in sorted(requests or self.requests, key=lambda row: row["request_id"]):
             if request["request_id"] not in self.decided:
-                result = {**request, "outcome": self._outcome(request), "txn_id": None, "reasons": []}
+                result = dict(request, outcome=self._outcome(request), txn_id=None, reasons=[])
                 if result["outcome"] == "SUCCESS":
                     result["txn_id"], result["reasons"] = self._record(request)
                 self.decided[request["request_id"]] = result

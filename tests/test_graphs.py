@@ -54,13 +54,14 @@ def test_nearest_targets_along_long_chains(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(paths, "THIN_SHARE", 1)
     rng = random.Random(2)
     tangle = [(rng.randrange(150), rng.randrange(150)) for _ in range(330)]
-    chains = [link for end in (1, 2, 3) for link in pairwise([*range(end * 1000, end * 1000 + 60), end])]
+    routes = ([*range(end * 1000, end * 1000 + 60), end] for end in (1, 2, 3))
+    chains = [link for route in routes for link in pairwise(route)]
     unreachable = [(9001, 9002), (9002, 9001)]
     links, targets = [*tangle, *chains, *unreachable], [1, 2, 3, 8000]
 
     target_frame = spark.createDataFrame([(target,) for target in targets], "account_id long")
     found = paths.nearest_targets(frame(spark, links), target_frame, links_per_task=links_per_task)
-    assert_same_rows(found.select("account_id", "target", "hops"), nearest_by_relaxation(links, targets))
+    assert_same_rows(found, nearest_by_relaxation(links, targets))
 
 
 def test_triangles_around_a_hub(spark):
@@ -82,7 +83,7 @@ def test_triangles_around_a_hub(spark):
 
 
 def test_risk_of_an_account_that_pays_nobody_returns_to_the_sources(spark):
-    links = spark.createDataFrame([(1, 2, 3.0), (1, 3, 1.0)], "payer long, payee long, weight double")
+    links = spark.createDataFrame([(1, 2, 3.0), (1, 3, 1.0)], ["payer", "payee", "weight"])
     sources = spark.createDataFrame([(1, 7)], "account_id long, weight long")
     # After one step the risks are 1/2, 3/8 and 1/8; the last two then go back to account 1.
     expected = [(1, 0.75), (2, 0.1875), (3, 0.0625)]

@@ -133,9 +133,10 @@ def test_a_summary_rerun_replaces_whole_dates_and_keeps_the_others(spark, make_i
     for transfers, dates in [(before, ()), (before, ()), (after, [START.date()])]:
         folder = make_input(payment_methods=methods, transfers=transfers)
         summary = publishing.daily_fraud_summary(spark, folder, output_dir, dates=dates)
+    used = {3: "WALLET", 4: "UPI", None: "UPI"}
     assert_same_rows(
         summary.selectExpr("day(txn_date)", "method_type", "txn_count"),
-        [(day, kind, 1) for day, used in [(3, "WALLET"), (4, "UPI"), (None, "UPI")] for kind in (used, None)],
+        [(day, kind, 1) for day in used for kind in (used[day], None)],
     )
 
 

@@ -48,7 +48,9 @@ def test_a_replay_resumes_after_a_stop(spark, messy_dir, output_dir, replay):
     assert len(Output(spark, output_dir).commits) == 3
 
 
-@pytest.mark.parametrize("replay", [dashboards.stream_account_totals, bursts.stream_transfer_bursts])
+@pytest.mark.parametrize(
+    "replay", [dashboards.stream_account_totals, bursts.stream_transfer_bursts]
+)
 def test_a_batch_published_just_before_a_stop_counts_once(spark, messy_dir, output_dir, replay):
     publish = Output.once
 
@@ -91,7 +93,7 @@ def test_blocking_after_each_batch_flags_the_next(spark, messy_dir, output_dir):
     assert_same_ledger(open_ledger(spark, output_dir), serial)
 
 
-def test_a_request_delivered_again_later_is_not_decided_again(spark, make_input, output_dir, deliver):
+def test_a_redelivered_request_is_not_decided_again(spark, make_input, output_dir, deliver):
     folder = make_input(accounts=[account(1, 100), account(2, 0)], payment_methods=[method(1)])
     books = Books(spark, folder, output_dir)
     job = transfers.settlement_job(books, standard_rules(), sweep=False)
@@ -131,7 +133,9 @@ def test_a_late_transfer_joins_two_bursts(spark, output_dir, deliver):
         (dashboards.account_totals_job, dashboards.ACCOUNT_TOTALS, "stream_account_totals"),
     ],
 )
-def test_one_running_query_follows_files_in_any_order(spark, messy_dir, tmp_path, make_job, table, name):
+def test_one_running_query_follows_files_in_any_order(
+    spark, messy_dir, tmp_path, make_job, table, name
+):
     rows = rows_of(read_records(messy_dir, "transfers"))
     random.Random(6).shuffle(rows)
     for number in range(5):
@@ -139,7 +143,8 @@ def test_one_running_query_follows_files_in_any_order(spark, messy_dir, tmp_path
     files = spark.readStream.schema(TRANSFERS.schema).option("maxFilesPerTrigger", 1)
     output = Output(spark, str(tmp_path / "output"))
 
-    query = make_job(output).start(files.parquet(str(tmp_path / "inbox")), processingTime="0 seconds")
+    stream = files.parquet(str(tmp_path / "inbox"))
+    query = make_job(output).start(stream, processingTime="0 seconds")
     query.processAllAvailable()
     query.stop()
     assert len(output.commits) == 5
