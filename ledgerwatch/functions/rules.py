@@ -64,6 +64,10 @@ class Limits:
             AmountLimit(WALLET_REASON, ("WALLET",), self.wallet),
         ]
 
+    def lowest(self) -> Amount:
+        """No amount up to this one is flagged, so a scan can skip those before any join."""
+        return min(limit.amount for limit in self.in_rule_order())
+
     def of_method_type(self) -> Column:
         """The limit for a row's `method_type`; null for a type that has none."""
         limits = self.in_rule_order()

@@ -1,14 +1,14 @@
-"""Work lists for fraud investigators."""
+"""The work of fraud investigators: what is open, and how closed cases turned out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.money import cents
+from ledgerwatch.functions.money import cents, percentage
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import assign_ids
-from ledgerwatch.schema import PENDING, SENDER
+from ledgerwatch.schema import CLEARED, CONFIRMED, PENDING, SENDER
 from ledgerwatch.sources.books import LedgerSource, open_ledger
 from ledgerwatch.sources.staging import stage
 
@@ -43,3 +43,15 @@ def pending_case_queue(spark: SparkSession, source: LedgerSource) -> DataFrame:
         "sender_flags",
         "queue_position",
     )
+
+
+def rule_precision(spark: SparkSession, source: LedgerSource) -> DataFrame:
+    """Per reason, the percentage of closed cases that were confirmed as fraud."""
+    status = F.col("case_status")
+    verdicts = open_ledger(spark, source).fraud_log.groupBy("reason")
+    share = percentage(F.col("confirmed"), F.col("confirmed") + F.col("cleared"))
+    return verdicts.agg(
+        F.count("*").alias("flag_count"),
+        F.count_if(status == CONFIRMED).alias("confirmed"),
+        F.count_if(status == CLEARED).alias("cleared"),
+    ).withColumn("confirmed_percentage", share.cast("decimal(5,2)"))

@@ -69,8 +69,7 @@ def fraud_log_reconciliation(
     """
     ledger = open_ledger(spark, source)
     amount_rules = rules.amount_rules(limits)
-    lowest_limit = min(limit.amount for limit in limits.in_rule_order())
-    large = ledger.with_method_type(ledger.transfers.where(F.col("amount") > lowest_limit))
+    large = ledger.with_method_type(ledger.transfers.where(F.col("amount") > limits.lowest()))
     due = large.select("txn_id", F.coalesce(*rules.reason_per_rule(amount_rules)).alias("reason"))
     entries = due.withColumn("logged", F.lit(False)).unionByName(
         ledger.fraud_log.selectExpr("txn_id", "reason", "true AS logged")

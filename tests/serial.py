@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from datetime import date
+from itertools import groupby
 
 from ledgerwatch import Ledger
 from tests.builders import read_records
@@ -50,6 +53,15 @@ class SerialLedger:
             row["account_status"] = "BLOCKED"
         return [row["account_id"] for row in changed]
 
+    def close_days(self) -> Iterator[tuple]:
+        """Book and sweep day by day, yielding each day's control totals."""
+        for day, requests in groupby(sorted(self.requests, key=_day_of), _day_of):
+            results = self.book(list(requests))
+            accepted = [row["amount"] for row in results if row["outcome"] == "SUCCESS"]
+            reasons = [reason for row in results for reason in row["reasons"]]
+            flags = len(reasons), reasons.count("Blocked account used")
+            yield day, len(results), len(accepted), sum(accepted), *flags, len(self.sweep())
+
     def accounts_with_activity(self) -> list[tuple]:
         sent, flags = Counter(), Counter()
         for result in self.decided.values():
@@ -96,6 +108,10 @@ class SerialLedger:
         return txn_id, reasons
 
 
+def _day_of(request: dict) -> date:
+    return request["request_time"].date()
+
+
 def _holds_less(account: dict, amount) -> bool:
     return account["balance"] is not None and account["balance"] < amount
 
