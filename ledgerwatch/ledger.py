@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
+from ledgerwatch.functions.times import time_key
 from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.ordering import RangedOrder
 from ledgerwatch.schema import (
     ACCOUNTS,
     FRAUD_LOG,
@@ -66,8 +68,9 @@ class Ledger:
 
     @cached_property
     def marked_transfers(self) -> DataFrame:
-        """Every transfer with its `flag_count`, which is 0 for a clean one."""
-        return self.transfers.join(self.flag_counts, "txn_id", "left").fillna(0, "flag_count")
+        """Every transfer with its `flag_count`, and a `clean_count` of 1 if that is 0, else 0."""
+        marked = self.transfers.join(self.flag_counts, "txn_id", "left").fillna(0, "flag_count")
+        return marked.withColumn("clean_count", F.expr("int(flag_count = 0)"))
 
     @cached_property
     def flagged_transfers(self) -> DataFrame:
@@ -90,10 +93,33 @@ class Ledger:
             F.max("txn_time").alias("last_txn"),
         )
 
+    @cached_property
+    def weighted_transfers(self) -> DataFrame:
+        """Transfers with the weights `flag_count` and `clean_count`, for sums over either side.
+
+        Only sums of a weight times a transfer's own columns are meaningful: see `staged`.
+        """
+        return self.marked_transfers
+
     @cached_property
     def sender_records(self) -> DataFrame:
         """Per sender, the totals of `flagged_and_clean`."""
-        return self.marked_transfers.groupBy(SENDER).agg(*flagged_and_clean())
+        return self.weighted_transfers.groupBy(SENDER).agg(*flagged_and_clean())
+
+    @cached_property
+    def sender_steps(self) -> DataFrame:
+        """How each transfer differs from its sender's previous one, by time and then `txn_id`.
+
+        `pause` is in microseconds, and `trend` is 1, 0 or -1 as the amount rose, stayed or fell.
+        Both are null for a first transfer. Undated transfers come last and have no pause.
+        """
+        transfers = self.transfers.withColumn("moment", time_key("txn_time"))
+        ranged = RangedOrder(transfers, ["moment", "txn_id"], group=[SENDER])
+        (moment,), (amount,) = ranged.lags(["moment", "amount"]).values()
+        pause = F.unix_micros("txn_time") - moment
+        trend = (F.col("amount") > amount).cast("int") - (F.col("amount") < amount).cast("int")
+        steps = pause.alias("pause"), trend.alias("trend")
+        return ranged.rows.select("txn_id", SENDER, "txn_time", *steps)
 
     @cached_property
     def account_flows(self) -> DataFrame:
@@ -121,23 +147,39 @@ class Ledger:
         return per_sender.join(owned, SENDER, how)
 
     def staged(self, spark: SparkSession) -> Ledger:
-        """The same ledger with its shared totals computed once, for running many reports."""
-        shared = ("flagged_transfers", "sender_activity", "sender_records", "account_flows")
-        frames = in_parallel(spark, [partial(stage, getattr(self, name)) for name in shared])
+        """The same ledger with its shared results computed once, for running many reports.
+
+        Transfers are joined to the fraud log just once. Sums over clean transfers then take every
+        transfer as clean, and take the flagged ones off again with a weight of -1.
+        """
         ledger = Ledger(self.table)
-        for name, frame in zip(shared, frames):
-            setattr(ledger, name, frame)
+
+        def stage_shared(name: str) -> None:
+            setattr(ledger, name, stage(getattr(ledger, name)))
+
+        def stage_flags() -> None:
+            stage_shared("flagged_transfers")
+            all_clean = ledger.transfers.selectExpr("*", "0L AS flag_count", "1 AS clean_count")
+            corrections = ledger.flagged_transfers.selectExpr("*", "-1 AS clean_count")
+            ledger.weighted_transfers = all_clean.unionByName(corrections)
+            stage_shared("sender_records")
+
+        independent = ("sender_steps", "sender_activity", "account_flows", "owned_accounts")
+        in_parallel(spark, [stage_flags, *(partial(stage_shared, name) for name in independent)])
         return ledger
 
 
 def flagged_and_clean() -> list[Column]:
-    """Aggregates over marked transfers. The flagged side takes a transfer once per flag."""
-    clean = F.col("flag_count") == 0
+    """Aggregates over weighted transfers. The flagged side takes a transfer once per flag."""
+
+    def amount_by(weight: str) -> Column:
+        return total(F.when(F.col(weight) != 0, F.col("amount") * F.col(weight)))
+
     return [
         F.sum("flag_count").alias("flag_count"),
-        total(F.when(~clean, F.col("amount") * F.col("flag_count"))).alias("flagged_amount"),
-        F.count_if(clean).alias("clean_count"),
-        total(F.when(clean, F.col("amount"))).alias("clean_amount"),
+        amount_by("flag_count").alias("flagged_amount"),
+        F.sum("clean_count").alias("clean_count"),
+        amount_by("clean_count").alias("clean_amount"),
     ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
@@ -25,19 +26,24 @@ _WEIGHT_PLACES = 5
 def fit(examples: DataFrame, features: Mapping[str, Column], label: Column) -> DataFrame:
     """Fit a model and return it as `(feature, weight)`. A null feature counts as 0.
 
-    Unless both labels occur there is nothing to learn, and the model is only an intercept.
+    Features that never vary are left out. Unless the label and some feature vary there is nothing
+    to learn, and the model is only an intercept.
     """
     values = F.array(*map(_as_number, features.values())).alias("values")
-    training, counts = stage_measured(
+    places = [F.col("values")[place] for place in range(len(features))]
+    training, seen = stage_measured(
         examples.select(values, label.cast("double").alias("label")),
         positives=F.count_if(F.col("label") == 1),
+        varies=F.array(*(F.min(value) < F.max(value) for value in places)),
     )
-    positives, negatives = counts["positives"], counts["rows"] - counts["positives"]
+    useful = dict(compress(zip(features, places), seen["varies"]))
+    positives, negatives = seen["positives"], seen["rows"] - seen["positives"]
     weights = {INTERCEPT: math.log((positives + 1) / (negatives + 1))}
-    if positives and negatives:
+    if positives and negatives and useful:
         regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION)
-        model = regression.fit(training.withColumn("features", array_to_vector("values")))
-        weights = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
+        vector = array_to_vector(F.array(*useful.values()))
+        model = regression.fit(training.withColumn("features", vector))
+        weights = {INTERCEPT: model.intercept, **dict(zip(useful, model.coefficients))}
     rounded = [round(float(weight), _WEIGHT_PLACES) for weight in weights.values()]
     table = pa.table({"feature": list(weights), "weight": rounded})
     return examples.sparkSession.createDataFrame(table)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -96,20 +97,21 @@ class RangedOrder:
             for value, sums in zip(values, self._carried(*values))
         ]
 
-    def lags(self, column: str, depth: int) -> list[Column]:
-        """A never-null column's values 1 to `depth` rows earlier in the group, or else null."""
+    def lags(self, columns: Sequence[str], depth: int = 1) -> dict[str, list[Column]]:
+        """For each never-null column, its values 1 to `depth` rows earlier in the group."""
         window = self._window()
-        carried = self._latest_before_range(column, depth)
+        carried = self._latest_before_range(F.struct(*columns), depth)
         place = F.row_number().over(window) if depth > 1 else F.lit(1)
-        return [
-            F.coalesce(F.lag(column, steps).over(window), F.get(carried, steps - place))
-            for steps in range(1, depth + 1)
-        ]
+
+        def lag(name: str, steps: int) -> Column:
+            return F.coalesce(F.lag(name, steps).over(window), F.get(carried, steps - place)[name])
+
+        return {name: [lag(name, steps) for steps in range(1, depth + 1)] for name in columns}
 
     def last_known(self, column: str) -> Column:
         """A column's latest non-null value in the group, up to and including the row."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        carried = F.get(self._latest_before_range(column, 1), 0)
+        carried = F.get(self._latest_before_range(F.col(column), 1), 0)
         return F.coalesce(F.last(column, ignorenulls=True).over(so_far), carried)
 
     def rows_at(self, first: int, last: int) -> DataFrame:
@@ -196,33 +198,24 @@ class RangedOrder:
             for number, field in enumerate(summary.schema["sums"].dataType)
         ]
 
-    def _latest_before_range(self, column: str, depth: int) -> Column:
+    def _latest_before_range(self, value: Column, depth: int) -> Column:
         """The group's last `depth` non-null values in earlier ranges, latest first."""
+        backwards = Window.partitionBy(RANGE).orderBy(*map(F.desc, self._keys))
+        place = F.row_number().over(backwards).alias("_place")
+        known = self._rows_near_cuts().where(value.isNotNull())
+        placed = known.select(RANGE, *self._group, value.alias("_value"), place)
+        last_rows = placed.where(F.col("_place") <= depth).collect() if self._cuts else []
+        tails = defaultdict(list)
+        for row in sorted(last_rows, key=lambda row: row["_place"]):
+            group = tuple(row[name] for name in self._group)
+            tails[row[RANGE], group].append(row.asDict(recursive=True)["_value"])
+
         groups = self._prefixes(self._group)
-        tails = self._tails(column, depth) if groups else {}
         carried: list[list] = [[]]
         for index, group in enumerate(groups):
             earlier = carried[-1] if index and group == groups[index - 1] else []
-            carried.append((tails.get((index, group), []) + earlier)[:depth])
-        kind = ArrayType(self.rows.schema[column].dataType)
-        return self._on_lower_cut(self._group, carried, kind)
-
-    def _tails(self, column: str, depth: int) -> dict[tuple, list]:
-        """Each range's last `depth` non-null values, latest first, keyed by range and group."""
-        backwards = Window.partitionBy(RANGE).orderBy(*map(F.desc, self._keys))
-        known = self._rows_near_cuts().where(F.isnotnull(column))
-        placed = known.select(
-            RANGE,
-            *self._group,
-            F.col(column).alias("_value"),
-            F.row_number().over(backwards).alias("_place"),
-        )
-        last_rows = (row.asDict(True) for row in placed.where(f"_place <= {depth}").collect())
-        tails: dict[tuple, list] = {}
-        for row in sorted(last_rows, key=lambda row: row["_place"]):
-            group = tuple(row[name] for name in self._group)
-            tails.setdefault((row[RANGE], group), []).append(row["_value"])
-        return tails
+            carried.append((tails[index, group] + earlier)[:depth])
+        return self._on_lower_cut(self._group, carried, ArrayType(placed.schema["_value"].dataType))
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, *, start: int = 1) -> DataFrame:

@@ -7,9 +7,8 @@ flag today, by today's limits and statuses.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import ROUND_FLOOR, Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import rules
@@ -99,18 +98,16 @@ def rule_limit_backtest(
     There is one row per method type and percentage of its limit, even if it catches nothing.
     """
     ledger = open_ledger(spark, source)
-    trials = [
-        (method_type, percent, (Decimal(limit.amount) * percent / 100).quantize(CENT, ROUND_FLOOR))
-        for limit in limits.in_rule_order()
-        for method_type in limit.method_types
-        for percent in percents
-    ]
-    grid = F.array(*(_trial(*trial) for trial in trials))
-    large = ledger.transfers.where(F.col("amount") > min(amount for _, _, amount in trials))
+
+    def under_each_limit(rows: DataFrame) -> DataFrame:
+        trials = rows.withColumn("limit_percent", F.explode(F.lit(list(percents))))
+        limit = F.floor(limits.of_method_type() * (F.col("limit_percent") * CENT), 2)
+        return trials.withColumn("amount_limit", limit.cast(MONEY))
+
+    large = ledger.transfers.where(F.col("amount") >= limits.lowest() * min(percents) // 100)
     per_sender = (
-        ledger.with_method_type(large)
-        .select(SENDER, "amount", F.col("method_type").alias("used_type"), F.inline(grid))
-        .where("used_type = method_type AND amount > amount_limit")
+        under_each_limit(ledger.with_method_type(large))
+        .where("amount > amount_limit")
         .groupBy("method_type", "limit_percent", SENDER)
         .agg(F.count("*").alias("caught"), F.sum("amount").alias("caught_amount"))
     )
@@ -120,16 +117,10 @@ def rule_limit_backtest(
         F.count("*").alias("sender_count"),
         F.count_if(F.col("caught") > 1).alias("repeat_senders"),
     )
-    every_trial = spark.tvf.inline(grid).join(per_trial, ["method_type", "limit_percent"], "left")
-    return every_trial.fillna(0).withColumn("total_amount", or_zero("total_amount"))
-
-
-def _trial(method_type: str, percent: int, amount: Decimal) -> Column:
-    return F.struct(
-        F.lit(method_type).alias("method_type"),
-        F.lit(percent).alias("limit_percent"),
-        F.lit(amount).cast(MONEY).alias("amount_limit"),
-    )
+    method_types = [name for limit in limits.in_rule_order() for name in limit.method_types]
+    every_trial = under_each_limit(spark.tvf.explode(F.lit(method_types)).toDF("method_type"))
+    results = every_trial.join(per_trial, ["method_type", "limit_percent"], "left")
+    return results.fillna(0).withColumn("total_amount", or_zero("total_amount"))
 
 
 def _with_methods(spark: SparkSession, source: LedgerSource) -> DataFrame:

@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 8
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Skip the sort in a shuffled join wherever Spark has measured that one side fits in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Every batch runs the same few hundred generated classes, so keep them compiled and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -17,13 +17,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """Its time zone is half an hour off any UTC hour, to show that no result depends on it."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from ledgerwatch import Ledger, open_ledger
 from ledgerwatch.commands import COMMANDS
 from ledgerwatch.reports import activity, amounts, flags, risk, sequences
+from ledgerwatch.schema import FRAUD_LOG, TRANSFERS
 
 REPORTS = [
     name
@@ -18,8 +20,8 @@ REPORTS = [
 
 @pytest.fixture
 def plan_of(spark, messy_dir, no_broadcast, capsys):
-    def explain(report) -> str:
-        report(spark, messy_dir).explain("formatted")
+    def explain(report, source=messy_dir) -> str:
+        report(spark, source).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -67,3 +69,12 @@ def test_shared_totals_read_only_the_columns_that_a_report_uses(plan_of):
 )
 def test_ordered_reports_shuffle_once(plan_of, report):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(report), re.MULTILINE)) == 1
+
+
+def test_tables_bucketed_by_transfer_are_joined_without_a_shuffle(spark, messy_dir, plan_of):
+    stored = open_ledger(spark, messy_dir)
+    for table in (TRANSFERS, FRAUD_LOG):
+        stored.table(table).write.bucketBy(8, "txn_id").saveAsTable(f"bucketed_{table.name}")
+    bucketed = Ledger(lambda table: spark.table(f"bucketed_{table.name}"))
+    assert "hashpartitioning(txn_id" in plan_of(risk.account_risk_score)
+    assert "hashpartitioning(txn_id" not in plan_of(risk.account_risk_score, bucketed)
