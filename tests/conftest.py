@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ from tests.messy import messy_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+_RESULTS = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -67,3 +70,23 @@ def make_input(tmp_path_factory):
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def side_by_side(request):
+    """A function that gives `work(name)` in a test that is parametrised by `name`.
+
+    Small Spark jobs leave most cores idle, so the first case runs the work of all selected cases
+    of the test at once. Each case still gets, or fails with, its own result.
+    """
+
+    def result_of(work):
+        results = request.session.stash.setdefault(_RESULTS, {})
+        if request.function not in results:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                results[request.function] = {name: pool.submit(work, name) for name in names}
+        return results[request.function][request.node.callspec.params["name"]].result()
+
+    return result_of

@@ -28,8 +28,11 @@ def plan_of(spark, messy_dir, no_broadcast, capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_product_no_forced_broadcast_no_python_and_no_single_task_window(plan_of, name):
-    plan = plan_of(COMMANDS[name])
+def test_no_product_no_forced_broadcast_no_python_and_no_single_task_window(
+    spark, messy_dir, no_broadcast, side_by_side, capsys, name
+):
+    side_by_side(lambda name: COMMANDS[name](spark, messy_dir)).explain("formatted")
+    plan = capsys.readouterr().out
     assert not re.search("CartesianProduct|Broadcast|EvalPython", plan)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert all("_range" in window for window in windows) or "WindowGroupLimit" in plan
