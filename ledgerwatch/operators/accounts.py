@@ -61,33 +61,34 @@ def blocking(condition: Column) -> dict[str, Column]:
     }
 
 
-def refused_changes(changes: DataFrame) -> DataFrame:
-    """The changes that would break a constraint, each once, with its `outcome`."""
-    refused = changes.withColumn("outcome", _refusal()).where("outcome IS NOT NULL")
-    return refused.distinct()
+def vet_changes(changes: DataFrame) -> DataFrame:
+    """Each change once, with the `outcome` that refuses it whole, or null if it is sound."""
+    refusals = (F.when(check.broken, check.outcome) for check in row_checks(ACCOUNTS))
+    return changes.distinct().withColumn("outcome", F.coalesce(*refusals))
 
 
-def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge keyed changes into accounts, and count them per account as `changes_applied`.
+def apply_changes(
+    accounts: DataFrame, changes: DataFrame, applied_before: DataFrame | None = None
+) -> DataFrame:
+    """Merge sound, distinct changes into accounts, and count them as `changes_applied`.
 
-    Balance and status each take the latest value given, by `change_time` and then `change_id`.
-    Refused changes and changes to unknown accounts do nothing.
+    Balance and status each take the latest value given, by `change_time` and then `change_id`. So
+    a change that arrives late does not undo a newer one in `applied_before`. Changes to unknown
+    accounts do nothing.
     """
-    sound = changes.where(_refusal().isNull()).withColumns(empty_text_as_null(ACCOUNT_CHANGES))
     settable = ("balance", "account_status")
+    known = changes.withColumn("is_new", F.lit(True))
+    if applied_before is not None:
+        known = known.unionByName(applied_before, allowMissingColumns=True)
 
     def latest(name: str) -> Column:
         when_given = F.when(F.isnotnull(name), F.struct("change_time", "change_id"))
-        return F.max_by(name, when_given).alias(f"new_{name}")
+        return F.max_by(F.when(F.col("is_new"), F.col(name)), when_given).alias(f"new_{name}")
 
-    per_account = sound.distinct().groupBy("account_id")
-    updates = per_account.agg(*map(latest, settable), F.count("*").alias("changes_applied"))
+    per_account = known.withColumns(empty_text_as_null(ACCOUNT_CHANGES)).groupBy("account_id")
+    updates = per_account.agg(*map(latest, settable), F.count("is_new").alias("changes_applied"))
     return (
         accounts.join(updates, "account_id", "left")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in settable})
         .select(*ACCOUNTS.columns, F.zeroifnull("changes_applied").alias("changes_applied"))
     )
-
-
-def _refusal() -> Column:
-    return F.coalesce(*(F.when(check.broken, check.outcome) for check in row_checks(ACCOUNTS)))

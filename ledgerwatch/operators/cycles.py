@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import lookup, shuffle_partitions
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import MONEY_TOTAL
 from ledgerwatch.sources.staging import stage
 
@@ -22,14 +22,11 @@ def directed_triangles(links: DataFrame) -> DataFrame:
     at either end of that link. Paths of two links are never enumerated.
     """
     links = stage(_ranked(stage(links)))
-    paid_by = _neighbour_lists(links.where("NOT upward"), "payee", "payer")
-    pays = _neighbour_lists(links.where("upward"), "payer", "payee")
+    inward = _neighbour_lists(links.where("NOT upward"), "payee", "payer").toDF("payer", "inward")
+    onward = _neighbour_lists(links.where("upward"), "payer", "payee").toDF("payee", "onward")
 
-    dealt = links.repartition(shuffle_partitions(links), "payer", "payee")
-    entered = paid_by.toDF("payer", "inward")
-    left = pays.toDF("payee", "onward")
-    listed = lookup(dealt, entered, "payer", "inner", spread_by="payee", like=links)
-    listed = lookup(listed, left, "payee", "inner", spread_by="payer", like=links)
+    listed = lookup(links, inward, "payer", "inner", spread_by="payee")
+    listed = lookup(listed, onward, "payee", "inner", spread_by="payer", like=links)
     third = F.explode(F.array_intersect(F.map_keys("inward"), F.map_keys("onward")))
     cycles = listed.withColumn("third", third).selectExpr(
         "least(array(payer, payee, third), array(payee, third, payer), array(third, payer, payee))"

@@ -113,12 +113,13 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that does an inner `lookup` of the same rows in one table after another.
 
-    The rows are salted, partitioned and cached once, so that each join moves only its table.
+    The rows, which should be staged, are salted, partitioned and cached once, so that each join
+    moves only its table.
     """
     salting = Salting.measure(rows, on)
     salted = salting.spread(rows, spread_by)
-    placed = salted.repartition(shuffle_partitions(rows), on, SALT).sortWithinPartitions(on, SALT)
-    placed.persist()
+    partitions = max(rows.rdd.getNumPartitions(), 1)
+    placed = salted.repartition(partitions, on, SALT).sortWithinPartitions(on, SALT).persist()
     try:
         yield lambda table: placed.join(salting.replicate(table), [on, SALT]).drop(SALT)
     finally:

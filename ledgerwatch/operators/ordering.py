@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
 from ledgerwatch.operators.joins import sample_keys, shuffle_partitions
 
@@ -29,6 +29,7 @@ RANGE = "_range"
 MAX_RANGES = 65_536
 _RANGES_PER_PARTITION = 8
 _SAMPLE_ROWS_PER_RANGE = 16
+_KEY = ArrayType(LongType())
 
 
 class _Carried(NamedTuple):
@@ -123,9 +124,9 @@ class RangedOrder:
         starts, rows = counts.group_before, self.rows
         lowest, highest = (max(bisect_left(starts, at) - 1, 0) for at in (first, last))
         if lowest > 0:
-            rows = rows.where(_above(self._keys, self._cuts[lowest - 1]))
+            rows = rows.where(_as_array(self._keys) > _as_array(self._cuts[lowest - 1]))
         if highest < len(self._cuts):
-            rows = rows.where(f"NOT {_above(self._keys, self._cuts[highest])}")
+            rows = rows.where(_as_array(self._keys) <= _as_array(self._cuts[highest]))
         position = _by_range(starts, counts.kind) + F.row_number().over(self._window())
         placed = rows.withColumn("_position", position)
         return placed.where(F.col("_position").between(first, last)).drop("_position", RANGE)
@@ -133,23 +134,25 @@ class RangedOrder:
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Count the cuts below each row's key by binary search, one projection per step.
 
-        Do not filter on the result: Spark would inline the steps, multiplying the filter with each.
+        Comparing keys as arrays keeps the generated code small enough for the JVM to compile. Do
+        not filter on the result: Spark would inline the steps, doubling the filter with each.
         """
-        rows = rows.withColumn(RANGE, F.lit(0))
+        rows = rows.withColumns({"_key": _as_array(self._keys), RANGE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
-            pivot = _key_by_range(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            step = f"shiftleft({RANGE}, 1) | if({_above(self._keys, pivot)}, 1, 0)"
-            rows = rows.withColumn(RANGE, F.expr(step))
-        return rows
+            pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            above = f"_key > get(from_json('{pivots}', 'array<array<bigint>>'), {RANGE})"
+            rows = rows.withColumn(RANGE, F.expr(f"shiftleft({RANGE}, 1) | if({above}, 1, 0)"))
+        return rows.drop("_key")
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group, RANGE).orderBy(*self._order)
 
     def _matches_cut(self, keys: Sequence[str], *, upper: bool) -> Column:
         """Whether the row's leading `keys` equal those of its range's lower or upper cut."""
-        no_cut = [(None,) * len(self._keys)]
-        cut = _key_by_range(self._cuts + no_cut if upper else no_cut + self._cuts)
-        return F.expr(" AND ".join(f"{key} <=> {value}" for key, value in zip(keys, cut)) or "true")
+        if not keys:
+            return F.lit(True)
+        cuts = self._prefixes(keys) if upper else [None, *self._prefixes(keys)]
+        return _as_array(keys).eqNullSafe(_by_range(cuts, _KEY))
 
     def _on_lower_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
         applies = self._matches_cut(keys, upper=False) if any(values) else F.lit(False)
@@ -273,18 +276,9 @@ def _carry(sums: Sequence, cut_groups: Sequence[tuple]) -> list:
     return carried
 
 
-def _above(keys: Sequence[str], bound: Sequence) -> str:
-    """SQL for whether the keys sort after the bound. Comparing structs is several times slower."""
-    (key, *later_keys), (value, *later_values) = keys, bound
-    tied = f" OR {key} = {value} AND {_above(later_keys, later_values)}" if later_keys else ""
-    return f"({key} > {value}{tied})"
-
-
-def _key_by_range(keys: Sequence[tuple]) -> list[str]:
-    """SQL for each column of the key that belongs to the row's range."""
-    return [
-        f"get(from_json('{json.dumps(column)}', 'array<bigint>'), {RANGE})" for column in zip(*keys)
-    ]
+def _as_array(key: Sequence[str | int]) -> Column:
+    parts = ", ".join(f"bigint({part})" for part in key)
+    return F.expr(f"array({parts})")
 
 
 def _by_range(values: Sequence, kind: DataType) -> Column:

@@ -10,14 +10,15 @@ from ledgerwatch.operators.accounts import (
     apply_changes,
     balances_of,
     block_repeat_offenders,
-    refused_changes,
+    vet_changes,
 )
 from ledgerwatch.schema import ACCOUNT_CHANGES, ACCOUNTS, SENDER, TRANSFER_REQUESTS
 from ledgerwatch.sources.books import Books, open_ledger, quarantine
-from ledgerwatch.sources.output import REPLACE, Write
+from ledgerwatch.sources.output import APPEND, REPLACE, Write
 from ledgerwatch.sources.staging import stage
 from ledgerwatch.sources.tables import fingerprint, read_table
 
+APPLIED_CHANGES = "applied_changes"
 SWEPT_ACCOUNTS = "swept_accounts"
 
 
@@ -26,16 +27,21 @@ def update_accounts(
 ) -> DataFrame:
     """Merge the input's changes of balance and status into accounts, latest value first.
 
-    Changes that break a constraint go to quarantine. Returns every account with the number of
-    changes applied to it.
+    Changes that break a constraint go to quarantine. One that an earlier delivery applied is
+    skipped, since setting a balance again would undo the transfers in between. Returns every
+    account with the number of changes applied to it.
     """
     books = Books(spark, input_dir, output_dir)
 
     def writes() -> list[Write]:
-        changes = read_table(spark, input_dir, ACCOUNT_CHANGES)
+        vetted = stage(vet_changes(read_table(spark, input_dir, ACCOUNT_CHANGES)))
+        sound = vetted.where("outcome IS NULL").drop("outcome")
+        if (earlier := books.read_if_any(APPLIED_CHANGES)) is not None:
+            sound = sound.join(earlier, "change_id", "left_anti")
         return [
-            Write(ACCOUNTS.name, REPLACE, apply_changes(books.ledger().accounts, changes)),
-            quarantine(ACCOUNT_CHANGES, refused_changes(changes)),
+            Write(ACCOUNTS.name, REPLACE, apply_changes(books.ledger().accounts, sound, earlier)),
+            Write(APPLIED_CHANGES, APPEND, sound),
+            quarantine(ACCOUNT_CHANGES, vetted.where("outcome IS NOT NULL")),
         ]
 
     step = books.once(f"update {fingerprint(spark, input_dir, ACCOUNT_CHANGES)}", writes)

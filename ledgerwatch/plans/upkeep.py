@@ -50,8 +50,7 @@ def export_ledger(
 ) -> DataFrame:
     """Write a ledger's five tables to a new, self-contained folder, and return their profile.
 
-    The folder appears whole or not at all. Any Parquet reader can use it, and it can open a fresh
-    output folder when the old one has gathered many small parts.
+    The folder appears whole or not at all, and any Parquet reader can use it.
     """
     ledger = open_ledger(spark, source)
     target = Location(spark, output_folder(spark, output_dir))

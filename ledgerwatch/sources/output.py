@@ -90,12 +90,15 @@ class Output:
         if self.finished(step):
             log.info("skipping %s: published already", step)
             return step
+        seen = len(self.commits)
         with staging_scope():
             writes = prepare()
             written = in_parallel(self.spark, [partial(self._write, write) for write in writes])
         parts = {write.table: part for write, part in zip(writes, written)}
         commit = Commit(step, parts, self.opening_ledger)
         with self._lock:
+            if any(parts.keys() & other.parts.keys() for other in self.commits[seen:]):
+                raise RuntimeError(f"another step changed the tables of {step} while it ran")
             entry = self._log / f"{len(self.commits) + 1:08d}.json"
             entry.create(json.dumps(asdict(commit), indent=1))
             self.commits.append(commit)
@@ -144,9 +147,14 @@ class Output:
 
     def read(self, table: str) -> DataFrame:
         """All that has been published of a table."""
-        if parts := live_parts(self.commits, table):
-            return self._read_parts(parts)
-        raise FileNotFoundError(f"no table {table} has been published in {self.folder}")
+        if (rows := self.read_if_any(table)) is None:
+            raise FileNotFoundError(f"no table {table} has been published in {self.folder}")
+        return rows
+
+    def read_if_any(self, table: str) -> DataFrame | None:
+        """Like `read`, but None for a table that no step has written yet."""
+        parts = live_parts(self.commits, table)
+        return self._read_parts(parts) if parts else None
 
     def written_by(self, step: str, table: str) -> DataFrame:
         """Just the rows that a finished step wrote to a table."""

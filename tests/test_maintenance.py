@@ -11,7 +11,7 @@ from ledgerwatch import Limits, Output, open_ledger
 from ledgerwatch.operators.accounts import UnknownAccount
 from ledgerwatch.plans import accounts, loading, posting, publishing, upkeep
 from ledgerwatch.reports.audit import ledger_violations
-from tests.builders import START, account, method, money, read_records, request, transfer, user
+from tests.builders import START, account, at, method, money, read_records, request, transfer, user
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopped_before_commit
 
@@ -95,6 +95,15 @@ def test_updates_replace_the_accounts_and_quarantine_refused_changes(spark, mess
     assert_same_rows(quarantined.select("change_id"), refused)
 
 
+def test_a_repeated_or_late_change_does_not_undo_a_newer_one(spark, make_input, output_dir):
+    first_change = (1, 1, money(70), None, at(50))
+    first = make_input(accounts=[account(1, 5)], account_changes=[first_change])
+    second = make_input(account_changes=[first_change, (2, 1, money(9), "BLOCKED", at(40))])
+    accounts.update_accounts(spark, first, output_dir)
+    result = accounts.update_accounts(spark, second, output_dir)
+    assert_same_rows(result, [(1, 1, 70, "BLOCKED", 1)])
+
+
 def test_sweeping_again_changes_nothing(spark, messy_dir, output_dir):
     accounts.block_fraud_accounts(spark, messy_dir, output_dir)
     result = accounts.block_fraud_accounts(spark, messy_dir, output_dir)
