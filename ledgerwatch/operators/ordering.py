@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -98,6 +99,12 @@ class RangedOrder:
             for value, sums in zip(values, self._carried(*values))
         ]
 
+    def running_max(self, value: Column) -> Column:
+        """A never-negative value's maximum over the group up to the row. Rows must not tie."""
+        (peaks,) = self._carried(value, aggregate=F.max, combine=max)
+        earlier = self._on_lower_cut(self._group, peaks.group_before, peaks.kind)
+        return F.greatest(F.max(value).over(self._window()), earlier)
+
     def lags(self, columns: Sequence[str], depth: int = 1) -> dict[str, list[Column]]:
         """For each never-null column, its values 1 to `depth` rows earlier in the group."""
         window = self._window()
@@ -172,8 +179,10 @@ class RangedOrder:
         on_a_cut = ", ".join(sorted({str(cut[0]) for cut in self._cuts}))
         return self.rows.where(f"{self._group[0]} IN ({on_a_cut})")
 
-    def _carried(self, *values: Column) -> list[_Carried]:
-        """Sum each value at the ends of every range, and pass the sums on across the cuts."""
+    def _carried(
+        self, *values: Column, aggregate: Callable = F.sum, combine: Callable = operator.add
+    ) -> list[_Carried]:
+        """Total each value at the ends of every range, and pass the totals on across the cuts."""
         ties_are_cut = self._keys != self._tie
         ends = {
             "last_group": self._matches_cut(self._group, upper=True),
@@ -181,22 +190,23 @@ class RangedOrder:
             "first_tie": self._matches_cut(self._tie, upper=False) & ties_are_cut,
         }
         summary = self._rows_near_cuts().withColumns(ends).groupBy(RANGE, *ends)
-        summary = summary.agg(F.struct(*map(F.sum, values)).alias("sums"))
+        summary = summary.agg(F.struct(*map(aggregate, values)).alias("sums"))
         collected = summary.collect() if self._cuts else []
 
         def at_end(end: str, number: int) -> list:
             sums = [0] * (len(self._cuts) + 1)
             for row in collected:
-                sums[row[RANGE]] += row.sums[number] if row[end] else 0
+                if row[end]:
+                    sums[row[RANGE]] = combine(sums[row[RANGE]], row.sums[number])
             return sums
 
         groups, ties = self._prefixes(self._group), self._prefixes(self._tie)
         return [
             _Carried(
                 field.dataType,
-                group_before=_carry(at_end("last_group", number), groups),
-                ties_before=_carry(at_end("last_tie", number), ties),
-                ties_after=_carry(at_end("first_tie", number)[::-1], ties[::-1])[::-1],
+                group_before=_carry(at_end("last_group", number), groups, combine),
+                ties_before=_carry(at_end("last_tie", number), ties, combine),
+                ties_after=_carry(at_end("first_tie", number)[::-1], ties[::-1], combine)[::-1],
             )
             for number, field in enumerate(summary.schema["sums"].dataType)
         ]
@@ -267,12 +277,12 @@ def _choose_cuts(keys: DataFrame, size: int, ranges: int) -> list[tuple]:
     return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)} if sample else ())
 
 
-def _carry(sums: Sequence, cut_groups: Sequence[tuple]) -> list:
+def _carry(sums: Sequence, cut_groups: Sequence[tuple], combine: Callable) -> list:
     """For each range, what the group on the cut before it has gathered in the ranges before."""
     carried = [0]
     for index, group in enumerate(cut_groups):
         earlier = carried[-1] if index and group == cut_groups[index - 1] else 0
-        carried.append(sums[index] + earlier)
+        carried.append(combine(sums[index], earlier))
     return carried
 
 
