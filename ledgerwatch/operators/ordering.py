@@ -264,7 +264,7 @@ def trailing_sums(
     for name, span in spans.items():
         expiries = events(rows.where(f"{name} != 0"), span, "false", {name: f"-{name}"})
         timeline = timeline.unionByName(expiries)
-    ranged = RangedOrder(timeline, [time], group, spread_by=row_id, like=rows)
+    ranged = RangedOrder(timeline, [time], group, spread_by=row_id)
     sums = ranged.running_sums(*map(F.col, spans))
     return ranged.rows.withColumns(dict(zip(spans, sums))).where("_wanted").drop("_wanted", RANGE)
 
