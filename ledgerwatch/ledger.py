@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.times import time_key
+from ledgerwatch.operators.accounts import money_flows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import RangedOrder
-from ledgerwatch.schema import (
-    ACCOUNTS,
-    FRAUD_LOG,
-    METHODS,
-    RECEIVER,
-    SENDER,
-    TRANSFERS,
-    USERS,
-    Table,
-)
+from ledgerwatch.schema import ACCOUNTS, FRAUD_LOG, METHODS, SENDER, TRANSFERS, USERS, Table
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.staging import stage
 
@@ -181,20 +173,3 @@ def flagged_and_clean() -> list[Column]:
         F.sum("clean_count").alias("clean_count"),
         amount_by("clean_count").alias("clean_amount"),
     ]
-
-
-def money_flows(transfers: DataFrame) -> DataFrame:
-    """Per `account_id`: money sent and received, transfers sent and the time of the latest.
-
-    A self-transfer counts on both sides. `transfers` may be a stream.
-    """
-    sides = transfers.selectExpr(
-        f"stack(2, {SENDER}, amount, NULL, txn_time, {RECEIVER}, NULL, amount, NULL)"
-        " AS (account_id, debit, credit, sent_at)"
-    )
-    return sides.groupBy("account_id").agg(
-        total("debit").alias("total_debit"),
-        total("credit").alias("total_credit"),
-        F.count("debit").alias("sent_count"),
-        F.max("sent_at").alias("last_txn"),
-    )

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.constraints import empty_text_as_null, row_checks
-from ledgerwatch.functions.money import LARGEST_AMOUNT
-from ledgerwatch.ledger import money_flows
-from ledgerwatch.schema import ACCOUNT_CHANGES, ACCOUNTS, BLOCKED, MONEY, SENDER
+from ledgerwatch.functions.money import LARGEST_AMOUNT, total
+from ledgerwatch.schema import ACCOUNT_CHANGES, ACCOUNTS, BLOCKED, MONEY, RECEIVER, SENDER
 
 MAX_FLAGS = 1
 
@@ -30,6 +29,23 @@ def balances_of(accounts: DataFrame, ids: DataFrame, *, strict: bool = True) ->
     return balances
 
 
+def money_flows(transfers: DataFrame) -> DataFrame:
+    """Per `account_id`: money sent and received, transfers sent and the time of the latest.
+
+    A self-transfer counts on both sides. `transfers` may be a stream.
+    """
+    sides = transfers.selectExpr(
+        f"stack(2, {SENDER}, amount, NULL, txn_time, {RECEIVER}, NULL, amount, NULL)"
+        " AS (account_id, debit, credit, sent_at)"
+    )
+    return sides.groupBy("account_id").agg(
+        total("debit").alias("total_debit"),
+        total("credit").alias("total_credit"),
+        F.count("debit").alias("sent_count"),
+        F.max("sent_at").alias("last_txn"),
+    )
+
+
 def move_money(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Move the money of settled transfers. A null balance stays null; an overflow fails."""
     net = money_flows(transfers).selectExpr("account_id", "total_credit - total_debit AS net")

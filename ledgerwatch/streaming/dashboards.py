@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.times import utc_hour_start
-from ledgerwatch.ledger import money_flows
+from ledgerwatch.operators.accounts import money_flows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import FRAUD_LOG, MONEY_TOTAL, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
