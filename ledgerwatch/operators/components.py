@@ -2,45 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.session import runs_on_executors
-from ledgerwatch.sources.staging import stage, stage_measured
+from ledgerwatch.sources.staging import release, stage, stage_measured
 
-LINKS_PER_TASK = 250_000
+_STEPS_PER_HASH = 4
 
 
-def connected_components(links: DataFrame, *, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Label the accounts of `links(payer, payee)`, taken as undirected, by connected component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label the nodes of undirected links, given as two id columns, by connected component.
 
-    Returns `(account_id, component)`, where the label is the id of one of the component's accounts.
+    Returns `(node, component)`, where the label is the id of one of the component's nodes. The
+    links are read more than once, so they should be staged.
 
-    In each step every node merges into the neighbour with the lowest hash. That shrinks the graph
-    by a constant factor whatever its shape, so even a long chain needs logarithmically many steps.
-    What is left once it has at most `links_per_task` links is finished in one task.
+    In each step every node merges into the neighbour with the lowest hash, until no link is left.
+    A fresh hash shrinks the graph by a constant factor whatever its shape, so even a long chain
+    needs logarithmically many steps. Each hash serves a few steps, which finishes a star in two.
     """
+    links = links.toDF("a", "b")
     merges = []
     while True:
-        leaders = stage(_choose_leaders(links, seed=len(merges)))
-        merges.append(leaders)
-        links, left = stage_measured(_contract(links, leaders))
-        if left["rows"] <= links_per_task:
+        merges.append(stage(_choose_leaders(links, seed=len(merges) // _STEPS_PER_HASH)))
+        contracted, left = stage_measured(_contract(links, merges[-1]))
+        release(links)
+        links = contracted
+        if not left["rows"]:
             break
+    release(links)
 
-    labels = stage(links.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    labels = merges.pop()
     for leaders in reversed(merges):
         merged = lookup(leaders, labels.toDF("leader", "component"), "leader", spread_by="node")
-        labels = stage(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels.toDF("account_id", "component")
+        relabelled = stage(merged.selectExpr("node", "coalesce(component, leader) AS component"))
+        release(labels, leaders)
+        labels = relabelled
+    return labels.toDF("node", "component")
+
+
+def lowest_connected(links: DataFrame) -> DataFrame:
+    """Like `connected_components`, with each component named after its lowest node."""
+    members = connected_components(links)
+    names = stage(members.groupBy("component").agg(F.min("node").alias("lowest")))
+    named = lookup(members, names, "component", "inner", spread_by="node")
+    return named.selectExpr("node", "lowest AS component")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.selectExpr("stack(2, payer, payee, payee, payer) AS (node, other)")
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     best = ends.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS other"))
     return best.selectExpr(
         "node", f"if(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS leader"
@@ -49,25 +59,6 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     renamed = links
-    for end, other_end, leader in (("payer", "payee", "a"), ("payee", "payer", "b")):
+    for end, other_end, leader in (("a", "b", "x"), ("b", "a", "y")):
         renamed = lookup(renamed, leaders.toDF(end, leader), end, spread_by=other_end, like=links)
-    between_leaders = renamed.where("a != b")
-    return between_leaders.selectExpr("least(a, b) AS payer", "greatest(a, b) AS payee").distinct()
-
-
-@runs_on_executors
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for payer, payee in zip(batch["payer"].to_pylist(), batch["payee"].to_pylist()):
-            parents[root(payer)] = root(payee)
-    nodes = list(parents)
-    columns = {"node": nodes, "component": [root(node) for node in nodes]}
-    yield pa.record_batch({name: pa.array(ids, pa.int64()) for name, ids in columns.items()})
+    return renamed.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()

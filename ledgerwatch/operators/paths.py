@@ -2,56 +2,39 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.session import runs_on_executors
-from ledgerwatch.sources.staging import stage, stage_measured
+from ledgerwatch.sources.staging import release, stage, stage_measured
 
-LINKS_PER_TASK = 100_000
-THIN_HOPS_BEFORE_SPLIT = 8
-THIN_SHARE = 0.05
 
-
-def nearest_targets(
-    links: DataFrame, targets: DataFrame, *, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
     """For each account with a path along `links(payer, payee)` to `targets(account_id)`: its
     length, `hops`, and the lowest `target` at that distance. Paths may be of any length.
 
-    The search runs backwards from the targets, one hop per Spark job, and keeps only the links
-    whose payer is still unreached. Long chains would cost a job per hop, so after several hops that
-    reach next to nothing, the remaining links are split into independent pieces, and each piece of
-    at most `links_per_task` links is searched to its end within a task.
+    The search runs backwards from the targets, one hop at a time until the frontier is empty, and
+    keeps only the links whose payer is still unreached.
     """
     frontier = stage(targets.selectExpr("account_id", "account_id AS target"))
     found = [frontier.withColumn("hops", F.lit(0))]
-    remaining = links.select("payer", "payee").distinct()
-    thin_hops = 0
+    searched = links.select("payer", "payee")
+    remaining = searched.distinct()
     for hops in count(1):
-        links, left = stage_measured(_step(remaining, frontier, links), arrived=F.count("target"))
+        step = _step(remaining, frontier, like=searched)
+        marked, left = stage_measured(step, arrived=F.count("target"))
+        release(searched)
+        searched = marked
         if not left["arrived"]:
             break
-        if left["rows"] <= links_per_task:
-            found.append(_search_in_tasks(links.withColumn("task", F.lit(0)), hops))
-            break
-        thin_hops += left["arrived"] < left["rows"] * THIN_SHARE
-        if thin_hops == THIN_HOPS_BEFORE_SPLIT:
-            dealt = _deal_small_pieces(links, left["rows"], links_per_task)
-            found.append(_search_in_tasks(dealt.where("task IS NOT NULL"), hops))
-            links, thin_hops = dealt.where("task IS NULL"), 0
-        arrived = links.where("target IS NOT NULL").groupBy(F.col("payer").alias("account_id"))
+        arrived = marked.where("target IS NOT NULL").groupBy(F.col("payer").alias("account_id"))
         frontier = stage(arrived.agg(F.min("target").alias("target")))
         found.append(frontier.withColumn("hops", F.lit(hops)))
-        remaining = links.where("target IS NULL").select("payer", "payee")
+        remaining = marked.where("target IS NULL").select("payer", "payee")
+    release(searched)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -60,41 +43,3 @@ def _step(links: DataFrame, frontier: DataFrame, like: DataFrame) -> DataFrame:
     payers, payees = frontier.toDF("payer", "target"), frontier.toDF("payee", "target")
     unreached = lookup(links, payers, "payer", "left_anti", spread_by="payee", like=like)
     return lookup(unreached, payees, "payee", spread_by="payer", like=like)
-
-
-def _deal_small_pieces(links: DataFrame, size: int, links_per_task: int) -> DataFrame:
-    """Give all links of a small connected piece one `task`, and those of a large piece none."""
-    pieces = connected_components(links).toDF("payer", "piece")
-    links = stage(lookup(links, pieces, "payer", spread_by="payee"))
-    small = links.groupBy("piece").count().where(F.col("count") <= links_per_task)
-    task = F.pmod(F.xxhash64("piece"), F.lit(math.ceil(size / links_per_task)))
-    tasks = small.select("piece", task.alias("task"))
-    return stage(lookup(links, tasks, "piece", spread_by="payer, payee"))
-
-
-def _search_in_tasks(links: DataFrame, first_hop: int) -> DataFrame:
-    found = links.groupBy("task").applyInArrow(_search, "account_id long, target long, depth long")
-    return found.selectExpr("account_id", "target", f"int(depth + {first_hop}) AS hops")
-
-
-@runs_on_executors
-def _search(links: pa.Table) -> pa.Table:
-    payers_of = defaultdict(list)
-    arrivals = []
-    for link in links.to_pylist():
-        if link["target"] is None:
-            payers_of[link["payee"]].append(link["payer"])
-        else:
-            arrivals.append((link["target"], link["payer"]))
-
-    reached = {}
-    for depth in count():
-        if not arrivals:
-            break
-        candidates, arrivals = sorted(arrivals), []
-        for target, account in candidates:
-            if account not in reached:
-                reached[account] = {"account_id": account, "target": target, "depth": depth}
-                arrivals.extend((target, payer) for payer in payers_of[account])
-    schema = pa.schema([(name, pa.int64()) for name in ("account_id", "target", "depth")])
-    return pa.Table.from_pylist(list(reached.values()), schema)

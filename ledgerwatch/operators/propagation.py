@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import repeated_lookup
-from ledgerwatch.sources.staging import stage, stage_measured
+from ledgerwatch.sources.staging import release, stage, stage_measured
 
 
 def propagate(links: DataFrame, sources: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -27,10 +27,12 @@ def propagate(links: DataFrame, sources: DataFrame, iterations: int, damping: fl
         share = F.col("weight") * (amount / (seeded["weight"] or 1))
         return sources.select("account_id", share.alias("risk"))
 
-    risks = returned_to_sources(1.0)
+    risks = previous = returned_to_sources(1.0)
     with repeated_lookup(links, "payer", spread_by="payee") as along_links:
         for _ in range(iterations):
             payers, moving = stage_measured(risks.join(paid_out, "account_id"), risk=F.sum("risk"))
+            release(previous)
+            previous = payers
             rates = payers.selectExpr("account_id AS payer", "risk / paid_out AS rate")
             handed = along_links(rates).select(
                 F.col("payee").alias("account_id"),
@@ -38,4 +40,6 @@ def propagate(links: DataFrame, sources: DataFrame, iterations: int, damping: fl
             )
             arrivals = handed.unionByName(returned_to_sources(1 - damping * (moving["risk"] or 0)))
             risks = arrivals.groupBy("account_id").agg(F.sum("risk").alias("risk"))
+        risks = stage(risks)
+    release(previous, links, paid_out, sources)
     return risks

@@ -32,7 +32,7 @@ def fraud_rings(spark: SparkSession, source: LedgerSource) -> DataFrame:
     A ring is named after its lowest account id.
     """
     links = stage(_between_accounts(open_ledger(spark, source).flagged_transfers))
-    members = connected_components(links)
+    members = connected_components(links.select("payer", "payee")).toDF("account_id", "component")
     paid = links.groupBy(F.col("payer").alias("account_id")).agg(F.sum("amount").alias("paid"))
     rings = (
         members.join(paid, "account_id", "left")

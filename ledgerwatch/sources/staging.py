@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from ledgerwatch.sources.files import TemporaryFolder
 
 log = logging.getLogger(__name__)
 
-_staged_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("staging_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,21 +64,48 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     """Like `stage`, and also return the row count and aggregates gathered during the write."""
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    if (staged := _staged_in_scope.get()) is not None:
-        staged.append(folder)
+    if scope := _scope.get():
+        scope.folders.append(folder)
     path = f"{folder}/rows"
     measured = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = folder
+    return table, measured
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `stage` returned and that nothing reads any more.
+
+    Any other frame is left alone, even one derived from a staged table.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+class Scope:
+    """The tables staged inside a `staging_scope` block."""
+
+    def __init__(self, outer: Scope | None):
+        self.outer = outer
+        self.folders: list[TemporaryFolder] = []
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was staged in this block outlive it."""
+        self.folders.remove(_folders[table])
+        if self.outer:
+            self.outer.folders.append(_folders[table])
+        return table
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[Scope]:
     """Free whatever is staged inside the block when it ends, so that long runs do not pile up."""
-    staged: list[TemporaryFolder] = []
-    token = _staged_in_scope.set(staged)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _staged_in_scope.reset(token)
-        for folder in staged:
+        _scope.reset(token)
+        for folder in scope.folders:
             folder.remove()

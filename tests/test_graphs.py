@@ -7,8 +7,6 @@ from collections import defaultdict
 from decimal import Decimal
 from itertools import pairwise, permutations
 
-import pytest
-
 from ledgerwatch.operators import paths
 from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.cycles import directed_triangles
@@ -21,15 +19,14 @@ def frame(spark, links):
     return stage(spark.createDataFrame(links, "payer long, payee long"))
 
 
-@pytest.mark.parametrize("links_per_task", [20, 100_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, links_per_task):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = random.Random(1).sample(range(-300, 300), 600)
     star = [(1000, spoke) for spoke in range(1001, 1200)]
     pairs = [(2000 + 2 * number, 2001 + 2 * number) for number in range(30)]
     links = [*pairwise(chain), *star, *star, *pairs, (3000, 3000)]
 
     members = defaultdict(set)
-    labels = connected_components(frame(spark, links), links_per_task=links_per_task)
+    labels = connected_components(frame(spark, links))
     for account, component in rows_of(labels):
         members[component].add(account)
 
@@ -48,10 +45,7 @@ def nearest_by_relaxation(links, targets):
     return [(account, target, hops) for account, (hops, target) in best.items()]
 
 
-@pytest.mark.parametrize("links_per_task", [70, 100_000])
-def test_nearest_targets_along_long_chains(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(paths, "THIN_HOPS_BEFORE_SPLIT", 2)
-    monkeypatch.setattr(paths, "THIN_SHARE", 1)
+def test_nearest_targets_along_long_chains(spark):
     rng = random.Random(2)
     tangle = [(rng.randrange(150), rng.randrange(150)) for _ in range(330)]
     routes = ([*range(end * 1000, end * 1000 + 60), end] for end in (1, 2, 3))
@@ -60,7 +54,7 @@ def test_nearest_targets_along_long_chains(spark, monkeypatch, links_per_task):
     links, targets = [*tangle, *chains, *unreachable], [1, 2, 3, 8000]
 
     target_frame = spark.createDataFrame([(target,) for target in targets], "account_id long")
-    found = paths.nearest_targets(frame(spark, links), target_frame, links_per_task=links_per_task)
+    found = paths.nearest_targets(frame(spark, links), target_frame)
     assert_same_rows(found, nearest_by_relaxation(links, targets))
 
 
