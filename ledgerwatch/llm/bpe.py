@@ -13,7 +13,9 @@ import json
 import math
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Sequence
+from itertools import count
 from pathlib import Path
 
 import ahocorasick
@@ -24,13 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm.tasks import broadcast_model, map_column, whole_text
+from ledgerwatch.llm.word_rules import WordRules
 
-CACHED_PIECES = 400_000
-CACHED_PAIRS = 400_000
+CACHED_WORDS = 690_000
+CACHED_PAIRS = 170_000
 
 _LONGEST_CACHED = 64
 _WORD_END_SHIFT = 0x1000
-_BEFORE_SPACED_WORD = re.compile(rb"(?= [!-~])")
 
 
 def encode_texts(
@@ -75,21 +77,19 @@ def decode_ids(
 
 
 class Codec:
-    """Encodes and decodes. Only the file's rules for normalising and splitting text into words are
-    run by its own library, since they depend on that library's Unicode tables."""
+    """Encodes and decodes arrays of texts. Ids are packed into bytes until a text is complete."""
 
     def __init__(self, path: str):
         content = Path(path).read_text(encoding="utf-8")
-        spec, rules = json.loads(content), Tokenizer.from_str(content)
+        spec = json.loads(content)
         _check_supported(spec)
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self._drops_spaces = not self._splitter.pre_tokenize_str(" ")
-        self._words = WordEncoder(spec["model"])
+        self._rules = WordRules(spec, Tokenizer.from_str(content))
+        self._encoder = WordEncoder(spec["model"])
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._special_ids = {text.encode(): _packed([token]) for text, token in added.items()}
+        self._special_ids = {text: _packed([token]) for text, token in added.items()}
         longest_first = sorted(map(re.escape, self._special_ids), key=len, reverse=True)
-        self._special = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
-        self._pieces = _Memo(self._encode_piece, CACHED_PIECES)
+        self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._words = _Memo(self._encode_word, CACHED_WORDS)
 
         self._separator = b"" if spec["decoder"] else b" "
         tokens = {number: text for text, number in spec["model"]["vocab"].items()}
@@ -103,7 +103,7 @@ class Codec:
         self._offsets = np.cumsum([0, *map(len, entries)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._encode_text(text) for text in texts.cast(pa.binary()).to_pylist()]
+        encoded = [self._encode_text(text) for text in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
@@ -123,25 +123,18 @@ class Codec:
             for start, end in zip([0, *ends], ends)
         ]
 
-    def _encode_text(self, text: bytes) -> bytes:
-        """No word spans a space that starts a piece, so pieces are encoded alone and remembered."""
+    def _encode_text(self, text: str) -> bytes:
         encoded = []
         for part in self._special.split(text):
             if part in self._special_ids:
                 encoded.append(self._special_ids[part])
             else:
-                pieces = part.split() if self._drops_spaces else _BEFORE_SPACED_WORD.split(part)
-                encoded.extend(map(self._pieces.__getitem__, pieces))
+                encoded.extend(map(self._words.__getitem__, self._rules.words(part)))
         return b"".join(encoded)
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._normalizer:
-            text = self._normalizer.normalize_str(text)
-        ids = []
-        for word, _ in self._splitter.pre_tokenize_str(text):
-            ids += self._words.encode(word)
-        return _packed(ids)
+    def _encode_word(self, word: str) -> bytes:
+        spelled, _ = charmap_decode(word.encode(), None, _BYTE_CHARACTERS)
+        return _packed(self._encoder.encode(spelled))
 
 
 class WordEncoder:
@@ -239,18 +232,17 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _byte_values() -> dict[int, int]:
+def _byte_characters() -> str:
     """Vocabularies write a printable byte as itself, and the others from U+0100 on."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = sorted(set(range(256)).difference(printable))
-    return {256 + number: byte for number, byte in enumerate(others)}
+    spare = map(chr, count(256))
+    return "".join(c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256)))
 
 
-_BYTE_VALUES = _byte_values()
+_BYTE_CHARACTERS = _byte_characters()
 
 
 def _spell(token: str, decoder: dict | None) -> bytes:
-    return token.translate(_BYTE_VALUES).encode("latin-1") if decoder else token.encode()
+    return bytes(map(_BYTE_CHARACTERS.index, token)) if decoder else token.encode()
 
 
 def _check_supported(spec: dict) -> None:
