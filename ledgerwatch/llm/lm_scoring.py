@@ -28,8 +28,8 @@ _EDGE = _BYTES
 _END_OF_WORD = ord(" ")
 _LONGEST_KNOWN_WORD = 64
 _COUNTED_AT_ONCE = 1 << 22
-_TRAINING_BATCH = 2048
-_SCORING_BATCH = 4096
+_TRAINING_BATCH = 1024
+_SCORING_BATCH = 1024
 _IS_SPACE = np.array([chr(byte) in string.whitespace for byte in range(_BYTES)])
 _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(_BYTES)])
 
@@ -76,14 +76,14 @@ class MaskedModel:
 def train_masked_model(
     docs: DataFrame,
     *,
-    vocabulary_size: int = 6000,
+    vocabulary_size: int = 16_000,
     reach: int = 2,
-    embedding_size: int = 16,
-    hidden_size: int = 32,
+    embedding_size: int = 8,
+    hidden_size: int = 16,
     mask_rate: float = 0.15,
     rounds: int = 3,
     epochs: int = 1,
-    learning_rate: float = 0.05,
+    learning_rate: float = 0.1,
     seed: int = 0,
     text_col: str = "text",
 ) -> MaskedModel:
@@ -175,7 +175,7 @@ def _train_round(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        network, examples = WindowNetwork(dict(start.network.weights)), 0
+        network, examples = WindowNetwork(start.network.tree, start.network.weights), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for part in slices(batches):
             tokens, owners = tokenize(part["text"])
@@ -194,9 +194,9 @@ def _train_round(
         return model
     weights = model.network.weights
     ends = np.cumsum([values.size for values in weights.values()])
-    means = np.split((total[1:] / total[0]).astype(np.float32), ends[:-1])
+    means = np.split(total[1:] / total[0], ends[:-1])
     averaged = {name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)}
-    return replace(model, network=WindowNetwork(averaged))
+    return replace(model, network=WindowNetwork(model.network.tree, averaged))
 
 
 def _buffers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,110 +2,123 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+import heapq
+from dataclasses import dataclass
 
 import numpy as np
 
+_LARGEST_LOGIT = 20
+
+
+@dataclass(frozen=True)
+class CodeTree:
+    """A Huffman tree over the tokens. Token t is reached by the steps `offsets[t]:offsets[t + 1]`,
+    each of which goes right (1) or left (-1) at an inner node."""
+
+    offsets: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> CodeTree:
+        heap = [(count + 0.5, [token]) for token, count in enumerate(counts.tolist())]
+        heapq.heapify(heap)
+        paths, log_odds = [[] for _ in counts], []
+        while len(heap) > 1:
+            (light, left), (heavy, right) = heapq.heappop(heap), heapq.heappop(heap)
+            for turn, tokens in ((-1, left), (1, right)):
+                for token in tokens:
+                    paths[token].append((len(log_odds), turn))
+            log_odds.append(np.log(heavy / light))
+            heapq.heappush(heap, (light + heavy, left + right))
+        nodes, turns = np.concatenate(paths).T
+        offsets = np.cumsum([0, *map(len, paths)])
+        return cls(offsets, nodes.copy(), turns.astype(np.float32), np.array(log_odds))
+
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each token's steps begin among all, and each step's row, node and turn."""
+        starts = self.offsets[tokens]
+        depths = self.offsets[tokens + 1] - starts
+        firsts = np.cumsum(depths) - depths
+        rows = np.repeat(np.arange(len(tokens)), depths)
+        steps = (starts - firsts).take(rows) + np.arange(len(rows))
+        return firsts, rows, self.nodes.take(steps), self.turns.take(steps)
+
 
 class WindowNetwork:
-    """Embeds the window, passes it through one tanh layer, and predicts the hidden token in two
-    steps, first its class and then the token within the class. With as many classes as tokens in
-    each, a prediction costs the square root of a full softmax and is still exactly normalised."""
+    """Embeds the window, passes it through one rectified layer, and predicts the hidden token by a
+    hierarchical softmax: one logistic choice at each node on its path in a `CodeTree`. That costs
+    as much as the token's code length, and is still exactly normalised.
+
+    The first hidden unit is always 1, so its weights are the nodes' biases.
+    """
 
-    def __init__(self, weights: dict[str, np.ndarray]):
-        self.weights = weights
-        self._squares = dict.fromkeys(weights, np.float32(1.0))
+    def __init__(self, tree: CodeTree, weights: dict[str, np.ndarray]):
+        self.tree = tree
+        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
+        self._squares = {name: np.ones(len(values), np.float32) for name, values in weights.items()}
 
     @classmethod
     def initial(
         cls, counts: np.ndarray, window: int, embedding_size: int, hidden_size: int, seed: int
     ) -> WindowNetwork:
         """A network that predicts tokens by their counts alone, whatever the window."""
-        side = math.isqrt(len(counts) - 1) + 1
-        grid = np.full(side * side, 1e-9)
-        grid[: len(counts)] = counts + 0.5
-        grid = grid.reshape(side, side)
-        inputs = window * embedding_size
+        tree, inputs = CodeTree.of(counts), window * embedding_size
         random = np.random.default_rng(seed)
         weights = {
-            "embedding": random.normal(0, 0.1, (side * side, embedding_size)),
+            "embedding": random.normal(0, 0.3, (len(counts), embedding_size)),
             "hidden": random.normal(0, inputs**-0.5, (inputs, hidden_size)),
-            "class": np.zeros((hidden_size, side)),
-            "class_bias": np.log(grid.sum(axis=1) / grid.sum()),
-            "member": np.zeros((side, hidden_size, side)),
-            "member_bias": np.log(grid / grid.sum(axis=1, keepdims=True)),
+            "node": np.pad(tree.log_odds[:, None], ((0, 0), (0, hidden_size - 1))),
         }
-        return cls({name: values.astype(np.float32) for name, values in weights.items()})
+        return cls(tree, weights)
 
     def log_probabilities(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """log P(token | window) for each row."""
-        order, classes, members = self._by_class(tokens)
-        _, _, class_logits, member_logits = self._forward(windows[order], classes)
-        rows, result = np.arange(len(tokens)), np.zeros(len(tokens))
-        for logits, wanted in ((class_logits, classes), (member_logits, members)):
-            result[order] += logits[rows, wanted]
-            result[order] -= np.log(_exponentiate(logits))
-        return result
+        firsts, rows, nodes, turns = self.tree.paths(tokens)
+        hidden = self._hidden(windows)[1].take(rows, axis=0)
+        against = _odds_against(hidden, self.weights["node"].take(nodes, axis=0), turns)
+        return -np.add.reduceat(np.log(1 + against), firsts)
 
     def learn(self, windows: np.ndarray, tokens: np.ndarray, rate: float) -> None:
-        """Take one Adagrad step on a batch."""
-        for name, gradient in self.gradients(windows, tokens).items():
-            self._squares[name] = self._squares[name] + gradient * gradient
-            self.weights[name] = self.weights[name] - rate * gradient / np.sqrt(self._squares[name])
-
-    def gradients(self, windows: np.ndarray, tokens: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the batch's summed negative log-probabilities, by weight."""
-        weights = self.weights
-        order, classes, members = self._by_class(tokens)
-        windows = windows[order]
-        inputs, hidden, class_errors, member_errors = self._forward(windows, classes)
-        for errors, wanted in ((class_errors, classes), (member_errors, members)):
-            errors /= _exponentiate(errors)[:, None]
-            errors[np.arange(len(tokens)), wanted] -= 1
-
-        found = {name: np.zeros_like(values) for name, values in weights.items()}
-        found["class"], found["class_bias"] = hidden.T @ class_errors, class_errors.sum(axis=0)
-        hidden_errors = class_errors @ weights["class"].T
-        for number, rows in _runs(classes):
-            found["member"][number] = hidden[rows].T @ member_errors[rows]
-            found["member_bias"][number] = member_errors[rows].sum(axis=0)
-            hidden_errors[rows] += member_errors[rows] @ weights["member"][number].T
-        hidden_errors *= 1 - hidden * hidden
-        found["hidden"] = inputs.T @ hidden_errors
-        size = weights["embedding"].shape[1]
-        cells = (windows.reshape(-1, 1) * size + np.arange(size)).ravel()
-        np.add.at(found["embedding"].ravel(), cells, (hidden_errors @ weights["hidden"].T).ravel())
-        return found
-
-    def _by_class(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        classes, members = np.divmod(tokens, len(self.weights["class_bias"]))
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        return order, classes[order], members[order]
-
-    def _forward(self, windows: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        weights = self.weights
-        embedded = weights["embedding"].take(windows, axis=0)
-        inputs = embedded.reshape(len(windows), len(weights["hidden"]))
-        hidden = np.tanh(inputs @ weights["hidden"])
-        class_logits = hidden @ weights["class"]
-        class_logits += weights["class_bias"]
-        member_logits = weights["member_bias"].take(classes, axis=0)
-        for number, rows in _runs(classes):
-            member_logits[rows] += hidden[rows] @ weights["member"][number]
-        return inputs, hidden, class_logits, member_logits
-
-
-def _runs(classes: np.ndarray) -> Iterator[tuple[int, slice]]:
-    starts = np.flatnonzero(np.diff(classes, prepend=-1)).tolist()
-    return ((classes[start], slice(start, end)) for start, end in pairwise([*starts, len(classes)]))
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    """Exponentiate in place and return each row's sum.
-
-    Logits start as log-probabilities and move by a tanh layer's bounded output, so they need no
-    shift against overflow.
-    """
-    return np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+        """Take one step on a batch, by Adagrad with one step size per row of weights."""
+        for name, (rows, gradient) in self.gradients(windows, tokens).items():
+            self._squares[name][rows] += (gradient * gradient).mean(axis=1)
+            self.weights[name][rows] -= gradient * (rate / np.sqrt(self._squares[name][rows, None]))
+
+    def gradients(self, windows: np.ndarray, tokens: np.ndarray) -> dict[str, tuple]:
+        """By weight, the rows that a batch uses and their gradient of its summed loss."""
+        firsts, rows, nodes, turns = self.tree.paths(tokens)
+        inputs, hidden = self._hidden(windows)
+        at_steps, node_weights = hidden.take(rows, axis=0), self.weights["node"].take(nodes, axis=0)
+        against = _odds_against(at_steps, node_weights, turns)
+        errors = (-turns * against / (1 + against))[:, None]
+
+        hidden_errors = _sum_by(rows, errors * node_weights)[1] * (hidden > 0)
+        hidden_errors[:, 0] = 0
+        input_errors = (hidden_errors @ self.weights["hidden"].T).reshape(windows.size, -1)
+        return {
+            "embedding": _sum_by(windows.ravel(), input_errors),
+            "hidden": (np.arange(inputs.shape[1]), inputs.T @ hidden_errors),
+            "node": _sum_by(nodes, errors * at_steps),
+        }
+
+    def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
+        hidden = np.maximum(inputs @ self.weights["hidden"], 0)
+        hidden[:, 0] = 1
+        return inputs, hidden
+
+
+def _odds_against(hidden: np.ndarray, node_weights: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    return np.exp(np.minimum(-turns * np.einsum("ij,ij->i", hidden, node_weights), _LARGEST_LOGIT))
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which are small integers, and the sum of the rows of values for each."""
+    present = np.bincount(keys) > 0
+    width = values.shape[1]
+    sums = np.zeros((present.sum(), width), values.dtype)
+    cells = ((np.cumsum(present) - 1) * width).take(keys)[:, None] + np.arange(width)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    return np.flatnonzero(present), sums
