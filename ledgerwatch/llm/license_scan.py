@@ -79,6 +79,7 @@ class _Passage(NamedTuple):
     shared: int
     first: int
     last: int
+    template: Template
 
 
 class _Scanner:
@@ -103,23 +104,19 @@ class _Scanner:
 
         bigrams = list(pairwise(words))
         previous = _previous_occurrences(bigrams)
-        found = [
-            (passage, template)
-            for wanted, template in candidates
-            for passage in self._passages(bigrams, previous, wanted)
-        ]
-        found.sort(key=lambda pair: (-pair[0].dice * pair[0].shared, pair[1].license, pair[0].first))
+        found = []
+        for wanted, template in candidates:
+            passages = self._passages(bigrams, previous, wanted, template)
+            found += _disjoint(sorted(passages, key=lambda each: -each.dice), len(bigrams))
+        found.sort(key=lambda each: (-each.dice * each.shared, each.template.license, each.first))
         spans = [word.span() for word in _WORD.finditer(text)]
-        taken, matches = np.zeros(len(bigrams), bool), []
-        for (dice, _, first, last), template in found:
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                start, end = spans[first][0], spans[last + 1][1]
-                matches.append((template.license, template.terms, dice, start, end))
-        return matches
+        return [
+            (template.license, template.terms, dice, spans[first][0], spans[last + 1][1])
+            for dice, _, first, last, template in _disjoint(found, len(bigrams))
+        ]
 
     def _passages(
-        self, bigrams: Sequence[tuple], previous: np.ndarray, wanted: frozenset
+        self, bigrams: Sequence[tuple], previous: np.ndarray, wanted: frozenset, template: Template
     ) -> Iterator[_Passage]:
         """For each bigram of the template in the text, the best passage that starts with it.
 
@@ -135,7 +132,16 @@ class _Scanner:
             dice = 2 * shared / (np.cumsum(new) + len(wanted))
             best = int(dice.argmax())
             if dice[best] >= self._min_dice:
-                yield _Passage(float(dice[best]), int(shared[best]), first, first + best)
+                yield _Passage(float(dice[best]), int(shared[best]), first, first + best, template)
+
+
+def _disjoint(passages: Iterable[_Passage], length: int) -> Iterator[_Passage]:
+    """The passages that overlap none before them."""
+    taken = np.zeros(length, bool)
+    for passage in passages:
+        if not (covered := taken[passage.first : passage.last + 1]).any():
+            covered[:] = True
+            yield passage
 
 
 def _previous_occurrences(bigrams: Sequence[tuple]) -> np.ndarray:
