@@ -99,15 +99,6 @@ KINDS = (
         cues=_words("apikey auth bearer credential key passwd password pwd secret token"),
         counter_cues=_words("checksum class commit digest hash href id md sha src uuid"),
     ),
-    Kind(
-        "account",
-        needs=r"[0-9]",
-        loose=r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}+|[0-9]{3}(?:[ -][0-9]{4,6}+){2,3})(?![0-9])",
-        strict=r"[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
-        gazetteer=_known_network,
-        cues=_words("account acct amex card carte konto mastercard tarjeta visa"),
-        counter_cues=_IMPERSONAL,
-    ),
     Kind(
         "iban",
         needs=r"[0-9]",
@@ -117,6 +108,15 @@ KINDS = (
         cues=_words("account bank compte cuenta iban konto"),
         counter_cues=_IMPERSONAL,
     ),
+    Kind(
+        "account",
+        needs=r"[0-9]",
+        loose=r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}+|[0-9]{3}(?:[ -][0-9]{4,6}+){2,3})(?![0-9])",
+        strict=r"[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
+        gazetteer=_known_network,
+        cues=_words("account acct amex card carte konto mastercard tarjeta visa"),
+        counter_cues=_IMPERSONAL,
+    ),
     Kind(
         "national_id",
         needs=r"[0-9]",
