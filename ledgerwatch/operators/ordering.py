@@ -15,7 +15,7 @@ import json
 import math
 import operator
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -52,7 +52,8 @@ class RangedOrder:
         spread_by: where many rows may tie in `order`, a column by which to cut through them.
         like: a frame with the same keys that is cheaper to read. It is sampled in their place.
         size: the number of rows, if it is known already.
-        ranges: how many ranges to cut; by default several for each shuffle partition.
+        ranges: how many ranges to cut. By default there are several for each shuffle partition, and
+            only groups that fill a whole range are cut, since a window spreads the others itself.
     """
 
     def __init__(
@@ -72,9 +73,11 @@ class RangedOrder:
         if not all(isinstance(key.dataType, IntegralType) for key in keys.schema):
             raise TypeError(f"sort keys must be integers, not {keys.schema.simpleString()}")
         self.size = keys.count() if size is None else size
-        if ranges is None:
-            ranges = min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(self.size))
-        self._cuts = _choose_cuts(keys, self.size, min(ranges, MAX_RANGES))
+        usual = min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(self.size))
+        self._cuts = _choose_cuts(keys, self.size, min(ranges or usual, MAX_RANGES))
+        if group and not ranges:
+            cuts_in = Counter(self._prefixes(group))
+            self._cuts = [cut for cut in self._cuts if cuts_in[cut[: len(group)]] > 1]
         self.rows = self._with_range(rows)
 
     def position(self) -> Column:

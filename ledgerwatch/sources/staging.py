@@ -7,9 +7,8 @@ a true size from which Spark can choose a join strategy.
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import shared_folder
 from ledgerwatch.sources.files import TemporaryFolder
 
 log = logging.getLogger(__name__)
@@ -26,18 +26,6 @@ _scope: ContextVar[Scope | None] = ContextVar("staging_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
-    return context.getCheckpointDir()
-
-
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder a caller chose for a job's output, or else a new one in the shared folder."""
     if chosen:
@@ -47,11 +35,22 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def write_measured(rows: DataFrame, folder: str, **measures: Column) -> dict[str, Any]:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, freed when the enclosing `staging_scope` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    return folder
+
+
+def write_measured(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column
+) -> dict[str, Any]:
     """Write rows to a new folder; return their count, as `rows`, and the given aggregates."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    rows.observe(observation, F.count("*").alias("rows"), *named).write.parquet(folder)
+    observed = rows.observe(observation, F.count("*").alias("rows"), *named)
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 
@@ -63,9 +62,7 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and also return the row count and aggregates gathered during the write."""
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.folders.append(folder)
+    folder = scratch_folder(spark)
     path = f"{folder}/rows"
     measured = write_measured(rows, path, **measures)
     table = spark.read.schema(rows.schema).parquet(path)
