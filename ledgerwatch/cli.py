@@ -43,6 +43,7 @@ def limits(text: str) -> Limits:
 
 _OPTIONS = {
     "bool": {"action": argparse.BooleanOptionalAction},
+    "str | None": {},
     "int": {"type": int},
     "float": {"type": float},
     "Amount": {"type": amount},

@@ -99,3 +99,8 @@ def reason_per_rule(rules: Sequence[Rule]) -> list[Column]:
 def fired_count(rules: Sequence[Rule]) -> Column:
     """How many of the rules fire."""
     return sum((F.when(rule.fires, 1).otherwise(0) for rule in rules), F.lit(0)).cast("bigint")
+
+
+def describe(rules: Sequence[Rule]) -> str:
+    """The rules in words, by which a rerun can tell whether they have changed."""
+    return "; ".join(f"{rule.reason} if {rule.fires}" for rule in rules)

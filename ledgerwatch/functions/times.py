@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -34,6 +34,17 @@ def time_key(time: Column | str) -> Column:
     return F.coalesce(F.unix_micros(time), F.lit(_AFTER_ALL_TIMES))
 
 
+def time_span(start: str, end: str) -> dict[str, Column]:
+    """Aggregates for the `first` start and the `last` end, as numbers that need no time zone."""
+    return {"first": F.min(F.unix_micros(start)), "last": F.max(F.unix_micros(end))}
+
+
+def span_ends(span: Mapping[str, int], margin: timedelta = timedelta()) -> tuple[Column, Column]:
+    """A measured `time_span`, widened at both ends, as timestamps that can be pushed to a scan."""
+    first, last = span["first"] - micros(margin), span["last"] + micros(margin)
+    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+
+
 def period_number(time: Column | str, period: timedelta) -> Column:
     """How many whole periods lie between the epoch and the time."""
     return F.floor(F.unix_seconds(time) / period.total_seconds())

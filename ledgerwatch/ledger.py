@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
-from ledgerwatch.functions.times import time_key
+from ledgerwatch.functions.times import DAY, instant, time_key
 from ledgerwatch.operators.accounts import money_flows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import RangedOrder
 from ledgerwatch.schema import ACCOUNTS, FRAUD_LOG, METHODS, SENDER, TRANSFERS, USERS, Table
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.staging import stage
+from ledgerwatch.sources.tables import undated
 
 
 class Ledger:
@@ -26,7 +28,8 @@ class Ledger:
     """
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self.table = cache(open_table)
+        self._open = cache(open_table)
+        self.table = cache(lambda table: undated(self._open(table), table))
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Ledger:
@@ -53,6 +56,15 @@ class Ledger:
     def fraud_log(self) -> DataFrame:
         return self.table(FRAUD_LOG)
 
+    def transfers_since(self, moment: datetime) -> DataFrame:
+        """The transfers dated at or after a moment. Folders of earlier dates are not opened."""
+        stored = self._open(TRANSFERS)
+        if TRANSFERS.date_column in stored.columns:
+            # The margin allows for folders, and moments, that go by another time zone.
+            day = F.col(TRANSFERS.date_column)
+            stored = stored.where(day.isNull() | (day >= (moment - 2 * DAY).date()))
+        return undated(stored, TRANSFERS).where(F.col("txn_time") >= instant(moment))
+
     @cached_property
     def flag_counts(self) -> DataFrame:
         """`flag_count` per `txn_id`. Counting first keeps joins to transfers one to one."""
@@ -144,7 +156,7 @@ class Ledger:
         Transfers are joined to the fraud log just once. Sums over clean transfers then take every
         transfer as clean, and take the flagged ones off again with a weight of -1.
         """
-        ledger = Ledger(self.table)
+        ledger = Ledger(self._open)
 
         def stage_shared(name: str) -> None:
             setattr(ledger, name, stage(getattr(ledger, name)))

@@ -86,11 +86,11 @@ def vet_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(
     accounts: DataFrame, changes: DataFrame, applied_before: DataFrame | None = None
 ) -> DataFrame:
-    """Merge sound, distinct changes into accounts, and count them as `changes_applied`.
+    """Merge sound, distinct changes into accounts.
 
     Balance and status each take the latest value given, by `change_time` and then `change_id`. So
-    a change that arrives late does not undo a newer one in `applied_before`. Changes to unknown
-    accounts do nothing.
+    a change that arrives late does not undo a newer one in `applied_before`, and one that is there
+    already sets nothing again. Changes to unknown accounts do nothing.
     """
     settable = ("balance", "account_status")
     known = changes.withColumn("is_new", F.lit(True))
@@ -98,13 +98,14 @@ def apply_changes(
         known = known.unionByName(applied_before, allowMissingColumns=True)
 
     def latest(name: str) -> Column:
-        when_given = F.when(F.isnotnull(name), F.struct("change_time", "change_id"))
+        order = F.struct("change_time", "change_id", F.isnull("is_new"))
+        when_given = F.when(F.isnotnull(name), order)
         return F.max_by(F.when(F.col("is_new"), F.col(name)), when_given).alias(f"new_{name}")
 
     per_account = known.withColumns(empty_text_as_null(ACCOUNT_CHANGES)).groupBy("account_id")
-    updates = per_account.agg(*map(latest, settable), F.count("is_new").alias("changes_applied"))
+    updates = per_account.agg(*map(latest, settable))
     return (
         accounts.join(updates, "account_id", "left")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in settable})
-        .select(*ACCOUNTS.columns, F.zeroifnull("changes_applied").alias("changes_applied"))
+        .select(*ACCOUNTS.columns)
     )

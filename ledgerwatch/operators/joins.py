@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -24,6 +24,8 @@ _SAMPLE_ROWS_PER_PARTITION = 200
 _SALTS_PER_PARTITION = 4
 _REPEAT_BLOCK = 50_000
 
+_measured: WeakKeyDictionary[DataFrame, dict[str, Salting]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of the rows has."""
@@ -93,14 +95,16 @@ def lookup(
         how: "left", "inner", "left_semi" or "left_anti".
         spread_by: the column, or comma-separated columns, that tell apart rows with one key.
         like: a frame that holds the keys of `rows` and is cheaper to read, such as the table
-            they came from. It is measured in their place.
+            they came from. It is measured in their place, and only once.
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
-    keys = (rows if like is None else like).select(on)
+    like = rows if like is None else like
+    keys = like.select(on)
     if fits_broadcast(keys):
         return rows.join(table.join(keys, on, "left_semi"), on, how)
-    salting = Salting.measure(keys, on)
+    known = _measured.setdefault(like, {})
+    salting = known[on] = known.get(on) or Salting.measure(keys, on)
     if not salting.hot:
         return rows.join(table, on, how)
     salted = salting.spread(rows, spread_by)
@@ -126,32 +130,26 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def within_keys_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of a history whose key lies between the batch's lowest and highest.
+
+    Keys rise over time, so these bounds let Parquet skip most of a long history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).collect()[0]
+    return history.where(F.col(key).between(lowest, highest))
+
+
 def already_stored(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The batch's keys that occur in a history, which holds each key once and may be far larger.
 
-    Keys rise over time, so the batch's lowest key lets Parquet skip most of a long history. What
-    remains is the streamed side of the join, so a small batch filters it without shuffling it.
+    The history is the streamed side of the join, so a small batch filters it without shuffling it.
     """
     stored = history.select(key)
     if not fits_broadcast(stored):
-        stored = stored.where(F.col(key) >= batch.agg(F.min(key)).collect()[0][0])
+        stored = within_keys_of(batch, stored, key)
     return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
-def merge_by_key(rows: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For each key, null included, its rows in the latest of `rows` and `changes` that has any."""
-    numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(changes))
-    changed = reduce(DataFrame.unionByName, numbered)
-    changed_keys = changed.select(*(F.col(name).alias(f"_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-    if len(changes) > 1:
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
-        changed = changed.withColumn("_age", age).where("_age = 1")
-    columns = changes[-1].columns
-    kept = rows.join(changed_keys, same_key, "left_anti")
-    return kept.select(*columns).union(changed.select(*columns))
-
-
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, which must be at least 1.
 

@@ -4,4 +4,7 @@ Each is a function `(spark, input_dir, output_dir=None, **options) -> DataFrame`
 input unchanged, publishes its tables in the output folder all at once, and returns its main result.
 Run again with the same input and output, it repeats no finished step. Jobs that share an output
 folder work on one ledger, each starting from where the last left off.
+
+A job knows a delivery that it has applied by its `delivery_id`, by default a digest of its rows, so
+a copy with another path or time is not applied again. Asking for it with other rules is an error.
 """

@@ -13,39 +13,48 @@ from ledgerwatch.operators.accounts import (
     vet_changes,
 )
 from ledgerwatch.schema import ACCOUNT_CHANGES, ACCOUNTS, SENDER, TRANSFER_REQUESTS
-from ledgerwatch.sources.books import Books, open_ledger, quarantine
+from ledgerwatch.sources.books import Books, open_ledger, quarantine, replace_rows
 from ledgerwatch.sources.output import APPEND, REPLACE, Write
 from ledgerwatch.sources.staging import stage
-from ledgerwatch.sources.tables import fingerprint, read_table
+from ledgerwatch.sources.tables import digest, read_table
 
 APPLIED_CHANGES = "applied_changes"
+CHANGE_COUNTS = "change_counts"
 SWEPT_ACCOUNTS = "swept_accounts"
+SWEPT_FLAGS = "swept_flag_counts"
 
 
 def update_accounts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Merge the input's changes of balance and status into accounts, latest value first.
 
-    Changes that break a constraint go to quarantine. One that an earlier delivery applied is
-    skipped, since setting a balance again would undo the transfers in between. Returns every
-    account with the number of changes applied to it.
+    Changes that break a constraint go to quarantine. One that an earlier delivery applied sets
+    nothing, since setting a balance again would undo the transfers in between. Returns every
+    account with the number of this delivery's changes that it has taken, now or before.
     """
     books = Books(spark, input_dir, output_dir)
+    changes = read_table(spark, input_dir, ACCOUNT_CHANGES)
 
     def writes() -> list[Write]:
-        vetted = stage(vet_changes(read_table(spark, input_dir, ACCOUNT_CHANGES)))
+        vetted = stage(vet_changes(changes))
         sound = vetted.where("outcome IS NULL").drop("outcome")
-        if (earlier := books.read_if_any(APPLIED_CHANGES)) is not None:
-            sound = sound.join(earlier, "change_id", "left_anti")
+        updated = apply_changes(books.ledger().accounts, sound, books.read_if_any(APPLIED_CHANGES))
+        counts = sound.groupBy("account_id").agg(F.count("*").alias("changes_applied"))
         return [
-            Write(ACCOUNTS.name, REPLACE, apply_changes(books.ledger().accounts, sound, earlier)),
-            Write(APPLIED_CHANGES, APPEND, sound),
-            quarantine(ACCOUNT_CHANGES, vetted.where("outcome IS NOT NULL")),
+            replace_rows(ACCOUNTS, updated),
+            Write(CHANGE_COUNTS, REPLACE, counts),
+            Write(APPLIED_CHANGES, APPEND, books.unpublished(APPLIED_CHANGES, sound, "change_id")),
+            quarantine(ACCOUNT_CHANGES, vetted.where("outcome IS NOT NULL"), unless_in=books),
         ]
 
-    step = books.once(f"update {fingerprint(spark, input_dir, ACCOUNT_CHANGES)}", writes)
-    return books.written_by(step, ACCOUNTS.name)
+    step = books.once(f"update {delivery_id or digest(changes)}", writes)
+    accounts, counts = (books.written_by(step, name) for name in (ACCOUNTS.name, CHANGE_COUNTS))
+    return accounts.join(counts, "account_id", "left").fillna(0, "changes_applied")
 
 
 def block_fraud_accounts(
@@ -64,15 +73,19 @@ def block_fraud_accounts(
 
     def writes() -> list[Write]:
         ledger = books.ledger()
-        swept = block_repeat_offenders(ledger.accounts, stage(ledger.flagged_senders), max_flags)
+        flags = stage(ledger.flagged_senders)
+        swept = block_repeat_offenders(ledger.accounts, flags, max_flags)
         blocked = swept.where("blocked_by_sweep")
         listed = blocked.select("account_id", "flag_count", "already_blocked")
         return [
-            Write(ACCOUNTS.name, REPLACE, swept.drop("already_blocked")),
+            replace_rows(ACCOUNTS, swept),
             Write(SWEPT_ACCOUNTS, REPLACE, listed),
+            Write(SWEPT_FLAGS, REPLACE, flags),
         ]
 
-    return books.written_by(books.publish("sweep", writes), ACCOUNTS.name)
+    step = books.publish("sweep", writes)
+    accounts, flags = (books.written_by(step, name) for name in (ACCOUNTS.name, SWEPT_FLAGS))
+    return block_repeat_offenders(accounts, flags, max_flags).drop("already_blocked")
 
 
 def get_balance(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:

@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits, Rule, fired_count, standard_rules
+from ledgerwatch.functions.rules import (
+    DEFAULT_LIMITS,
+    Limits,
+    Rule,
+    describe,
+    fired_count,
+    standard_rules,
+)
 from ledgerwatch.operators.admission import POSTED, admit_transfers
 from ledgerwatch.operators.screening import flagged_in_id_order, log_entries
 from ledgerwatch.schema import FRAUD_LOG, INCOMING_TRANSFERS, TRANSFERS
 from ledgerwatch.sources.books import Books, append_rows, quarantine
 from ledgerwatch.sources.output import APPEND, Write
-from ledgerwatch.sources.tables import fingerprint, read_table
+from ledgerwatch.sources.tables import digest, read_table
 
 OUTCOMES = "posting_outcomes"
 
@@ -25,6 +32,7 @@ def post_transfers(
     *,
     limits: Limits = DEFAULT_LIMITS,
     extra_rules: Sequence[Rule] = (),
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Append the incoming transfers that meet the ledger's constraints, along with their flags.
 
@@ -32,7 +40,7 @@ def post_transfers(
     quarantine. Returns each incoming row's outcome and number of flags.
     """
     books = Books(spark, input_dir, output_dir)
-    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules])
+    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
     return books.written_by(step, OUTCOMES)
 
 
@@ -43,6 +51,7 @@ def detect_fraud(
     *,
     limits: Limits = DEFAULT_LIMITS,
     extra_rules: Sequence[Rule] = (),
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Run the fraud rules over the incoming transfers and return the new fraud log entries.
 
@@ -50,8 +59,8 @@ def detect_fraud(
     `post_transfers`: running both on one output folder posts and flags once.
     """
     books = Books(spark, input_dir, output_dir)
-    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules])
-    return books.written_by(step, FRAUD_LOG.name)
+    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
+    return books.appended_by(step, FRAUD_LOG)
 
 
 def posting_writes(books: Books, offered: DataFrame, rules: Sequence[Rule]) -> list[Write]:
@@ -70,7 +79,7 @@ def posting_writes(books: Books, offered: DataFrame, rules: Sequence[Rule]) -> l
     ]
 
 
-def _post(books: Books, input_dir: str, rules: Sequence[Rule]) -> str:
+def _post(books: Books, input_dir: str, rules: Sequence[Rule], delivery_id: str | None) -> str:
     offered = read_table(books.spark, input_dir, INCOMING_TRANSFERS)
-    step = f"post {fingerprint(books.spark, input_dir, INCOMING_TRANSFERS)}"
-    return books.once(step, lambda: posting_writes(books, offered, rules))
+    step = f"post {delivery_id or digest(offered)}"
+    return books.once(step, lambda: posting_writes(books, offered, rules), describe(rules))

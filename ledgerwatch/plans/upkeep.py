@@ -42,7 +42,7 @@ def append_missing_flags(
         flags = assign_ids(timed, ["txn_id"], "fraud_id", start=last_id + 1)
         return [append_rows(FRAUD_LOG, flags, after_id=last_id)]
 
-    return books.written_by(books.publish("repair", writes), FRAUD_LOG.name)
+    return books.appended_by(books.publish("repair", writes), FRAUD_LOG)
 
 
 def export_ledger(

@@ -33,11 +33,15 @@ SUCCESS = "SUCCESS"
 PENDING = "Pending"
 CONFIRMED = "Confirmed"
 CLEARED = "Cleared"
+CASE_STATUSES = (PENDING, CONFIRMED, CLEARED)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's columns in order, key first, and the constraints that its rows must meet."""
+    """A table's columns in order, key first, and the constraints that its rows must meet.
+
+    A table of events may be partitioned by `date_column`, the date of its `time_column`.
+    """
 
     name: str
     columns: Mapping[str, DataType]
@@ -46,6 +50,8 @@ class Table:
     non_negative: tuple[str, ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    time_column: str | None = None
+    date_column: str | None = None
 
     @property
     def key(self) -> str:
@@ -90,6 +96,8 @@ TRANSFERS = Table(
     required=(SENDER, RECEIVER, "payment_id", "amount"),
     max_length={"txn_status": 20},
     foreign_keys={SENDER: ACCOUNTS, RECEIVER: ACCOUNTS, "payment_id": METHODS},
+    time_column="txn_time",
+    date_column="txn_date",
 )
 FRAUD_LOG = Table(
     "fraud_log",
@@ -98,6 +106,8 @@ FRAUD_LOG = Table(
     max_length={"reason": 100, "case_status": 20},
     foreign_keys={"txn_id": TRANSFERS},
     defaults={"case_status": PENDING},
+    time_column="fraud_time",
+    date_column="fraud_date",
 )
 LEDGER_TABLES = (USERS, ACCOUNTS, METHODS, TRANSFERS, FRAUD_LOG)
 
@@ -123,6 +133,9 @@ ACCOUNT_CHANGES = Table(
         "change_time": TIME,
     },
 )
+CASE_VERDICTS = Table(
+    "case_verdicts", {"verdict_id": ID, "fraud_id": ID, "case_status": TEXT, "verdict_time": TIME}
+)
 INCOMING_USERS = Table("incoming_users", {"row_id": ID, **USERS.columns})
 INCOMING_ACCOUNTS = Table(
     "incoming_accounts", {"row_id": ID, **ACCOUNTS.columns, "status_omitted": BooleanType()}

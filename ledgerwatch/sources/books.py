@@ -7,26 +7,48 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ledgerwatch.functions.times import utc_date
 from ledgerwatch.ledger import Ledger
 from ledgerwatch.schema import ACCOUNTS, LEDGER_TABLES, Table
 from ledgerwatch.sources.files import Location, short_hash
-from ledgerwatch.sources.output import APPEND, REPLACE, Commit, Output, Write, live_parts
-from ledgerwatch.sources.tables import conform, fingerprint, read_table
+from ledgerwatch.sources.output import (
+    APPEND,
+    REPLACE,
+    UPSERT,
+    Commit,
+    Opening,
+    Output,
+    Write,
+    live_parts,
+)
+from ledgerwatch.sources.tables import conform, fingerprint, read_table, table_path, undated
 
 LedgerSource = Ledger | str
 
 
+class OpeningLedgerChanged(RuntimeError):
+    """A table of the input folder that an output folder builds on has been rewritten."""
+
+
 class Books(Output):
     """An output folder that keeps a ledger up to date.
 
-    The input folder of the first published step is the opening ledger. Its tables are read in place
-    and must stay as they are, so that appending a day's transfers need not copy all history. Later
-    runs take only their feeds from their input folder.
+    The input folder of the first published step is the opening ledger. Its tables are read in place,
+    so that appending a day's transfers need not copy all history, and reading fails if their files
+    have changed. Later runs take only their feeds from their input folder.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.opening_ledger = self.opening_ledger or str(Location(spark, input_dir))
+        recorded = super().opening()
+        self.opening_ledger = recorded.folder if recorded else str(Location(spark, input_dir))
+
+    def opening(self) -> Opening:
+        if recorded := super().opening():
+            return recorded
+        tables = {table.name: self._opening_files(table) for table in LEDGER_TABLES}
+        files = {name: place.describe_files() for name, place in tables.items() if place.exists()}
+        return Opening(self.opening_ledger, files)
 
     def ledger(self, after: str | None = None) -> Ledger:
         """The ledger just after a step, by default the latest. Later steps do not affect it."""
@@ -49,16 +71,22 @@ class Books(Output):
             return parts[-1].last_id
         return self.ledger().last_id(table)
 
-    def change_accounts(self, accounts: DataFrame, changed: Column, size: int) -> Write:
-        """A write of the whole new accounts table, in which about `size` rows are `changed`."""
-        changes, whole = conform(accounts.where(changed), ACCOUNTS), conform(accounts, ACCOUNTS)
-        return self.upsert(ACCOUNTS.name, changes, [ACCOUNTS.key], size, whole)
+    def appended_by(self, step: str, table: Table) -> DataFrame:
+        """The rows that a finished step added to a ledger table."""
+        return undated(self.written_by(step, table.name), table)
+
+    def change_accounts(self, accounts: DataFrame, changed: Column) -> Write:
+        """A stream's write of new accounts: all of them at first, and then the `changed` rows."""
+        if not _is_whole(self.commits, ACCOUNTS):
+            return replace_rows(ACCOUNTS, accounts)
+        changes = conform(accounts.where(changed), ACCOUNTS)
+        return Write(ACCOUNTS.name, UPSERT, changes, [ACCOUNTS.key])
 
     def own_copies(self) -> list[Write]:
         """Writes of the whole of each table that still rests on the opening ledger."""
         ledger = self.ledger()
         borrowed = (table for table in LEDGER_TABLES if not _is_whole(self.commits, table))
-        return [Write(table.name, REPLACE, ledger.table(table)) for table in borrowed]
+        return [replace_rows(table, ledger.table(table)) for table in borrowed]
 
     def _history(self, step: str | None) -> list[Commit]:
         steps = [commit.step for commit in self.commits]
@@ -67,19 +95,42 @@ class Books(Output):
     def _table(self, history: Sequence[Commit], table: Table) -> DataFrame:
         parts = live_parts(history, table.name)
         if _is_whole(history, table):
-            return self._read_parts(parts).select(*table.columns)
-        opening = read_table(self.spark, self.opening_ledger, table)
-        return opening.unionByName(self._read_parts(parts)) if parts else opening
+            return self._read_parts(parts)
+        if recorded := super().opening():
+            then, now = recorded.files.get(table.name), self._opening_files(table).describe_files()
+            if then not in (None, now):
+                raise OpeningLedgerChanged(f"{self._opening_files(table)} had {then}, but has {now}")
+        opening = read_table(self.spark, self.opening_ledger, table, dated=True)
+        if not parts:
+            return opening
+        return opening.unionByName(self._read_parts(parts), allowMissingColumns=True)
+
+    def _opening_files(self, table: Table) -> Location:
+        return Location(self.spark, table_path(self.opening_ledger, table))
 
 
 def append_rows(table: Table, rows: DataFrame, after_id: int | None = None) -> Write:
-    """A write that adds rows to a ledger table, giving omitted columns their defaults."""
-    return Write(table.name, APPEND, conform(rows, table), after_id=after_id)
+    """A write that adds rows to a ledger table, giving omitted columns their defaults.
 
+    Transfers and flags go into one folder per date.
+    """
+    dates = {table.date_column: utc_date(table.time_column)} if table.date_column else {}
+    rows = conform(rows, table).withColumns(dates)
+    return Write(table.name, APPEND, rows, after_id=after_id, partition_by=list(dates))
 
-def quarantine(feed: Table, refused: DataFrame) -> Write:
-    """A write that keeps a feed's refused rows, with their `outcome`, in `quarantine/<feed>`."""
-    return Write(f"quarantine/{feed.name}", APPEND, refused.select(*feed.columns, "outcome"))
+
+def replace_rows(table: Table, rows: DataFrame) -> Write:
+    """A write of the whole of a ledger table, with its declared columns only."""
+    return Write(table.name, REPLACE, conform(rows, table))
+
+
+def quarantine(feed: Table, refused: DataFrame, unless_in: Output | None = None) -> Write:
+    """A write that keeps a feed's refused rows, with their `outcome`, in `quarantine/<feed>`.
+
+    Rows whose key is in the quarantine of `unless_in` already are left out.
+    """
+    name, rows = f"quarantine/{feed.name}", refused.select(*feed.columns, "outcome")
+    return Write(name, APPEND, unless_in.unpublished(name, rows, feed.key) if unless_in else rows)
 
 
 def open_ledger(spark: SparkSession, source: LedgerSource) -> Ledger:

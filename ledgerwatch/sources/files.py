@@ -36,13 +36,19 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def version(self) -> tuple[str, int, int]:
-        """Path, modification time and total size, one of which changes with the content."""
-        if not self.exists():
-            raise FileNotFoundError(str(self))
-        status = self._fs.getFileStatus(self._path)
-        size = self._fs.getContentSummary(self._path).getLength()
-        return str(self), status.getModificationTime(), size
+    def size(self) -> int:
+        """The bytes in all files at or below the location."""
+        return self._summary().getLength()
+
+    def describe_files(self) -> str:
+        """The number and size of the files, which a copy shares and a rewrite hardly ever does."""
+        summary = self._summary()
+        return f"{summary.getFileCount()} files of {summary.getLength()} bytes"
+
+    def version(self) -> tuple[str, str, int]:
+        """Path, files and modification time. They change with the content, and also with a copy."""
+        files = self.describe_files()
+        return str(self), files, self._fs.getFileStatus(self._path).getModificationTime()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -70,6 +76,11 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def _summary(self):
+        if not self.exists():
+            raise FileNotFoundError(str(self))
+        return self._fs.getContentSummary(self._path)
+
 
 class TemporaryFolder(Location):
     """A new folder with a unique name, gone at the latest when the application ends.

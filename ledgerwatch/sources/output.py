@@ -1,7 +1,7 @@
 """A job's output folder, in which several Parquet tables change together or not at all.
 
-    <output>/<table>/<part>/*.parquet    written once, never changed or removed
-    <output>/_commits/00000001.json      the parts that one named step published
+    <output>/<table>/<part>/...parquet    written once, never changed or removed
+    <output>/_commits/00000001.json       the parts that one named step published
 
 Readers follow the commit files only, so they never see the parts of a step that stopped halfway,
 and a rerun skips the steps that have a commit. One application writes to a folder at a time.
@@ -15,15 +15,15 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import merge_by_key
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.files import Location
-from ledgerwatch.sources.staging import output_folder, stage_measured, staging_scope, write_measured
+from ledgerwatch.sources.staging import output_folder, staging_scope, write_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +31,20 @@ REPLACE = "replace"
 APPEND = "append"
 UPSERT = "upsert"
 
-# A table is written anew once it has this many upserts, or they amount to this share of it.
-MAX_UPSERTS = 16
-MAX_UPSERT_SHARE = 0.25
+REMOVED = "removed"
+
+
+class OptionsChanged(ValueError):
+    """A step that is published already was asked for again with other options."""
 
 
 class Write(NamedTuple):
-    """Rows to publish. Upserts come from `Output.upsert`.
+    """Rows to publish.
 
-    An append whose rows are numbered without gaps names in `after_id` the id that they follow, so
-    that the next need not look for the highest.
+    Upserted rows take the place of earlier ones with their `key`, or just remove them if their
+    column `REMOVED` is true. An append whose rows are numbered without gaps names in `after_id` the
+    id that they follow, so that the next need not look for the highest. All appends to a table,
+    and all its upserts, must agree in `partition_by`.
     """
 
     table: str
@@ -48,6 +52,7 @@ class Write(NamedTuple):
     rows: DataFrame
     key: Sequence[str] = ()
     after_id: int | None = None
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -62,13 +67,21 @@ class Part:
     last_id: int | None
 
 
+class Opening(NamedTuple):
+    """The input folder that a ledger builds on, and what files each of its tables had then."""
+
+    folder: str
+    files: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Commit:
-    """A finished step, the part it wrote for each table, and the ledger it built on, if any."""
+    """A finished step: its options, the part it wrote for each table, and what it built on."""
 
     step: str
+    options: str
     parts: Mapping[str, Part]
-    opening_ledger: str | None
+    opening: Opening | None
 
 
 class Output:
@@ -80,22 +93,22 @@ class Output:
         self._log = Location(spark, f"{self.folder}/_commits")
         self._lock = threading.Lock()
         self.commits = [_parse((self._log / name).read_text()) for name in self._log.names()]
-        self.opening_ledger = self.commits[-1].opening_ledger if self.commits else None
 
-    def once(self, step: str, prepare: Callable[[], Sequence[Write]]) -> str:
+    def once(self, step: str, prepare: Callable[[], Sequence[Write]], options: str = "") -> str:
         """Publish what `prepare` returns, unless the step is published already. Returns `step`.
 
         Every table is written to a new folder, and one commit file then makes them all visible.
+        `options` describes the settings that decide the rows, so that a rerun cannot ignore others.
         """
-        if self.finished(step):
+        if self.finished(step, options):
             log.info("skipping %s: published already", step)
             return step
-        seen = len(self.commits)
+        seen, opening = len(self.commits), self.opening()
         with staging_scope():
             writes = prepare()
             written = in_parallel(self.spark, [partial(self._write, write) for write in writes])
         parts = {write.table: part for write, part in zip(writes, written)}
-        commit = Commit(step, parts, self.opening_ledger)
+        commit = Commit(step, options, parts, opening)
         with self._lock:
             if any(parts.keys() & other.parts.keys() for other in self.commits[seen:]):
                 raise RuntimeError(f"another step changed the tables of {step} while it ran")
@@ -109,37 +122,27 @@ class Output:
         """Like `once`, under a new step name each time, for work that is safe to repeat."""
         return self.once(f"{job} {len(self.commits) + 1}", prepare)
 
-    def upsert(
-        self,
-        table: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        size: int | None = None,
-        whole: DataFrame | None = None,
-    ) -> Write:
-        """A write by which rows take the place of all earlier rows with their key.
-
-        A small change is written on its own and merged when the table is read. Otherwise the table
-        is written anew, from `whole` if the caller has the result at hand. The rows are staged to
-        count them unless their `size` is given.
+    def fold_changes(self) -> list[str]:
+        """Write each table that has upserts anew, so that readers need not merge them any more.
+
+        Returns the names of these tables. Their rows do not change.
         """
-        parts = live_parts(self.commits, table)
-        if not parts:
-            return Write(table, REPLACE, rows if whole is None else whole)
-        if size is None:
-            rows, counts = stage_measured(rows)
-            size = counts["rows"]
-        pending = [part.rows for part in parts if part.mode == UPSERT]
-        room = parts[0].rows * MAX_UPSERT_SHARE if parts[0].mode == REPLACE else 0
-        if len(pending) < MAX_UPSERTS and sum(pending) + size < room:
-            return Write(table, UPSERT, rows, key)
-        if whole is None:
-            whole = merge_by_key(self.read(table), [rows], key)
-        return Write(table, REPLACE, whole)
-
-    def finished(self, step: str) -> Commit | None:
-        """The step's commit, if it has been published."""
-        return next((commit for commit in self.commits if commit.step == step), None)
+        latest = {table: live_parts(self.commits, table) for c in self.commits for table in c.parts}
+        tables = [table for table, parts in latest.items() if any(p.mode == UPSERT for p in parts)]
+        if tables:
+            self.publish("fold", lambda: [Write(name, REPLACE, self.read(name)) for name in tables])
+        return tables
+
+    def opening(self) -> Opening | None:
+        """The ledger that this folder builds on, if any."""
+        return self.commits[-1].opening if self.commits else None
+
+    def finished(self, step: str, options: str | None = None) -> Commit | None:
+        """The step's commit, if it has been published. It must have any `options` given."""
+        commit = next((commit for commit in self.commits if commit.step == step), None)
+        if commit and options not in (None, commit.options):
+            raise OptionsChanged(f"{step} was published with {commit.options}, not with {options}")
+        return commit
 
     def last_change(self, table: str) -> Commit | None:
         """The latest commit that wrote to the table, if any did."""
@@ -156,27 +159,37 @@ class Output:
         parts = live_parts(self.commits, table)
         return self._read_parts(parts) if parts else None
 
+    def unpublished(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key is not in the table yet."""
+        stored = self.read_if_any(table)
+        return rows if stored is None else rows.join(stored.select(key), key, "left_anti")
+
     def written_by(self, step: str, table: str) -> DataFrame:
         """Just the rows that a finished step wrote to a table."""
-        return self._scan([self.finished(step).parts[table]])
+        return self._scan([self.finished(step).parts[table]]).drop("part")
 
     def _write(self, write: Write) -> Part:
-        table, mode, rows, key, after_id = write
-        folder = f"{table}/{uuid.uuid4().hex}"
-        count = write_measured(rows, f"{self.folder}/{folder}")["rows"]
+        table, mode, rows, key, after_id, partition_by = write
+        # Parts that are read together are partitions of their table, named in order of writing.
+        prefix = "" if mode == REPLACE else f"part={len(self.commits) + 1:08d}-"
+        folder = f"{table}/{prefix}{uuid.uuid4().hex}"
+        count = write_measured(rows, f"{self.folder}/{folder}", partition_by)["rows"]
         last_id = None if after_id is None else after_id + count
         return Part(folder, mode, rows.schema.toNullable().toDDL(), count, list(key), last_id)
 
     def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        upserts = [part for part in parts if part.mode == UPSERT]
-        rows = self._scan([part for part in parts if part.mode != UPSERT])
-        if not upserts:
-            return rows
-        return merge_by_key(rows, [self._scan([part]) for part in upserts], upserts[-1].key)
+        *whole, upserts = ([p for p in parts if p.mode == m] for m in (REPLACE, APPEND, UPSERT))
+        pieces = [self._scan(group).drop("part") for group in whole if group]
+        if upserts:
+            pieces = _with_changes(pieces, self._scan(upserts), upserts[-1].key)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        folders = (f"{self.folder}/{part.folder}" for part in parts)
-        return self.spark.read.schema(parts[-1].schema).parquet(*folders)
+        folders = [f"{self.folder}/{part.folder}" for part in parts]
+        if parts[-1].mode == REPLACE:
+            return self.spark.read.schema(parts[-1].schema).parquet(*folders)
+        reader = self.spark.read.schema(f"{parts[-1].schema}, part string")
+        return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
 
 
 def live_parts(commits: Sequence[Commit], table: str) -> list[Part]:
@@ -190,7 +203,21 @@ def live_parts(commits: Sequence[Commit], table: str) -> list[Part]:
     return parts
 
 
+def _with_changes(
+    pieces: Sequence[DataFrame], changes: DataFrame, key: Sequence[str]
+) -> list[DataFrame]:
+    """The pieces less every key that changed, null included, and then the latest changes."""
+    changed = changes.select(*(F.col(name).alias(f"_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("part")))
+    latest = changes.withColumn("part", age).where("part = 1").drop("part")
+    if REMOVED in latest.columns:
+        latest = latest.where(~F.col(REMOVED)).drop(REMOVED)
+    return [*(piece.join(changed, same_key, "left_anti") for piece in pieces), latest]
+
+
 def _parse(text: str) -> Commit:
     entry = json.loads(text)
     parts = {table: Part(**part) for table, part in entry["parts"].items()}
-    return Commit(entry["step"], parts, entry["opening_ledger"])
+    opening = entry["opening"] and Opening(*entry["opening"])
+    return Commit(entry["step"], entry["options"], parts, opening)

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+import operator
+import re
+from functools import lru_cache, reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from ledgerwatch.schema import Table
+from ledgerwatch.schema import ID, MONEY, TEXT, TIME, Table
 from ledgerwatch.sources.files import Location, short_hash
 
+# For each type, a value that lies beyond nearly all data.
+_MARKERS = {
+    ID: "-9223372036854775807L",
+    MONEY: "-9999999999.99BD",
+    TEXT: "'\U0010ffff'",
+    TIME: "TIMESTAMP'9999-12-30 00:00:00Z'",
+}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
@@ -21,21 +34,82 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
-    """A tag for the present content of tables, by which a rerun recognises its input."""
+    """A cheap tag that changes whenever tables may have, for skipping work that is safe to redo."""
     return short_hash(*(Location(spark, table_path(folder, table)).version() for table in tables))
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table of an input folder, failing if it does not have the declared columns."""
+def digest(*tables: DataFrame) -> str:
+    """A tag for the rows of tables, whatever their order, files, path or modification time.
+
+    A job that must not apply a delivery twice knows it by this, unless it is given an id.
+    """
+    hashes = (
+        rows.select(F.xxhash64(F.lit(number), "*", *map(F.isnull, rows.columns)).alias("hash"))
+        for number, rows in enumerate(tables)
+    )
+    totals = reduce(DataFrame.union, hashes).selectExpr("count(*)", "sum(hash::decimal(38, 0))")
+    return short_hash(*totals.collect()[0])
+
+
+def read_table(spark: SparkSession, folder: str, table: Table, *, dated: bool = False) -> DataFrame:
+    """Read the declared columns of a table, failing if any file does not have them.
+
+    With `dated`, the table's `date_column` is kept too if its folders are partitioned by that.
+    """
     path = table_path(folder, table)
-    _check_schema(spark, path, table, fingerprint(spark, folder, table))
-    return spark.read.schema(table.schema).parquet(path)
+    _check_files(spark, path, table, fingerprint(spark, folder, table))
+    rows = spark.read.schema(table.schema).parquet(path)
+    by_date = [table.date_column] if dated and (table.date_column, "date") in rows.dtypes else []
+    wanted = [*table.columns, *by_date]
+    return rows if rows.columns == wanted else rows.select(*wanted)
+
+
+def undated(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows without the date by which they may be partitioned."""
+    return rows.drop(table.date_column) if table.date_column in rows.columns else rows
 
 
 @lru_cache(maxsize=256)
-def _check_schema(spark: SparkSession, path: str, table: Table, version: str) -> None:
+def _check_files(spark: SparkSession, path: str, table: Table, version: str) -> None:
     """Spark would read a missing column as nulls, so look at each version of a table once."""
-    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    stored = spark.read.parquet(path)
+    _check_schema(stored.schema, path, table)
+    if len(stored.inputFiles()) > 1:
+        _check_types_agree(spark, path, table)
+        for (suspect,) in _suspect_files(spark, path, table).toLocalIterator():
+            alone = spark.read.option("basePath", path).parquet(unquote(suspect))
+            _check_schema(alone.schema, suspect, table)
+
+
+def _check_types_agree(spark: SparkSession, path: str, table: Table) -> None:
+    """Have the executors merge all footers, and name the column on which two of them differ."""
+    try:
+        spark.read.parquet(path, mergeSchema=True)
+    except Py4JJavaError as failure:
+        for name, declared in table.columns.items():
+            for kind in re.findall(rf"[< ]{name}: (\w+(?:\(.*?\))?)", str(failure).lower()):
+                if kind != declared.simpleString():
+                    message = f"column {table.name}.{name} is {kind} in a file of {path}"
+                    raise SchemaMismatch(message) from failure
+        raise
+
+
+def _suspect_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The files that may lack a column, as found by the executors.
+
+    A missing column is read as a marker value, and the scan asks for that value only. A file that
+    has the column is then mostly ruled out by the statistics in its footer.
+    """
+    markers = {name: _MARKERS[kind] for name, kind in table.columns.items() if kind in _MARKERS}
+    defaults = {name: {"EXISTS_DEFAULT": marker} for name, marker in markers.items()}
+    fields = [StructField(n, kind, metadata=defaults.get(n)) for n, kind in table.columns.items()]
+    missing = (F.expr(f"{name} <=> {markers.get(name, 'NULL')}") for name in table.columns)
+    marked = spark.read.schema(StructType(fields)).parquet(path).where(reduce(operator.or_, missing))
+    return marked.select("_metadata.file_path").distinct()
+
+
+def _check_schema(schema: StructType, path: str, table: Table) -> None:
+    stored = {field.name.lower(): field.dataType for field in schema}
     for name, declared in table.columns.items():
         if name not in stored:
             raise SchemaMismatch(f"column {table.name}.{name} is missing from {path}")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.accounts import MAX_FLAGS, blocking
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, within_keys_of
 from ledgerwatch.schema import FRAUD_LOG, SENDER
 from ledgerwatch.sources.books import Books
 from ledgerwatch.sources.output import APPEND, Write
-from ledgerwatch.sources.staging import stage, stage_measured
+from ledgerwatch.sources.staging import stage
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 NOTICES = "block_notices"
@@ -26,7 +26,8 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
 
     def writes(flags: DataFrame, batch: str) -> list[Write]:
         ledger = books.ledger()
-        senders = ledger.transfers.selectExpr("txn_id", f"{SENDER} AS account_id")
+        transfers = within_keys_of(flags, ledger.transfers, "txn_id")
+        senders = transfers.selectExpr("txn_id", f"{SENDER} AS account_id")
         flags = lookup(flags, senders, "txn_id", "inner", spread_by="fraud_id")
         flags = flags.selectExpr("account_id", "fraud_id", "fraud_time", "true AS is_new")
         if books.last_change(FIRST_FLAGS):
@@ -36,7 +37,7 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
             flags = flags.unionByName(earlier.withColumn("is_new", F.lit(False)))
         place = F.row_number().over(Window.partitionBy("account_id").orderBy("is_new", "fraud_id"))
         counted = flags.withColumn("place", place).where(F.col("place") <= max_flags + 1)
-        counted, counts = stage_measured(counted.where("is_new"))
+        counted = stage(counted.where("is_new"))
 
         decisive = counted.where(F.col("place") > max_flags)
         blocked = F.isnotnull("fraud_id")
@@ -48,10 +49,10 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
         return [
             Write(FIRST_FLAGS, APPEND, counted.select("account_id", "fraud_id", "fraud_time")),
             Write(NOTICES, APPEND, notices),
-            books.change_accounts(accounts, blocked, counts["rows"]),
+            books.change_accounts(accounts, blocked),
         ]
 
-    return StreamJob("blocking", FRAUD_LOG, books, writes)
+    return StreamJob("blocking", FRAUD_LOG, books, writes, options=f"max_flags {max_flags}")
 
 
 def stream_block_accounts(
@@ -61,8 +62,10 @@ def stream_block_accounts(
     *,
     max_flags: int = MAX_FLAGS,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Replay the fraud log, and return a notice per blocked account with the flag that did it."""
     books = Books(spark, input_dir, output_dir)
-    blocking_job(books, max_flags).replay(input_dir, deliveries)
+    job = blocking_job(books, max_flags)
+    job.replay(input_dir, deliveries, delivery_id)
     return books.read(NOTICES)

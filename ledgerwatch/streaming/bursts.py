@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
-from ledgerwatch.functions.times import HOUR, micros, period_number
+from ledgerwatch.functions.times import HOUR, micros, period_number, span_ends, time_span, utc_date
 from ledgerwatch.schema import SENDER, TRANSFERS
-from ledgerwatch.sources.output import Output, Write
-from ledgerwatch.sources.staging import stage_measured
+from ledgerwatch.sources.output import REMOVED, UPSERT, Output, Write
+from ledgerwatch.sources.staging import stage, stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 RUNS = "transfer_runs"
 BURSTS = "transfer_bursts"
 
+_KEY = (SENDER, "burst_start", "burst_end")
+
 
 def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
-    """Follow the transfers, and replace the runs and bursts of each sender that has new ones.
+    """Follow the transfers, and replace the runs and bursts that lie within `gap` of a new one.
 
+    Runs are stored by the date of their end, so a micro-batch reads only those of its own dates.
     Transfers in the same period of length `gap` always share a run, so they are combined before
     the shuffle. However busy a sender is, its merge then sees at most two rows per period.
     """
@@ -38,18 +41,23 @@ def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
             "1L AS txn_count",
             "amount AS total_amount",
         )
-        pieces = _combine(singles.groupBy(SENDER, period_number("burst_start", gap).alias("run")))
-        if output.last_change(RUNS):
-            senders = singles.select(SENDER).distinct()
-            pieces = pieces.unionByName(output.read(RUNS).join(senders, SENDER, "left_semi"))
-        is_burst = F.col("txn_count") > 1
-        runs, counts = stage_measured(_merge(pieces, gap), bursts=F.count_if(is_burst))
+        fresh = _combine(singles.groupBy(SENDER, period_number("burst_start", gap).alias("run")))
+        fresh, span = stage_measured(fresh, **time_span("burst_start", "burst_end"))
+        pieces = fresh.withColumn("is_new", F.lit(True))
+        if span["rows"] and (runs := output.read_if_any(RUNS)) is not None:
+            first, last = span_ends(span, gap)
+            near = (F.col("burst_end") > first) & (F.col("burst_start") < last)
+            runs = runs.where(near & (F.col("end_date") >= utc_date(first))).drop("end_date")
+            runs = runs.join(fresh, SENDER, "left_semi")
+            pieces = pieces.unionByName(runs.withColumn("is_new", F.lit(False)))
+        changes = stage(_changes(pieces, gap))
+        dated = changes.withColumn("end_date", utc_date("burst_end")).hint("rebalance", "end_date")
         return [
-            output.upsert(RUNS, runs, [SENDER], counts["rows"]),
-            output.upsert(BURSTS, runs.where(is_burst), [SENDER], counts["bursts"]),
+            Write(RUNS, UPSERT, dated, [*_KEY, "end_date"], partition_by=["end_date"]),
+            Write(BURSTS, UPSERT, changes.where("txn_count > 1"), _KEY),
         ]
 
-    return StreamJob("bursts", TRANSFERS, output, writes)
+    return StreamJob("bursts", TRANSFERS, output, writes, ordered=False, options=f"gap {gap}")
 
 
 def stream_transfer_bursts(
@@ -59,21 +67,30 @@ def stream_transfer_bursts(
     *,
     gap: timedelta = HOUR,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Replay the transfers, and return every burst with its span, size and total amount."""
     output = Output(spark, output_dir)
-    bursts_job(output, gap).replay(input_dir, deliveries)
+    job = bursts_job(output, gap)
+    job.replay(input_dir, deliveries, delivery_id)
     return output.read(BURSTS)
 
 
-def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Join pieces of runs that overlap or lie less than `gap` apart."""
+def _changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join pieces that overlap or lie less than `gap` apart. Returns the runs that have a new
+    piece, and as removed the stored runs that they swallow."""
     by_start = Window.partitionBy(SENDER).orderBy("burst_start")
     reach = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.unix_micros("burst_start") - F.unix_micros(reach) >= micros(gap)
     run = F.count_if("apart").over(by_start)
     numbered = pieces.withColumn("apart", apart).withColumn("run", run)
-    return _combine(numbered.groupBy(SENDER, "run"))
+    whole = Window.partitionBy(SENDER, "run")
+    extent = F.struct(F.min("burst_start").over(whole), F.max("burst_end").over(whole))
+    described = numbered.withColumns({"grows": F.bool_or("is_new").over(whole), "extent": extent})
+    growing = described.where("grows")
+    swallowed = growing.where("NOT is_new AND extent != struct(burst_start, burst_end)")
+    merged = _combine(growing.groupBy(SENDER, "run")).withColumn(REMOVED, F.lit(False))
+    return merged.union(swallowed.withColumn(REMOVED, F.lit(True)).select(*merged.columns))
 
 
 def _combine(pieces: GroupedData) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
-from ledgerwatch.functions.times import utc_hour_start
+from ledgerwatch.functions.times import span_ends, time_span, utc_hour_start
 from ledgerwatch.operators.accounts import money_flows
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, within_keys_of
 from ledgerwatch.schema import FRAUD_LOG, MONEY_TOTAL, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
-from ledgerwatch.sources.output import Output, Write
+from ledgerwatch.sources.output import UPSERT, Output, Write
+from ledgerwatch.sources.staging import stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 HOURLY_FLAGS = "hourly_flags"
@@ -26,30 +27,32 @@ def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
     """Follow the fraud log, and keep the count and amount of dated flags per hour and reason.
 
     A join on the stream itself could not be salted, so each micro-batch looks up its amounts and
-    adds its totals to the published ones.
+    adds its totals to the published ones. Only the transfers and hours in its range are read.
     """
     key = ["hour_start", "reason"]
 
+    def add_up(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*key).agg(
+            F.sum("flag_count").alias("flag_count"), total("flagged_amount").alias("flagged_amount")
+        )
+
     def writes(flags: DataFrame, batch: str) -> list[Write]:
-        amounts = transfers.selectExpr("txn_id", "amount AS flagged_amount")
         dated = flags.where("fraud_time IS NOT NULL")
+        amounts = within_keys_of(dated, transfers, "txn_id").select("txn_id", "amount")
         entries = lookup(dated, amounts, "txn_id", "inner", spread_by="fraud_id").select(
             utc_hour_start("fraud_time").alias("hour_start"),
             "reason",
             F.lit(1).alias("flag_count"),
-            "flagged_amount",
-            F.lit(True).alias("changed"),
-        )
-        if output.last_change(HOURLY_FLAGS):
-            entries = entries.unionByName(output.read(HOURLY_FLAGS), allowMissingColumns=True)
-        hours = entries.groupBy(*key).agg(
-            F.sum("flag_count").alias("flag_count"),
-            total("flagged_amount").alias("flagged_amount"),
-            F.bool_or("changed").alias("changed"),
+            F.col("amount").alias("flagged_amount"),
         )
-        return [output.upsert(HOURLY_FLAGS, hours.where("changed").drop("changed"), key)]
+        hours, span = stage_measured(add_up(entries), **time_span("hour_start", "hour_start"))
+        if span["rows"] and (earlier := output.read_if_any(HOURLY_FLAGS)) is not None:
+            touched = earlier.where(F.col("hour_start").between(*span_ends(span)))
+            same_key = [touched[name].eqNullSafe(hours[name]) for name in key]
+            hours = add_up(hours.unionByName(touched.join(hours, same_key, "left_semi")))
+        return [Write(HOURLY_FLAGS, UPSERT, hours, key)]
 
-    return StreamJob("fraud_monitor", FRAUD_LOG, output, writes)
+    return StreamJob("fraud_monitor", FRAUD_LOG, output, writes, ordered=False)
 
 
 def account_totals_job(output: Output) -> StreamJob:
@@ -63,9 +66,9 @@ def account_totals_job(output: Output) -> StreamJob:
         totals = changed.select(
             "account_id", "total_debit", "total_credit", net, "sent_count", "last_txn"
         )
-        return [output.upsert(ACCOUNT_TOTALS, totals, ["account_id"])]
+        return [Write(ACCOUNT_TOTALS, UPSERT, totals, ["account_id"])]
 
-    return StreamJob("account_totals", TRANSFERS, output, writes, money_flows)
+    return StreamJob("account_totals", TRANSFERS, output, writes, money_flows, ordered=False)
 
 
 def stream_fraud_monitor(
@@ -74,10 +77,12 @@ def stream_fraud_monitor(
     output_dir: str | None = None,
     *,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Replay the fraud log, and return the hourly counts and amounts of flags per reason."""
     output = Output(spark, output_dir)
-    fraud_monitor_job(output, open_ledger(spark, input_dir).transfers).replay(input_dir, deliveries)
+    job = fraud_monitor_job(output, open_ledger(spark, input_dir).transfers)
+    job.replay(input_dir, deliveries, delivery_id)
     return output.read(HOURLY_FLAGS)
 
 
@@ -87,8 +92,10 @@ def stream_account_totals(
     output_dir: str | None = None,
     *,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Replay the transfers, and return the totals of every account that sent or received any."""
     output = Output(spark, output_dir)
-    account_totals_job(output).replay(input_dir, deliveries)
+    job = account_totals_job(output)
+    job.replay(input_dir, deliveries, delivery_id)
     return output.read(ACCOUNT_TOTALS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,10 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.operators.ordering import RANGE, RangedOrder
 from ledgerwatch.schema import Table
 from ledgerwatch.sources.files import Location
-from ledgerwatch.sources.output import Output, Write
-from ledgerwatch.sources.tables import fingerprint, read_table
+from ledgerwatch.sources.output import OptionsChanged, Output, Write
+from ledgerwatch.sources.tables import digest, read_table, table_path
 
 DELIVERIES = 3
+BATCH_BYTES = 64 << 30
+FOLD_EVERY = 20
+
+# Spark would otherwise ignore files that are a week older than the newest.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -29,6 +36,10 @@ class StreamJob:
         writes: gives the writes for a micro-batch, from its rows and its name.
         aggregate: a stateful step that Spark runs on the stream first. `writes` then receives the
             result rows that the micro-batch changed.
+        ordered: whether the rows must arrive in the order of their key.
+        options: describes the settings that decide the rows.
+        fold_every: after how many micro-batches their upserts are folded into the tables.
+        batch_bytes: about the most that a replay puts in one micro-batch.
     """
 
     name: str
@@ -36,6 +47,10 @@ class StreamJob:
     output: Output
     writes: Callable[[DataFrame, str], Sequence[Write]]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    ordered: bool = True
+    options: str = ""
+    fold_every: int = FOLD_EVERY
+    batch_bytes: int = BATCH_BYTES
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from any source. Without a trigger, stop once it has caught up."""
@@ -50,46 +65,89 @@ class StreamJob:
 
     def watch(self, inbox: str, **trigger) -> StreamingQuery:
         """Follow the Parquet files that arrive in a folder or its subfolders."""
-        files = self.output.spark.readStream.schema(self.feed.schema)
-        return self.start(files.parquet(inbox, recursiveFileLookup=True), **trigger)
+        return self.start(self._files(inbox), **trigger)
 
-    def replay(self, input_dir: str, deliveries: int = DELIVERIES) -> None:
-        """Run a stored table through the job in key order, or resume doing so.
+    def replay(
+        self, input_dir: str, deliveries: int = DELIVERIES, delivery_id: str | None = None
+    ) -> None:
+        """Run a stored table through the job as one streaming query, or resume doing so.
 
-        The table is cut into deliveries of many files each. They enter the job's inbox one at a
-        time, which keeps them in order whatever the file system says about modification times.
+        There are about `deliveries` micro-batches, or more if `batch_bytes` calls for them. A table
+        of many files is streamed where it lies, unless the job needs its rows in order. The table
+        is known by `delivery_id`, by default a digest of its rows, so a copy of it can resume.
         """
-        inbox, waiting = self._location("inbox"), self._cut_deliveries(input_dir, deliveries)
-        inbox.make_folder()
-        if inbox.names():
-            self.watch(str(inbox)).awaitTermination()
-        for number in sorted(int(name.partition("=")[2]) for name in waiting.names()):
-            (waiting / f"delivery={number}").move_to(inbox / f"{number:05d}")
-            self.watch(str(inbox)).awaitTermination()
+        spark = self.output.spark
+        rows = read_table(spark, input_dir, self.feed)
+        table = Location(spark, table_path(input_dir, self.feed))
+        batches = max(deliveries, math.ceil(table.size() / self.batch_bytes))
+        in_place = not self.ordered and len(rows.inputFiles()) > 1
+        source = self._begin_replay(delivery_id or digest(rows), table if in_place else None)
+        if (done := self._location("replayed")).exists():
+            return
+        if source:
+            original = Location(spark, source["path"])
+            if original.describe_files() != source["files"]:
+                raise ValueError(f"the files of {original} changed during their replay")
+            share = math.ceil(original.size() / batches)
+            self.start(self._files(str(original), maxBytesPerTrigger=share)).awaitTermination()
+        else:
+            self._deliver_in_order(self._cut(rows, batches))
+        done.create("")
 
     def _publish(self, rows: DataFrame, number: int) -> None:
         batch = f"{self.name} {number:06d}"
         if self.aggregate and self.output.finished(batch):
             # Spark saves a micro-batch's state only once all of its rows have been read.
             rows.write.format("noop").mode("append").save()
-        self.output.once(batch, lambda: self.writes(rows, batch))
-
-    def _cut_deliveries(self, input_dir: str, deliveries: int) -> Location:
-        spark, replays = self.output.spark, self._location("replay")
-        version = fingerprint(spark, input_dir, self.feed)
-        if not replays.names():
-            table = read_table(spark, input_dir, self.feed)
-            ranged = RangedOrder(table, [self.feed.key], ranges=deliveries)
-            draft = replays / f"_{uuid.uuid4().hex}"
+        self.output.once(batch, lambda: self.writes(rows, batch), self.options)
+        if (number + 1) % self.fold_every == 0:
+            self.output.fold_changes()
+
+    def _begin_replay(self, delivery_id: str, table: Location | None) -> dict | None:
+        """Record the replay, or check it against the record. Returns the files read in place."""
+        record = self._location("replay.json")
+        if not record.exists():
+            source = table and {"path": str(table), "files": table.describe_files()}
+            record.create(json.dumps({"id": delivery_id, "options": self.options, "source": source}))
+        begun = json.loads(record.read_text())
+        if begun["id"] != delivery_id:
+            raise ValueError(f"{self.output.folder} holds a replay of other {self.feed.name}")
+        if begun["options"] != self.options:
+            raise OptionsChanged(f"the replay began with {begun['options']}, not {self.options}")
+        return begun["source"]
+
+    def _cut(self, rows: DataFrame, batches: int) -> Location:
+        """Write the rows as deliveries of ascending keys, each of any number of files."""
+        waiting = self._location("waiting")
+        if not waiting.exists():
+            ranged = RangedOrder(rows, [self.feed.key], ranges=batches)
+            draft = self._location(f"_{uuid.uuid4().hex}")
             if ranged.size:
-                rows = ranged.rows.withColumnRenamed(RANGE, "delivery")
-                rows.write.partitionBy("delivery").parquet(str(draft))
+                cut = ranged.rows.withColumnRenamed(RANGE, "delivery")
+                cut.write.partitionBy("delivery").parquet(str(draft))
             else:
-                ranged.rows.drop(RANGE).write.parquet(str(draft / "delivery=0"))
-            draft.move_to(replays / version)
-        if replays.names() != [version]:
-            raise ValueError(f"{self.output.folder} holds a replay of other {self.feed.name}")
-        return replays / version
+                rows.write.parquet(str(draft / "delivery=0"))
+            draft.move_to(waiting)
+        return waiting
+
+    def _deliver_in_order(self, waiting: Location) -> None:
+        """Each delivery enters the inbox when the last is done, so file times play no role."""
+        inbox = self._location("inbox")
+        inbox.make_folder()
+        query = self.watch(str(inbox), processingTime="0 seconds")
+        try:
+            query.processAllAvailable()
+            for number in sorted(int(name.partition("=")[2]) for name in waiting.names()):
+                (waiting / f"delivery={number}").move_to(inbox / f"{number:05d}")
+                # The first wait may end on a look at the inbox that began before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _files(self, folder: str, **options) -> DataFrame:
+        reader = self.output.spark.readStream.schema(self.feed.schema)
+        return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options).parquet(folder)
 
     def _location(self, name: str) -> Location:
         return Location(self.output.spark, f"{self.output.folder}/streams/{self.name}/{name}")

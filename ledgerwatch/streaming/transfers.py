@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits, Rule, standard_rules
+from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits, Rule, describe, standard_rules
 from ledgerwatch.plans.batches import BLOCKS, OUTCOMES, accounts_with_activity, batch_writes
 from ledgerwatch.plans.posting import posting_writes
 from ledgerwatch.schema import FRAUD_LOG, INCOMING_TRANSFERS, TRANSFER_REQUESTS
@@ -25,16 +25,17 @@ def screening_job(books: Books, rules: Sequence[Rule]) -> StreamJob:
     def writes(offered: DataFrame, batch: str) -> list[Write]:
         return posting_writes(books, offered, rules)
 
-    return StreamJob("screening", INCOMING_TRANSFERS, books, writes)
+    return StreamJob("screening", INCOMING_TRANSFERS, books, writes, options=describe(rules))
 
 
 def settlement_job(books: Books, rules: Sequence[Rule], *, sweep: bool) -> StreamJob:
     """Settle and screen requests, and with `sweep` block repeat offenders after every batch."""
 
     def writes(requests: DataFrame, batch: str) -> list[Write]:
-        return batch_writes(books, requests, batch, rules, sweep)
+        return batch_writes(books, requests, batch, rules, sweep, streamed=True)
 
-    return StreamJob("settlement", TRANSFER_REQUESTS, books, writes)
+    options = f"sweep {sweep}; {describe(rules)}"
+    return StreamJob("settlement", TRANSFER_REQUESTS, books, writes, options=options)
 
 
 def stream_detect_fraud(
@@ -44,11 +45,13 @@ def stream_detect_fraud(
     *,
     limits: Limits = DEFAULT_LIMITS,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Screen the incoming transfers as a stream, and return all the flags raised."""
     books = Books(spark, input_dir, output_dir)
-    screening_job(books, standard_rules(limits)).replay(input_dir, deliveries)
-    return books.read(FRAUD_LOG.name).drop("fraud_id")
+    job = screening_job(books, standard_rules(limits))
+    job.replay(input_dir, deliveries, delivery_id)
+    return books.read(FRAUD_LOG.name).drop("fraud_id", FRAUD_LOG.date_column)
 
 
 def stream_process_transfers(
@@ -58,13 +61,15 @@ def stream_process_transfers(
     *,
     limits: Limits = DEFAULT_LIMITS,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Settle and screen the requests as a stream; return each one's outcome, id and flags.
 
     Nobody is blocked, so the result does not depend on where batches end.
     """
     books = Books(spark, input_dir, output_dir)
-    settlement_job(books, standard_rules(limits), sweep=False).replay(input_dir, deliveries)
+    job = settlement_job(books, standard_rules(limits), sweep=False)
+    job.replay(input_dir, deliveries, delivery_id)
     return books.read(OUTCOMES).select("request_id", "outcome", "txn_id", "flag_count")
 
 
@@ -75,6 +80,7 @@ def stream_process_with_blocking(
     *,
     limits: Limits = DEFAULT_LIMITS,
     deliveries: int = DELIVERIES,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Settle and screen the requests as a stream, blocking repeat offenders after every batch.
 
@@ -83,7 +89,8 @@ def stream_process_with_blocking(
     but flags do: shorter batches block sooner, and so flag more of an offender's transfers.
     """
     books = Books(spark, input_dir, output_dir)
-    settlement_job(books, standard_rules(limits), sweep=True).replay(input_dir, deliveries)
+    job = settlement_job(books, standard_rules(limits), sweep=True)
+    job.replay(input_dir, deliveries, delivery_id)
     blocks = books.read(BLOCKS).groupBy("account_id").agg({"batch": "max"})
     accounts = accounts_with_activity(books.ledger().accounts, books.read(OUTCOMES))
     return accounts.join(blocks.toDF("account_id", "blocked_after"), "account_id", "left")
