@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents, percentage
+from ledgerwatch.functions.times import DAY, period_number
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.ordering import assign_ids
-from ledgerwatch.schema import CLEARED, CONFIRMED, PENDING, SENDER
+from ledgerwatch.operators.ordering import RangedOrder, assign_ids
+from ledgerwatch.schema import CASE_STATUSES, CASE_VERDICTS, CLEARED, CONFIRMED, PENDING, SENDER
 from ledgerwatch.sources.books import LedgerSource, open_ledger
 from ledgerwatch.sources.staging import stage
+from ledgerwatch.sources.tables import read_table
 
 
 def pending_case_queue(spark: SparkSession, source: LedgerSource) -> DataFrame:
@@ -55,3 +57,79 @@ def rule_precision(spark: SparkSession, source: LedgerSource) -> DataFrame:
         F.count_if(status == CONFIRMED).alias("confirmed"),
         F.count_if(status == CLEARED).alias("cleared"),
     ).withColumn("confirmed_percentage", share.cast("decimal(5,2)"))
+
+
+def case_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cases pending, confirmed and cleared at the end of each day, and the oldest still pending.
+
+    There is a row for every day on which a dated flag was raised or a verdict given on one. A flag
+    is pending until its first verdict, whatever the fraud log says now. Flags are not repeated per
+    day: they become spans of one status, and equal spans are counted together.
+    """
+    events = stage(_case_events(spark, input_dir))
+    activity = events.groupBy("day").agg(F.count_if(F.isnull("verdict_id")), F.count("verdict_id"))
+    activity = stage(activity.toDF("day", "raised_count", "verdict_count"))
+    days = sorted(day for (day,) in activity.select("day").collect())
+    spans = stage(_status_spans(events))
+
+    changes = spans.selectExpr("case_status", "stack(2, since, cases, until, -cases) AS (day, n)")
+    net = changes.groupBy("day").agg(
+        *(F.expr(f"sum(if(case_status = '{name}', n, 0)) AS {name}") for name in CASE_STATUSES)
+    )
+    calendar = activity.join(net, "day", "left").join(_oldest_pending(spans, days), "day", "left")
+    ranged = RangedOrder(stage(calendar.fillna(0)), ["day"], size=len(days))
+    standing = zip(CASE_STATUSES, ranged.running_sums(*map(F.col, CASE_STATUSES)))
+    return ranged.rows.select(
+        F.date_from_unix_date("day").alias("case_date"),
+        "raised_count",
+        "verdict_count",
+        *(count.alias(f"{status.lower()}_count") for status, count in standing),
+        "oldest_pending",
+    )
+
+
+def _case_events(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raising of each dated flag and each verdict on one: its `day`, and `since` when it holds."""
+    flags = open_ledger(spark, input_dir).fraud_log.select("fraud_id", "fraud_time").dropna()
+    feed = read_table(spark, input_dir, CASE_VERDICTS)
+    verdicts = feed.where(F.col("case_status").isin(*CASE_STATUSES)).distinct()
+    given = lookup(verdicts, flags, "fraud_id", "inner", spread_by="verdict_id", like=feed)
+    raised = flags.withColumn("case_status", F.lit(PENDING))
+    return given.unionByName(raised, allowMissingColumns=True).withColumns(
+        {
+            "day": period_number(F.coalesce("verdict_time", "fraud_time"), DAY).cast("int"),
+            "since": period_number(F.greatest("verdict_time", "fraud_time"), DAY).cast("int"),
+        }
+    )
+
+
+def _status_spans(events: DataFrame) -> DataFrame:
+    """How many `cases` had a status from day `since` to before `until`, and the `oldest` of them."""
+    latest = F.max_by("case_status", F.struct("verdict_time", "verdict_id")).alias("case_status")
+    daily = events.groupBy("fraud_id", "fraud_time", "since").agg(latest)
+    steps = F.sort_array(F.collect_list(F.struct("since", "case_status"))).alias("steps")
+    span = "struct(step.case_status, step.since, get(steps, n + 1).since AS until)"
+    return (
+        daily.groupBy("fraud_id", "fraud_time")
+        .agg(steps)
+        .selectExpr("fraud_time", f"inline(transform(steps, (step, n) -> {span}))")
+        .groupBy("case_status", "since", "until")
+        .agg(F.count("*").alias("cases"), F.min("fraud_time").alias("oldest"))
+    )
+
+
+def _oldest_pending(spans: DataFrame, days: list[int]) -> DataFrame:
+    """Each span is covered by two blocks of 2^k of the days, and only distinct blocks are expanded."""
+    calendar = F.from_json(F.lit(str(days)), "array<int>")
+    first = F.array_position(calendar, F.col("since"))
+    end = F.coalesce(F.array_position(calendar, F.col("until")), F.lit(len(days) + 1))
+    length = F.call_function("shiftleft", F.lit(1), F.length(F.bin(end - first)) - 1)
+    return (
+        spans.where(F.col("case_status") == PENDING)
+        .select("oldest", length.alias("length"), F.explode(F.array(first, end - length)).alias("at"))
+        .groupBy("at", "length")
+        .agg(F.min("oldest").alias("oldest"))
+        .select("oldest", F.explode(F.slice(calendar, F.col("at").cast("int"), "length")).alias("day"))
+        .groupBy("day")
+        .agg(F.min("oldest").alias("oldest_pending"))
+    )
