@@ -113,4 +113,7 @@ def messy_tables(seed: int, size: int = 600) -> dict[str, list[tuple]]:
             ]
         ),
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    judged = (unchecked(3 * int(rng.random() ** 2 * size / 6), UNKNOWN) for _ in range(size // 3))
+    given = [(key, flag, pick(verdicts), moment(140, missing=0)) for key, flag in enumerate(judged)]
+    return {**shuffled, "case_verdicts": with_copies(given)}

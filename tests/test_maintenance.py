@@ -9,9 +9,20 @@ import pytest
 
 from ledgerwatch import Limits, Output, open_ledger
 from ledgerwatch.operators.accounts import UnknownAccount
-from ledgerwatch.plans import accounts, loading, posting, publishing, upkeep
+from ledgerwatch.plans import accounts, history, loading, posting, publishing, upkeep, verdicts
 from ledgerwatch.reports.audit import ledger_violations
-from tests.builders import START, account, at, method, money, read_records, request, transfer, user
+from tests.builders import (
+    START,
+    account,
+    at,
+    flag,
+    method,
+    money,
+    read_records,
+    request,
+    transfer,
+    user,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopped_before_commit
 
@@ -113,6 +124,37 @@ def test_sweeping_again_changes_nothing(spark, messy_dir, output_dir):
     assert_same_rows(listed, result.where("blocked_by_sweep").select("account_id"))
 
 
+def test_a_late_verdict_does_not_undo_a_newer_one(spark, make_input, output_dir):
+    first = [(1, 1, "Cleared", at(50)), (2, 9, "Cleared", at(0)), (3, 1, "cleared", at(60))]
+    for delivered in (first, [*first[1:], (4, 1, "Confirmed", at(40))]):
+        folder = make_input(
+            accounts=[account(1, 5, "BLOCKED"), account(2, 5, "BLOCKED")],
+            transfers=[transfer(7)],
+            fraud_log=[flag(1, 7)],
+            case_verdicts=delivered,
+        )
+        result = verdicts.record_verdicts(spark, folder, output_dir)
+        assert_same_rows(result, [(1, 7, "Cleared", at(50), 1, "ACTIVE", True)])
+
+    ledger, output = open_ledger(spark, output_dir), Output(spark, output_dir)
+    assert_same_rows(ledger.fraud_log, [flag(1, 7, status="Cleared")])
+    assert_same_rows(ledger.accounts, [account(1, 5), account(2, 5, "BLOCKED")])
+    assert_same_rows(output.read(verdicts.UNBLOCKED_ACCOUNTS), [(1,)])
+    refused = output.read("quarantine/case_verdicts").select("verdict_id", "outcome")
+    assert_same_rows(refused, [(2, "UNKNOWN_FLAG"), (3, "UNKNOWN_STATUS")])
+
+
+def test_transfers_sent_while_blocked_are_listed(spark, messy_dir, output_dir):
+    periods = history.account_status_history(spark, messy_dir, output_dir)
+    blocked = periods.where("account_status = 'BLOCKED' AND sent_count > 0")
+    listed = Output(spark, output_dir).read(history.SENT_WHILE_BLOCKED)
+    assert listed.count() > 0
+    assert_same_rows(
+        listed.groupBy("sender_account_id", "version").count(),
+        blocked.select("account_id", "version", "sent_count"),
+    )
+
+
 def test_balance_lookup_is_lenient_or_strict(spark, make_input):
     stored = [account(1, "7.50"), account(2, None)]
     asked = [request(key, sender, 1, 5) for key, sender in enumerate([1, 1, 2, None, 3])]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,9 +13,10 @@ from ledgerwatch import Books, Output, open_ledger
 from ledgerwatch.functions.rules import standard_rules
 from ledgerwatch.plans.batches import OUTCOMES
 from ledgerwatch.schema import TRANSFERS
+from ledgerwatch.sources import staging
 from ledgerwatch.streaming import blocking, bursts, dashboards, transfers
 from ledgerwatch.streaming.job import StreamJob
-from tests.builders import account, at, method, read_records, request, transfer, write_file
+from tests.builders import account, at, flag, method, read_records, request, transfer, write_file
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.faults import stopped_before_commit
 from tests.serial import SerialLedger, assert_same_ledger
@@ -54,8 +58,8 @@ def test_a_replay_resumes_after_a_stop(spark, messy_dir, output_dir, replay):
 def test_a_batch_published_just_before_a_stop_counts_once(spark, messy_dir, output_dir, replay):
     publish = Output.once
 
-    def publish_then_stop(output, step, prepare):
-        publish(output, step, prepare)
+    def publish_then_stop(output, *step):
+        publish(output, *step)
         if len(output.commits) == 2:
             raise OSError("stopped for the test")
 
@@ -108,6 +112,56 @@ def test_a_redelivered_request_is_not_decided_again(spark, make_input, output_di
     assert_same_rows(books.ledger().accounts.select("account_id", "balance"), [(1, 65), (2, 35)])
 
 
+def test_a_stream_writes_only_changed_accounts_and_folds_on_schedule(
+    spark, make_input, output_dir, deliver
+):
+    folder = make_input(
+        accounts=[account(key) for key in (1, 2, 3)], transfers=[transfer(1), transfer(2, sender=2)]
+    )
+    books = Books(spark, folder, output_dir)
+    job = replace(blocking.blocking_job(books, max_flags=0), fold_every=2)
+    for key in (1, 2):
+        deliver(job, [flag(key, key)])
+    parts = [commit.parts["accounts"] for commit in books.commits]
+    assert [(part.mode, part.rows) for part in parts] == [("replace", 3), ("upsert", 1), ("replace", 3)]
+    assert books.ledger().accounts.where("account_status = 'BLOCKED'").count() == 2
+
+
+def test_a_batch_of_flags_reads_only_its_range_of_transfers(
+    spark, make_input, output_dir, monkeypatch, capsys
+):
+    folder = make_input(transfers=map(transfer, range(99)), fraud_log=[flag(1, 40), flag(2, 42)])
+    books, write = Books(spark, folder, output_dir), staging.write_measured
+
+    def explain_and_write(rows, *arguments, **measures):
+        rows.explain("formatted")
+        return write(rows, *arguments, **measures)
+
+    monkeypatch.setattr(staging, "write_measured", explain_and_write)
+    ledger = books.ledger()
+    for job in (blocking.blocking_job(books), dashboards.fraud_monitor_job(books, ledger.transfers)):
+        job.writes(ledger.fraud_log, "batch")
+        assert "GreaterThanOrEqual(txn_id,40), LessThanOrEqual(txn_id,42)" in capsys.readouterr().out
+
+
+def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliver):
+    output = Output(spark, output_dir)
+    job = bursts.bursts_job(output)
+    deliver(job, [transfer(number, seconds=number * 7000) for number in range(100)])
+    deliver(job, [transfer(100, seconds=50 * 7000 + 3500)])
+    written = output.written_by(output.commits[-1].step, bursts.RUNS)
+    assert_same_rows(written.select("txn_count", "removed"), [(1, True), (1, True), (3, False)])
+    assert output.read(bursts.RUNS).count() == 99
+
+
+def test_a_replay_is_one_query_with_batches_sized_by_bytes(spark, messy_dir, output_dir, monkeypatch):
+    start = Mock(wraps=StreamJob.start)
+    monkeypatch.setattr(StreamJob, "start", lambda *arguments, **trigger: start(*arguments, **trigger))
+    output, size = Output(spark, output_dir), Path(messy_dir, "transfers.parquet").stat().st_size
+    replace(dashboards.account_totals_job(output), batch_bytes=size // 4 + 1).replay(messy_dir)
+    assert (start.call_count, len(output.commits)) == (1, 4)
+
+
 def test_streamed_blocks_end_where_a_sweep_would(spark, messy_dir, output_dir):
     blocking.stream_block_accounts(spark, messy_dir, output_dir, deliveries=5)
     swept = run_sql(messy_dir, STATEMENTS["block_fraud_accounts"]).select(range(4))
