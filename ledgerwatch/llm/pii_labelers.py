@@ -187,11 +187,12 @@ def _describe(kind: Kind, text: str, start: int, end: int) -> tuple[int, ...]:
     whole_words = _WORD.findall(before.lower())[start > _CONTEXT_CHARACTERS :]
     cue_words = whole_words[-_CUE_WORDS:]
     left, right = _edge(before[-1:]), _edge(text[end : end + 1])
+    embedded = 0 in (left, right)
     votes = (
-        int(bool(re.fullmatch(kind.strict, value))),
+        int(not embedded and re.fullmatch(kind.strict, value) is not None),
         kind.gazetteer(value),
         kind.counter_cues.isdisjoint(cue_words) - kind.cues.isdisjoint(cue_words),
-        -int(0 in (left, right)),
+        -int(embedded),
     )
     return *votes, min(len(value) // 10, TRAIT_LEVELS - 1), left, right
 
