@@ -50,7 +50,9 @@ def write_measured(
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     observed = rows.observe(observation, F.count("*").alias("rows"), *named)
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
+    # Nothing reads the folder before this returns, so it needs no marker of success.
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 
