@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
@@ -32,6 +32,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The lower-case name, lengthened until no column of the rows has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def sample_keys(rows: DataFrame, size: int, wanted: int) -> list[tuple]:
     """About `wanted` of the `size` rows, and at most about `MAX_SAMPLE_ROWS`."""
     fraction = min(1.0, min(wanted, MAX_SAMPLE_ROWS) / max(size, 1))
@@ -47,7 +55,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Salting:
-    """The hot values of an id column, and over how many salts each is spread."""
+    """The hot values of an integer column or expression, and over how many salts each is spread."""
 
     key: str
     hot: tuple[int | None, ...]
@@ -57,20 +65,20 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """A value is hot if it would fill half a partition, so few values can be."""
         partitions = shuffle_partitions(rows)
-        keys = rows.select(key)
+        keys = rows.selectExpr(key)
         sample = sample_keys(keys, keys.count(), partitions * _SAMPLE_ROWS_PER_PARTITION)
         loads = {value: n * partitions / len(sample) for (value,), n in Counter(sample).items()}
         hot = {value: load for value, load in loads.items() if load > 0.5}
         width = math.ceil(max(hot.values(), default=0) * _SALTS_PER_PARTITION)
         return cls(key, tuple(hot), max(width, 1))
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, by: str, name: str = SALT) -> DataFrame:
         """Give each row one salt. It is a hash of the column `by`, so a retried task agrees."""
-        return rows.withColumn(SALT, F.expr(f"int(pmod(xxhash64({by}), {self._salts()}))"))
+        return rows.withColumn(name, F.expr(f"int(pmod(xxhash64({by}), {self._salts()}))"))
 
-    def replicate(self, table: DataFrame) -> DataFrame:
+    def replicate(self, table: DataFrame, name: str = SALT) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return table.withColumn(SALT, F.expr(f"explode(sequence(0, {self._salts()} - 1))"))
+        return table.withColumn(name, F.expr(f"explode(sequence(0, {self._salts()} - 1))"))
 
     def _salts(self) -> str:
         ids = ", ".join(f"{value}L" for value in self.hot if value is not None) or "NULL"
@@ -80,13 +88,13 @@ class Salting:
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     how: str = "left",
     *,
     spread_by: str,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row for each value of the id column `on`.
+    """Join rows to a table that has at most one row for each value of the columns `on`.
 
     A side within the broadcast threshold is left for Spark to broadcast; beyond it, the join is a
     shuffle with hot keys salted.
@@ -97,18 +105,22 @@ def lookup(
         like: a frame that holds the keys of `rows` and is cheaper to read, such as the table
             they came from. It is measured in their place, and only once.
     """
+    on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, on, how)
     like = rows if like is None else like
-    keys = like.select(on)
+    keys = like.select(*on)
     if fits_broadcast(keys):
         return rows.join(table.join(keys, on, "left_semi"), on, how)
-    known = _measured.setdefault(like, {})
-    salting = known[on] = known.get(on) or Salting.measure(keys, on)
+    known, key = _measured.setdefault(like, {}), f"xxhash64({', '.join(on)})"
+    salting = known[key] = known.get(key) or Salting.measure(keys, key)
     if not salting.hot:
         return rows.join(table, on, how)
-    salted = salting.spread(rows, spread_by)
-    return salted.join(salting.replicate(table), [on, SALT], how).drop(SALT)
+    # Equal keys must hash alike on both sides, and so have one type.
+    table = table.withColumns({name: F.col(name).cast(kind) for name, kind in keys.dtypes})
+    salt = unused_name(rows, SALT)
+    salted = salting.spread(rows, spread_by, salt)
+    return salted.join(salting.replicate(table, salt), [*on, salt], how).drop(salt)
 
 
 @contextmanager

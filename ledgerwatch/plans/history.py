@@ -97,8 +97,8 @@ def _periods(timeline: DataFrame) -> DataFrame:
     ends = timeline.where("is_transfer = 0 AND version > 1").selectExpr(
         "account_id", "version - 1 AS version", "valid_from AS valid_to"
     )
-    by_period = timeline.unionByName(ends, allowMissingColumns=True).groupBy("account_id", "version")
-    return by_period.agg(
+    events = timeline.unionByName(ends, allowMissingColumns=True)
+    return events.groupBy("account_id", "version").agg(
         *(F.max(name).alias(name) for name in ("account_status", "valid_from", "valid_to")),
         F.count("amount").alias("sent_count"),
         total("amount").alias("sent_amount"),

@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT fraud_id, case_status AS verdict, verdict_time
     FROM case_verdicts
     WHERE case_status IN ('Confirmed', 'Cleared', 'Pending')
-    QUALIFY row_number() OVER (PARTITION BY fraud_id ORDER BY verdict_time DESC, verdict_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY fraud_id
+                               ORDER BY verdict_time DESC, verdict_id DESC) = 1
 ), judged AS (
     SELECT fraud_id, txn_id, coalesce(verdict, case_status) AS status, verdict_time,
            sender_account_id, account_status AS stored_status

@@ -60,7 +60,7 @@ def rule_precision(spark: SparkSession, source: LedgerSource) -> DataFrame:
 
 
 def case_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cases pending, confirmed and cleared at the end of each day, and the oldest still pending.
+    """The cases pending, confirmed and cleared at the end of each day, and the oldest pending.
 
     There is a row for every day on which a dated flag was raised or a verdict given on one. A flag
     is pending until its first verdict, whatever the fraud log says now. Flags are not repeated per
@@ -89,7 +89,7 @@ def case_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _case_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raising of each dated flag and each verdict on one: its `day`, and `since` when it holds."""
+    """Each dated flag's raising and verdicts, with their `day` and `since` when they hold."""
     flags = open_ledger(spark, input_dir).fraud_log.select("fraud_id", "fraud_time").dropna()
     feed = read_table(spark, input_dir, CASE_VERDICTS)
     verdicts = feed.where(F.col("case_status").isin(*CASE_STATUSES)).distinct()
@@ -104,7 +104,7 @@ def _case_events(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _status_spans(events: DataFrame) -> DataFrame:
-    """How many `cases` had a status from day `since` to before `until`, and the `oldest` of them."""
+    """How many `cases` had a status from day `since` to before `until`, and the `oldest`."""
     latest = F.max_by("case_status", F.struct("verdict_time", "verdict_id")).alias("case_status")
     daily = events.groupBy("fraud_id", "fraud_time", "since").agg(latest)
     steps = F.sort_array(F.collect_list(F.struct("since", "case_status"))).alias("steps")
@@ -119,17 +119,18 @@ def _status_spans(events: DataFrame) -> DataFrame:
 
 
 def _oldest_pending(spans: DataFrame, days: list[int]) -> DataFrame:
-    """Each span is covered by two blocks of 2^k of the days, and only distinct blocks are expanded."""
+    """Two blocks of 2^k of the days cover each span, and only distinct blocks are expanded."""
     calendar = F.from_json(F.lit(str(days)), "array<int>")
     first = F.array_position(calendar, F.col("since"))
     end = F.coalesce(F.array_position(calendar, F.col("until")), F.lit(len(days) + 1))
     length = F.call_function("shiftleft", F.lit(1), F.length(F.bin(end - first)) - 1)
+    starts = F.array(first, end - length).cast("array<int>")
     return (
         spans.where(F.col("case_status") == PENDING)
-        .select("oldest", length.alias("length"), F.explode(F.array(first, end - length)).alias("at"))
-        .groupBy("at", "length")
+        .select("oldest", length.alias("length"), F.explode(starts).alias("start"))
+        .groupBy("start", "length")
         .agg(F.min("oldest").alias("oldest"))
-        .select("oldest", F.explode(F.slice(calendar, F.col("at").cast("int"), "length")).alias("day"))
+        .select("oldest", F.explode(F.slice(calendar, "start", "length")).alias("day"))
         .groupBy("day")
         .agg(F.min("oldest").alias("oldest_pending"))
     )

@@ -18,8 +18,8 @@ def linked_users(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Users joined by chains of shared e-mail addresses and mobile numbers.
 
     A group is named after its lowest user id, and comes with its size and the flags on all that its
-    users sent. `linked_to_blocked` marks a user for whom another in the group owns a blocked account:
-    someone who may be carrying on under a new identity.
+    users sent. `linked_to_blocked` marks a user for whom another in the group owns a blocked
+    account: someone who may be carrying on under a new identity.
     """
     ledger = open_ledger(spark, source)
     members = connected_components(stage(_shared_contacts(ledger.users)))
@@ -50,9 +50,9 @@ def _shared_contacts(users: DataFrame) -> DataFrame:
     """Link each user to the lowest one with the same address or number, never to all of them."""
     address = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     number = F.regexp_replace("mobile", "[^0-9]", "")
-    contacts = users.select("user_id", F.posexplode(F.array(address, number)).alias("kind", "value"))
-    contacts = contacts.where("value != ''")
+    both = F.posexplode(F.array(address, number)).alias("kind", "value")
+    contacts = users.select("user_id", both).where("value != ''")
     holders = contacts.groupBy("kind", "value").agg(F.min("user_id"), F.count("*"))
     shared = stage(holders.toDF("kind", "value", "lowest", "holders").where("holders > 1"))
-    links = contacts.join(shared, ["kind", "value"]).select("user_id", "lowest")
-    return links.where("user_id != lowest")
+    links = lookup(contacts, shared, ["kind", "value"], "inner", spread_by="user_id")
+    return links.select("user_id", "lowest").where("user_id != lowest")

@@ -33,9 +33,9 @@ class OpeningLedgerChanged(RuntimeError):
 class Books(Output):
     """An output folder that keeps a ledger up to date.
 
-    The input folder of the first published step is the opening ledger. Its tables are read in place,
-    so that appending a day's transfers need not copy all history, and reading fails if their files
-    have changed. Later runs take only their feeds from their input folder.
+    The input folder of the first published step is the opening ledger. Its tables are read in
+    place, so that appending a day's transfers need not copy all history, and reading fails if their
+    files have changed. Later runs take only their feeds from their input folder.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -97,9 +97,10 @@ class Books(Output):
         if _is_whole(history, table):
             return self._read_parts(parts)
         if recorded := super().opening():
-            then, now = recorded.files.get(table.name), self._opening_files(table).describe_files()
+            files = self._opening_files(table)
+            then, now = recorded.files.get(table.name), files.describe_files()
             if then not in (None, now):
-                raise OpeningLedgerChanged(f"{self._opening_files(table)} had {then}, but has {now}")
+                raise OpeningLedgerChanged(f"{files} had {then}, but has {now}")
         opening = read_table(self.spark, self.opening_ledger, table, dated=True)
         if not parts:
             return opening

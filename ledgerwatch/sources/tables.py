@@ -104,8 +104,8 @@ def _suspect_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     defaults = {name: {"EXISTS_DEFAULT": marker} for name, marker in markers.items()}
     fields = [StructField(n, kind, metadata=defaults.get(n)) for n, kind in table.columns.items()]
     missing = (F.expr(f"{name} <=> {markers.get(name, 'NULL')}") for name in table.columns)
-    marked = spark.read.schema(StructType(fields)).parquet(path).where(reduce(operator.or_, missing))
-    return marked.select("_metadata.file_path").distinct()
+    marked = spark.read.schema(StructType(fields)).parquet(path)
+    return marked.where(reduce(operator.or_, missing)).select("_metadata.file_path").distinct()
 
 
 def _check_schema(schema: StructType, path: str, table: Table) -> None:

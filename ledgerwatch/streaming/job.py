@@ -108,7 +108,8 @@ class StreamJob:
         record = self._location("replay.json")
         if not record.exists():
             source = table and {"path": str(table), "files": table.describe_files()}
-            record.create(json.dumps({"id": delivery_id, "options": self.options, "source": source}))
+            replay = {"id": delivery_id, "options": self.options, "source": source}
+            record.create(json.dumps(replay))
         begun = json.loads(record.read_text())
         if begun["id"] != delivery_id:
             raise ValueError(f"{self.output.folder} holds a replay of other {self.feed.name}")
@@ -146,8 +147,8 @@ class StreamJob:
             query.stop()
 
     def _files(self, folder: str, **options) -> DataFrame:
-        reader = self.output.spark.readStream.schema(self.feed.schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options).parquet(folder)
+        reader = self.output.spark.readStream.schema(self.feed.schema).options(**options)
+        return reader.option("maxFileAge", _ANY_AGE).parquet(folder, recursiveFileLookup=True)
 
     def _location(self, name: str) -> Location:
         return Location(self.output.spark, f"{self.output.folder}/streams/{self.name}/{name}")

@@ -35,6 +35,15 @@ def test_a_few_rows_in_a_large_table(spark, rows, how):
     assert_same_rows(lookup(rows, large, "key", how, spread_by="id"), rows.join(large, "key", how))
 
 
+def test_keys_of_any_type_and_number_are_salted(rows, table, no_broadcast, capsys):
+    keys = {"text": F.col("key").cast("string"), "nested": F.struct("key")}
+    rows, table = (side.withColumns(keys).drop("key") for side in (rows, table))
+    salted = lookup(rows, table, list(keys), spread_by="id")
+    salted.explain()
+    assert SALT in capsys.readouterr().out
+    assert_same_rows(salted.drop("nested"), rows.join(table, list(keys), "left").drop("nested"))
+
+
 def test_only_hot_keys_are_spread_and_copied(rows, table):
     salting = Salting.measure(rows, "key")
     assert set(salting.hot) == {HOT_KEY, None}

@@ -73,7 +73,8 @@ def test_many_files_are_streamed_in_place_even_if_a_copy_resumes(
 
 @pytest.mark.parametrize(
     "column, replacement",
-    [("amount", None), ("txn_time", None), ("txn_status", None), ("amount", [1.0]), ("txn_id", ["1"])],
+    [("amount", None), ("txn_time", None), ("txn_status", None)]
+    + [("amount", [1.0]), ("txn_id", ["1"])],
 )
 def test_a_damaged_second_file_is_found(spark, make_input, column, replacement):
     folder = make_input()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,11 +22,12 @@ ONE_STEP = """load_master_data post_transfers update_accounts block_fraud_accoun
     process_batch record_verdicts account_status_history append_missing_flags account_risk_profile
     daily_fraud_summary""".split()
 SEVERAL_STEPS = """process_daily_batches stream_detect_fraud stream_process_transfers
-    stream_block_accounts stream_fraud_monitor stream_account_totals stream_transfer_bursts""".split()
+    stream_block_accounts stream_fraud_monitor stream_account_totals
+    stream_transfer_bursts""".split()
 
 
 def published(spark, folder: Path) -> dict[str, list]:
-    """All tables, less the note of who was blocked already, which a second sweep rightly changes."""
+    """All tables, less the note of who was blocked already, which a second sweep changes."""
     output = Output(spark, str(folder))
     tables = {table for commit in output.commits for table in commit.parts}
     return {table: rows_of(output.read(table).drop("already_blocked")) for table in tables}
@@ -87,7 +89,7 @@ def test_overlapping_changes_are_counted_but_stored_once(spark, make_input, outp
     assert_same_rows(result, [(1, 1, 70, "BLOCKED", 2)])
     tables = published(spark, output_dir)
     assert tables["accounts"] == [(1, 1, 70, "BLOCKED")]
-    assert [len(tables[name]) for name in ("applied_changes", "quarantine/account_changes")] == [2, 1]
+    assert (len(tables["applied_changes"]), len(tables["quarantine/account_changes"])) == (2, 1)
 
 
 def test_a_summary_loses_the_dates_that_have_left_the_input(spark, make_input, output_dir):
@@ -103,10 +105,10 @@ def test_a_summary_loses_the_dates_that_have_left_the_input(spark, make_input, o
 
 
 def test_a_delivery_goes_by_its_id_and_keeps_its_options(spark, messy_dir, empty_dir, output_dir):
-    flags = posting.detect_fraud(spark, messy_dir, output_dir, delivery_id="monday")
-    assert_same_rows(posting.detect_fraud(spark, empty_dir, output_dir, delivery_id="monday"), flags)
+    detect = partial(posting.detect_fraud, spark, output_dir=output_dir, delivery_id="monday")
+    assert_same_rows(detect(messy_dir), detect(empty_dir))
     with pytest.raises(OptionsChanged):
-        posting.detect_fraud(spark, messy_dir, output_dir, delivery_id="monday", limits=Limits(upi=1))
+        detect(messy_dir, limits=Limits(upi=1))
     stream_block_accounts(spark, empty_dir, output_dir)
     with pytest.raises(OptionsChanged):
         stream_block_accounts(spark, empty_dir, output_dir, max_flags=5)

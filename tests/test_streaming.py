@@ -123,7 +123,8 @@ def test_a_stream_writes_only_changed_accounts_and_folds_on_schedule(
     for key in (1, 2):
         deliver(job, [flag(key, key)])
     parts = [commit.parts["accounts"] for commit in books.commits]
-    assert [(part.mode, part.rows) for part in parts] == [("replace", 3), ("upsert", 1), ("replace", 3)]
+    assert [part.mode for part in parts] == ["replace", "upsert", "replace"]
+    assert [part.rows for part in parts] == [3, 1, 3]
     assert books.ledger().accounts.where("account_status = 'BLOCKED'").count() == 2
 
 
@@ -139,9 +140,11 @@ def test_a_batch_of_flags_reads_only_its_range_of_transfers(
 
     monkeypatch.setattr(staging, "write_measured", explain_and_write)
     ledger = books.ledger()
-    for job in (blocking.blocking_job(books), dashboards.fraud_monitor_job(books, ledger.transfers)):
+    monitor = dashboards.fraud_monitor_job(books, ledger.transfers)
+    for job in (blocking.blocking_job(books), monitor):
         job.writes(ledger.fraud_log, "batch")
-        assert "GreaterThanOrEqual(txn_id,40), LessThanOrEqual(txn_id,42)" in capsys.readouterr().out
+        plans = capsys.readouterr().out
+        assert "GreaterThanOrEqual(txn_id,40), LessThanOrEqual(txn_id,42)" in plans
 
 
 def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliver):
@@ -154,9 +157,9 @@ def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliv
     assert output.read(bursts.RUNS).count() == 99
 
 
-def test_a_replay_is_one_query_with_batches_sized_by_bytes(spark, messy_dir, output_dir, monkeypatch):
+def test_a_replay_is_one_query_of_batches_sized_by_bytes(spark, messy_dir, output_dir, monkeypatch):
     start = Mock(wraps=StreamJob.start)
-    monkeypatch.setattr(StreamJob, "start", lambda *arguments, **trigger: start(*arguments, **trigger))
+    monkeypatch.setattr(StreamJob, "start", lambda *given, **trigger: start(*given, **trigger))
     output, size = Output(spark, output_dir), Path(messy_dir, "transfers.parquet").stat().st_size
     replace(dashboards.account_totals_job(output), batch_bytes=size // 4 + 1).replay(messy_dir)
     assert (start.call_count, len(output.commits)) == (1, 4)
