@@ -144,7 +144,7 @@ class WordEncoder:
     """
 
     def __init__(self, model: dict):
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._word_end = model["end_of_word_suffix"] or ""
         singles = [token for token in model["vocab"] if len(self._symbols(token)) == 1]
         tokens = [*singles, *map("".join, merges)]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tiles import Tile, deal_into_tiles, map_tiles, merge_labels
 from ledgerwatch.operators.components import lowest_connected
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.staging import release, stage, stage_measured
 
 CELL_ROWS = 1024
@@ -96,8 +97,9 @@ def similar_vectors(
         )
     )
     release(distinct, found)
-    linked = rows.join(answers, ["space", "vector"]).select("id", "n_links", "component_id")
-    everything = linked.union(given.where(~usable).selectExpr("id", "0L", "id"))
+    linked = lookup(rows, answers, ["space", "vector"], "inner", spread_by="id")
+    alone = given.where(~usable).selectExpr("id", "0L AS n_links", "id AS component_id")
+    everything = linked.select(*alone.columns).union(alone)
     result = everything.selectExpr("*", "id <=> component_id AS kept")
     return result.withColumnRenamed("id", id_col)
 
@@ -114,7 +116,7 @@ def _place(distinct: DataFrame, radius: float, cell_rows: int) -> DataFrame:
     sample = distinct.orderBy(F.xxhash64("id")).limit(wanted).select("vector").toArrow()
     pivots = _spread_out(_unit_rows(sample["vector"].combine_chunks(), length), radius)
 
-    sized = distinct.join(spaces, "space")
+    sized = lookup(distinct, spaces, "space", "inner", spread_by="id")
     schema = sized.drop("pivots").withColumn("cells", F.lit(None).cast("array<int>")).schema
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     return sized.mapInArrow(lambda batches: _add_cells(batches, shared, radius), schema)

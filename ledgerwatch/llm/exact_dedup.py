@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.sieve import mark_possible, unused_name
+from ledgerwatch.llm.sieve import mark_possible
+from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage
 
 RESULT_COLUMNS = ("keep_id", "group_size", "kept")
@@ -36,9 +37,9 @@ def exact_duplicates(
     length = F.octet_length(text)
     prefix = F.xxhash64(length, lower_ascii(F.substring(text, 1, prefix_chars)))
 
-    outlines = stage(docs.select(length.alias("length"), prefix.alias("prefix")))
+    outlines = stage(docs.select(id_col, length, prefix).toDF("id", "length", "prefix"))
     lengths = stage(_repeated(outlines, "length"))
-    prefixes = _repeated(outlines.join(lengths, "length", "left_semi"), "prefix")
+    prefixes = _repeated(lookup(outlines, lengths, "length", "left_semi", spread_by="id"), "prefix")
 
     survives, digest = unused_name(docs, "survives"), unused_name(docs, "digest")
     full_hash = F.when(F.col(survives), F.unhex(F.sha2(lower_ascii(text), 256)))
@@ -53,7 +54,8 @@ def exact_duplicates(
     unique = hashed.where(F.col(digest).isNull()).withColumns(
         {"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")}
     )
-    decided = unique.unionByName(survivors.join(stage(groups), digest)).drop(digest)
+    grouped = lookup(survivors, stage(groups), digest, "inner", spread_by=f"`{id_col}`")
+    decided = unique.unionByName(grouped).drop(digest)
     return decided.withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
 
 

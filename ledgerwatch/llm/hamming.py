@@ -103,6 +103,7 @@ def _bucket(content: str, number: str) -> str:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
+    """The counts are staged so that adaptive execution can split a crowded bucket in the join."""
     sizes = stage(rows.groupBy("bucket").count().toDF("bucket", "size").where("size > 1"))
     shared = stage(rows.join(sizes, "bucket"))
     release(sizes)

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.markup import declared_language, url_host, visible_text
-from ledgerwatch.llm.sieve import sift, unused_name
+from ledgerwatch.llm.sieve import sift
 from ledgerwatch.llm.tasks import broadcast_model, map_column, slices, whole_text
+from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage, stage_measured
 
 UNKNOWN = "und"
@@ -142,10 +143,9 @@ def identify_languages(
     declared = F.pmod(F.array_position(F.lit(list(names)), declared) - 1, len(names)).cast("int")
     given = [F.struct(*keep).alias("row"), host.alias("host"), declared.alias("declared")]
     shared = broadcast_model(docs.sparkSession, model)
-    returns = "readable boolean, by_text array<double>"
-    read = map_column(docs, given, whole_text(text_col), lambda t: shared.value.evidence(t), returns)
+    text, returns = whole_text(text_col), "readable boolean, by_text array<double>"
     evidence, declarations = stage_measured(
-        read,
+        map_column(docs, given, text, lambda texts: shared.value.evidence(texts), returns),
         seen=F.expr("count_if(readable AND declared IS NOT NULL)"),
         right=F.expr("coalesce(sum(if(readable, by_text[declared], 0)), 0)"),
     )
@@ -155,7 +155,8 @@ def identify_languages(
 
     own = F.transform("by_text", lambda share: share * F.col("readable").cast("int"))
     prior = _smoothed(F.col("in_host"), own, F.col("domain_prior"))
-    fused = evidence.join(stage(_host_priors(evidence, names)), "host").withColumn("prior", prior)
+    priors = stage(_host_priors(evidence, names))
+    fused = lookup(evidence, priors, "host", "inner", spread_by="row").withColumn("prior", prior)
     joint = f"""transform(by_text, (likelihood, n) -> likelihood
         * ({1 - _SURPRISE}D * prior[n] + {_SURPRISE / len(names)}D)
         * CASE WHEN declared = n THEN {trust}D WHEN declared != n THEN {doubt}D ELSE 1 END)"""
@@ -183,7 +184,7 @@ def keep_identified(
     text_col: str = "text",
     **options,
 ) -> DataFrame:
-    """The rows that `identify_languages` accepts, unchanged; if given, only those in `languages`."""
+    """The rows that `identify_languages` accepts, unchanged, and only in any `languages` given."""
     key = unused_name(docs, "key")
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"))
     found = identify_languages(docs, model, keep=[row.alias(key)], text_col=text_col, **options)
@@ -221,12 +222,13 @@ def _host_priors(evidence: DataFrame, names: Sequence[str]) -> DataFrame:
 
     domains = hosts.groupBy("suffix", "domain").agg(in_group.alias("in_domain"))
     suffix_prior = _smoothed(F.col("in_suffix"), F.col("in_domain"), F.col("corpus_prior"))
-    domains = domains.join(suffixes, "suffix").withColumn("suffix_prior", suffix_prior)
-    domains = stage(domains.select("domain", "in_domain", "suffix_prior"))
+    domains = lookup(domains, suffixes, "suffix", spread_by="domain", like=hosts)
+    domains = stage(domains.select("domain", "in_domain", suffix_prior.alias("suffix_prior")))
     release(suffixes)
 
     domain_prior = _smoothed(F.col("in_domain"), F.col("in_host"), F.col("suffix_prior"))
-    return hosts.join(domains, "domain").select("host", "in_host", domain_prior.alias("domain_prior"))
+    in_domains = lookup(hosts, domains, "domain", spread_by="host")
+    return in_domains.select("host", "in_host", domain_prior.alias("domain_prior"))
 
 
 def _smoothed(counts: Column, own: Column, parent: Column) -> Column:

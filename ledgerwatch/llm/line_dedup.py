@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.markup import trim_blanks
-from ledgerwatch.llm.sieve import sift, unused_name
+from ledgerwatch.llm.sieve import sift
+from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage
 
 
@@ -27,8 +28,8 @@ def drop_boilerplate_lines(
     wherever it occurs on that host, and stays on others. Returns every row with all its columns,
     the text rewritten, and the number of removed lines as `count_col`, replacing such a column.
 
-    Lines are counted as hashes, with partial aggregation, so neither a large host nor a common
-    line gathers in a task. Only the pages that change are shuffled.
+    Lines are counted as hashes, with partial aggregation and salted joins, so neither a large host
+    nor a common line gathers in a task. Only the pages that change are shuffled.
 
     Blank lines always stay, and a page that loses nothing is unchanged. Null and empty texts count
     as pages and stay as they are, as do pages with a null host. Repeated rows count as separate
@@ -40,7 +41,7 @@ def drop_boilerplate_lines(
         pages.where(F.col(host_col).isNotNull()).select(
             page.alias("page"),
             F.xxhash64(host_col).alias("host"),
-            F.transform(lines, lambda line: _line_hash(line)).alias("lines"),
+            F.transform(lines, _line_hash).alias("lines"),
         )
     )
     boilerplate = stage(_boilerplate(outlines, max_ratio, min_pages))
@@ -48,7 +49,7 @@ def drop_boilerplate_lines(
     key, dropped, split = (unused_name(pages, name) for name in ("page", "dropped", "lines"))
     occurrences = outlines.select("page", "host", F.posexplode("lines").alias("position", "line"))
     removals = stage(
-        occurrences.join(boilerplate, ["host", "line"], "left_semi")
+        lookup(occurrences.dropna(), boilerplate, ["host", "line"], "left_semi", spread_by="page")
         .groupBy(F.col("page").alias(key))
         .agg(F.collect_set("position").alias(dropped))
     )
@@ -75,5 +76,6 @@ def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataF
     totals = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
     once_per_page = outlines.select("host", F.explode(F.array_distinct("lines")).alias("line"))
     counts = once_per_page.where("line IS NOT NULL").groupBy("host", "line").count()
-    repeated = counts.where(F.col("count") >= min_pages).join(stage(totals), "host")
+    repeated = counts.where(F.col("count") >= min_pages)
+    repeated = lookup(repeated, stage(totals), "host", "inner", spread_by="line", like=outlines)
     return repeated.where(F.col("count") / F.col("host_pages") > max_ratio).select("host", "line")

@@ -38,7 +38,7 @@ def visible_text(html: str | Column) -> Column:
     pieces = F.transform(
         F.split(text, "&"), lambda piece, n: F.when(n == 0, piece).otherwise(_resolved(piece))
     )
-    lines = F.transform(F.split(F.array_join(pieces, ""), "\n"), lambda line: trim_blanks(line))
+    lines = F.transform(F.split(F.array_join(pieces, ""), "\n"), trim_blanks)
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 

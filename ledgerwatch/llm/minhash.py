@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.hamming import SYMBOL, Layout, shared_buckets
-from ledgerwatch.llm.sieve import sift, unused_name
+from ledgerwatch.llm.sieve import sift
 from ledgerwatch.llm.tasks import map_column, whole_text
 from ledgerwatch.llm.tiles import TILE, Tile, deal_into_tiles, map_tiles, merge_labels
 from ledgerwatch.operators.components import lowest_connected
-from ledgerwatch.operators.joins import shuffle_partitions
+from ledgerwatch.operators.joins import lookup, shuffle_partitions, unused_name
 from ledgerwatch.sources.staging import release, stage
 
 BLOCK_ROWS = 2048
@@ -58,8 +58,8 @@ def near_duplicates(
     A tile holds up to two blocks of `block_rows` documents, and fewer if they are long.
 
     Null and wordless texts link with nothing. Texts of any length are read whole. Rows that share
-    an id share a component. A row with a null id links with nothing, has a null component and is
-    kept. No rows give no rows, and other columns are ignored.
+    an id count as one document. A row with a null id links with nothing, has a null component and
+    is kept. No rows give no rows, and other columns are ignored.
     """
     layout = Layout.for_similarity(similarity, miss_chance)
     matcher = _Matcher(shingle_words, Fraction(similarity).limit_denominator(10**6), layout)
@@ -68,16 +68,15 @@ def near_duplicates(
     sketches = stage(map_column(texts, ["id"], F.col("text"), matcher.sketch, sketched))
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
 
-    copied = linkable.groupBy("set_id").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-    copied = stage(copied.where("a != last").drop("last"))
-    copies = stage(linkable.join(copied, "set_id").selectExpr("a", "id AS b").where("a != b"))
+    copies = _identical_sets(linkable)
     by_id = linkable.repartition(shuffle_partitions(docs), "id").dropDuplicates(["id"])
     representatives = by_id.join(copies.selectExpr("b AS id"), "id", "left_anti")
     members = shared_buckets(representatives, layout)
     suspects = _with_texts(members, linkable, texts)
 
     def confirmed(tiles: DataFrame, by_bucket: bool) -> DataFrame:
-        return stage(map_tiles(tiles, lambda tile: matcher.links(tile, by_bucket), "a long, b long"))
+        links = partial(matcher.links, by_bucket=by_bucket)
+        return stage(map_tiles(tiles, links, "a long, b long"))
 
     load = F.greatest(F.col("n_shingles") / SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
     loaded = suspects.select("id", "signature", "text", load.alias("load"))
@@ -89,7 +88,7 @@ def near_duplicates(
     bridges = confirmed(close.join(loaded.drop("load"), "id"), by_bucket=True)
 
     components = lowest_connected(copies.union(spokes).union(bridges)).toDF("id", "component")
-    release(copied, copies, members, suspects, spokes, bridges)
+    release(copies, members, suspects, spokes, bridges)
     component = F.coalesce("component", "id")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias(id_col),
@@ -128,6 +127,16 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
+def _identical_sets(sketches: DataFrame) -> DataFrame:
+    """Links from the lowest id with each set, `a`, to every other id with it, `b`."""
+    sets = sketches.groupBy("set_id").agg(F.min("id").alias("a"), F.max("id").alias("last"))
+    copied = stage(sets.where("a != last").drop("last"))
+    members = lookup(sketches, copied, "set_id", "inner", spread_by="id")
+    links = stage(members.selectExpr("a", "id AS b").where("a != b"))
+    release(copied)
+    return links
+
+
 def _with_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The sketch and text of each document that shares a bucket. Other texts are not shuffled."""
     wanted = stage(sketches.drop("set_id").join(members.select("id").distinct(), "id", "left_semi"))
@@ -152,8 +161,10 @@ def _in_mixed_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
     """The members of buckets with several labels. Those of the commonest label are guests."""
     labelled = members.join(spokes.toDF("hub", "id"), "id", "left")
     labelled = labelled.selectExpr("bucket AS group", "id", "coalesce(hub, id) AS label")
-    by_bucket = labelled.groupBy("group", "label").count().groupBy("group")
-    buckets = by_bucket.agg(F.max_by("label", "count").alias("common"), F.count("*").alias("labels"))
+    counts = labelled.groupBy("group", "label").count()
+    buckets = counts.groupBy("group").agg(
+        F.max_by("label", "count").alias("common"), F.count("*").alias("labels")
+    )
     mixed = labelled.join(stage(buckets.where("labels > 1")), "group")
     return mixed.selectExpr("group", "id", "label", "label = common AS guest")
 
@@ -176,7 +187,8 @@ class _Matcher:
             values = (shingles >> 32).astype(np.uint32)
             lowest = np.full(self.layout.length, 2**32 - 1, np.uint32)
             for start in range(0, len(values), _SLAB):
-                lowest = np.minimum(lowest, (multipliers * values[start : start + _SLAB]).min(axis=1))
+                permuted = multipliers * values[start : start + _SLAB]
+                lowest = np.minimum(lowest, permuted.min(axis=1))
             signature = (lowest * _MIX_32 >> 16).astype(SYMBOL).tobytes()
             sketches.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature))
         return zip(*sketches)

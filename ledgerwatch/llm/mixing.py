@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.sieve import unused_name
+from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -53,50 +53,49 @@ class Mixture:
             raise ValueError("need weights and a budget that are not negative, and a copy at least")
         self._docs, self._seed = docs, seed
         self._id, self._source, self._text = id_col, source_col, text_col
-        sizes = docs.select(id_col, source_col, word_count(text_col))
-        self._sizes = stage(sizes.toDF("id", "source", "size"))
-
         # As a struct, the null source joins and groups like any other.
-        sizes = self._sizes.select("id", F.struct("source").alias("stratum"), "size")
-        histogram = stage(sizes.groupBy("stratum", "size").count())
+        self._stratum = F.struct(F.col(source_col).alias("source"))
+        sizes = docs.select(id_col, self._stratum, word_count(text_col))
+        self._sizes = stage(sizes.toDF("id", "stratum", "size"))
+
+        histogram = stage(self._sizes.groupBy("stratum", "size").count())
         targets = stage(_targets(histogram, weights, budget, max_copies))
         designs = stage(_designs(histogram, targets))
         rank = _pareto_rank(F.col("id"), F.col("size"), F.col("rate"), seed)
-        ranked = sizes.where("size > 0").join(designs, "stratum").withColumn("rank", rank)
-        self._plan = stage(designs.join(_cutoffs(ranked), "stratum", "left"))
+        drawable = lookup(self._sizes, designs, "stratum", spread_by="id").where("size > 0")
+        cutoffs = _cutoffs(drawable.withColumn("rank", rank))
+        self._plan = stage(designs.join(cutoffs, "stratum", "left"))
         release(histogram, targets, designs)
 
     def allocation(self) -> DataFrame:
         """For every row: id, `size`, `source_size`, `target`, `taken` (words), `copies`, source."""
-        rows = self._with_copies(self._sizes, "id", "source", "size", "copies", "plan")
-        return rows.select(
+        plans = self._plan.select("stratum", F.struct("*").alias("plan"))
+        copies = self._copies(F.col("id"), F.col("size"), F.col("plan"))
+        return lookup(self._sizes, plans, "stratum", spread_by="id").select(
             F.col("id").alias(self._id),
             "size",
             "plan.source_size",
             "plan.target",
-            (F.col("copies") * F.col("size")).alias("taken"),
-            "copies",
-            F.col("source").alias(self._source),
+            (copies * F.col("size")).alias("taken"),
+            copies.alias("copies"),
+            F.col("stratum.source").alias(self._source),
         )
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every row with all its columns, once for each of its copies."""
-        size, copies, plan = (unused_name(self._docs, name) for name in ("size", "copies", "plan"))
-        sized = self._docs.withColumn(size, word_count(self._text))
-        rows = self._with_copies(sized, self._id, self._source, size, copies, plan)
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
-        return rows.withColumn(size, repeats).drop(size, copies, plan)
-
-    def _with_copies(
-        self, rows: DataFrame, id_col: str, source: str, size: str, copies: str, plan: str
-    ) -> DataFrame:
-        plans = self._plan.select(F.struct("*").alias(plan))
-        design = F.col(plan)
-        rank = _pareto_rank(F.col(id_col), F.col(size), design["rate"], self._seed)
-        drawn = F.when(rank <= design["cutoff"], 1).otherwise(0)
-        joined = rows.join(plans, F.col(source).eqNullSafe(design["stratum"]["source"]))
-        count = F.when(F.col(size) > 0, design["whole"] + drawn).otherwise(0)
-        return joined.withColumn(copies, count.cast("int"))
+        stratum, size, plan = (unused_name(self._docs, n) for n in ("stratum", "size", "plan"))
+        sized = self._docs.withColumns({stratum: self._stratum, size: word_count(self._text)})
+        plans = self._plan.select("stratum", F.struct("*")).toDF(stratum, plan)
+        strata = self._sizes.select(F.col("stratum").alias(stratum))
+        rows = lookup(sized, plans, stratum, spread_by=f"`{self._id}`", like=strata)
+        copies = self._copies(F.col(self._id), F.col(size), F.col(plan))
+        repeated = rows.withColumn(size, F.explode(F.array_repeat(F.lit(0), copies)))
+        return repeated.drop(stratum, size, plan)
+
+    def _copies(self, doc_id: Column, size: Column, plan: Column) -> Column:
+        rank = _pareto_rank(doc_id, size, plan["rate"], self._seed)
+        drawn = F.when(rank <= plan["cutoff"], 1).otherwise(0)
+        return F.when(size > 0, plan["whole"] + drawn).otherwise(0).cast("int")
 
 
 def _targets(histogram: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
@@ -163,9 +162,10 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     A source of n documents is counted in sqrt(n) bins of rank, and only the bin in which the sample
     ends is sorted, so no task sees more than about sqrt(n) of its rows.
     """
-    binned = ranked.selectExpr("stratum", "sample_size", "rank", "floor(rank * bins) AS bin")
+    binned = ranked.selectExpr("id", "stratum", "sample_size", "rank", "floor(rank * bins) AS bin")
     last_bin = stage(_step_to_last(binned, "bin"))
-    inside = binned.drop("sample_size").join(last_bin, ["stratum", "bin"])
+    keys = ["stratum", "bin"]
+    inside = lookup(binned.drop("sample_size"), last_bin, keys, "inner", spread_by="id")
     return _step_to_last(inside, "rank").selectExpr("stratum", "rank AS cutoff")
 
 

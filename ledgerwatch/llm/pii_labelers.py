@@ -84,6 +84,8 @@ def _known_iban(value: str) -> int:
     return 1 if int(number) % 97 == 1 else -1
 
 
+_QUOTED_VALUE = r"""[:=] ?["']([^\s"']{8,512}+)["']"""
+_LONG_TOKEN = r"\b(?=[A-Za-z_-]{0,64}+[0-9])[A-Za-z0-9_-]{20,}+"
 _TITLE = r"(?:Dear|Dr|Frau|Herr|Madame|Miss|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora)\b"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+\b"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
@@ -93,7 +95,7 @@ KINDS = (
     Kind(
         "secret",
         needs=r"[0-9:=]",
-        loose=r"""[:=] ?["']([^\s"']{8,512}+)["']|\b(?=[A-Za-z_-]{0,64}+[0-9])[A-Za-z0-9_-]{20,}+""",
+        loose=f"{_QUOTED_VALUE}|{_LONG_TOKEN}",
         strict=r"(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])(?:[a-z]{2,6}[-_]){0,2}[A-Za-z0-9]{20,}",
         gazetteer=lambda value: int(value.startswith(_KEY_PREFIXES)),
         cues=_words("apikey auth bearer credential key passwd password pwd secret token"),

@@ -65,7 +65,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
     docs = read_corpus_table(spark, folder, "documents")
     found = find_personal_data(docs, train_span_model(docs))
 
@@ -81,10 +81,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible text of each web page, less the lines on more than a tenth of its host's pages."""
+    """Each web page's visible text, less the lines on over a tenth of its host's pages."""
     pages = read_corpus_table(spark, folder, "pages")
-    shown = pages.select("page_id", url_host("url").alias("host"), visible_text("html").alias("text"))
-    return drop_boilerplate_lines(stage(shown), id_col="page_id")
+    shown = pages.select("page_id", url_host("url"), visible_text("html"))
+    return drop_boilerplate_lines(stage(shown.toDF("page_id", "host", "text")), id_col="page_id")
 
 
 def token_round_trips(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -144,5 +144,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as `label:start:end`, separated by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
-    return F.array_join(each, ",")
+
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span[label], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, written), ",")

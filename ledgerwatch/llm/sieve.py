@@ -13,15 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 20
-
+from ledgerwatch.operators.joins import unused_name
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, lengthened until no column of the rows has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+FILTER_WORDS = 1 << 20
 
 
 def mark_possible(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:

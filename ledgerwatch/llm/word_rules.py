@@ -13,7 +13,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _COMPOSE, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
 
-_NOT_LATIN = re.compile(r"[^\x00-ɏ]")
+_NOT_LATIN = re.compile(r"[^\x00-\u024f]")
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 
 

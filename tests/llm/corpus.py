@@ -20,8 +20,9 @@ SYLLABLES = {
     "es": "ción ñ ll ado os rr í ga".split(),
 }
 # Names that operators use for their own columns.
-CLASHING = """id count size kept keep_id group_size digest survives word bits possible key page lines
-    dropped lines_dropped host copies plan rank stratum row language ids spans matches Label _values"""
+CLASHING = """id count size kept keep_id group_size digest survives word bits possible key page
+    lines dropped lines_dropped host copies plan rank stratum row language ids spans matches Label
+    _values _salt"""
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -20,14 +20,17 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, frame
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+# Special casing, composition, recent characters, special tokens and unusual white space.
 AWKWARD = [
-    *"ΟΔΟΣ İ ǅ é ́ Å 한글 하 ٣½ 👩‍👩‍👧 \U00011f04 Ɤ 's 'LL !' </w>".split(),
-    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "word", "2024"),
-    *" \t\n\r\x00\x1c\x85\xa0᠎  ﻿",
+    *"\u039f\u0394\u039f\u03a3 \u0130 \u01c5 e\u0301 \u0301 \u212b".split(),
+    *"\ud55c\uae00 \u1112\u1161 \u0663\xbd \U0001f469\u200d\U0001f467 \U00011f04 \ua7cb".split(),
+    *"<|endoftext|> <|ENDOFTEXT|> <|startoftext|> </w> 's 'LL !' word 2024".split(),
+    *" \t\n\r\x00\x1c\x85\xa0\u180e\u2003\u2028\ufeff",
 ]
+TOKENIZERS = {"word_ends": queries.default_tokenizer(), "byte_level": BYTE_LEVEL}
 
 
-@pytest.fixture(scope="module", params=[queries.default_tokenizer(), BYTE_LEVEL], ids=["word", "byte"])
+@pytest.fixture(scope="module", params=TOKENIZERS.values(), ids=list(TOKENIZERS))
 def assert_like_library(request):
     codec, library = Codec(request.param), Tokenizer.from_file(request.param)
 
@@ -64,8 +67,8 @@ def test_random_merge_tables_including_tokens_that_cannot_appear(seed):
 
     for word in product("ab", repeat=9):
         parts = list(word)
-        while found := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
-            _, at = min(found)
+        while possible := [merge for merge in merges if merge in pairwise(parts)]:
+            at = list(pairwise(parts)).index(possible[0])
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         assert [tokens[number] for number in encoder.encode("".join(word))] == parts
 

@@ -30,16 +30,17 @@ def test_small_cells_and_tiles_lose_and_repeat_no_link(spark, length, min_cosine
     assert_same_rows(similar_vectors(vectors, min_cosine=min_cosine, **options), expected)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, no_broadcast):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     alone = [(key, vector, 1) for key, vector in enumerate(unusable)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2)]
     alone += [(23, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
-    linked = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1e300, 1.0], 1), (32, [1e-300, -0.0], 1)]
+    linked = [(30, [1.0, 0.0], 1)] * 2 + [(31, [1e300, 1.0], 1), (32, [1e-300, -0.0], 1)]
 
     vectors = with_clashing_columns(frame(spark, alone + linked, VECTORS))
     assert_same_rows(
         similar_vectors(vectors, within="label"),
-        [(key, 0, key, True) for key, *_ in alone] + [(key, 3, 30, key == 30) for key, *_ in linked],
+        [(key, 0, key, True) for key, *_ in alone]
+        + [(key, 3, 30, key == 30) for key, *_ in linked],
     )
     assert similar_vectors(frame(spark, [], VECTORS)).count() == 0

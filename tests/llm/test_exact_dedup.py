@@ -17,7 +17,7 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 
 def test_each_refinement_separates_texts_even_with_a_saturated_filter(spark, monkeypatch, capsys):
-    docs = texts(spark, ["same start, A", "Same Start, a", "same start, b", "othr start, a", "É", "é"])
+    docs = texts(spark, ["same, A", "Same, a", "same, b", "else, a", "É", "é"])
     alone = [(number, number, 1, True) for number in range(2, 6)]
     for words in (sieve.FILTER_WORDS, 1):
         monkeypatch.setattr(sieve, "FILTER_WORDS", words)
@@ -27,7 +27,7 @@ def test_each_refinement_separates_texts_even_with_a_saturated_filter(spark, mon
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
-def test_odd_rows(odd_docs, no_docs):
+def test_odd_rows(odd_docs, no_docs, no_broadcast):
     result = exact_duplicates(odd_docs)
     assert_same_rows(
         result.select("doc_id", "keep_id", "group_size", "kept"),

@@ -21,7 +21,8 @@ AMBIGUOUS = "hotel"
 def model(spark):
     rng = random.Random(1)
     rows = [(f"{prose(rng, 60, name)[:200]} {AMBIGUOUS}", name) for name in list(SYLLABLES) * 80]
-    return train_text_model(frame(spark, rows, "text string, lang string"), examples_per_language=60)
+    labelled = frame(spark, rows, "text string, lang string")
+    return train_text_model(labelled, examples_per_language=60)
 
 
 def test_held_out_accuracy(spark, sample_dir):
@@ -40,7 +41,7 @@ def test_the_query_covers_documents_and_pages(spark, sample_dir):
     assert agreeing.count() > 0.9 * pages.count()
 
 
-def test_other_evidence_decides_ambiguous_texts_but_not_clear_ones(spark, model):
+def test_other_evidence_decides_ambiguous_texts_but_not_clear_ones(spark, model, no_broadcast):
     rng = random.Random(2)
     sites = {"news.one.com": "de", "shop.one.com": "de", "two.com": "en", "three.example": "es"}
     corpus = [(None, prose(rng, 30, name), host, name) for host, name in list(sites.items()) * 60]

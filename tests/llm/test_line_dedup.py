@@ -13,7 +13,7 @@ from tests.llm.corpus import frame, texts
 PAGES = "doc_id long, host string, text string"
 
 
-def test_a_line_goes_only_above_the_ratio_and_only_on_its_host(spark):
+def test_a_line_goes_only_above_the_ratio_and_only_on_its_host(spark, no_broadcast):
     pages = [
         ((1, "a", "menu\none\n\n menu\r\nhalf"), "one\n\nhalf", 2),
         ((2, "a", "menu\n\nhalf\nhalf\nhalf"), "\nhalf\nhalf\nhalf", 1),
@@ -65,7 +65,8 @@ def assert_reads(spark, expression, cases: dict) -> None:
 def test_visible_text(spark):
     cases = {
         '<P>a <b>b</b><br>c</p><script>x = "</p>"</script ><!-- <p>d -->e': "a b\nc\ne",
-        "1 < 2 &amp;lt; &copy;&#65;&#x1F600; &bogus; &#xD800; R&D &": "1 < 2 &lt; ©A😀 &bogus; &#xD800; R&D &",
+        "1 < 2 &amp;lt; &copy;&#65;&#x1F600;": "1 < 2 &lt; ©A😀",
+        "&bogus; &#xD800; R&D &": "&bogus; &#xD800; R&D &",
         "shown" + "<script>" * 50_000: "shown",
         "": "",
         None: None,

@@ -23,7 +23,8 @@ def sentences(rng: random.Random, count: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    return train_masked_model(texts(spark, [sentences(rng, 300) for _ in range(900)]).repartition(3))
+    corpus = texts(spark, [sentences(rng, 300) for _ in range(900)])
+    return train_masked_model(corpus.repartition(3))
 
 
 @pytest.fixture
@@ -71,9 +72,9 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
 
 def test_a_score_is_the_sum_over_its_tokens_whatever_its_neighbours(model):
     text = "a1 b1 . a2 b7"
-    ids = [256, 256, *model.token_ids(tokenize(pa.array([text]))[0]), 256, 256]
+    ids = np.pad(model.token_ids(tokenize(pa.array([text]))[0]), 2, constant_values=256)
     one_by_one = sum(
-        model.network.log_probabilities(np.delete([ids[at : at + 5]], 2, 1), np.array([ids[at + 2]]))
+        model.network.log_probabilities(np.delete([ids[at : at + 5]], 2, 1), ids[[at + 2]])
         for at in range(5)
     )
     counts, scores = model.score(pa.array(["a3 b3", text, "", "unseen"]))

@@ -21,8 +21,8 @@ def sized(spark, rows):
 
 
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
-    # By code point the weights are Z 3, a 1, b 2, é 3, null 1. Of 1,500 words Z is due 450 and stops
-    # at 20; b is then due 423 and stops at 400; the other three share 1,080.
+    # By code point the weights are Z 3, a 1, b 2, é 3, null 1. Of 1,500 words Z is due 450 and
+    # stops at 20; b is then due 423 and stops at 400; the other three share 1,080.
     docs = sized(spark, [("a", 190), (None, 200), ("é", 400), ("b", 200), ("Z", 10)])
     result = Mixture(docs, (3, 1, 2), budget=1.5).allocation().select("source", "target")
     assert_same_rows(result, [("Z", 20), ("b", 400), ("a", 216), ("é", 648), (None, 216)])
@@ -34,7 +34,8 @@ def test_the_sample_is_the_lowest_odds_ratios_and_has_a_fixed_size(spark):
     docs = sized(spark, [*(("hot", size) for size in sizes.tolist()), ("unwanted", sizes.sum())])
     mixture = Mixture(docs, {"hot": 1}, budget=0.7, seed=7)
     result = mixture.allocation().where("source = 'hot'").orderBy("doc_id")
-    draws, copies = np.array(rows_of(result.select(F.xxhash64(F.lit(7), "doc_id", "size"), "copies"))).T
+    draw = F.xxhash64(F.lit(7), "doc_id", "size")
+    draws, copies = np.array(rows_of(result.select(draw, "copies"))).T
 
     low, high = 0.0, 1.0
     for _ in range(60):
@@ -59,7 +60,7 @@ def test_the_query_comes_near_every_target_and_reruns_agree(spark, sample_dir):
     assert all(words == pytest.approx(target, rel=0.06) for (_, target), words in taken.items())
 
 
-def test_odd_rows(odd_docs, no_docs):
+def test_odd_rows(odd_docs, no_docs, no_broadcast):
     mixture = Mixture(odd_docs, (1,), budget=1.5)
     rows = rows_of(mixture.allocation().select("doc_id", "size", "source_size", "copies"))
     assert_same_rows(
