@@ -42,7 +42,7 @@ class SpanModel:
         return _sigmoid((_features(descriptions) * self.weights[descriptions[:, 0]]).sum(axis=1))
 
     def spans(self, text: str, min_score: float) -> list[tuple[str, int, int, float]]:
-        """The certain spans, then the likely candidates that overlap no span before them."""
+        """The certain spans, then the likely candidates that earlier spans do not cover."""
         spans = [(*span, 1.0) for span in base_spans(text)]
         if found := list(candidates(text)):
             taken = np.zeros(len(text), bool)
@@ -50,7 +50,7 @@ class SpanModel:
                 taken[start:end] = True
             scores = self.probabilities(np.array([each.description for each in found]))
             for (start, end, description), score in zip(found, scores.tolist()):
-                if score > min_score and not taken[start:end].any():
+                if score > min_score and not taken[start:end].all():
                     taken[start:end] = True
                     spans.append((KINDS[description[0]].name, start, end, score))
         return spans

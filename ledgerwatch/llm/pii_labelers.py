@@ -1,7 +1,7 @@
 """Candidates for further personal data, and the weak labelers that vote on them.
 
 A loose pattern proposes candidates of each kind. Four labelers then vote 1, -1, or 0 to abstain: a
-strict regex, a gazetteer, the words that come before, and the characters on either side.
+strict regex, a gazetteer, the nearest cue word before, and the characters on either side.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from ledgerwatch.llm.pii_patterns import digits_of, passes_luhn
@@ -63,6 +64,8 @@ class Kind:
 
 def _known_name(value: str) -> int:
     words = value.lower().split()
+    if len(set(words)) < len(words):
+        return -1
     return 1 if _GIVEN_NAMES.intersection(words[:-1]) or words[-1] in _FAMILY_NAMES else 0
 
 
@@ -85,17 +88,20 @@ def _known_iban(value: str) -> int:
 
 
 _QUOTED_VALUE = r"""[:=] ?["']([^\s"']{8,512}+)["']"""
+_BARE_VALUE = r"""[:=] ?(?=[A-Za-z]{0,64}+[0-9!#$%*@_])([^\s"'&,;<>]{6,512}+)"""
 _LONG_TOKEN = r"\b(?=[A-Za-z_-]{0,64}+[0-9])[A-Za-z0-9_-]{20,}+"
 _TITLE = r"(?:Dear|Dr|Frau|Herr|Madame|Miss|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora)\b"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+\b"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
+_NATIONAL_PHONE = r"(?:\([0-9]{3}\) |[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}"
+_DIGIT_GROUPS = r"\(?[0-9]{2,5}+\)?(?:[ ./-][0-9]{2,8}+){2,4}"
 _SSN = r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
 
 KINDS = (
     Kind(
         "secret",
         needs=r"[0-9:=]",
-        loose=f"{_QUOTED_VALUE}|{_LONG_TOKEN}",
+        loose=f"{_QUOTED_VALUE}|{_BARE_VALUE}|{_LONG_TOKEN}",
         strict=r"(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])(?:[a-z]{2,6}[-_]){0,2}[A-Za-z0-9]{20,}",
         gazetteer=lambda value: int(value.startswith(_KEY_PREFIXES)),
         cues=_words("apikey auth bearer credential key passwd password pwd secret token"),
@@ -131,8 +137,8 @@ KINDS = (
     Kind(
         "local_phone",
         needs=r"[0-9]",
-        loose=r"[(0-9](?<![0-9.-].)[0-9]{1,4}+\)?(?:[ ./-][0-9]{2,8}+){2,4}+",
-        strict=r"(?:\([0-9]{3}\) |[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}",
+        loose=f"(?<![0-9.-])(?:{_NATIONAL_PHONE}|{_DIGIT_GROUPS})(?![0-9])",
+        strict=_NATIONAL_PHONE,
         gazetteer=lambda value: 0,
         cues=_words("call cell fax mobile phone tel telefon telephone teléfono téléphone"),
         counter_cues=_IMPERSONAL | _words("date on since until"),
@@ -187,13 +193,13 @@ def candidates(text: str) -> Iterator[Candidate]:
 def _describe(kind: Kind, text: str, start: int, end: int) -> tuple[int, ...]:
     value, before = text[start:end], text[max(start - _CONTEXT_CHARACTERS, 0) : start]
     whole_words = _WORD.findall(before.lower())[start > _CONTEXT_CHARACTERS :]
-    cue_words = whole_words[-_CUE_WORDS:]
+    cues = ((word in kind.cues) - (word in kind.counter_cues) for word in whole_words[::-1])
     left, right = _edge(before[-1:]), _edge(text[end : end + 1])
     embedded = 0 in (left, right)
     votes = (
         int(not embedded and re.fullmatch(kind.strict, value) is not None),
         kind.gazetteer(value),
-        kind.counter_cues.isdisjoint(cue_words) - kind.cues.isdisjoint(cue_words),
+        next(filter(None, islice(cues, _CUE_WORDS)), 0),
         -int(embedded),
     )
     return *votes, min(len(value) // 10, TRAIT_LEVELS - 1), left, right
