@@ -43,7 +43,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def sample_keys(rows: DataFrame, size: int, wanted: int) -> list[tuple]:
     """About `wanted` of the `size` rows, and at most about `MAX_SAMPLE_ROWS`."""
     fraction = min(1.0, min(wanted, MAX_SAMPLE_ROWS) / max(size, 1))
-    return [tuple(row) for row in rows.sample(fraction, seed=0).collect()]
+    return [tuple(row) for row in rows.sample(fraction=fraction, seed=0).collect()]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
