@@ -83,8 +83,10 @@ def test_the_same_transfers_in_a_new_delivery_are_not_flagged_again(spark, make_
         ],
     }
     first, second = (
-        posting.detect_fraud(spark, make_input(**tables), output_dir, limits=Limits(wallet=50))
-        for _ in range(2)
+        posting.detect_fraud(
+            spark, make_input(**tables), output_dir, limits=Limits(wallet=50), delivery_id=name
+        )
+        for name in ("first", "second")
     )
     assert_same_rows(
         first.select("fraud_id", "txn_id", "reason"),
@@ -112,7 +114,7 @@ def test_a_repeated_or_late_change_does_not_undo_a_newer_one(spark, make_input,
     second = make_input(account_changes=[first_change, (2, 1, money(9), "BLOCKED", at(40))])
     accounts.update_accounts(spark, first, output_dir)
     result = accounts.update_accounts(spark, second, output_dir)
-    assert_same_rows(result, [(1, 1, 70, "BLOCKED", 1)])
+    assert_same_rows(result, [(1, 1, 70, "BLOCKED", 2)])
 
 
 def test_sweeping_again_changes_nothing(spark, messy_dir, output_dir):
