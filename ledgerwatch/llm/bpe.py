@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from ledgerwatch.llm.tasks import broadcast_model, map_column, whole_text
 from ledgerwatch.llm.word_rules import WordRules
 
-CACHED_WORDS = 690_000
-CACHED_PAIRS = 170_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 80_000
 
 _LONGEST_CACHED = 64
 _WORD_END_SHIFT = 0x1000
@@ -153,7 +153,7 @@ class WordEncoder:
         self._merged = {parts: number for number, parts in enumerate(self._parts) if parts}
         if len(rank) < len(tokens) or any(max(p) > number for p, number in self._merged.items()):
             raise ValueError("each token must come from one merge of earlier tokens")
-        self._ids = [model["vocab"][token] for token in tokens]
+        self._ids = array("i", map(model["vocab"].get, tokens))
         self._lengths = [len(self._symbols(token)) for token in tokens]
 
         # A token that is not the encoding of its own text can never appear.
@@ -214,7 +214,7 @@ class WordEncoder:
 
 
 class _Memo(dict):
-    """A table that fills on demand, and starts afresh when it is full."""
+    """A table that fills on demand. When full it keeps its older half, where common keys are."""
 
     def __init__(self, compute: Callable, capacity: int):
         self._compute, self._capacity = compute, capacity
@@ -223,7 +223,8 @@ class _Memo(dict):
         value = self._compute(key)
         if len(key) <= _LONGEST_CACHED:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 2):
+                    self.popitem()
             self[key] = value
         return value
 

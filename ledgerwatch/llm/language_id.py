@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.markup import declared_language, url_host, visible_text
 from ledgerwatch.llm.sieve import sift
-from ledgerwatch.llm.tasks import broadcast_model, map_column, slices, whole_text
+from ledgerwatch.llm.tasks import broadcast_model, map_batches, map_column, slices, whole_text
 from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage, stage_measured
 
@@ -92,7 +92,7 @@ def train_text_model(
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([examples_per_language / sizes[name] for name in languages]), number)
         sample = known.where(F.pmod(F.xxhash64("text"), 2**40) / 2**40 < share)
-        partial = sample.select(number, "text").mapInArrow(_count_trigrams, "cell long, n long")
+        partial = map_batches(sample.select(number, "text"), _count_trigrams, "cell long, n long")
         totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         language, trigram = np.divmod(totals["cell"].to_numpy(), 1 << _BITS)
         counts[trigram, language] = totals["n"].to_numpy()

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tasks import broadcast_model, map_column, slices, whole_text
+from ledgerwatch.llm.tasks import broadcast_model, map_batches, map_column, slices, whole_text
 from ledgerwatch.llm.window_network import WindowNetwork
 from ledgerwatch.sources.staging import release, stage
 
@@ -135,7 +135,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _lexicon(texts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The commonest words, the count of every token id, and log P(next byte | byte) in words."""
-    partial = texts.mapInArrow(_count_words, "n long, word binary")
+    partial = map_batches(texts, _count_words, "n long, word binary")
     words = stage(partial.groupBy("word").agg(F.sum("n").alias("n")).select("n", "word"))
     short = words.where((F.length("word") <= _LONGEST_KNOWN_WORD) & (F.col("n") > 1))
     common = short.orderBy(F.desc("n"), "word").limit(size).toArrow()
@@ -187,7 +187,7 @@ def _train_round(
         weighted = np.concatenate([[1.0], *map(np.ravel, network.weights.values())]) * examples
         yield pa.record_batch({"weighted": [weighted.tobytes()]})
 
-    copies = texts.mapInArrow(train, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
+    copies = map_batches(texts, train, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
     total = copies.treeAggregate(np.zeros(1), operator.add, operator.add, depth=3)
     shared.unpersist()
     if not total[0]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ledgerwatch.llm.pii_labelers import KINDS, LABELERS, TRAIT_LEVELS, TRAITS, candidates
 from ledgerwatch.llm.pii_patterns import base_spans
-from ledgerwatch.llm.tasks import map_column, slices, whole_text
+from ledgerwatch.llm.tasks import map_batches, map_column, slices, whole_text
 
 _DESCRIPTION = ("kind", *LABELERS, *TRAITS)
 _VOTES = slice(1, 1 + len(LABELERS))
@@ -63,7 +63,7 @@ def train_span_model(docs: DataFrame, *, text_col: str = "text") -> SpanModel:
     42,000 ways, whatever the size of the corpus, and both models are fitted to the counts.
     """
     schema = ", ".join(f"{name} long" for name in (*_DESCRIPTION, "n"))
-    partial = docs.select(whole_text(text_col)).mapInArrow(_count_candidates, schema)
+    partial = map_batches(docs.select(whole_text(text_col)), _count_candidates, schema)
     counted = partial.groupBy(*_DESCRIPTION).sum("n").collect()
     table = np.array(sorted(counted), np.int64).reshape(-1, len(_DESCRIPTION) + 1)
     reliabilities, weights = [], []

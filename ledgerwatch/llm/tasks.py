@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SLICE_SIZE = 1 << 19
+SLICE_SIZE = 1 << 18
+ARROW_BATCH_BYTES = 1 << 22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: str | Column) -> Column:
@@ -37,6 +40,17 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterato
             yield batch.slice(start, end - start)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for wide rows. Unless the session has a byte limit for batches, this sets one.
+
+    Spark's default is 64 MB, of which a task holds several copies outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, ARROW_BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_column(
     rows: DataFrame,
     keep: Sequence[str | Column],
@@ -59,7 +73,7 @@ def map_column(
             results = (pa.array(column, kind) for column, kind in zip(function(last), kinds))
             yield pa.record_batch([*kept, *results], names)
 
-    return given.mapInArrow(run, schema)
+    return map_batches(given, run, schema)
 
 
 def broadcast_model(spark: SparkSession, model: T) -> Broadcast[T]:
