@@ -27,12 +27,13 @@ from ledgerwatch.llm.sieve import sift
 from ledgerwatch.llm.tasks import map_column, whole_text
 from ledgerwatch.llm.tiles import TILE, Tile, deal_into_tiles, map_tiles, merge_labels
 from ledgerwatch.operators.components import lowest_connected
-from ledgerwatch.operators.joins import lookup, shuffle_partitions, unused_name
+from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage
 
 BLOCK_ROWS = 2048
 SHINGLES_PER_ROW = 1000
 
+_SCREENED = "group long, first_block long, second_block long, leads boolean, id long, label long"
 _SLAB = 1024
 _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
@@ -68,24 +69,24 @@ def near_duplicates(
     sketches = stage(map_column(texts, ["id"], F.col("text"), matcher.sketch, sketched))
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
 
-    copies = _identical_sets(linkable)
-    by_id = linkable.repartition(shuffle_partitions(docs), "id").dropDuplicates(["id"])
-    representatives = by_id.join(copies.selectExpr("b AS id"), "id", "left_anti")
+    representatives, copies = _collapse_identical(linkable)
     members = shared_buckets(representatives, layout)
-    suspects = _with_texts(members, linkable, texts)
+    suspects = _with_texts(members, representatives, texts)
+    release(representatives)
 
     def confirmed(tiles: DataFrame, by_bucket: bool) -> DataFrame:
         links = partial(matcher.links, by_bucket=by_bucket)
         return stage(map_tiles(tiles, links, "a long, b long"))
 
-    load = F.greatest(F.col("n_shingles") / SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
-    loaded = suspects.select("id", "signature", "text", load.alias("load"))
-    spokes = confirmed(deal_into_tiles(_around_hubs(members).join(loaded, "id")), by_bucket=False)
+    def tiles_of(groups: DataFrame, *columns: str) -> DataFrame:
+        load = F.greatest(F.col("n_shingles") / SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
+        dealt = deal_into_tiles(groups.join(suspects.select("id", load.alias("load")), "id"))
+        return dealt.join(suspects.select("id", *columns), "id")
 
-    unsettled = _in_mixed_buckets(members, spokes).join(loaded.drop("text"), "id")
-    screened = "group long, first_block long, second_block long, leads boolean, id long, label long"
-    close = map_tiles(deal_into_tiles(unsettled), matcher.screen, screened)
-    bridges = confirmed(close.join(loaded.drop("load"), "id"), by_bucket=True)
+    spokes = confirmed(tiles_of(_around_hubs(members), "signature", "text"), by_bucket=False)
+    unsettled = tiles_of(_in_mixed_buckets(members, spokes), "signature")
+    close = map_tiles(unsettled, matcher.screen, _SCREENED)
+    bridges = confirmed(close.join(suspects.drop("n_shingles"), "id"), by_bucket=True)
 
     components = lowest_connected(copies.union(spokes).union(bridges)).toDF("id", "component")
     release(copies, members, suspects, spokes, bridges)
@@ -127,21 +128,21 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
-def _identical_sets(sketches: DataFrame) -> DataFrame:
-    """Links from the lowest id with each set, `a`, to every other id with it, `b`."""
-    sets = sketches.groupBy("set_id").agg(F.min("id").alias("a"), F.max("id").alias("last"))
-    copied = stage(sets.where("a != last").drop("last"))
+def _collapse_identical(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch with the lowest id of each set, and links from that id to all others with it."""
+    shared = ("set_id", "n_shingles", "signature")
+    sets = stage(sketches.groupBy(*shared).agg(F.min("id").alias("id"), F.max("id").alias("last")))
+    copied = sets.where("id != last").selectExpr("set_id", "id AS a")
     members = lookup(sketches, copied, "set_id", "inner", spread_by="id")
-    links = stage(members.selectExpr("a", "id AS b").where("a != b"))
-    release(copied)
-    return links
+    return sets, stage(members.selectExpr("a", "id AS b").where("a != b"))
 
 
 def _with_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sketch and text of each document that shares a bucket. Other texts are not shuffled."""
-    wanted = stage(sketches.drop("set_id").join(members.select("id").distinct(), "id", "left_semi"))
-    possible, _ = sift(texts, F.col("id"), wanted.select("id"))
-    suspects = stage(possible.dropDuplicates(["id"]).join(wanted.dropDuplicates(["id"]), "id"))
+    """The sketch and text of each document that shares a bucket. Few others are shuffled."""
+    wanted = stage(members.select("id").distinct())
+    sketches, texts = (sift(rows, F.col("id"), wanted)[0] for rows in (sketches, texts))
+    complete = sketches.join(wanted, "id").join(texts, "id").dropDuplicates(["id"])
+    suspects = stage(complete.select("id", "n_shingles", "signature", "text"))
     release(wanted)
     return suspects
 
