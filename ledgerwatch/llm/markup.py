@@ -15,7 +15,7 @@ _BLOCK_ELEMENTS = """address article aside blockquote body br dd div dl dt figca
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*+>|\z))"
 _BLOCK_TAG = rf"(?i)</?(?:{'|'.join(_BLOCK_ELEMENTS.split())})\b[^<>]*+>"
 _OTHER_TAG = r"<[A-Za-z/!?][^<>]*+>"
-_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z0-9]{2,8});"
+_ENTITY = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z0-9]{2,8});"
 _HOST = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?(\[[^\]/]*+\]|[^/?#:\s]*+)"
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 
@@ -32,7 +32,7 @@ def declared_language(html: str | Column) -> Column:
 
 
 def visible_text(html: str | Column) -> Column:
-    """What a page shows, with one trimmed line per block and character references resolved."""
+    """What a page shows, with one trimmed line per block and character entities resolved."""
     text = F.regexp_replace(html, _HIDDEN, "")
     text = F.regexp_replace(F.regexp_replace(text, _BLOCK_TAG, "\n"), _OTHER_TAG, "")
     pieces = F.transform(
@@ -48,10 +48,10 @@ def trim_blanks(line: Column) -> Column:
 
 
 def _resolved(piece: Column) -> Column:
-    """What an ampersand and the text after it stand for. Unknown references stay as they are."""
+    """What an ampersand and the text after it stand for. Unknown entities stay as they are."""
     known = {**name2codepoint, "apos": ord("'"), "nbsp": ord(" ")}
     named = F.expr(f"map({', '.join(f'{name!r}, {code}' for name, code in known.items())})")
-    name = F.regexp_extract(piece, _REFERENCE, 1)
+    name = F.regexp_extract(piece, _ENTITY, 1)
     code = (
         F.when(~name.startswith("#"), F.try_element_at(named, name))
         .when(F.lower(name).startswith("#x"), F.conv(name.substr(3, 6), 16, 10).cast("int"))

@@ -62,14 +62,14 @@ def deal_into_tiles(rows: DataFrame) -> DataFrame:
 def map_tiles(dealt: DataFrame, function: Callable[[Tile], pa.Table], returns: str) -> DataFrame:
     """Apply a function to each tile. Tiles cost more than their bytes, so all tasks are used."""
 
-    def run(key: tuple, rows: pa.Table) -> pa.Table:
+    def run(key, rows):
         _, first_block, second_block = key
         leads = rows["leads"].to_numpy()
         ordered = rows.take(np.lexsort((rows["id"].to_numpy(), ~leads)))
         return function(Tile(ordered, int(leads.sum()), first_block == second_block))
 
     spread = dealt.repartition(shuffle_partitions(dealt), *TILE)
-    return spread.groupBy(*TILE).applyInArrow(lambda key, rows: run(key, rows), returns)
+    return spread.groupBy(*TILE).applyInArrow(run, returns)
 
 
 def merge_labels(labels: np.ndarray, row: int, partners: np.ndarray) -> None:
