@@ -65,6 +65,7 @@ class Part:
     rows: int
     key: Sequence[str]
     last_id: int | None
+    partition_by: Sequence[str]
 
 
 class Opening(NamedTuple):
@@ -130,7 +131,7 @@ class Output:
         latest = {table: live_parts(self.commits, table) for c in self.commits for table in c.parts}
         tables = [table for table, parts in latest.items() if any(p.mode == UPSERT for p in parts)]
         if tables:
-            self.publish("fold", lambda: [Write(name, REPLACE, self.read(name)) for name in tables])
+            self.publish("fold", lambda: [self._rewrite(table) for table in tables])
         return tables
 
     def opening(self) -> Opening | None:
@@ -175,7 +176,13 @@ class Output:
         folder = f"{table}/{prefix}{uuid.uuid4().hex}"
         count = write_measured(rows, f"{self.folder}/{folder}", partition_by)["rows"]
         last_id = None if after_id is None else after_id + count
-        return Part(folder, mode, rows.schema.toNullable().toDDL(), count, list(key), last_id)
+        schema = rows.schema.toNullable().toDDL()
+        return Part(folder, mode, schema, count, list(key), last_id, list(partition_by))
+
+    def _rewrite(self, table: str) -> Write:
+        rows, columns = self.read(table), self.last_change(table).parts[table].partition_by
+        rows = rows.hint("rebalance", *columns) if columns else rows
+        return Write(table, REPLACE, rows, partition_by=columns)
 
     def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
         *whole, upserts = ([p for p in parts if p.mode == m] for m in (REPLACE, APPEND, UPSERT))

@@ -151,6 +151,8 @@ def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliv
     output = Output(spark, output_dir)
     job = bursts.bursts_job(output)
     deliver(job, [transfer(number, seconds=number * 7000) for number in range(100)])
+    output.fold_changes()
+    assert all("end_date=" in name for name in output.read(bursts.RUNS).inputFiles())
     deliver(job, [transfer(100, seconds=50 * 7000 + 3500)])
     written = output.written_by(output.commits[-1].step, bursts.RUNS)
     assert_same_rows(written.select("txn_count", "removed"), [(1, True), (1, True), (3, False)])
