@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tiles import Tile, deal_into_tiles, map_tiles, merge_labels
+from ledgerwatch.llm.tiles import Tile, deal_into_tiles, map_tiles, merge_labels, stage_numbered
 from ledgerwatch.operators.components import lowest_connected
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.staging import release, stage, stage_measured
@@ -28,6 +28,7 @@ CELL_ROWS = 1024
 BLOCK_ROWS = 2048
 MAX_PIVOT_VALUES = 1 << 22
 
+_FOUND = "id long, links long, key long, root long"
 _SLACK = 1e-6
 _PRODUCTS_AT_ONCE = 1 << 20
 
@@ -54,24 +55,25 @@ def similar_vectors(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Neither do vectors of different lengths, nor a row with a null id, which is kept. Repeated rows
-    link with each other. No rows give no rows, and other columns are ignored.
+    link with each other. Different vectors under one id count their own links and share their
+    component. No rows give no rows, and other columns are ignored.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     given = vectors.select(
-        F.col(id_col).cast("long").alias("id"),
+        F.col(id_col).cast("long").alias("key"),
         (F.col(within) if within else F.lit(0)).alias("label"),
         F.col(vector_col).alias("vector"),
     )
     usable = F.expr(
-        "id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)"
+        "key IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)"
         " AND forall(vector, x -> abs(x) < double('Infinity'))"
     ).eqNullSafe(True)
     rows = given.where(usable).selectExpr(
-        "id", "struct(label, size(vector) AS length) AS space", "vector"
+        "key", "struct(label, size(vector) AS length) AS space", "vector"
     )
-    distinct = stage(
-        rows.groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = stage_numbered(
+        rows.groupBy("space", "vector").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     )
 
     placed = stage(_place(distinct, math.sqrt(2 - 2 * min_cosine) + _SLACK, cell_rows))
@@ -79,29 +81,29 @@ def similar_vectors(
         F.struct("space", "cell").alias("group"),
         (F.col("visit") > 0).alias("guest"),
         F.lit(1 / block_rows).alias("load"),
-        *("id", "copies", "cells", "vector"),
+        *("id", "key", "copies", "cells", "vector"),
     )
     join_tile = partial(_join_tile, min_cosine=min_cosine)
-    found = stage(map_tiles(deal_into_tiles(visits), join_tile, "id long, links long, root long"))
+    found = stage(map_tiles(deal_into_tiles(visits), join_tile, _FOUND))
     release(placed)
 
-    components = lowest_connected(found.where("id != root").select("id", "root"))
+    components = lowest_connected(found.where("key != root").select("key", "root"))
     answers = stage(
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(components.toDF("id", "component"), "id", "left")
+        .join(components.toDF("key", "component"), "key", "left")
         .selectExpr(
             "space",
             "vector",
             "coalesce(links, 0) + copies - 1 AS n_links",
-            "coalesce(component, id) AS component_id",
+            "coalesce(component, key) AS component_id",
         )
     )
     release(distinct, found)
-    linked = lookup(rows, answers, ["space", "vector"], "inner", spread_by="id")
-    alone = given.where(~usable).selectExpr("id", "0L AS n_links", "id AS component_id")
+    linked = lookup(rows, answers, ["space", "vector"], "inner", spread_by="key")
+    alone = given.where(~usable).selectExpr("key", "0L AS n_links", "key AS component_id")
     everything = linked.select(*alone.columns).union(alone)
-    result = everything.selectExpr("*", "id <=> component_id AS kept")
-    return result.withColumnRenamed("id", id_col)
+    result = everything.selectExpr("*", "key <=> component_id AS kept")
+    return result.withColumnRenamed("key", id_col)
 
 
 def _place(distinct: DataFrame, radius: float, cell_rows: int) -> DataFrame:
@@ -113,7 +115,7 @@ def _place(distinct: DataFrame, radius: float, cell_rows: int) -> DataFrame:
     )
     length = largest["length"] or 1
     wanted = min(2 * (largest["pivots"] or 0), max(MAX_PIVOT_VALUES // length, 1))
-    sample = distinct.orderBy(F.xxhash64("id")).limit(wanted).select("vector").toArrow()
+    sample = distinct.orderBy(F.xxhash64("key")).limit(wanted).select("vector").toArrow()
     pivots = _spread_out(_unit_rows(sample["vector"].combine_chunks(), length), radius)
 
     sized = lookup(distinct, spaces, "space", "inner", spread_by="id")
@@ -163,7 +165,7 @@ def _join_tile(tile: Tile, min_cosine: float) -> pa.Table:
     vectors = tile.rows["vector"].combine_chunks()
     points = _scaled_rows(vectors, len(vectors[0]))
     squares = np.einsum("ij,ij->i", points, points)
-    ids, copies = tile.rows["id"].to_numpy(), tile.rows["copies"].to_numpy()
+    ids, keys, copies = (tile.rows[name].to_numpy() for name in ("id", "key", "copies"))
     counted_elsewhere, home_number = _mutual_visits(tile)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -178,7 +180,7 @@ def _join_tile(tile: Tile, min_cosine: float) -> pa.Table:
             links[host] += copies[partners].sum()
             links[partners] += copies[host]
             merge_labels(roots, host, partners)
-    return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
+    return pa.table({"id": ids, "links": links, "key": keys, "root": keys[roots]}).filter(links > 0)
 
 
 def _mutual_visits(tile: Tile) -> tuple[np.ndarray, np.ndarray]:

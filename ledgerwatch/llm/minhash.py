@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.hamming import SYMBOL, Layout, shared_buckets
 from ledgerwatch.llm.sieve import sift
 from ledgerwatch.llm.tasks import map_column, whole_text
-from ledgerwatch.llm.tiles import TILE, Tile, deal_into_tiles, map_tiles, merge_labels
+from ledgerwatch.llm.tiles import (
+    TILE,
+    Tile,
+    deal_into_tiles,
+    map_tiles,
+    merge_labels,
+    stage_numbered,
+)
 from ledgerwatch.operators.components import lowest_connected
 from ledgerwatch.operators.joins import lookup, unused_name
 from ledgerwatch.sources.staging import release, stage
@@ -34,6 +41,7 @@ BLOCK_ROWS = 2048
 SHINGLES_PER_ROW = 1000
 
 _SCREENED = "group long, first_block long, second_block long, leads boolean, id long, label long"
+_LINKS = "a long, b long, root long, id long"
 _SLAB = 1024
 _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
 
@@ -59,15 +67,17 @@ def near_duplicates(
     A tile holds up to two blocks of `block_rows` documents, and fewer if they are long.
 
     Null and wordless texts link with nothing. Texts of any length are read whole. Rows that share
-    an id count as one document. A row with a null id links with nothing, has a null component and
-    is kept. No rows give no rows, and other columns are ignored.
+    an id count as one document, which has the links of all their texts. A row with a null id links
+    with nothing, has a null component and is kept. No rows give no rows, and other columns are
+    ignored.
     """
     layout = Layout.for_similarity(similarity, miss_chance)
     matcher = _Matcher(shingle_words, Fraction(similarity).limit_denominator(10**6), layout)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), whole_text(text_col).alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
     sketched = "n_shingles long, set_id binary, signature binary"
-    sketches = stage(map_column(texts, ["id"], F.col("text"), matcher.sketch, sketched))
-    linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
+    sketches = stage(map_column(texts, ["doc", "content"], F.col("text"), matcher.sketch, sketched))
+    linkable = sketches.where("n_shingles > 0 AND doc IS NOT NULL")
 
     representatives, copies = _collapse_identical(linkable)
     members = shared_buckets(representatives, layout)
@@ -76,42 +86,47 @@ def near_duplicates(
 
     def confirmed(tiles: DataFrame, by_bucket: bool) -> DataFrame:
         links = partial(matcher.links, by_bucket=by_bucket)
-        return stage(map_tiles(tiles, links, "a long, b long"))
+        return stage(map_tiles(tiles, links, _LINKS))
 
     def tiles_of(groups: DataFrame, *columns: str) -> DataFrame:
         load = F.greatest(F.col("n_shingles") / SHINGLES_PER_ROW, F.lit(1.0)) / block_rows
         dealt = deal_into_tiles(groups.join(suspects.select("id", load.alias("load")), "id"))
         return dealt.join(suspects.select("id", *columns), "id")
 
-    spokes = confirmed(tiles_of(_around_hubs(members), "signature", "text"), by_bucket=False)
+    spokes = confirmed(tiles_of(_around_hubs(members), "doc", "signature", "text"), by_bucket=False)
     unsettled = tiles_of(_in_mixed_buckets(members, spokes), "signature")
     close = map_tiles(unsettled, matcher.screen, _SCREENED)
     bridges = confirmed(close.join(suspects.drop("n_shingles"), "id"), by_bucket=True)
 
-    components = lowest_connected(copies.union(spokes).union(bridges)).toDF("id", "component")
+    links = copies.union(spokes.union(bridges).select("a", "b"))
+    components = lowest_connected(links).toDF("doc", "component")
     release(copies, members, suspects, spokes, bridges)
-    component = F.coalesce("component", "id")
-    return sketches.join(components, "id", "left").select(
-        F.col("id").alias(id_col),
+    component = F.coalesce("component", "doc")
+    return sketches.join(components, "doc", "left").select(
+        F.col("doc").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        component.eqNullSafe(F.col("doc")).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns and one row per id.
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """The rows that `near_duplicates` keeps, with all their columns and one row per id and text.
 
     Rows with a null id all stay.
     """
-    groups = near_duplicates(docs, id_col=id_col, **options).where(F.col(id_col).isNotNull())
+    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    groups = groups.where(F.col(id_col).isNotNull())
     key, kept = unused_name(docs, "key"), unused_name(docs, "kept")
     verdicts = groups.groupBy(id_col, "kept").count().where("count > 1 OR NOT kept")
     verdicts = stage(verdicts.drop("count").toDF(key, kept))
     identified = docs.where(F.col(id_col).isNotNull())
     affected, others = sift(identified, F.col(id_col).cast("long"), verdicts.select(key))
     stay = affected.join(verdicts.where(f"NOT {kept}"), F.col(id_col) == F.col(key), "left_anti")
-    return others.union(stay.dropDuplicates([id_col])).union(docs.where(F.col(id_col).isNull()))
+    once = stay.dropDuplicates([id_col, text_col])
+    return others.union(once).union(docs.where(F.col(id_col).isNull()))
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
@@ -129,20 +144,26 @@ def shingle_set(text: str, words: int) -> np.ndarray:
 
 
 def _collapse_identical(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sketch with the lowest id of each set, and links from that id to all others with it."""
-    shared = ("set_id", "n_shingles", "signature")
-    sets = stage(sketches.groupBy(*shared).agg(F.min("id").alias("id"), F.max("id").alias("last")))
-    copied = sets.where("id != last").selectExpr("set_id", "id AS a")
-    members = lookup(sketches, copied, "set_id", "inner", spread_by="id")
-    return sets, stage(members.selectExpr("a", "id AS b").where("a != b"))
-
-
-def _with_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sketch and text of each document that shares a bucket. Few others are shuffled."""
-    wanted = stage(members.select("id").distinct())
-    sketches, texts = (sift(rows, F.col("id"), wanted)[0] for rows in (sketches, texts))
-    complete = sketches.join(wanted, "id").join(texts, "id").dropDuplicates(["id"])
-    suspects = stage(complete.select("id", "n_shingles", "signature", "text"))
+    """Each set's lowest document under a new `id`, and links from it to all others with the set."""
+    sets = stage_numbered(
+        sketches.groupBy("set_id", "n_shingles", "signature").agg(
+            F.min("doc").alias("doc"),
+            F.min_by("content", "doc").alias("content"),
+            F.max("doc").alias("last"),
+        )
+    )
+    copied = sets.where("doc != last").selectExpr("set_id", "doc AS a")
+    members = lookup(sketches, copied, "set_id", "inner", spread_by="doc")
+    return sets, stage(members.selectExpr("a", "doc AS b").where("a != b"))
+
+
+def _with_texts(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sketch and text of each set that shares a bucket. Few other texts are shuffled."""
+    ids, row = members.select("id"), ["doc", "content"]
+    sets, _ = sift(sets.drop("set_id", "last"), F.col("id"), ids)
+    wanted = stage(sets.join(ids.distinct(), "id"))
+    texts, _ = sift(texts, F.col("doc"), wanted.select("doc"))
+    suspects = stage(wanted.join(texts, row).dropDuplicates(row).drop("content"))
     release(wanted)
     return suspects
 
@@ -160,8 +181,8 @@ def _around_hubs(members: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
     """The members of buckets with several labels. Those of the commonest label are guests."""
-    labelled = members.join(spokes.toDF("hub", "id"), "id", "left")
-    labelled = labelled.selectExpr("bucket AS group", "id", "coalesce(hub, id) AS label")
+    labelled = members.join(spokes.select("root", "id"), "id", "left")
+    labelled = labelled.selectExpr("bucket AS group", "id", "coalesce(root, id) AS label")
     counts = labelled.groupBy("group", "label").count()
     buckets = counts.groupBy("group").agg(
         F.max_by("label", "count").alias("common"), F.count("*").alias("labels")
@@ -202,11 +223,12 @@ class _Matcher:
         return tile.rows.select([*TILE, "leads", "id", "label"]).filter(needed)
 
     def links(self, tile: Tile, by_bucket: bool) -> pa.Table:
-        """Links `(a, b)` that span the labels which the tile's full sets show to be connected.
+        """Links that span the labels which the tile's full sets show to be connected.
 
-        In a hub's tile, `a` is the hub.
+        Each joins the documents `a` and `b` of the sets `root` and `id`. In a hub's tile, the root
+        is the hub.
         """
-        given = tile.rows["label"].to_numpy()
+        given, docs, ids = (tile.rows[name].to_numpy() for name in ("label", "doc", "id"))
         _, first_row, label_number = np.unique(given, return_index=True, return_inverse=True)
         roots = first_row[label_number]
         texts = tile.rows["text"]
@@ -215,7 +237,8 @@ class _Matcher:
             similar = self._similar(set_of(host), [set_of(row) for row in partners.tolist()])
             merge_labels(roots, host, partners[similar])
         merged = first_row[roots[first_row] != first_row]
-        return pa.table({"a": given[roots[merged]], "b": given[merged]})
+        into = roots[merged]
+        return pa.table({"a": docs[into], "b": docs[merged], "root": ids[into], "id": ids[merged]})
 
     def _candidates(
         self, tile: Tile, labels: np.ndarray, by_bucket: bool

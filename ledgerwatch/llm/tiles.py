@@ -34,6 +34,14 @@ class Tile:
         return np.where(self.hosts_meet, host + 1, self.hosts)[()]
 
 
+def stage_numbered(rows: DataFrame) -> DataFrame:
+    """Stage rows with a unique `id`, by which tiles can spread them whatever their own keys.
+
+    The numbers are read back from the written table, so a lost executor cannot change them.
+    """
+    return stage(rows.withColumn("id", F.monotonically_increasing_id()))
+
+
 def deal_into_tiles(rows: DataFrame) -> DataFrame:
     """Repeat `rows(group, id, guest, load, ...)` for each tile they are in.
 

@@ -44,3 +44,10 @@ def test_odd_rows(spark, no_broadcast):
         + [(key, 3, 30, key == 30) for key, *_ in linked],
     )
     assert similar_vectors(frame(spark, [], VECTORS)).count() == 0
+
+
+def test_vectors_under_a_shared_id_count_their_own_links(spark):
+    rows = [(1, [1, 0]), (1, [0, 1]), (2, [1, 0.1]), (3, [0.1, 1]), (4, [0.05, 1]), (5, [1, 1])]
+    result = similar_vectors(frame(spark, rows, "vec_id long, embedding array<double>"))
+    linked = [(key, links, 1, key == 1) for key, links in [(1, 1), (1, 2), (2, 1), (3, 2), (4, 2)]]
+    assert_same_rows(result, [*linked, (5, 0, 5, True)])

@@ -11,7 +11,7 @@ import pytest
 
 from ledgerwatch.llm import queries
 from ledgerwatch.llm.hamming import SYMBOL, Layout, shared_buckets
-from ledgerwatch.llm.minhash import near_duplicates
+from ledgerwatch.llm.minhash import drop_near_duplicates, near_duplicates
 from ledgerwatch.llm.tiles import TILE, deal_into_tiles
 from tests.builders import read_records
 from tests.compare import assert_same_rows, rows_of
@@ -70,6 +70,15 @@ def test_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_each_text_under_a_shared_id_brings_its_own_links(spark):
+    rng = random.Random(5)
+    first, second, third, alone = (prose(rng, 200) for _ in range(4))
+    shared = [(1, first), (1, second), (1, third)]
+    near = [(key, edited(rng, text, 1)) for key, text in enumerate((first, second, third), 2)]
+    docs = frame(spark, [*shared, *shared, *near, (5, alone)], "doc_id long, text string")
+    assert_same_rows(drop_near_duplicates(docs), [*shared, (5, alone)])
+
+
 def test_every_pair_within_the_radius_is_found_in_exactly_one_bucket(spark):
     layout = Layout(chunks=3, chunk_length=4)
     signatures = np.random.default_rng(3).choice([0, 1, 256], (150, layout.length)).astype(SYMBOL)
