@@ -1,8 +1,16 @@
 """Scoring documents by masked pseudo-likelihood (after Salazar et al., ACL 2020).
 
 Each token in turn is hidden and predicted from its neighbours on both sides; a document's score is
-the sum of these log-probabilities. Tokens are lower-cased words and single punctuation marks. A
-word outside the vocabulary is predicted by its first byte, and then spelled out byte by byte.
+the sum of these log-probabilities. Tokens are lower-cased words and single punctuation marks.
+
+A network predicts the commonest words, its vocabulary, directly. For any other word, the tail, it
+predicts a class: the first byte. Within its class a word has the Witten-Bell probability
+
+    (count of the word + k * P(its spelling)) / (count of the class + k)
+
+where k is one more than the class's distinct words. The counts of all tail words stay in a Spark
+table, which grows with the corpus and is joined to the texts. As context, a tail word has the
+embedding that its hash selects.
 """
 
 from __future__ import annotations
@@ -21,12 +29,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tasks import broadcast_model, map_batches, map_column, slices, whole_text
 from ledgerwatch.llm.window_network import WindowNetwork
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.staging import release, stage
 
 _BYTES = 256
 _EDGE = _BYTES
 _END_OF_WORD = ord(" ")
 _LONGEST_KNOWN_WORD = 64
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COUNTED_AT_ONCE = 1 << 22
 _TRAINING_BATCH = 1024
 _SCORING_BATCH = 1024
@@ -34,31 +44,69 @@ _IS_SPACE = np.array([chr(byte) in string.whitespace for byte in range(_BYTES)])
 _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(_BYTES)])
 
 
+@dataclass(frozen=True)
+class TailClasses:
+    """log P(next byte | byte) in words, and each class's occurrences and distinct words."""
+
+    spelling: np.ndarray
+    occurrences: np.ndarray
+    distinct: np.ndarray
+
+    def as_unseen(self, words: pa.Array) -> np.ndarray:
+        """log P(word | its class) if the corpus did not hold the word."""
+        novelty = np.log((self.distinct + 1) / (self.occurrences + self.distinct + 1))
+        pairs, word = _byte_pairs(words)
+        return novelty[_first_bytes(words)] + np.bincount(word, self.spelling[pairs], len(words))
+
+    def gains(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """What each word's count adds to `as_unseen`."""
+        shares = counts / (self.occurrences + self.distinct + 1)[_first_bytes(words)]
+        return np.logaddexp(0, np.log(shares) - self.as_unseen(words))
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """Token ids are the 256 first bytes of rare words, the edge of a text, then the vocabulary."""
+    """Token ids are the 256 classes of tail words, the edge of a text, then the vocabulary.
+
+    `tail` holds every tail `word` of the corpus with its `gain`. Tasks get the model without it.
+    """
 
     vocabulary: pa.Array
-    spelling: np.ndarray
+    classes: TailClasses
     network: WindowNetwork
     reach: int
+    tail: DataFrame | None = None
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens in each text, and the sum of their log-probabilities."""
+    def score(self, texts: pa.Array, *, list_tail: bool = False) -> tuple:
+        """The number of tokens in each text, and the sum of their log-probabilities before gains.
+
+        With `list_tail`, also each text's tail words, whose gains `pseudo_likelihoods` adds.
+        """
         tokens, owners = tokenize(texts)
         ids = self.token_ids(tokens)
-        scores = np.zeros(len(ids))
-        for rows, windows in self.windows(ids, owners, np.arange(len(ids)), _SCORING_BATCH):
+        context, scores = self.context_ids(tokens, ids), np.zeros(len(ids))
+        for rows, windows in self.windows(context, owners, np.arange(len(ids)), _SCORING_BATCH):
             scores[rows] = self.network.log_probabilities(windows, ids[rows])
         rare = ids < _BYTES
-        pairs, word = _byte_pairs(tokens.filter(rare))
-        scores[rare] += np.bincount(word, self.spelling[pairs], rare.sum())
-        return np.bincount(owners, None, len(texts)), np.bincount(owners, scores, len(texts))
+        words = tokens.filter(rare)
+        scores[rare] += self.classes.as_unseen(words)
+        totals = np.bincount(owners, None, len(texts)), np.bincount(owners, scores, len(texts))
+        if not list_tail:
+            return totals
+        offsets = np.searchsorted(owners[rare], np.arange(len(texts) + 1)).astype(np.int32)
+        return *totals, pa.ListArray.from_arrays(offsets, words)
 
     def token_ids(self, tokens: pa.Array) -> np.ndarray:
         known = pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy()
-        content, offsets = _buffers(tokens)
-        return np.where(known < 0, content[offsets[:-1]], _EDGE + 1 + known)
+        return np.where(known < 0, _first_bytes(tokens), _EDGE + 1 + known)
+
+    def context_ids(self, tokens: pa.Array, ids: np.ndarray) -> np.ndarray:
+        """The tokens' embeddings. Those of tail words follow the vocabulary's."""
+        first, rare = _EDGE + 1 + len(self.vocabulary), ids < _BYTES
+        hashed = len(self.network.weights["embedding"]) - first
+        context = ids.copy()
+        context[rare] = first + _hashes(tokens.filter(rare)) % hashed
+        return context
 
     def windows(
         self, ids: np.ndarray, owners: np.ndarray, masked: np.ndarray, batch: int
@@ -77,6 +125,7 @@ def train_masked_model(
     docs: DataFrame,
     *,
     vocabulary_size: int = 16_000,
+    tail_embeddings: int = 1 << 15,
     reach: int = 2,
     embedding_size: int = 8,
     hidden_size: int = 16,
@@ -92,15 +141,25 @@ def train_masked_model(
     Words are counted over the whole corpus. An epoch then deals the documents into `rounds`. In
     a round, every task trains its own copy of the network on the share `mask_rate` of its
     tokens, and the copies are averaged in a tree. The same partitions give the same model.
+
+    `vocabulary_size` only divides the words between the network and the tail; none is dropped. The
+    tail is a staged table, so the model lasts as long as the enclosing `staging_scope`.
     """
     texts = docs.select(whole_text(text_col).alias("text"))
-    vocabulary, counts, spelling = _lexicon(texts, vocabulary_size)
-    network = WindowNetwork.initial(counts, 2 * reach, embedding_size, hidden_size, seed)
-    model = MaskedModel(vocabulary, spelling, network, reach)
+    partial = map_batches(texts, _count_words, "n long, word binary")
+    words = stage(partial.groupBy("word").agg(F.sum("n").alias("n")).select("n", "word"))
+    vocabulary, counts, classes = _lexicon(words, vocabulary_size)
+    tail = stage(_tail_gains(words, vocabulary, classes))
+    release(words)
+
+    network = WindowNetwork.initial(
+        counts, 2 * reach, embedding_size, hidden_size, seed, context_only=tail_embeddings
+    )
+    model = MaskedModel(vocabulary, classes, network, reach)
     for step in range(epochs * rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), rounds) == step % rounds)
         model = _train_round(model, dealt, mask_rate, learning_rate, (seed, step))
-    return model
+    return replace(model, tail=tail)
 
 
 def pseudo_likelihoods(
@@ -110,14 +169,28 @@ def pseudo_likelihoods(
     `perplexity`, which is high for text that is unlike the corpus the model was trained on.
 
     Null and empty texts have no tokens, a log-likelihood of 0 and a null perplexity. Every token of
-    a long text is scored. Rows are independent and not shuffled, so repeated rows repeat, ids may
-    be null, and no rows give no rows. Other columns are ignored.
+    a long text is scored. Rows are independent, so repeated rows repeat, ids may be null, and no
+    rows give no rows. Other columns are ignored. Tail words and scores are shuffled, texts are not.
     """
-    shared = broadcast_model(docs.sparkSession, model)
-    returns = "n_tokens long, log_likelihood double"
-    text = whole_text(text_col)
-    scored = map_column(docs, [id_col], text, lambda texts: shared.value.score(texts), returns)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    shared = broadcast_model(docs.sparkSession, replace(model, tail=None))
+    scored = map_column(
+        docs,
+        [F.col(id_col).alias("id")],
+        whole_text(text_col),
+        lambda texts: shared.value.score(texts, list_tail=True),
+        "n_tokens long, score double, words array<binary>",
+    )
+    # Staging fixes the row numbers, so both sides of the join below agree on them.
+    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+    uses = scored.select("row", F.explode("words").alias("word"))
+    counted = lookup(uses, model.tail, "word", "inner", spread_by="row")
+    gains = counted.groupBy("row").agg(F.sum("gain").alias("gain"))
+    whole = scored.join(gains, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"),
+    )
+    return whole.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -133,22 +206,33 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.binary(), len(owners), buffers), owners
 
 
-def _lexicon(texts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The commonest words, the count of every token id, and log P(next byte | byte) in words."""
-    partial = map_batches(texts, _count_words, "n long, word binary")
-    words = stage(partial.groupBy("word").agg(F.sum("n").alias("n")).select("n", "word"))
+def _lexicon(words: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, TailClasses]:
+    """The commonest words, the count of every token id, and the classes of the other words."""
     short = words.where((F.length("word") <= _LONGEST_KNOWN_WORD) & (F.col("n") > 1))
     common = short.orderBy(F.desc("n"), "word").limit(size).toArrow()
     cells = words.mapInArrow(_count_bytes, "cell long, n double").groupBy("cell").sum("n").toArrow()
-    release(words)
 
-    table = np.zeros((_BYTES + 1, _BYTES))
+    table = np.zeros((_BYTES + 2, _BYTES))
     table.ravel()[cells[0].to_numpy()] = cells[1].to_numpy()
-    pairs, first_bytes = table[:_BYTES] + 0.1, table[_BYTES]
+    pairs, (occurrences, distinct) = table[:_BYTES] + 0.1, table[_BYTES:]
     vocabulary, known = common["word"].combine_chunks().cast(pa.binary()), common["n"].to_numpy()
-    np.subtract.at(first_bytes, np.array([word[0] for word in vocabulary.to_pylist()], int), known)
+    np.subtract.at(occurrences, _first_bytes(vocabulary), known)
+    np.subtract.at(distinct, _first_bytes(vocabulary), 1)
     spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel()
-    return vocabulary, np.concatenate([first_bytes, [0], known]), spelling
+    counts = np.concatenate([occurrences, [0], known])
+    return vocabulary, counts, TailClasses(spelling, occurrences, distinct)
+
+
+def _tail_gains(words: DataFrame, vocabulary: pa.Array, classes: TailClasses) -> DataFrame:
+    shared = broadcast_model(words.sparkSession, (vocabulary, classes))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, classes = shared.value
+        for part in slices(batches):
+            counts, tail = part.filter(pc.invert(pc.is_in(part["word"], vocabulary))).columns
+            yield pa.record_batch({"word": tail, "gain": classes.gains(tail, counts.to_numpy())})
+
+    return map_batches(words, weigh, "word binary, gain double")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,13 +242,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte pairs, once per distinct word as rare words go, and then first bytes per occurrence."""
-    pairs, first_bytes = np.zeros(_BYTES**2), np.zeros(_BYTES)
+    """Byte pairs per distinct word, then first bytes per occurrence and per distinct word."""
+    pairs, occurrences, distinct = np.zeros(_BYTES**2), np.zeros(_BYTES), np.zeros(_BYTES)
     for part in slices(batches):
-        content, offsets = _buffers(part["word"])
+        first = _first_bytes(part["word"])
         pairs += np.bincount(_byte_pairs(part["word"])[0], None, _BYTES**2)
-        first_bytes += np.bincount(content[offsets[:-1]], part["n"].to_numpy(), _BYTES)
-    counts = np.append(pairs, first_bytes)
+        occurrences += np.bincount(first, part["n"].to_numpy(), _BYTES)
+        distinct += np.bincount(first, None, _BYTES)
+    counts = np.concatenate([pairs, occurrences, distinct])
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
@@ -180,8 +265,9 @@ def _train_round(
         for part in slices(batches):
             tokens, owners = tokenize(part["text"])
             ids = start.token_ids(tokens)
+            context = start.context_ids(tokens, ids)
             masked = random.permutation(np.flatnonzero(random.random(len(ids)) < mask_rate))
-            for rows, windows in start.windows(ids, owners, masked, _TRAINING_BATCH):
+            for rows, windows in start.windows(context, owners, masked, _TRAINING_BATCH):
                 network.learn(windows, ids[rows], rate)
             examples += len(masked)
         weighted = np.concatenate([[1.0], *map(np.ravel, network.weights.values())]) * examples
@@ -209,6 +295,21 @@ def _buffers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _first_bytes(words: pa.Array) -> np.ndarray:
+    content, offsets = _buffers(words)
+    return content[offsets[:-1]]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit polynomial hash of all bytes of each word, the same in every process."""
+    content, offsets = _buffers(words)
+    lengths = np.diff(offsets)
+    powers = np.cumprod(np.full(lengths.max(initial=0), _HASH_FACTOR))
+    places = np.arange(len(content)) - np.repeat(offsets[:-1], lengths)
+    sums = np.add.reduceat(content * powers.take(places), offsets[:-1])
+    return (sums >> np.uint64(32)).astype(np.int64)
+
+
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the words coded with what follows it, and the number of its word."""
     content, offsets = _buffers(words)

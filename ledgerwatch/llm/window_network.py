@@ -61,13 +61,23 @@ class WindowNetwork:
 
     @classmethod
     def initial(
-        cls, counts: np.ndarray, window: int, embedding_size: int, hidden_size: int, seed: int
+        cls,
+        counts: np.ndarray,
+        window: int,
+        embedding_size: int,
+        hidden_size: int,
+        seed: int,
+        context_only: int = 0,
     ) -> WindowNetwork:
-        """A network that predicts tokens by their counts alone, whatever the window."""
+        """A network that predicts tokens by their counts alone, whatever the window.
+
+        The tokens are followed by `context_only` ids that occur in windows but are not predicted.
+        """
         tree, inputs = CodeTree.of(counts), window * embedding_size
         random = np.random.default_rng(seed)
+        embedding = random.normal(0, 0.3, (len(counts), embedding_size))
         weights = {
-            "embedding": random.normal(0, 0.3, (len(counts), embedding_size)),
+            "embedding": np.pad(embedding, ((0, context_only), (0, 0))),
             "hidden": random.normal(0, inputs**-0.5, (inputs, hidden_size)),
             "node": np.pad(tree.log_odds[:, None], ((0, 0), (0, hidden_size - 1))),
         }
@@ -116,9 +126,11 @@ def _odds_against(hidden: np.ndarray, node_weights: np.ndarray, turns: np.ndarra
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, which are small integers, and the sum of the rows of values for each."""
-    present = np.bincount(keys) > 0
-    width = values.shape[1]
-    sums = np.zeros((present.sum(), width), values.dtype)
-    cells = ((np.cumsum(present) - 1) * width).take(keys)[:, None] + np.arange(width)
+    present = np.zeros(keys.max() + 1, bool)
+    present[keys] = True
+    distinct, slots = np.flatnonzero(present), np.empty(len(present), np.intp)
+    slots[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(keys), axis=0)
     np.add.at(sums.ravel(), cells.ravel(), values.ravel())
-    return np.flatnonzero(present), sums
+    return distinct, sums

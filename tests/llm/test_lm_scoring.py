@@ -81,6 +81,27 @@ def test_a_score_is_the_sum_over_its_tokens_whatever_its_neighbours(model):
     assert counts.tolist() == [2, 5, 0, 1] and scores[1] == pytest.approx(one_by_one[0], rel=1e-4)
 
 
+def test_words_beyond_the_vocabulary_are_scored_by_their_counts(spark, no_broadcast):
+    # Made-up words with the same first byte and byte pairs, so only their counts tell them apart.
+    counts = {"xaxbxcx": 40, "xbxaxcx": 10, "xcxaxbx": 1, "xcxbxax": 0}
+    corpus = texts(spark, ["the " * 100, *(f"{word} " * n for word, n in counts.items())])
+    model = train_masked_model(corpus, vocabulary_size=1)
+    scored = pseudo_likelihoods(texts(spark, list(counts)), model).orderBy("doc_id")
+    chances = np.exp([row.log_likelihood for row in scored.collect()])
+    assert chances / chances.sum() * 51 == pytest.approx(list(counts.values()), abs=0.01)
+
+
+def test_words_beyond_the_vocabulary_differ_as_context(spark):
+    # Made-up phrases in which only the first word tells which one follows.
+    rng, phrases = random.Random(5), ["xaxbx left", "xbxax right"]
+    corpus = [" ".join(rng.choices(phrases, k=500)) for _ in range(400)] + ["left right " * 2000]
+    model = train_masked_model(texts(spark, corpus).coalesce(1), vocabulary_size=2)
+    order, crossed = rng.sample([0, 1] * 50, 100), ["xbxax left", "xaxbx right"]
+    held_out = texts(spark, [" ".join(pair[n] for n in order) for pair in (phrases, crossed)])
+    usual, swapped = pseudo_likelihoods(held_out, model).orderBy("doc_id").collect()
+    assert usual.log_likelihood > swapped.log_likelihood + 100
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = rows_of(pseudo_likelihoods(odd_docs, train_masked_model(odd_docs)))
     assert_same_rows([row for row in rows if not row[1]], [(key, 0, 0, None) for key in (1, 2, 3)])
