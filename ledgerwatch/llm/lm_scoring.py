@@ -129,7 +129,6 @@ def train_masked_model(
     reach: int = 2,
     embedding_size: int = 8,
     hidden_size: int = 16,
-    mask_rate: float = 0.15,
     rounds: int = 3,
     epochs: int = 1,
     learning_rate: float = 0.1,
@@ -139,8 +138,8 @@ def train_masked_model(
     """Train on every document, to predict a token from `reach` tokens on each side.
 
     Words are counted over the whole corpus. An epoch then deals the documents into `rounds`. In
-    a round, every task trains its own copy of the network on the share `mask_rate` of its
-    tokens, and the copies are averaged in a tree. The same partitions give the same model.
+    a round, every task trains its own copy of the network with each of its tokens as the
+    target once, and the copies are averaged in a tree. The same partitions give the same model.
 
     `vocabulary_size` only divides the words between the network and the tail; none is dropped. The
     tail is a staged table, so the model lasts as long as the enclosing `staging_scope`.
@@ -158,7 +157,7 @@ def train_masked_model(
     model = MaskedModel(vocabulary, classes, network, reach)
     for step in range(epochs * rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), rounds) == step % rounds)
-        model = _train_round(model, dealt, mask_rate, learning_rate, (seed, step))
+        model = _train_round(model, dealt, learning_rate, (seed, step))
     return replace(model, tail=tail)
 
 
@@ -254,7 +253,7 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_round(
-    model: MaskedModel, texts: DataFrame, mask_rate: float, rate: float, seed: tuple[int, int]
+    model: MaskedModel, texts: DataFrame, rate: float, seed: tuple[int, int]
 ) -> MaskedModel:
     shared = broadcast_model(texts.sparkSession, model)
 
@@ -266,7 +265,7 @@ def _train_round(
             tokens, owners = tokenize(part["text"])
             ids = start.token_ids(tokens)
             context = start.context_ids(tokens, ids)
-            masked = random.permutation(np.flatnonzero(random.random(len(ids)) < mask_rate))
+            masked = random.permutation(len(ids))
             for rows, windows in start.windows(context, owners, masked, _TRAINING_BATCH):
                 network.learn(windows, ids[rows], rate)
             examples += len(masked)

@@ -102,6 +102,14 @@ def test_words_beyond_the_vocabulary_differ_as_context(spark):
     assert usual.log_likelihood > swapped.log_likelihood + 100
 
 
+def test_every_position_is_a_training_target(spark):
+    model = train_masked_model(texts(spark, [" ".join(f"w{n} w{n}" for n in range(200))]))
+    tree, ids = model.network.tree, model.token_ids(model.vocabulary)
+    # But for its bias, the node above a word has no weights until a word below it is a target.
+    above = model.network.weights["node"][tree.nodes[tree.offsets[ids]], 1:]
+    assert above.any(axis=1).sum() == 200
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = rows_of(pseudo_likelihoods(odd_docs, train_masked_model(odd_docs)))
     assert_same_rows([row for row in rows if not row[1]], [(key, 0, 0, None) for key in (1, 2, 3)])
