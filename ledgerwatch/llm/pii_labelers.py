@@ -87,8 +87,8 @@ def _known_iban(value: str) -> int:
     return 1 if int(number) % 97 == 1 else -1
 
 
-_QUOTED_VALUE = r"""[:=] ?["']([^\s"']{8,512}+)["']"""
-_BARE_VALUE = r"""[:=] ?(?=[A-Za-z]{0,64}+[0-9!#$%*@_])([^\s"'&,;<>]{6,512}+)"""
+_QUOTED_VALUE = r"""[:=] ?["']([^\s"']{8,}+)["']"""
+_BARE_VALUE = r"""[:=] ?(?=[A-Za-z]*+[0-9!#$%*@_])([^\s"'&,;<>]{6,}+)"""
 _LONG_TOKEN = r"\b(?=[A-Za-z_-]{0,64}+[0-9])[A-Za-z0-9_-]{20,}+"
 _TITLE = r"(?:Dear|Dr|Frau|Herr|Madame|Miss|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora)\b"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+\b"
