@@ -23,6 +23,10 @@ from ledgerwatch.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, default_tokenize
 from ledgerwatch.operators.joins import unused_name
 from ledgerwatch.sources.staging import release, stage, staging_scope
 
+# A source spans many sites, so its boilerplate is in a far smaller share of it than one site's is.
+BOILERPLATE_RATIO = 0.01
+BOILERPLATE_MIN_DOCUMENTS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not confidently in one of the languages that `lang` names.
@@ -34,13 +38,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are in more than a tenth of a source's documents, and update `n_chars`.
+    """Remove lines that are in more than 1% of a source's documents, and update `n_chars`.
 
+    A line must also be in five of them, which spares chance repeats and small groups of copies.
     A document that had nothing else goes. One that loses no line is unchanged, as is any with a
     null text or source. Repeated rows count as separate documents.
     """
     dropped = unused_name(docs, "lines_dropped")
-    cleaned = drop_boilerplate_lines(docs, host_col="source", count_col=dropped)
+    cleaned = drop_boilerplate_lines(
+        docs,
+        max_ratio=BOILERPLATE_RATIO,
+        min_pages=BOILERPLATE_MIN_DOCUMENTS,
+        host_col="source",
+        count_col=dropped,
+    )
     changed = F.col(dropped) > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from pathlib import Path
 
 from tokenizers import Tokenizer
 
@@ -47,6 +49,29 @@ def test_every_stage_decides_on_what_the_last_one_kept(spark):
     )
 
 
+def test_a_footer_of_a_few_percent_goes_and_small_groups_of_copies_stay(spark):
+    rng = random.Random(2)
+    footer, copied = prose(rng, 8), prose(rng, 30)
+    clean = [(prose(rng, 30), "large") for _ in range(300)] + [(copied, "small")] * 4
+    given = [(f"{text}\n{footer}", source) for text, source in clean[:6]] + clean[6:]
+    rows = [(key, text, "en", source, len(text)) for key, (text, source) in enumerate(given)]
+    result = corpus_pipeline.remove_boilerplate(spark, frame(spark, rows, DOCUMENTS), "")
+    assert_same_rows(result.select("text", "source"), clean)
+
+
+def test_sample_sources_lose_just_the_lines_in_over_a_hundredth_of_them(spark, sample_dir):
+    def line_counts(docs):
+        rows = rows_of(docs.select("source", "text"))
+        lines = ({(source, line.strip()) for line in text.split("\n")} for source, text in rows)
+        return Counter(pair for pairs in lines for pair in pairs if pair[1])
+
+    # Each source of this sample has 500 documents.
+    docs = spark.read.parquet(str(Path(sample_dir).with_name("sf0.1") / "documents.parquet"))
+    before = line_counts(docs)
+    after = line_counts(corpus_pipeline.remove_boilerplate(spark, docs, ""))
+    assert dict(before - after) == {pair: n for pair, n in before.items() if n > 5}
+
+
 def test_no_documents_give_no_rows(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
