@@ -18,6 +18,9 @@ COMMANDS = (
     queries.fluency_scores,
     queries.source_mix,
     queries.token_round_trips,
+    queries.infilling_examples,
+    queries.nearest_embeddings,
+    queries.benchmark_matches,
 )
 
 

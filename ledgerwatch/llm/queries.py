@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.bpe import encode_texts
 from ledgerwatch.llm.embedding_dedup import similar_vectors
 from ledgerwatch.llm.exact_dedup import exact_duplicates, lower_ascii
+from ledgerwatch.llm.fill_in_middle import fill_in_middle, restored_text
 from ledgerwatch.llm.language_id import identify_languages, page_evidence, train_text_model
+from ledgerwatch.llm.lexical_search import index_texts
 from ledgerwatch.llm.license_scan import scan_licenses
 from ledgerwatch.llm.line_dedup import drop_boilerplate_lines
 from ledgerwatch.llm.lm_scoring import pseudo_likelihoods, train_masked_model
@@ -19,6 +21,7 @@ from ledgerwatch.llm.minhash import near_duplicates
 from ledgerwatch.llm.mixing import Mixture
 from ledgerwatch.llm.pii import find_personal_data, train_span_model
 from ledgerwatch.llm.pii_patterns import BASE_KINDS
+from ledgerwatch.llm.vector_search import index_vectors
 from ledgerwatch.sources.staging import stage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -41,6 +44,68 @@ FROM normalised
 WINDOW same_text AS (PARTITION BY text)
 """
 
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+           [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(units[1 : cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(units[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1 : n], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), counts AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           sum(tf) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT id) OVER () AS documents,
+           sum(tf) OVER () AS terms
+    FROM counts WHERE NOT is_item
+), scores AS (
+    SELECT item.id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2)::DOUBLE / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf // (1000 * p.tf + 20 * (50 + 50 * n * documents // terms)))
+           )::BIGINT AS score
+    FROM counts item JOIN postings p USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
@@ -142,6 +207,29 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the example and of its undoing."""
+    examples = fill_in_middle(read_corpus_table(spark, folder, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found to have the largest inner product."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    queries = embeddings.where("vec_id % 20 = 0")
+    nearest = index_vectors(embeddings).search(queries, 20, skip_own=True)
+    return nearest.toDF("query_id", "rank", "vec_id", "score")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that its words rank highest."""
+    index = index_texts(read_corpus_table(spark, folder, "documents"))
+    matches = index.search(read_corpus_table(spark, folder, "benchmark"), 50)
+    return matches.toDF("item_id", "rank", "doc_id", "score")
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as `label:start:end`, separated by commas."""
 
