@@ -6,21 +6,25 @@ about equal size, through the middle of a group where need be. Each range is win
 and what it must know of the others is carried in from a summary of a few values per range.
 
 The cuts are fixed values, so a row's range is the same in every pass and every retried task. They
-come from a sample, which affects the balance of the work but never the result.
+come from a sample, which affects the balance of the work but never the result. Cuts and carried
+values are one-row tables of arrays, which reach each executor once per stage. So a plan holds no
+values, and grows only by one short step of a binary search when the number of ranges doubles.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import operator
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
 from ledgerwatch.operators.joins import sample_keys, shuffle_partitions
@@ -30,6 +34,7 @@ RANGE = "_range"
 MAX_RANGES = 65_536
 _RANGES_PER_PARTITION = 8
 _SAMPLE_ROWS_PER_RANGE = 16
+_MOST_LISTED_GROUPS = 32
 _KEY = ArrayType(LongType())
 
 
@@ -78,6 +83,8 @@ class RangedOrder:
         if group and not ranges:
             cuts_in = Counter(self._prefixes(group))
             self._cuts = [cut for cut in self._cuts if cuts_in[cut[: len(group)]] > 1]
+        self._spark = rows.sparkSession
+        self._cut_table = self._as_table(self._cuts, _KEY)
         self.rows = self._with_range(rows)
 
     def position(self) -> Column:
@@ -137,7 +144,7 @@ class RangedOrder:
             rows = rows.where(_as_array(self._keys) > _as_array(self._cuts[lowest - 1]))
         if highest < len(self._cuts):
             rows = rows.where(_as_array(self._keys) <= _as_array(self._cuts[highest]))
-        position = _by_range(starts, counts.kind) + F.row_number().over(self._window())
+        position = self._by_range(starts, counts.kind) + F.row_number().over(self._window())
         placed = rows.withColumn("_position", position)
         return placed.where(F.col("_position").between(first, last)).drop("_position", RANGE)
 
@@ -149,9 +156,9 @@ class RangedOrder:
         """
         rows = rows.withColumns({"_key": _as_array(self._keys), RANGE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
-            pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            above = f"_key > get(from_json('{pivots}', 'array<array<bigint>>'), {RANGE})"
-            rows = rows.withColumn(RANGE, F.expr(f"shiftleft({RANGE}, 1) | if({above}, 1, 0)"))
+            above = F.col("_key") > F.get(self._cut_table, F.expr(f"{RANGE} | {2**level - 1}"))
+            further = F.when(above, F.expr(f"{RANGE} | {2**level}")).otherwise(F.col(RANGE))
+            rows = rows.withColumn(RANGE, further)
         return rows.drop("_key")
 
     def _window(self) -> WindowSpec:
@@ -161,16 +168,31 @@ class RangedOrder:
         """Whether the row's leading `keys` equal those of its range's lower or upper cut."""
         if not keys:
             return F.lit(True)
-        cuts = self._prefixes(keys) if upper else [None, *self._prefixes(keys)]
-        return _as_array(keys).eqNullSafe(_by_range(cuts, _KEY))
+        cut = F.get(self._cut_table, F.col(RANGE) if upper else F.col(RANGE) - 1)
+        alike = (F.get(cut, place).eqNullSafe(F.col(name)) for place, name in enumerate(keys))
+        return reduce(operator.and_, alike)
 
     def _on_lower_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
-        applies = self._matches_cut(keys, upper=False) if any(values) else F.lit(False)
-        return F.when(applies, _by_range(values, kind))
+        return self._on_cut(keys, values, kind, upper=False)
 
     def _on_upper_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
-        applies = self._matches_cut(keys, upper=True) if any(values) else F.lit(False)
-        return F.when(applies, _by_range(values, kind))
+        return self._on_cut(keys, values, kind, upper=True)
+
+    def _on_cut(self, keys: Sequence[str], values: Sequence, kind: DataType, upper: bool) -> Column:
+        if not any(values):
+            return F.when(F.lit(False), F.lit(None).cast(kind))
+        return F.when(self._matches_cut(keys, upper=upper), self._by_range(values, kind))
+
+    def _by_range(self, values: Sequence, kind: DataType) -> Column:
+        """The value for the row's range."""
+        return F.get(self._as_table(values, kind), RANGE)
+
+    def _as_table(self, values: Sequence, kind: DataType) -> Column:
+        """At most `MAX_RANGES` values, as an array that is looked up rather than spelt out."""
+        if not values:
+            return F.lit(None).cast(ArrayType(kind))
+        table = pa.table({"by_range": pa.array([values], to_arrow_type(ArrayType(kind)))})
+        return self._spark.createDataFrame(table).scalar()
 
     def _prefixes(self, keys: Sequence[str]) -> list[tuple]:
         return [cut[: len(keys)] for cut in self._cuts]
@@ -179,8 +201,11 @@ class RangedOrder:
         """The rows that can matter to another range: those of groups that lie on a cut."""
         if not self._group or not self._cuts:
             return self.rows
-        on_a_cut = ", ".join(sorted({str(cut[0]) for cut in self._cuts}))
-        return self.rows.where(f"{self._group[0]} IN ({on_a_cut})")
+        leading, on_a_cut = self._group[0], sorted({cut[0] for cut in self._cuts})
+        if len(on_a_cut) <= _MOST_LISTED_GROUPS:
+            return self.rows.where(f"{leading} IN ({', '.join(map(str, on_a_cut))})")
+        table = self._spark.createDataFrame(pa.table({leading: on_a_cut}))
+        return self.rows.join(F.broadcast(table), leading, "left_semi")
 
     def _carried(
         self, *values: Column, aggregate: Callable = F.sum, combine: Callable = operator.add
@@ -292,8 +317,3 @@ def _carry(sums: Sequence, cut_groups: Sequence[tuple], combine: Callable) -> li
 def _as_array(key: Sequence[str | int]) -> Column:
     parts = ", ".join(f"bigint({part})" for part in key)
     return F.expr(f"array({parts})")
-
-
-def _by_range(values: Sequence, kind: DataType) -> Column:
-    """The value for the row's range. As JSON, the whole list is a single literal in the plan."""
-    return F.get(F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(kind)), RANGE)
