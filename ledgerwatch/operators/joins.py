@@ -142,26 +142,6 @@ def repeated_lookup(
         placed.unpersist()
 
 
-def within_keys_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of a history whose key lies between the batch's lowest and highest.
-
-    Keys rise over time, so these bounds let Parquet skip most of a long history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).collect()[0]
-    return history.where(F.col(key).between(lowest, highest))
-
-
-def already_stored(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The batch's keys that occur in a history, which holds each key once and may be far larger.
-
-    The history is the streamed side of the join, so a small batch filters it without shuffling it.
-    """
-    stored = history.select(key)
-    if not fits_broadcast(stored):
-        stored = within_keys_of(batch, stored, key)
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
-
-
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, which must be at least 1.
 

@@ -70,28 +70,29 @@ def block_fraud_accounts(
     Returns every account with its number of flags and whether the sweep blocks it.
     """
     books = Books(spark, input_dir, output_dir)
-
-    def writes() -> list[Write]:
-        ledger = books.ledger()
-        flags = stage(ledger.flagged_senders)
-        swept = block_repeat_offenders(ledger.accounts, flags, max_flags)
-        blocked = swept.where("blocked_by_sweep")
-        listed = blocked.select("account_id", "flag_count", "already_blocked")
-        return [
-            replace_rows(ACCOUNTS, swept),
-            Write(SWEPT_ACCOUNTS, REPLACE, listed),
-            Write(SWEPT_FLAGS, REPLACE, flags),
-        ]
-
-    step = books.publish("sweep", writes)
+    step = books.publish("sweep", lambda: sweep_writes(books, max_flags))
     accounts, flags = (books.written_by(step, name) for name in (ACCOUNTS.name, SWEPT_FLAGS))
     return block_repeat_offenders(accounts, flags, max_flags).drop("already_blocked")
 
 
+def sweep_writes(books: Books, max_flags: int = MAX_FLAGS) -> list[Write]:
+    """Everything that a sweep over the whole fraud log changes, to be published together."""
+    ledger = books.ledger()
+    flags = stage(ledger.flagged_senders)
+    swept = block_repeat_offenders(ledger.accounts, flags, max_flags)
+    listed = swept.where("blocked_by_sweep").select("account_id", "flag_count", "already_blocked")
+    return [
+        replace_rows(ACCOUNTS, swept),
+        Write(SWEPT_ACCOUNTS, REPLACE, listed),
+        Write(SWEPT_FLAGS, REPLACE, flags),
+    ]
+
+
 def get_balance(spark: SparkSession, input_dir: str, *, strict: bool = False) -> DataFrame:
     """The stored balance of every account that is asking to send money.
 
-    An unknown account gives a row with `found` false, or fails the job if `strict` is on.
+    An unknown account gives a row with `found` false, or fails the job if `strict` is on. SQL
+    users get the lookup as a function from `register_views`.
     """
     requests = read_table(spark, input_dir, TRANSFER_REQUESTS)
     senders = requests.select(F.col(SENDER).alias("account_id"))

@@ -40,7 +40,7 @@ def post_transfers(
     quarantine. Returns each incoming row's outcome and number of flags.
     """
     books = Books(spark, input_dir, output_dir)
-    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
+    step = post_input(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
     return books.written_by(step, OUTCOMES)
 
 
@@ -59,7 +59,7 @@ def detect_fraud(
     `post_transfers`: running both on one output folder posts and flags once.
     """
     books = Books(spark, input_dir, output_dir)
-    step = _post(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
+    step = post_input(books, input_dir, [*standard_rules(limits), *extra_rules], delivery_id)
     return books.appended_by(step, FRAUD_LOG)
 
 
@@ -79,7 +79,8 @@ def posting_writes(books: Books, offered: DataFrame, rules: Sequence[Rule]) -> l
     ]
 
 
-def _post(books: Books, input_dir: str, rules: Sequence[Rule], delivery_id: str | None) -> str:
+def post_input(books: Books, input_dir: str, rules: Sequence[Rule], delivery_id: str | None) -> str:
+    """Post an input folder's incoming transfers, unless that is done. Returns the step's name."""
     offered = read_table(books.spark, input_dir, INCOMING_TRANSFERS)
     step = f"post {delivery_id or digest(offered)}"
     return books.once(step, lambda: posting_writes(books, offered, rules), describe(rules))

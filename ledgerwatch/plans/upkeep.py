@@ -11,14 +11,18 @@ from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits
 from ledgerwatch.operators.ordering import assign_ids
 from ledgerwatch.reports.audit import scan_tables
 from ledgerwatch.reports.rules import fraud_log_reconciliation
-from ledgerwatch.schema import FRAUD_LOG, LEDGER_TABLES
+from ledgerwatch.schema import FRAUD_LOG, LEDGER_TABLES, Table
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.books import Books, LedgerSource, append_rows, open_ledger
+from ledgerwatch.sources.bucketed import write_bucketed
 from ledgerwatch.sources.files import Location
+from ledgerwatch.sources.layouts import bucket_count
 from ledgerwatch.sources.output import Write
 from ledgerwatch.sources.staging import output_folder, stage
 from ledgerwatch.sources.tables import table_path
 
+EXPORT_BUCKET_BYTES = 1 << 30
+
 
 def append_missing_flags(
     spark: SparkSession,
@@ -46,18 +50,32 @@ def append_missing_flags(
 
 
 def export_ledger(
-    spark: SparkSession, source: LedgerSource, output_dir: str | None = None
+    spark: SparkSession,
+    source: LedgerSource,
+    output_dir: str | None = None,
+    *,
+    bucket_bytes: int = EXPORT_BUCKET_BYTES,
 ) -> DataFrame:
     """Write a ledger's five tables to a new, self-contained folder, and return their profile.
 
-    The folder appears whole or not at all, and any Parquet reader can use it.
+    The folder appears whole or not at all, and any Parquet reader can use it. Transfers and flags
+    share buckets of `txn_id`, with up to about `bucket_bytes` of transfers in each, so that reports
+    on the folder join the two without a shuffle.
     """
     ledger = open_ledger(spark, source)
     target = Location(spark, output_folder(spark, output_dir))
     if target.exists():
         raise FileExistsError(str(target))
     draft = Location(spark, f"{target}.draft-{uuid.uuid4().hex}")
-    writers = {table_path(str(draft), table): ledger.table(table).write for table in LEDGER_TABLES}
-    in_parallel(spark, [partial(writer.parquet, path) for path, writer in writers.items()])
+    buckets = bucket_count(ledger.transfers, bucket_bytes)
+
+    def write(table: Table) -> None:
+        rows, path = ledger.table(table), table_path(str(draft), table)
+        if table.bucket_column:
+            write_bucketed(rows, path, table.bucket_column, buckets)
+        else:
+            rows.write.parquet(path)
+
+    in_parallel(spark, [partial(write, table) for table in LEDGER_TABLES])
     draft.move_to(target)
     return scan_tables(spark, str(target))

@@ -18,7 +18,7 @@ from ledgerwatch.schema import (
     FRAUD_LOG,
     SENDER,
 )
-from ledgerwatch.sources.books import Books, quarantine, replace_rows
+from ledgerwatch.sources.books import Books, quarantine
 from ledgerwatch.sources.output import APPEND, REPLACE, Write
 from ledgerwatch.sources.staging import stage
 from ledgerwatch.sources.tables import digest, read_table
@@ -38,8 +38,9 @@ def record_verdicts(
     """Give each flag its latest verdict, and unblock senders whose flags are all cleared.
 
     The latest is taken over all deliveries, so one that arrives late cannot undo a newer one.
-    Verdicts on unknown flags or with an unknown status go to quarantine. Returns every flag with
-    its status, its sender's, and whether verdicts have unblocked that sender.
+    Verdicts on unknown flags or with an unknown status go to quarantine. The fraud log is stored by
+    date, and once the output folder holds it, only dates on which a status changes are rewritten.
+    Returns every flag with its status, its sender's, and whether verdicts unblocked that sender.
     """
     books = Books(spark, input_dir, output_dir)
     verdicts = read_table(spark, input_dir, CASE_VERDICTS)
@@ -68,8 +69,8 @@ def _writes(books: Books, verdicts: DataFrame) -> list[Write]:
         return Write(table, APPEND, books.unpublished(table, rows, rows.columns[0]))
 
     return [
-        replace_rows(FRAUD_LOG, flags),
-        replace_rows(ACCOUNTS, accounts),
+        books.change_rows(FRAUD_LOG, flags, F.col("rejudged")),
+        books.change_rows(ACCOUNTS, accounts, F.col("unblocked")),
         append_new(ACCEPTED_VERDICTS, accepted),
         append_new(UNBLOCKED_ACCOUNTS, unblocked),
         quarantine(CASE_VERDICTS, vetted.where("outcome IS NOT NULL"), unless_in=books),
@@ -92,7 +93,9 @@ def _judge(fraud_log: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.max("verdict_time").alias("verdict_time"),
     )
     judged = fraud_log.join(latest, "fraud_id", "left")
-    return judged.withColumn("case_status", F.coalesce("verdict", "case_status")).drop("verdict")
+    status = F.coalesce("verdict", "case_status")
+    changes = {"case_status": status, "rejudged": ~status.eqNullSafe(F.col("case_status"))}
+    return judged.withColumns(changes).drop("verdict")
 
 
 def _cases(flags: DataFrame, accounts: DataFrame, unblocked_before: DataFrame | None) -> DataFrame:

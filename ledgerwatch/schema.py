@@ -40,7 +40,8 @@ CASE_STATUSES = (PENDING, CONFIRMED, CLEARED)
 class Table:
     """A table's columns in order, key first, and the constraints that its rows must meet.
 
-    A table of events may be partitioned by `date_column`, the date of its `time_column`.
+    A table of events may be partitioned by `date_column`, the date of its `time_column`, or
+    exported in buckets of `bucket_column`.
     """
 
     name: str
@@ -52,6 +53,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     time_column: str | None = None
     date_column: str | None = None
+    bucket_column: str | None = None
 
     @property
     def key(self) -> str:
@@ -98,6 +100,7 @@ TRANSFERS = Table(
     foreign_keys={SENDER: ACCOUNTS, RECEIVER: ACCOUNTS, "payment_id": METHODS},
     time_column="txn_time",
     date_column="txn_date",
+    bucket_column="txn_id",
 )
 FRAUD_LOG = Table(
     "fraud_log",
@@ -108,6 +111,7 @@ FRAUD_LOG = Table(
     defaults={"case_status": PENDING},
     time_column="fraud_time",
     date_column="fraud_date",
+    bucket_column="txn_id",
 )
 LEDGER_TABLES = (USERS, ACCOUNTS, METHODS, TRANSFERS, FRAUD_LOG)
 

@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import utc_date
 from ledgerwatch.ledger import Ledger
 from ledgerwatch.schema import ACCOUNTS, LEDGER_TABLES, Table
 from ledgerwatch.sources.files import Location, short_hash
-from ledgerwatch.sources.output import (
-    APPEND,
-    REPLACE,
-    UPSERT,
-    Commit,
-    Opening,
-    Output,
-    Write,
-    live_parts,
-)
-from ledgerwatch.sources.tables import conform, fingerprint, read_table, table_path, undated
-
-LedgerSource = Ledger | str
+from ledgerwatch.sources.layouts import Layout
+from ledgerwatch.sources.output import APPEND, REPLACE, Commit, Opening, Output, Write, live_parts
+from ledgerwatch.sources.rewrites import hash_buckets, rewrite
+from ledgerwatch.sources.tables import conform, fingerprint, read_table, table_path
 
 
 class OpeningLedgerChanged(RuntimeError):
@@ -73,19 +64,33 @@ class Books(Output):
 
     def appended_by(self, step: str, table: Table) -> DataFrame:
         """The rows that a finished step added to a ledger table."""
-        return undated(self.written_by(step, table.name), table)
-
-    def change_accounts(self, accounts: DataFrame, changed: Column) -> Write:
-        """A stream's write of new accounts: all of them at first, and then the `changed` rows."""
-        if not _is_whole(self.commits, ACCOUNTS):
-            return replace_rows(ACCOUNTS, accounts)
-        changes = conform(accounts.where(changed), ACCOUNTS)
-        return Write(ACCOUNTS.name, UPSERT, changes, [ACCOUNTS.key])
-
-    def own_copies(self) -> list[Write]:
-        """Writes of the whole of each table that still rests on the opening ledger."""
+        return self.written_by(step, table.name)
+
+    def buckets_of(self, *account_ids: str) -> Column:
+        """An aggregate for `accounts_in`: where the accounts that these columns name are stored."""
+        layout = self.layout(ACCOUNTS.name)
+        return layout.partitions_of(*account_ids) if layout else F.lit(None).cast("array<string>")
+
+    def accounts_in(self, buckets: Collection[str] | None) -> DataFrame:
+        """The accounts in some hash buckets, or all of them. No other bucket is opened."""
+        return self.ledger().accounts if buckets is None else self.read(ACCOUNTS.name, buckets)
+
+    def change_rows(self, table: Table, rows: DataFrame, changed: Column) -> Write:
+        """A write of just the dates, or hash buckets, of a ledger table that hold a changed row.
+
+        `rows` are those of `ledger` or of `accounts_in`, with their new values, in which keys and
+        times must be the same. The first change writes the whole table, to give it its layout.
+        """
+        layout = _by_date(table)
+        layout = layout or hash_buckets(self, table.name, table.key, self.ledger().table(table))
+        if not (self.layout(table.name) and _is_whole(self.commits, table)):
+            return Write(table.name, REPLACE, conform(rows, table), layout)
+        return rewrite(self, table.name, layout, conform(rows.where(changed), table), [table.key])
+
+    def own_copies(self, *tables: Table) -> list[Write]:
+        """Writes of the whole of each of these tables that still rests on the opening ledger."""
         ledger = self.ledger()
-        borrowed = (table for table in LEDGER_TABLES if not _is_whole(self.commits, table))
+        borrowed = (table for table in tables if not _is_whole(self.commits, table))
         return [replace_rows(table, ledger.table(table)) for table in borrowed]
 
     def _history(self, step: str | None) -> list[Commit]:
@@ -95,7 +100,7 @@ class Books(Output):
     def _table(self, history: Sequence[Commit], table: Table) -> DataFrame:
         parts = live_parts(history, table.name)
         if _is_whole(history, table):
-            return self._read_parts(parts)
+            return self._scan(parts, dated=True)
         if recorded := super().opening():
             files = self._opening_files(table)
             then, now = recorded.files.get(table.name), files.describe_files()
@@ -104,25 +109,26 @@ class Books(Output):
         opening = read_table(self.spark, self.opening_ledger, table, dated=True)
         if not parts:
             return opening
-        return opening.unionByName(self._read_parts(parts), allowMissingColumns=True)
+        return opening.unionByName(self._scan(parts, dated=True), allowMissingColumns=True)
 
     def _opening_files(self, table: Table) -> Location:
         return Location(self.spark, table_path(self.opening_ledger, table))
 
 
+LedgerSource = Ledger | Books | str
+
+
 def append_rows(table: Table, rows: DataFrame, after_id: int | None = None) -> Write:
     """A write that adds rows to a ledger table, giving omitted columns their defaults.
 
-    Transfers and flags go into one folder per date.
+    Transfers and flags go by date, and other tables keep whatever layout they have.
     """
-    dates = {table.date_column: utc_date(table.time_column)} if table.date_column else {}
-    rows = conform(rows, table).withColumns(dates)
-    return Write(table.name, APPEND, rows, after_id=after_id, partition_by=list(dates))
+    return Write(table.name, APPEND, conform(rows, table), _by_date(table), after_id=after_id)
 
 
 def replace_rows(table: Table, rows: DataFrame) -> Write:
-    """A write of the whole of a ledger table, with its declared columns only."""
-    return Write(table.name, REPLACE, conform(rows, table))
+    """A write of the whole of a ledger table, with its declared columns and laid out as appends."""
+    return Write(table.name, REPLACE, conform(rows, table), _by_date(table))
 
 
 def quarantine(feed: Table, refused: DataFrame, unless_in: Output | None = None) -> Write:
@@ -134,18 +140,29 @@ def quarantine(feed: Table, refused: DataFrame, unless_in: Output | None = None)
     return Write(name, APPEND, unless_in.unpublished(name, rows, feed.key) if unless_in else rows)
 
 
+def open_books(spark: SparkSession, source: Books | str) -> Books:
+    """The books of an input or output folder, with all that has been published in it by now."""
+    if isinstance(source, Books):
+        return Books(spark, source.opening_ledger, source.folder)
+    return Books(spark, source, source)
+
+
 def open_ledger(spark: SparkSession, source: LedgerSource) -> Ledger:
     """The ledger in an input folder or in a job's output folder; a `Ledger` is passed through."""
-    return source if isinstance(source, Ledger) else Books(spark, source, source).ledger()
+    return source if isinstance(source, Ledger) else open_books(spark, source).ledger()
 
 
 def open_versioned(spark: SparkSession, folder: str) -> tuple[Ledger, str]:
     """A folder's ledger, and a tag for its state by which a rerun can tell if it has changed."""
-    books = Books(spark, folder, folder)
+    books = open_books(spark, folder)
     if any(books.last_change(table.name) for table in LEDGER_TABLES):
         return books.ledger(), books.version()
     return books.ledger(), fingerprint(spark, folder, *LEDGER_TABLES)
 
 
+def _by_date(table: Table) -> Layout | None:
+    return table.date_column and Layout(table.date_column, table.time_column, table.key)
+
+
 def _is_whole(history: Sequence[Commit], table: Table) -> bool:
     return any(part.mode == REPLACE for part in live_parts(history, table.name))

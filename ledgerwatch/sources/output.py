@@ -1,10 +1,12 @@
 """A job's output folder, in which several Parquet tables change together or not at all.
 
-    <output>/<table>/<part>/...parquet    written once, never changed or removed
-    <output>/_commits/00000001.json       the parts that one named step published
+    <output>/<table>/<part>/[<partition>/]...parquet    written once, never changed or removed
+    <output>/_commits/00000001.json                     the parts that one named step published
 
-Readers follow the commit files only, so they never see the parts of a step that stopped halfway,
-and a rerun skips the steps that have a commit. One application writes to a folder at a time.
+A step replaces a table, appends to it, or overwrites some of its partitions. At any time a table is
+thus a list of folders, which one plain Parquet scan reads. Readers follow the commit files only, so
+they never see the parts of a step that stopped halfway, and a rerun skips the steps that have a
+commit. One application writes to a folder at a time.
 """
 
 from __future__ import annotations
@@ -13,25 +15,24 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.files import Location
+from ledgerwatch.sources.layouts import Layout
 from ledgerwatch.sources.staging import output_folder, staging_scope, write_measured
 
 log = logging.getLogger(__name__)
 
 REPLACE = "replace"
 APPEND = "append"
-UPSERT = "upsert"
-
-REMOVED = "removed"
+OVERWRITE = "overwrite"
 
 
 class OptionsChanged(ValueError):
@@ -41,31 +42,35 @@ class OptionsChanged(ValueError):
 class Write(NamedTuple):
     """Rows to publish.
 
-    Upserted rows take the place of earlier ones with their `key`, or just remove them if their
-    column `REMOVED` is true. An append whose rows are numbered without gaps names in `after_id` the
-    id that they follow, so that the next need not look for the highest. All appends to a table,
-    and all its upserts, must agree in `partition_by`.
+    Without a `layout`, a write keeps the table's, and only a replacement may change it. The rows of
+    an overwrite become the whole content of the named `partitions`, and must all lie in these. An
+    append whose rows are numbered without gaps names in `after_id` the id that they follow, so that
+    the next need not look for the highest.
     """
 
     table: str
     mode: str
     rows: DataFrame
-    key: Sequence[str] = ()
+    layout: Layout | None = None
+    partitions: Collection[str] = ()
     after_id: int | None = None
-    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Part:
-    """A published `Write`. Its folder is relative to the output folder."""
+    """A published `Write`, in a folder relative to the output folder.
+
+    It holds the folders `partitions`, and supersedes those in `overwrites` of all earlier parts.
+    """
 
     folder: str
     mode: str
     schema: str
     rows: int
-    key: Sequence[str]
     last_id: int | None
-    partition_by: Sequence[str]
+    layout: Layout | None
+    partitions: Sequence[str]
+    overwrites: Sequence[str]
 
 
 class Opening(NamedTuple):
@@ -85,15 +90,20 @@ class Commit:
     opening: Opening | None
 
 
+Listener = Callable[[SparkSession, Commit], None]
+
+_listeners: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Listener]]] = WeakKeyDictionary()
+
+
 class Output:
     """An output folder as it stood when opened, plus what this object has published since."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self._log = Location(spark, f"{self.folder}/_commits")
+        self.log = Location(spark, f"{self.folder}/_commits")
         self._lock = threading.Lock()
-        self.commits = [_parse((self._log / name).read_text()) for name in self._log.names()]
+        self.commits = [_parse((self.log / name).read_text()) for name in self.log.names()]
 
     def once(self, step: str, prepare: Callable[[], Sequence[Write]], options: str = "") -> str:
         """Publish what `prepare` returns, unless the step is published already. Returns `step`.
@@ -113,26 +123,23 @@ class Output:
         with self._lock:
             if any(parts.keys() & other.parts.keys() for other in self.commits[seen:]):
                 raise RuntimeError(f"another step changed the tables of {step} while it ran")
-            entry = self._log / f"{len(self.commits) + 1:08d}.json"
+            entry = self.log / f"{len(self.commits) + 1:08d}.json"
             entry.create(json.dumps(asdict(commit), indent=1))
             self.commits.append(commit)
         log.info("published %s: %s", step, {table: part.rows for table, part in parts.items()})
+        self._announce(commit)
         return step
 
     def publish(self, job: str, prepare: Callable[[], Sequence[Write]]) -> str:
         """Like `once`, under a new step name each time, for work that is safe to repeat."""
         return self.once(f"{job} {len(self.commits) + 1}", prepare)
 
-    def fold_changes(self) -> list[str]:
-        """Write each table that has upserts anew, so that readers need not merge them any more.
+    def listen(self, name: str, listener: Listener) -> None:
+        """Call a listener after each step that this application publishes in the folder.
 
-        Returns the names of these tables. Their rows do not change.
+        It gets this object's session, and replaces any listener of that session with its name.
         """
-        latest = {table: live_parts(self.commits, table) for c in self.commits for table in c.parts}
-        tables = [table for table, parts in latest.items() if any(p.mode == UPSERT for p in parts)]
-        if tables:
-            self.publish("fold", lambda: [self._rewrite(table) for table in tables])
-        return tables
+        _listeners.setdefault(self.spark, {})[name] = str(self.log), listener
 
     def opening(self) -> Opening | None:
         """The ledger that this folder builds on, if any."""
@@ -149,16 +156,25 @@ class Output:
         """The latest commit that wrote to the table, if any did."""
         return next((commit for commit in reversed(self.commits) if table in commit.parts), None)
 
-    def read(self, table: str) -> DataFrame:
-        """All that has been published of a table."""
-        if (rows := self.read_if_any(table)) is None:
+    def layout(self, table: str) -> Layout | None:
+        """How the table is partitioned, if it is."""
+        latest = self.last_change(table)
+        return latest and latest.parts[table].layout
+
+    def read(
+        self, table: str, partitions: Collection[str] | None = None, *, dated: bool = False
+    ) -> DataFrame:
+        """All that has been published of a table, or only some partitions, by their folder names.
+
+        With `dated`, a table that is partitioned by a date has that column too.
+        """
+        if not (parts := live_parts(self.commits, table)):
             raise FileNotFoundError(f"no table {table} has been published in {self.folder}")
-        return rows
+        return self._scan(parts, partitions, dated=dated)
 
     def read_if_any(self, table: str) -> DataFrame | None:
         """Like `read`, but None for a table that no step has written yet."""
-        parts = live_parts(self.commits, table)
-        return self._read_parts(parts) if parts else None
+        return self.read(table) if self.last_change(table) else None
 
     def unpublished(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is not in the table yet."""
@@ -167,36 +183,47 @@ class Output:
 
     def written_by(self, step: str, table: str) -> DataFrame:
         """Just the rows that a finished step wrote to a table."""
-        return self._scan([self.finished(step).parts[table]]).drop("part")
+        return self._scan([self.finished(step).parts[table]])
 
     def _write(self, write: Write) -> Part:
-        table, mode, rows, key, after_id, partition_by = write
-        # Parts that are read together are partitions of their table, named in order of writing.
-        prefix = "" if mode == REPLACE else f"part={len(self.commits) + 1:08d}-"
-        folder = f"{table}/{prefix}{uuid.uuid4().hex}"
-        count = write_measured(rows, f"{self.folder}/{folder}", partition_by)["rows"]
+        table, mode, rows, layout, overwrites, after_id = write
+        layout = layout or self.layout(table)
+        if mode != REPLACE and self.last_change(table) and layout != self.layout(table):
+            raise ValueError(f"{table} has the layout {self.layout(table)}, not {layout}")
+        folder = f"{table}/part={len(self.commits) + 1:08d}-{uuid.uuid4().hex}"
+        path = f"{self.folder}/{folder}"
+        if layout:
+            rows = layout.arrange(rows)
+            count = write_measured(rows, path, [layout.column], [layout.order])["rows"]
+            partitions = Location(self.spark, path).names()
+        else:
+            count, partitions = write_measured(rows, path)["rows"], []
+        if mode == OVERWRITE and (strays := set(partitions).difference(overwrites)):
+            raise ValueError(f"rows for {table} lie in {min(strays)}, which is not overwritten")
         last_id = None if after_id is None else after_id + count
         schema = rows.schema.toNullable().toDDL()
-        return Part(folder, mode, schema, count, list(key), last_id, list(partition_by))
+        return Part(folder, mode, schema, count, last_id, layout, partitions, sorted(overwrites))
+
+    def _scan(
+        self, parts: Sequence[Part], only: Collection[str] | None = None, *, dated: bool = False
+    ) -> DataFrame:
+        latest = parts[-1]
+        reader = self.spark.read.schema(f"{latest.schema}, part string")
+        reader = reader.option("basePath", f"{self.folder}/{latest.folder.rpartition('/')[0]}")
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in live_folders(parts, only)))
+        hidden = latest.layout and (latest.layout.buckets or not dated)
+        return rows.drop("part", *([latest.layout.column] if hidden else []))
 
-    def _rewrite(self, table: str) -> Write:
-        rows, columns = self.read(table), self.last_change(table).parts[table].partition_by
-        rows = rows.hint("rebalance", *columns) if columns else rows
-        return Write(table, REPLACE, rows, partition_by=columns)
+    def _announce(self, commit: Commit) -> None:
+        for session, named in list(_listeners.items()):
+            for followed, listener in list(named.values()):
+                if followed == str(self.log) and session.sparkContext is self.spark.sparkContext:
+                    listener(session, commit)
 
-    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        *whole, upserts = ([p for p in parts if p.mode == m] for m in (REPLACE, APPEND, UPSERT))
-        pieces = [self._scan(group).drop("part") for group in whole if group]
-        if upserts:
-            pieces = _with_changes(pieces, self._scan(upserts), upserts[-1].key)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        folders = [f"{self.folder}/{part.folder}" for part in parts]
-        if parts[-1].mode == REPLACE:
-            return self.spark.read.schema(parts[-1].schema).parquet(*folders)
-        reader = self.spark.read.schema(f"{parts[-1].schema}, part string")
-        return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+def stop_listening(spark: SparkSession, name: str) -> None:
+    """Forget the session's listener of that name, if it has one."""
+    _listeners.get(spark, {}).pop(name, None)
 
 
 def live_parts(commits: Sequence[Commit], table: str) -> list[Part]:
@@ -210,21 +237,24 @@ def live_parts(commits: Sequence[Commit], table: str) -> list[Part]:
     return parts
 
 
-def _with_changes(
-    pieces: Sequence[DataFrame], changes: DataFrame, key: Sequence[str]
-) -> list[DataFrame]:
-    """The pieces less every key that changed, null included, and then the latest changes."""
-    changed = changes.select(*(F.col(name).alias(f"_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("part")))
-    latest = changes.withColumn("part", age).where("part = 1").drop("part")
-    if REMOVED in latest.columns:
-        latest = latest.where(~F.col(REMOVED)).drop(REMOVED)
-    return [*(piece.join(changed, same_key, "left_anti") for piece in pieces), latest]
+def live_folders(parts: Sequence[Part], only: Collection[str] | None = None) -> Iterator[str]:
+    """The folders of the parts that no later one overwrites, or of `only` some partitions."""
+    overwritten: set[str] = set()
+    for part in reversed(parts):
+        live = set(part.partitions) - overwritten
+        live = live if only is None else live.intersection(only)
+        if len(live) == len(part.partitions):
+            yield part.folder
+        else:
+            yield from (f"{part.folder}/{name}" for name in sorted(live))
+        overwritten.update(part.overwrites)
 
 
 def _parse(text: str) -> Commit:
     entry = json.loads(text)
-    parts = {table: Part(**part) for table, part in entry["parts"].items()}
+    parts = {
+        table: Part(**{**part, "layout": part["layout"] and Layout(**part["layout"])})
+        for table, part in entry["parts"].items()
+    }
     opening = entry["opening"] and Opening(*entry["opening"])
     return Commit(entry["step"], entry["options"], parts, opening)

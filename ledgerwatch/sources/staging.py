@@ -44,12 +44,18 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def write_measured(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    **measures: Column,
 ) -> dict[str, Any]:
     """Write rows to a new folder; return their count, as `rows`, and the given aggregates."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     observed = rows.observe(observation, F.count("*").alias("rows"), *named)
+    if sort_by:
+        observed = observed.sortWithinPartitions(*partition_by, *sort_by)
     # Nothing reads the folder before this returns, so it needs no marker of success.
     writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(folder, partitionBy=list(partition_by) or None)

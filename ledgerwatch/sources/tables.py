@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerwatch.schema import ID, MONEY, TEXT, TIME, Table
+from ledgerwatch.sources.bucketed import read_bucketed
 from ledgerwatch.sources.files import Location, short_hash
 
 # For each type, a value that lies beyond nearly all data.
@@ -58,6 +59,8 @@ def read_table(spark: SparkSession, folder: str, table: Table, *, dated: bool =
     """
     path = table_path(folder, table)
     _check_files(spark, path, table, fingerprint(spark, folder, table))
+    if table.bucket_column and (bucketed := read_bucketed(spark, path, table.schema)) is not None:
+        return bucketed
     rows = spark.read.schema(table.schema).parquet(path)
     by_date = [table.date_column] if dated and (table.date_column, "date") in rows.dtypes else []
     wanted = [*table.columns, *by_date]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.accounts import MAX_FLAGS, blocking
-from ledgerwatch.operators.joins import lookup, within_keys_of
-from ledgerwatch.schema import FRAUD_LOG, SENDER
+from ledgerwatch.operators.history import within_keys_of
+from ledgerwatch.operators.joins import lookup
+from ledgerwatch.schema import ACCOUNTS, FRAUD_LOG, SENDER
 from ledgerwatch.sources.books import Books
 from ledgerwatch.sources.output import APPEND, Write
-from ledgerwatch.sources.staging import stage
+from ledgerwatch.sources.staging import stage, stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 NOTICES = "block_notices"
@@ -25,8 +26,7 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
     """
 
     def writes(flags: DataFrame, batch: str) -> list[Write]:
-        ledger = books.ledger()
-        transfers = within_keys_of(flags, ledger.transfers, "txn_id")
+        transfers = within_keys_of(flags, books.ledger().transfers, "txn_id")
         senders = transfers.selectExpr("txn_id", f"{SENDER} AS account_id")
         flags = lookup(flags, senders, "txn_id", "inner", spread_by="fraud_id")
         flags = flags.selectExpr("account_id", "fraud_id", "fraud_time", "true AS is_new")
@@ -37,11 +37,12 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
             flags = flags.unionByName(earlier.withColumn("is_new", F.lit(False)))
         place = F.row_number().over(Window.partitionBy("account_id").orderBy("is_new", "fraud_id"))
         counted = flags.withColumn("place", place).where(F.col("place") <= max_flags + 1)
-        counted = stage(counted.where("is_new"))
+        buckets = books.buckets_of("account_id")
+        counted, named = stage_measured(counted.where("is_new"), buckets=buckets)
 
         decisive = counted.where(F.col("place") > max_flags)
         blocked = F.isnotnull("fraud_id")
-        accounts = ledger.accounts.join(decisive, "account_id", "left")
+        accounts = books.accounts_in(named["buckets"]).join(decisive, "account_id", "left")
         accounts = accounts.withColumns(blocking(blocked))
         notices = accounts.where(blocked).selectExpr(
             "account_id", "fraud_id", "fraud_time AS blocked_at", "already_blocked"
@@ -49,7 +50,7 @@ def blocking_job(books: Books, max_flags: int = MAX_FLAGS) -> StreamJob:
         return [
             Write(FIRST_FLAGS, APPEND, counted.select("account_id", "fraud_id", "fraud_time")),
             Write(NOTICES, APPEND, notices),
-            books.change_accounts(accounts, blocked),
+            books.change_rows(ACCOUNTS, accounts, blocked),
         ]
 
     return StreamJob("blocking", FRAUD_LOG, books, writes, options=f"max_flags {max_flags}")

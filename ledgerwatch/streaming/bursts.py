@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.times import HOUR, micros, period_number, span_ends, time_span, utc_date
 from ledgerwatch.schema import SENDER, TRANSFERS
-from ledgerwatch.sources.output import REMOVED, UPSERT, Output, Write
-from ledgerwatch.sources.staging import stage, stage_measured
+from ledgerwatch.sources.layouts import Layout
+from ledgerwatch.sources.output import Output, Write
+from ledgerwatch.sources.rewrites import rewrite
+from ledgerwatch.sources.staging import stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 RUNS = "transfer_runs"
 BURSTS = "transfer_bursts"
 
 _KEY = (SENDER, "burst_start", "burst_end")
+_BY_END = Layout("end_date", "burst_end", "burst_end")
 
 
 def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
     """Follow the transfers, and replace the runs and bursts that lie within `gap` of a new one.
 
-    Runs are stored by the date of their end, so a micro-batch reads only those of its own dates.
+    Runs are stored by the date of their end, and a micro-batch rewrites only the dates it changes.
     Transfers in the same period of length `gap` always share a run, so they are combined before
     the shuffle. However busy a sender is, its merge then sees at most two rows per period.
     """
@@ -44,18 +47,15 @@ def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
         fresh = _combine(singles.groupBy(SENDER, period_number("burst_start", gap).alias("run")))
         fresh, span = stage_measured(fresh, **time_span("burst_start", "burst_end"))
         pieces = fresh.withColumn("is_new", F.lit(True))
-        if span["rows"] and (runs := output.read_if_any(RUNS)) is not None:
+        if span["rows"] and output.last_change(RUNS):
+            runs = output.read(RUNS, dated=True)
             first, last = span_ends(span, gap)
             near = (F.col("burst_end") > first) & (F.col("burst_start") < last)
             runs = runs.where(near & (F.col("end_date") >= utc_date(first))).drop("end_date")
             runs = runs.join(fresh, SENDER, "left_semi")
             pieces = pieces.unionByName(runs.withColumn("is_new", F.lit(False)))
-        changes = stage(_changes(pieces, gap))
-        dated = changes.withColumn("end_date", utc_date("burst_end")).hint("rebalance", "end_date")
-        return [
-            Write(RUNS, UPSERT, dated, [*_KEY, "end_date"], partition_by=["end_date"]),
-            Write(BURSTS, UPSERT, changes.where("txn_count > 1"), _KEY),
-        ]
+        runs = rewrite(output, RUNS, _BY_END, _changes(pieces, gap), _KEY, gone="swallowed")
+        return [runs, runs._replace(table=BURSTS, rows=runs.rows.where("txn_count > 1"))]
 
     return StreamJob("bursts", TRANSFERS, output, writes, ordered=False, options=f"gap {gap}")
 
@@ -78,7 +78,7 @@ def stream_transfer_bursts(
 
 def _changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Join pieces that overlap or lie less than `gap` apart. Returns the runs that have a new
-    piece, and as removed the stored runs that they swallow."""
+    piece, and the stored runs that they have `swallowed`."""
     by_start = Window.partitionBy(SENDER).orderBy("burst_start")
     reach = F.max("burst_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.unix_micros("burst_start") - F.unix_micros(reach) >= micros(gap)
@@ -89,8 +89,8 @@ def _changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
     described = numbered.withColumns({"grows": F.bool_or("is_new").over(whole), "extent": extent})
     growing = described.where("grows")
     swallowed = growing.where("NOT is_new AND extent != struct(burst_start, burst_end)")
-    merged = _combine(growing.groupBy(SENDER, "run")).withColumn(REMOVED, F.lit(False))
-    return merged.union(swallowed.withColumn(REMOVED, F.lit(True)).select(*merged.columns))
+    merged = _combine(growing.groupBy(SENDER, "run")).withColumn("swallowed", F.lit(False))
+    return merged.union(swallowed.withColumn("swallowed", F.lit(True)).select(*merged.columns))
 
 
 def _combine(pieces: GroupedData) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals for dashboards, upserted into tables after every micro-batch.
+"""Running totals for dashboards. A micro-batch rewrites the partitions whose totals it changes.
 
 There is no watermark, so a row counts however late it is. State grows with the number of accounts
 or of hours, not with the number of rows.
@@ -10,24 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import total
-from ledgerwatch.functions.times import span_ends, time_span, utc_hour_start
+from ledgerwatch.functions.times import utc_hour_start
 from ledgerwatch.operators.accounts import money_flows
-from ledgerwatch.operators.joins import lookup, within_keys_of
+from ledgerwatch.operators.history import within_keys_of
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.schema import FRAUD_LOG, MONEY_TOTAL, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
-from ledgerwatch.sources.output import UPSERT, Output, Write
+from ledgerwatch.sources.layouts import Layout
+from ledgerwatch.sources.output import OVERWRITE, Output, Write
+from ledgerwatch.sources.rewrites import hash_buckets, rewrite
 from ledgerwatch.sources.staging import stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 HOURLY_FLAGS = "hourly_flags"
 ACCOUNT_TOTALS = "account_totals"
 
+_BY_DATE = Layout("flag_date", "hour_start", "hour_start")
+
 
 def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
     """Follow the fraud log, and keep the count and amount of dated flags per hour and reason.
 
     A join on the stream itself could not be salted, so each micro-batch looks up its amounts and
-    adds its totals to the published ones. Only the transfers and hours in its range are read.
+    adds its totals to the published ones. Only the transfers and dates that it names are read.
     """
     key = ["hour_start", "reason"]
 
@@ -45,12 +50,10 @@ def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
             F.lit(1).alias("flag_count"),
             F.col("amount").alias("flagged_amount"),
         )
-        hours, span = stage_measured(add_up(entries), **time_span("hour_start", "hour_start"))
-        if span["rows"] and (earlier := output.read_if_any(HOURLY_FLAGS)) is not None:
-            touched = earlier.where(F.col("hour_start").between(*span_ends(span)))
-            same_key = [touched[name].eqNullSafe(hours[name]) for name in key]
-            hours = add_up(hours.unionByName(touched.join(hours, same_key, "left_semi")))
-        return [Write(HOURLY_FLAGS, UPSERT, hours, key)]
+        hours, seen = stage_measured(add_up(entries), dates=_BY_DATE.partitions_of("hour_start"))
+        if output.last_change(HOURLY_FLAGS):
+            hours = add_up(hours.unionByName(output.read(HOURLY_FLAGS, seen["dates"])))
+        return [Write(HOURLY_FLAGS, OVERWRITE, hours, _BY_DATE, seen["dates"])]
 
     return StreamJob("fraud_monitor", FRAUD_LOG, output, writes, ordered=False)
 
@@ -66,7 +69,8 @@ def account_totals_job(output: Output) -> StreamJob:
         totals = changed.select(
             "account_id", "total_debit", "total_credit", net, "sent_count", "last_txn"
         )
-        return [Write(ACCOUNT_TOTALS, UPSERT, totals, ["account_id"])]
+        buckets = hash_buckets(output, ACCOUNT_TOTALS, "account_id")
+        return [rewrite(output, ACCOUNT_TOTALS, buckets, totals, ["account_id"])]
 
     return StreamJob("account_totals", TRANSFERS, output, writes, money_flows, ordered=False)
 

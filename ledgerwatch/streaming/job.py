@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators.ordering import RANGE, RangedOrder
@@ -19,7 +20,6 @@ from ledgerwatch.sources.tables import digest, read_table, table_path
 
 DELIVERIES = 3
 BATCH_BYTES = 64 << 30
-FOLD_EVERY = 20
 
 # Spark would otherwise ignore files that are a week older than the newest.
 _ANY_AGE = "36500d"
@@ -38,8 +38,8 @@ class StreamJob:
             result rows that the micro-batch changed.
         ordered: whether the rows must arrive in the order of their key.
         options: describes the settings that decide the rows.
-        fold_every: after how many micro-batches their upserts are folded into the tables.
         batch_bytes: about the most that a replay puts in one micro-batch.
+        breaks: keys at which a replay in order must end a micro-batch.
     """
 
     name: str
@@ -49,8 +49,8 @@ class StreamJob:
     aggregate: Callable[[DataFrame], DataFrame] | None = None
     ordered: bool = True
     options: str = ""
-    fold_every: int = FOLD_EVERY
     batch_bytes: int = BATCH_BYTES
+    breaks: Sequence[int] = ()
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from any source. Without a trigger, stop once it has caught up."""
@@ -100,8 +100,6 @@ class StreamJob:
             # Spark saves a micro-batch's state only once all of its rows have been read.
             rows.write.format("noop").mode("append").save()
         self.output.once(batch, lambda: self.writes(rows, batch), self.options)
-        if (number + 1) % self.fold_every == 0:
-            self.output.fold_changes()
 
     def _begin_replay(self, delivery_id: str, table: Location | None) -> dict | None:
         """Record the replay, or check it against the record. Returns the files read in place."""
@@ -124,7 +122,8 @@ class StreamJob:
             ranged = RangedOrder(rows, [self.feed.key], ranges=batches)
             draft = self._location(f"_{uuid.uuid4().hex}")
             if ranged.size:
-                cut = ranged.rows.withColumnRenamed(RANGE, "delivery")
+                passed = ((F.col(self.feed.key) > key).cast("int") for key in self.breaks)
+                cut = ranged.rows.withColumn("delivery", sum(passed, F.col(RANGE))).drop(RANGE)
                 cut.write.partitionBy("delivery").parquet(str(draft))
             else:
                 rows.write.parquet(str(draft / "delivery=0"))

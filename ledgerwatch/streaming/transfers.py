@@ -6,17 +6,23 @@ cannot express. Each micro-batch therefore runs the batch operators against the
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import DEFAULT_LIMITS, Limits, Rule, describe, standard_rules
+from ledgerwatch.operators.ordering import RangedOrder
 from ledgerwatch.plans.batches import BLOCKS, OUTCOMES, accounts_with_activity, batch_writes
 from ledgerwatch.plans.posting import posting_writes
 from ledgerwatch.schema import FRAUD_LOG, INCOMING_TRANSFERS, TRANSFER_REQUESTS
 from ledgerwatch.sources.books import Books
 from ledgerwatch.sources.output import Write
-from ledgerwatch.streaming.job import DELIVERIES, StreamJob
+from ledgerwatch.sources.staging import stage_measured, staging_scope
+from ledgerwatch.sources.tables import read_table
+from ledgerwatch.streaming.job import BATCH_BYTES, DELIVERIES, StreamJob
 
 
 def screening_job(books: Books, rules: Sequence[Rule]) -> StreamJob:
@@ -38,6 +44,21 @@ def settlement_job(books: Books, rules: Sequence[Rule], *, sweep: bool) -> Strea
     return StreamJob("settlement", TRANSFER_REQUESTS, books, writes, options=options)
 
 
+def scheduled_sweeps_job(books: Books, rules: Sequence[Rule], after: Sequence[int]) -> StreamJob:
+    """A settlement job for replays, which sweeps only `after` the requests with these rising ids.
+
+    The requests up to each are one batch, however many micro-batches it takes to book them.
+    """
+
+    def writes(requests: DataFrame, micro_batch: str) -> list[Write]:
+        last = requests.agg(F.max("request_id")).collect()[0][0]
+        batch = f"settlement {bisect_left(after, last):06d}"
+        return batch_writes(books, requests, batch, rules, last in after or not after, streamed=True)
+
+    options = f"sweep after {list(after)}; {describe(rules)}"
+    return StreamJob("settlement", TRANSFER_REQUESTS, books, writes, options=options, breaks=after)
+
+
 def stream_detect_fraud(
     spark: SparkSession,
     input_dir: str,
@@ -51,7 +72,7 @@ def stream_detect_fraud(
     books = Books(spark, input_dir, output_dir)
     job = screening_job(books, standard_rules(limits))
     job.replay(input_dir, deliveries, delivery_id)
-    return books.read(FRAUD_LOG.name).drop("fraud_id", FRAUD_LOG.date_column)
+    return books.read(FRAUD_LOG.name).drop("fraud_id")
 
 
 def stream_process_transfers(
@@ -80,17 +101,30 @@ def stream_process_with_blocking(
     *,
     limits: Limits = DEFAULT_LIMITS,
     deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
     delivery_id: str | None = None,
 ) -> DataFrame:
     """Settle and screen the requests as a stream, blocking repeat offenders after every batch.
 
-    Returns every account as the stream left it, with the transfers it sent, their flags, and in
-    `blocked_after` the batch whose sweep blocked it. Balances do not depend on where batches end,
-    but flags do: shorter batches block sooner, and so flag more of an offender's transfers.
+    The requests are cut, in order, into `deliveries` batches of equally many. More batches block
+    sooner, and so flag more of an offender's transfers. A batch above `batch_bytes` is booked in
+    several micro-batches, which changes no result. Returns every account as the stream left it,
+    with the transfers it sent, their flags, and in `blocked_after` the batch that blocked it.
     """
     books = Books(spark, input_dir, output_dir)
-    job = settlement_job(books, standard_rules(limits), sweep=True)
-    job.replay(input_dir, deliveries, delivery_id)
+    ends = _batch_ends(read_table(spark, input_dir, TRANSFER_REQUESTS), deliveries)
+    job = scheduled_sweeps_job(books, standard_rules(limits), ends)
+    replace(job, batch_bytes=batch_bytes).replay(input_dir, 1, delivery_id)
     blocks = books.read(BLOCKS).groupBy("account_id").agg({"batch": "max"})
     accounts = accounts_with_activity(books.ledger().accounts, books.read(OUTCOMES))
     return accounts.join(blocks.toDF("account_id", "blocked_after"), "account_id", "left")
+
+
+def _batch_ends(requests: DataFrame, batches: int) -> list[int]:
+    """The last ids of equal shares of the distinct requests, whatever their files or copies."""
+    with staging_scope():
+        ids, measured = stage_measured(requests.select("request_id").distinct())
+        ranged = RangedOrder(ids, ["request_id"], size=measured["rows"])
+        places = [ranged.size * number // batches for number in range(1, batches + 1)]
+        ends = ranged.rows.withColumn("place", ranged.position()).where(F.col("place").isin(places))
+        return sorted(row.request_id for row in ends.collect())

@@ -1,9 +1,11 @@
-"""Stopping a job at its most awkward moment: all tables written, but not yet published."""
+"""Stopping a job when all its tables are written but not yet published, and damaging files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -24,3 +26,16 @@ def stopped_before_commit(number: int) -> Iterator[None]:
         patch.setattr(Location, "create", create_or_fail)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Fill files with zeros during the block, so that whatever opens one of them fails."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(name).path) for name in files)}
+    try:
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

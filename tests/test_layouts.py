@@ -21,8 +21,8 @@ from ledgerwatch.schema import FRAUD_LOG, TRANSFERS
 from ledgerwatch.sources.books import OpeningLedgerChanged
 from ledgerwatch.streaming.dashboards import stream_account_totals
 from tests.builders import arrow_table, flag, transfer, write_file
-from tests.compare import STATEMENTS, assert_matches_sql
-from tests.faults import stopped_before_commit
+from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
+from tests.faults import stopped_before_commit, unreadable
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +42,18 @@ def test_results_do_not_depend_on_partitions(spark, partitioned_dir, messy_dir,
     side_by_side(lambda n: assert_matches_sql(COMMANDS[n](spark, partitioned_dir), n, messy_dir))
 
 
-def test_a_whole_run_on_partitioned_tables(spark, partitioned_dir, output_dir):
+def test_a_whole_run_on_partitioned_tables_keeps_their_dates(spark, partitioned_dir, output_dir):
     totals = run_end_to_end(spark, partitioned_dir, output_dir)
     transfers = totals.where("object_name = 'transfers'").first()
     assert transfers.added_rows > 0 and transfers.row_count == 600 + transfers.added_rows
 
+    files = open_ledger(spark, output_dir).transfers.inputFiles()
+    old = [name for name in files if re.search("txn_date=(.*)/", name)[1] < "2025-03-28"]
+    expected = rows_of(recently_active_accounts(spark, output_dir))
+    with unreadable(old):
+        assert old and expected
+        assert_same_rows(recently_active_accounts(spark, output_dir), expected)
+
 
 def test_appends_are_partitioned_and_recent_reports_skip_old_folders(
     spark, partitioned_dir, output_dir, capsys

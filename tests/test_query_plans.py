@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
-from ledgerwatch import Ledger, open_ledger
 from ledgerwatch.commands import COMMANDS
+from ledgerwatch.plans.upkeep import export_ledger
 from ledgerwatch.reports import activity, amounts, flags, risk, sequences
-from ledgerwatch.schema import FRAUD_LOG, TRANSFERS
+from ledgerwatch.schema import FRAUD_LOG
+from tests.builders import flag, write_file
+from tests.compare import assert_matches_sql
 
 REPORTS = [
     name
@@ -74,10 +77,42 @@ def test_ordered_reports_shuffle_once(plan_of, report):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(report), re.MULTILINE)) == 1
 
 
-def test_tables_bucketed_by_transfer_are_joined_without_a_shuffle(spark, messy_dir, plan_of):
-    stored = open_ledger(spark, messy_dir)
-    for table in (TRANSFERS, FRAUD_LOG):
-        stored.table(table).write.bucketBy(8, "txn_id").saveAsTable(f"bucketed_{table.name}")
-    bucketed = Ledger(lambda table: spark.table(f"bucketed_{table.name}"))
-    assert "hashpartitioning(txn_id" in plan_of(risk.account_risk_score)
-    assert "hashpartitioning(txn_id" not in plan_of(risk.account_risk_score, bucketed)
+@pytest.fixture(scope="module")
+def exported_dir(spark, messy_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("export") / "ledger")
+    export_ledger(spark, messy_dir, folder)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    """blocked_repeat_offenders fraud_ratio_by_method account_risk_score fraud_exceeds_normal
+    fraud_density user_fraud_score fraud_vs_normal_average""".split(),
+)
+def test_an_export_joins_transfers_to_flags_without_a_shuffle(
+    spark, messy_dir, exported_dir, plan_of, name
+):
+    assert "hashpartitioning(txn_id" in plan_of(COMMANDS[name])
+    plan = plan_of(COMMANDS[name], exported_dir)
+    assert "hashpartitioning(txn_id" not in plan and plan.count("Bucketed: true") == 2
+    assert_matches_sql(COMMANDS[name](spark, exported_dir), name, messy_dir)
+
+
+def test_an_export_to_which_a_file_was_added_is_read_as_plain_parquet(spark, exported_dir, tmp_path):
+    folder = shutil.copytree(exported_dir, tmp_path / "extended")
+    write_file(folder / "fraud_log.parquet" / "more.parquet", FRAUD_LOG, [flag(10**9, 1)])
+    assert_matches_sql(risk.account_risk_score(spark, str(folder)), "account_risk_score", folder)
+
+
+@pytest.mark.parametrize(
+    "report", [sequences.assign_ids, sequences.rolling_average_amount, amounts.amount_percent_rank]
+)
+def test_plans_spell_out_no_cuts_however_many_there_are(spark, sample_dir, plan_of, report):
+    few = plan_of(report, sample_dir)
+    spark.conf.set("spark.sql.shuffle.partitions", 8000)
+    try:
+        many = plan_of(report, sample_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert not re.search(r"\d+,\d+,\d+", many) and len(many) < 1.3 * len(few)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -18,7 +19,7 @@ from ledgerwatch.streaming import blocking, bursts, dashboards, transfers
 from ledgerwatch.streaming.job import StreamJob
 from tests.builders import account, at, flag, method, read_records, request, transfer, write_file
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.faults import stopped_before_commit
+from tests.faults import stopped_before_commit, unreadable
 from tests.serial import SerialLedger, assert_same_ledger
 
 
@@ -112,20 +113,55 @@ def test_a_redelivered_request_is_not_decided_again(spark, make_input, output_di
     assert_same_rows(books.ledger().accounts.select("account_id", "balance"), [(1, 65), (2, 35)])
 
 
-def test_a_stream_writes_only_changed_accounts_and_folds_on_schedule(
-    spark, make_input, output_dir, deliver
-):
+def test_a_block_rewrites_only_the_bucket_of_its_account(spark, make_input, output_dir, deliver):
     folder = make_input(
-        accounts=[account(key) for key in (1, 2, 3)], transfers=[transfer(1), transfer(2, sender=2)]
+        accounts=map(account, range(80)), transfers=[transfer(1), transfer(2, sender=2)]
     )
     books = Books(spark, folder, output_dir)
-    job = replace(blocking.blocking_job(books, max_flags=0), fold_every=2)
     for key in (1, 2):
-        deliver(job, [flag(key, key)])
-    parts = [commit.parts["accounts"] for commit in books.commits]
-    assert [part.mode for part in parts] == ["replace", "upsert", "replace"]
-    assert [part.rows for part in parts] == [3, 1, 3]
-    assert books.ledger().accounts.where("account_status = 'BLOCKED'").count() == 2
+        deliver(blocking.blocking_job(books, max_flags=0), [flag(key, key)])
+    first, second = (commit.parts["accounts"] for commit in books.commits)
+    assert (first.rows, len(first.partitions), len(second.partitions)) == (80, 8, 1)
+    expected = [account(key, status="BLOCKED" if key in (1, 2) else "ACTIVE") for key in range(80)]
+    assert_same_rows(books.ledger().accounts, expected)
+
+
+def test_a_micro_batch_opens_and_rewrites_only_the_buckets_of_its_accounts(
+    spark, make_input, output_dir, deliver, capsys
+):
+    folder = make_input(accounts=[account(key, 9) for key in range(80)], payment_methods=[method(1)])
+    books = Books(spark, folder, output_dir)
+    job = transfers.settlement_job(books, standard_rules(), sweep=True)
+    deliver(job, [request(1, 1, 2, 5)])
+    stored = books.ledger().accounts.select("account_id", "_metadata.file_path")
+    needed = {path for key, path in rows_of(stored) if key in (2, 3)}
+    others = set(stored.inputFiles()) - {path.replace("file:", "file://") for path in needed}
+    with unreadable(others):
+        deliver(job, [request(2, 2, 3, 14)])
+        deliver(job, [request(3, 2, 3, 1)])
+
+    written = [len(commit.parts["accounts"].partitions) for commit in books.commits]
+    assert written == [8, len(needed), 0] and len(others) == 8 - len(needed)
+    accounts = open_ledger(spark, output_dir).accounts
+    assert others < set(accounts.inputFiles())
+    assert_same_rows(accounts, [account(key, {1: 4, 2: 0, 3: 23}.get(key, 9)) for key in range(80)])
+    accounts.explain()
+    assert re.findall("FileScan|Join|Union|Window|Filter ", capsys.readouterr().out) == ["FileScan"]
+
+
+def test_bytes_split_the_work_of_a_blocking_replay_but_not_its_sweeps(spark, messy_dir, tmp_path):
+    half = Path(messy_dir, "transfer_requests.parquet").stat().st_size // 2 + 1
+    result = transfers.stream_process_with_blocking(spark, messy_dir, str(tmp_path), batch_bytes=half)
+    assert len(Output(spark, str(tmp_path)).commits) == 4
+
+    serial, blocked_after = SerialLedger(messy_dir), {}
+    ids = sorted({row["request_id"] for row in serial.requests})
+    for number in range(3):
+        last = ids[len(ids) * (number + 1) // 3 - 1]
+        serial.book([row for row in serial.requests if row["request_id"] <= last])
+        blocked_after.update(dict.fromkeys(serial.sweep(), f"settlement {number:06d}"))
+    expected = [(*row, blocked_after.get(row[0])) for row in serial.accounts_with_activity()]
+    assert_same_rows(result, expected)
 
 
 def test_a_batch_of_flags_reads_only_its_range_of_transfers(
@@ -151,12 +187,11 @@ def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliv
     output = Output(spark, output_dir)
     job = bursts.bursts_job(output)
     deliver(job, [transfer(number, seconds=number * 7000) for number in range(100)])
-    output.fold_changes()
-    assert all("end_date=" in name for name in output.read(bursts.RUNS).inputFiles())
     deliver(job, [transfer(100, seconds=50 * 7000 + 3500)])
-    written = output.written_by(output.commits[-1].step, bursts.RUNS)
-    assert_same_rows(written.select("txn_count", "removed"), [(1, True), (1, True), (3, False)])
-    assert output.read(bursts.RUNS).count() == 99
+    for part in output.commits[-1].parts.values():
+        assert part.partitions == part.overwrites == ["end_date=2025-03-07"]
+    assert_same_rows(output.read(bursts.RUNS).groupBy("txn_count").count(), [(1, 98), (3, 1)])
+    assert_same_rows(output.read(bursts.BURSTS), [(1, at(350_000), at(357_000), 3, 30)])
 
 
 def test_a_replay_is_one_query_of_batches_sized_by_bytes(spark, messy_dir, output_dir, monkeypatch):
