@@ -38,11 +38,11 @@ def run_model(
 
     model = publish("model", fit)
     scores = publish("scores", lambda: score(model))
-    publish("quality", lambda: _quality(name, outcomes(scores)))
+    publish("quality", lambda: quality(name, outcomes(scores)))
     return scores
 
 
-def _quality(name: str, outcomes: DataFrame) -> DataFrame:
+def quality(name: str, outcomes: DataFrame) -> DataFrame:
     """One row: the size of both classes, and the area under the ROC curve if both occur."""
     outcomes, counts = stage_measured(
         outcomes.select("score", F.col("label").cast("double")),

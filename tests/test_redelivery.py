@@ -23,7 +23,7 @@ ONE_STEP = """load_master_data post_transfers update_accounts block_fraud_accoun
     daily_fraud_summary""".split()
 SEVERAL_STEPS = """process_daily_batches stream_detect_fraud stream_process_transfers
     stream_block_accounts stream_fraud_monitor stream_account_totals
-    stream_transfer_bursts""".split()
+    stream_transfer_bursts stream_score_transfers append_rows query_live_ledger""".split()
 
 
 def published(spark, folder: Path) -> dict[str, list]:
