@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (after Salazar et al., ACL 2020).
 
 Each token in turn is hidden and predicted from its neighbours on both sides; a document's score is
-the sum of these log-probabilities. Tokens are lower-cased words and single punctuation marks.
+the sum of these log-probabilities. Tokens are lower-cased words, single punctuation marks, and
+single characters of scripts that are written without spaces.
 
 A network predicts the commonest words, its vocabulary, directly. For any other word, the tail, it
 predicts a class: the first byte. Within its class a word has the Witten-Bell probability
@@ -15,33 +16,44 @@ embedding that its hash selects.
 
 from __future__ import annotations
 
-import operator
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.averaging import CHANGES, averaged, changes_of
 from ledgerwatch.llm.tasks import broadcast_model, map_batches, map_column, slices, whole_text
 from ledgerwatch.llm.window_network import WindowNetwork
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, shuffle_partitions
 from ledgerwatch.sources.staging import release, stage
 
+SHARD_TOKENS = 1 << 21
+MAX_PERPLEXITY = 1e30
+
 _BYTES = 256
 _EDGE = _BYTES
 _END_OF_WORD = ord(" ")
-_LONGEST_KNOWN_WORD = 64
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COUNTED_AT_ONCE = 1 << 22
-_TRAINING_BATCH = 1024
-_SCORING_BATCH = 1024
+_SHUFFLED_AT_ONCE = 1 << 20
+_TRAINING_BATCH = 4096
+_SCORING_BATCH = 2048
 _IS_SPACE = np.array([chr(byte) in string.whitespace for byte in range(_BYTES)])
 _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(_BYTES)])
+# Scripts without spaces: Thai to Burmese, Khmer, Chinese and Japanese, and their rarer ideographs.
+_UNSPACED = ((0x0E00, 0x1080), (0x1780, 0x1800), (0x3000, 0xA000), (0x20000, 0x32000))
+# The first two bytes of their characters in UTF-8.
+_UNSPACED_STARTS = np.unique(
+    [int.from_bytes(chr(code).encode()[:2]) for span in _UNSPACED for code in range(*span, 64)]
+)
 
 
 @dataclass(frozen=True)
@@ -80,7 +92,8 @@ class MaskedModel:
     def score(self, texts: pa.Array, *, list_tail: bool = False) -> tuple:
         """The number of tokens in each text, and the sum of their log-probabilities before gains.
 
-        With `list_tail`, also each text's tail words, whose gains `pseudo_likelihoods` adds.
+        With `list_tail`, also each text's distinct tail words and how often it uses them, so that
+        `pseudo_likelihoods` can add their gains.
         """
         tokens, owners = tokenize(texts)
         ids = self.token_ids(tokens)
@@ -91,10 +104,15 @@ class MaskedModel:
         words = tokens.filter(rare)
         scores[rare] += self.classes.as_unseen(words)
         totals = np.bincount(owners, None, len(texts)), np.bincount(owners, scores, len(texts))
-        if not list_tail:
-            return totals
-        offsets = np.searchsorted(owners[rare], np.arange(len(texts) + 1)).astype(np.int32)
-        return *totals, pa.ListArray.from_arrays(offsets, words)
+        return (*totals, _count_by_text(words, owners[rare], len(texts))) if list_tail else totals
+
+    def learn(self, texts: pa.Array, rate: float, random: np.random.Generator) -> None:
+        """Train the network in place, with each token of the texts as the target once."""
+        tokens, owners = tokenize(texts)
+        ids = self.token_ids(tokens)
+        context, masked = self.context_ids(tokens, ids), random.permutation(len(ids))
+        for rows, windows in self.windows(context, owners, masked, _TRAINING_BATCH):
+            self.network.learn(windows, ids[rows], rate)
 
     def token_ids(self, tokens: pa.Array) -> np.ndarray:
         known = pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy()
@@ -113,18 +131,19 @@ class MaskedModel:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the masked positions, with the ids around each that are in the same text."""
         places = np.arange(len(ids)) + (owners + 1) * self.reach
-        padded = np.full(places.max(initial=0) + self.reach + 1, _EDGE)
+        padded = np.full(places.max(initial=0) + self.reach + 1, _EDGE, np.int32)
         padded[places] = ids
         steps = np.r_[-self.reach : 0, 1 : self.reach + 1]
+        around = np.column_stack([padded.take(places + step) for step in steps])
         for start in range(0, len(masked), batch):
             rows = masked[start : start + batch]
-            yield rows, padded[places[rows, None] + steps]
+            yield rows, around.take(rows, axis=0).astype(np.intp)
 
 
 def train_masked_model(
     docs: DataFrame,
     *,
-    vocabulary_size: int = 16_000,
+    vocabulary_size: int | None = 16_000,
     tail_embeddings: int = 1 << 15,
     reach: int = 2,
     embedding_size: int = 8,
@@ -132,17 +151,21 @@ def train_masked_model(
     rounds: int = 3,
     epochs: int = 1,
     learning_rate: float = 0.1,
+    shard_tokens: int = SHARD_TOKENS,
     seed: int = 0,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> MaskedModel:
     """Train on every document, to predict a token from `reach` tokens on each side.
 
-    Words are counted over the whole corpus. An epoch then deals the documents into `rounds`. In
-    a round, every task trains its own copy of the network with each of its tokens as the
-    target once, and the copies are averaged in a tree. The same partitions give the same model.
+    Words are counted over the whole corpus. A hash of id and text then deals the documents into
+    `rounds`, and those of a round into shards of about `shard_tokens`. Each shard trains its own
+    copy of the network, with each of its tokens as the target once, and the copies are averaged.
+    The model thus depends on the rows alone, not on their files, their order or the cluster.
 
-    `vocabulary_size` only divides the words between the network and the tail; none is dropped. The
-    tail is a staged table, so the model lasts as long as the enclosing `staging_scope`.
+    `vocabulary_size` only divides the words between the network and the tail; none is dropped. None
+    puts every word into the network, which then grows with the corpus and must fit in each task.
+    The tail is a staged table, so the model lasts as long as the enclosing `staging_scope`.
     """
     texts = docs.select(whole_text(text_col).alias("text"))
     partial = map_batches(texts, _count_words, "n long, word binary")
@@ -155,9 +178,12 @@ def train_masked_model(
         counts, 2 * reach, embedding_size, hidden_size, seed, context_only=tail_embeddings
     )
     model = MaskedModel(vocabulary, classes, network, reach)
+    shards = max(math.ceil(counts.sum() / (rounds * shard_tokens)), 1)
+    keyed = docs.select(F.xxhash64(id_col, text_col), whole_text(text_col)).toDF("key", "text")
+    dealt = keyed.withColumn("shard", F.pmod(F.xxhash64("key"), shards))
     for step in range(epochs * rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), rounds) == step % rounds)
-        model = _train_round(model, dealt, learning_rate, (seed, step))
+        in_round = dealt.where(F.pmod("key", rounds) == step % rounds)
+        model = _train_round(model, in_round, shards, learning_rate, (seed, step))
     return replace(model, tail=tail)
 
 
@@ -165,7 +191,8 @@ def pseudo_likelihoods(
     docs: DataFrame, model: MaskedModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For every row: its id, `n_tokens`, `log_likelihood` (the pseudo-log-likelihood, in nats) and
-    `perplexity`, which is high for text that is unlike the corpus the model was trained on.
+    `perplexity`, which is high for text that is unlike the corpus the model was trained on. It
+    stops at `MAX_PERPLEXITY`, which very long unknown words can reach, and so is always finite.
 
     Null and empty texts have no tokens, a log-likelihood of 0 and a null perplexity. Every token of
     a long text is scored. Rows are independent, so repeated rows repeat, ids may be null, and no
@@ -177,19 +204,20 @@ def pseudo_likelihoods(
         [F.col(id_col).alias("id")],
         whole_text(text_col),
         lambda texts: shared.value.score(texts, list_tail=True),
-        "n_tokens long, score double, words array<binary>",
+        "n_tokens long, score double, words array<struct<word binary, uses int>>",
     )
     # Staging fixes the row numbers, so both sides of the join below agree on them.
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-    uses = scored.select("row", F.explode("words").alias("word"))
+    uses = scored.select("row", F.inline("words"))
     counted = lookup(uses, model.tail, "word", "inner", spread_by="row")
-    gains = counted.groupBy("row").agg(F.sum("gain").alias("gain"))
+    gains = counted.groupBy("row").agg(F.expr("sum(uses * gain) AS gain"))
     whole = scored.join(gains, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"),
     )
-    return whole.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    perplexity = F.least(F.exp(-F.col("log_likelihood") / F.col("n_tokens")), F.lit(MAX_PERPLEXITY))
+    return whole.withColumn("perplexity", F.when(F.col("n_tokens") > 0, perplexity))
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -197,7 +225,10 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lowered = [text.lower().encode() + b" " for text in texts.to_pylist()]
     content = np.frombuffer(b"".join(lowered), np.uint8)
     space, mark = _IS_SPACE.take(content), _IS_MARK.take(content)
-    begins = ~space & (mark | np.roll(space | mark, 1))
+    cut, wide = mark | np.roll(space | mark, 1), np.flatnonzero(content >= 0xE0)
+    wide = wide[np.isin(content[wide].astype(int) * _BYTES + content[wide + 1], _UNSPACED_STARTS)]
+    cut[wide] = cut[wide + 3 + (content[wide] >= 0xF0)] = True
+    begins = ~space & cut
     owners = np.searchsorted(np.cumsum([*map(len, lowered)]), np.flatnonzero(begins), side="right")
     packed = content[~space]
     offsets = np.append(np.flatnonzero(begins[~space]), len(packed)).astype(np.int32)
@@ -205,10 +236,10 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.binary(), len(owners), buffers), owners
 
 
-def _lexicon(words: DataFrame, size: int) -> tuple[pa.Array, np.ndarray, TailClasses]:
+def _lexicon(words: DataFrame, size: int | None) -> tuple[pa.Array, np.ndarray, TailClasses]:
     """The commonest words, the count of every token id, and the classes of the other words."""
-    short = words.where((F.length("word") <= _LONGEST_KNOWN_WORD) & (F.col("n") > 1))
-    common = short.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    ranked = (words if size is None else words.where("n > 1")).orderBy(F.desc("n"), "word")
+    common = (ranked if size is None else ranked.limit(size)).toArrow()
     cells = words.mapInArrow(_count_bytes, "cell long, n double").groupBy("cell").sum("n").toArrow()
 
     table = np.zeros((_BYTES + 2, _BYTES))
@@ -252,36 +283,49 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
+def _count_by_text(words: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
+    coded = words.dictionary_encode()
+    pairs, uses = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+    columns = coded.dictionary.take(pairs & 0xFFFFFFFF), uses.astype(np.int32)
+    offsets = np.searchsorted(pairs >> 32, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["word", "uses"]))
+
+
 def _train_round(
-    model: MaskedModel, texts: DataFrame, rate: float, seed: tuple[int, int]
+    model: MaskedModel, dealt: DataFrame, shards: int, rate: float, seed: tuple[int, int]
 ) -> MaskedModel:
-    shared = broadcast_model(texts.sparkSession, model)
+    shared = broadcast_model(dealt.sparkSession, model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        network, examples = WindowNetwork(start.network.tree, start.network.weights), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for part in slices(batches):
-            tokens, owners = tokenize(part["text"])
-            ids = start.token_ids(tokens)
-            context = start.context_ids(tokens, ids)
-            masked = random.permutation(len(ids))
-            for rows, windows in start.windows(context, owners, masked, _TRAINING_BATCH):
-                network.learn(windows, ids[rows], rate)
-            examples += len(masked)
-        weighted = np.concatenate([[1.0], *map(np.ravel, network.weights.values())]) * examples
-        yield pa.record_batch({"weighted": [weighted.tobytes()]})
-
-    copies = map_batches(texts, train, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    total = copies.treeAggregate(np.zeros(1), operator.add, operator.add, depth=3)
+        rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values()))
+        for shard, own in groupby(rows, itemgetter(0)):
+            learner = replace(start, network=start.network.copy())
+            random = np.random.default_rng([*seed, shard])
+            for texts in _portions(text for _, text in own):
+                learner.learn(texts, rate, random)
+            if changes := list(changes_of(shard, start.network, learner.network)):
+                yield pa.RecordBatch.from_pylist(changes)
+
+    tasks = min(shards, shuffle_partitions(dealt))
+    placed = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    in_order = placed.sortWithinPartitions("shard", "key").select("shard", "text")
+    network = averaged(model.network, map_batches(in_order, train, CHANGES), shards)
     shared.unpersist()
-    if not total[0]:
-        return model
-    weights = model.network.weights
-    ends = np.cumsum([values.size for values in weights.values()])
-    means = np.split(total[1:] / total[0], ends[:-1])
-    averaged = {name: mean.reshape(weights[name].shape) for name, mean in zip(weights, means)}
-    return replace(model, network=WindowNetwork(model.network.tree, averaged))
+    return replace(model, network=network)
+
+
+def _portions(texts: Iterable[str]) -> Iterator[pa.Array]:
+    """Unlike `slices`, these end at the same texts wherever Arrow's batches end."""
+    portion, filled = [], 0
+    for text in texts:
+        portion.append(text)
+        filled += len(text) + 1
+        if filled >= _SHUFFLED_AT_ONCE:
+            yield pa.array(portion)
+            portion, filled = [], 0
+    if portion:
+        yield pa.array(portion)
 
 
 def _buffers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,60 +4,85 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import numpy as np
 
+TREES = 64
+
 _LARGEST_LOGIT = 20
 
 
 @dataclass(frozen=True)
 class CodeTree:
-    """A Huffman tree over the tokens. Token t is reached by the steps `offsets[t]:offsets[t + 1]`,
-    each of which goes right (1) or left (-1) at an inner node."""
+    """A Huffman tree over the tokens, with its top cut off to leave `TREES` smaller ones.
+
+    Token t lies in the tree `roots[t]`, and is reached by the steps `offsets[t]:offsets[t + 1]`,
+    each of which goes right (1) or left (-1) at an inner node.
+    """
 
+    roots: np.ndarray
     offsets: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
     log_odds: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> CodeTree:
+    def of(cls, counts: np.ndarray, trees: int = TREES) -> CodeTree:
         heap = [(count + 0.5, [token]) for token, count in enumerate(counts.tolist())]
         heapq.heapify(heap)
         paths, log_odds = [[] for _ in counts], []
-        while len(heap) > 1:
+        while len(heap) > trees:
             (light, left), (heavy, right) = heapq.heappop(heap), heapq.heappop(heap)
             for turn, tokens in ((-1, left), (1, right)):
                 for token in tokens:
                     paths[token].append((len(log_odds), turn))
             log_odds.append(np.log(heavy / light))
             heapq.heappush(heap, (light + heavy, left + right))
-        nodes, turns = np.concatenate(paths).T
+        roots = np.empty(len(counts), np.intp)
+        for root, (_, tokens) in enumerate(heap):
+            roots[tokens] = root
+        nodes, turns = np.array(list(chain.from_iterable(paths)), np.int32).reshape(-1, 2).T
         offsets = np.cumsum([0, *map(len, paths)])
-        return cls(offsets, nodes.copy(), turns.astype(np.float32), np.array(log_odds))
+        return cls(roots, offsets, nodes.copy(), turns.astype(np.int8), np.array(log_odds))
 
-    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where each token's steps begin among all, and each step's row, node and turn."""
-        starts = self.offsets[tokens]
-        depths = self.offsets[tokens + 1] - starts
-        firsts = np.cumsum(depths) - depths
-        rows = np.repeat(np.arange(len(tokens)), depths)
-        steps = (starts - firsts).take(rows) + np.arange(len(rows))
-        return firsts, rows, self.nodes.take(steps), self.turns.take(steps)
+    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, list[int], np.ndarray, np.ndarray]:
+        """The order of the tokens from deepest to shallowest; how many take a first step, a second
+        and so on; and the node and turn of all first steps, then of all second ones, and so on.
+
+        In this order the tokens that take a step are a prefix, so they need no gather or scatter.
+        """
+        starts = self.offsets.take(tokens)
+        depths = (self.offsets.take(tokens + 1) - starts).astype(np.int8)
+        order = np.argsort(-depths, kind="stable")
+        counts = (len(tokens) - np.cumsum(np.bincount(depths))).tolist()
+        starts = starts.take(order)
+        steps = np.concatenate([starts[:count] + step for step, count in enumerate(counts)])
+        return order, counts, self.nodes.take(steps).astype(np.intp), self.turns.take(steps)
 
 
 class WindowNetwork:
     """Embeds the window, passes it through one rectified layer, and predicts the hidden token by a
-    hierarchical softmax: one logistic choice at each node on its path in a `CodeTree`. That costs
-    as much as the token's code length, and is still exactly normalised.
+    hierarchical softmax. One dense product chooses among the trees of a `CodeTree`, and a logistic
+    choice follows at each node on the token's path. That is cheap, and still exactly normalised.
 
-    The first hidden unit is always 1, so its weights are the nodes' biases.
+    The first hidden unit is always 1, so its weights are the biases. `squares` is the state of
+    Adagrad: for each row of weights, the sum of its squared gradients so far.
     """
 
-    def __init__(self, tree: CodeTree, weights: dict[str, np.ndarray]):
+    def __init__(
+        self,
+        tree: CodeTree,
+        weights: dict[str, np.ndarray],
+        squares: dict[str, np.ndarray] | None = None,
+    ):
+        squares = squares or {name: np.ones(len(values)) for name, values in weights.items()}
         self.tree = tree
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        self._squares = {name: np.ones(len(values), np.float32) for name, values in weights.items()}
+        self.squares = {name: values.astype(np.float32) for name, values in squares.items()}
+
+    def copy(self) -> WindowNetwork:
+        return WindowNetwork(self.tree, self.weights, self.squares)
 
     @classmethod
     def initial(
@@ -68,51 +93,79 @@ class WindowNetwork:
         hidden_size: int,
         seed: int,
         context_only: int = 0,
+        trees: int = TREES,
     ) -> WindowNetwork:
         """A network that predicts tokens by their counts alone, whatever the window.
 
         The tokens are followed by `context_only` ids that occur in windows but are not predicted.
         """
-        tree, inputs = CodeTree.of(counts), window * embedding_size
+        tree, inputs = CodeTree.of(counts, trees), window * embedding_size
         random = np.random.default_rng(seed)
         embedding = random.normal(0, 0.3, (len(counts), embedding_size))
+        in_trees = np.bincount(tree.roots, counts + 0.5)
+        biases = {"root": np.log(in_trees / in_trees.mean()), "node": tree.log_odds}
         weights = {
             "embedding": np.pad(embedding, ((0, context_only), (0, 0))),
             "hidden": random.normal(0, inputs**-0.5, (inputs, hidden_size)),
-            "node": np.pad(tree.log_odds[:, None], ((0, 0), (0, hidden_size - 1))),
+            **{name: np.outer(bias, np.eye(hidden_size)[0]) for name, bias in biases.items()},
         }
         return cls(tree, weights)
 
     def log_probabilities(self, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """log P(token | window) for each row."""
-        firsts, rows, nodes, turns = self.tree.paths(tokens)
-        hidden = self._hidden(windows)[1].take(rows, axis=0)
-        against = _odds_against(hidden, self.weights["node"].take(nodes, axis=0), turns)
-        return -np.add.reduceat(np.log(1 + against), firsts)
+        order, counts, nodes, turns = self.tree.paths(tokens)
+        hidden = self._hidden(windows.take(order, axis=0))[1]
+        at_steps = np.concatenate([hidden[:count] for count in counts])
+        against = _odds_against(at_steps, self.weights["node"].take(nodes, axis=0), turns)
+        odds, chosen = self._root_odds(hidden, tokens.take(order))
+        scores = np.log(odds.take(chosen)) - np.log(odds.sum(axis=0))
+        _add_steps(scores, counts, -np.log(1 + against))
+        scores[order] = scores.copy()
+        return scores
 
     def learn(self, windows: np.ndarray, tokens: np.ndarray, rate: float) -> None:
         """Take one step on a batch, by Adagrad with one step size per row of weights."""
         for name, (rows, gradient) in self.gradients(windows, tokens).items():
-            self._squares[name][rows] += (gradient * gradient).mean(axis=1)
-            self.weights[name][rows] -= gradient * (rate / np.sqrt(self._squares[name][rows, None]))
+            squares = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            squares += self.squares[name].take(rows)
+            gradient *= (rate / np.sqrt(squares))[:, None]
+            self.squares[name][rows] = squares
+            moved = self.weights[name].take(rows, axis=0) - gradient
+            whole_row = f"V{moved.shape[1] * moved.itemsize}"
+            self.weights[name].view(whole_row).put(rows, moved.view(whole_row))
 
     def gradients(self, windows: np.ndarray, tokens: np.ndarray) -> dict[str, tuple]:
         """By weight, the rows that a batch uses and their gradient of its summed loss."""
-        firsts, rows, nodes, turns = self.tree.paths(tokens)
+        order, counts, nodes, turns = self.tree.paths(tokens)
+        windows = windows.take(order, axis=0)
         inputs, hidden = self._hidden(windows)
-        at_steps, node_weights = hidden.take(rows, axis=0), self.weights["node"].take(nodes, axis=0)
+        root_errors, chosen = self._root_odds(hidden, tokens.take(order))
+        root_errors *= 1 / root_errors.sum(axis=0)
+        root_errors.ravel()[chosen] -= 1
+
+        at_steps = np.concatenate([hidden[:count] for count in counts])
+        node_weights = self.weights["node"].take(nodes, axis=0)
         against = _odds_against(at_steps, node_weights, turns)
-        errors = (-turns * against / (1 + against))[:, None]
+        errors = (-turns * against / (1 + against)).repeat(hidden.shape[1]).reshape(at_steps.shape)
 
-        hidden_errors = _sum_by(rows, errors * node_weights)[1] * (hidden > 0)
+        hidden_errors = root_errors.T @ self.weights["root"]
+        _add_steps(hidden_errors, counts, errors * node_weights)
+        hidden_errors *= hidden > 0
         hidden_errors[:, 0] = 0
         input_errors = (hidden_errors @ self.weights["hidden"].T).reshape(windows.size, -1)
         return {
             "embedding": _sum_by(windows.ravel(), input_errors),
             "hidden": (np.arange(inputs.shape[1]), inputs.T @ hidden_errors),
+            "root": (np.arange(len(root_errors)), root_errors @ hidden),
             "node": _sum_by(nodes, errors * at_steps),
         }
 
+    def _root_odds(self, hidden: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row per tree and one column per example, and the flat position of each token's."""
+        logits = self.weights["root"] @ hidden.T
+        odds = np.exp(logits.clip(-3 * _LARGEST_LOGIT, 3 * _LARGEST_LOGIT, out=logits), out=logits)
+        return odds, self.tree.roots.take(tokens) * len(tokens) + np.arange(len(tokens))
+
     def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
         hidden = np.maximum(inputs @ self.weights["hidden"], 0)
@@ -124,13 +177,26 @@ def _odds_against(hidden: np.ndarray, node_weights: np.ndarray, turns: np.ndarra
     return np.exp(np.minimum(-turns * np.einsum("ij,ij->i", hidden, node_weights), _LARGEST_LOGIT))
 
 
+def _add_steps(totals: np.ndarray, counts: list[int], values: np.ndarray) -> None:
+    """Add the values of steps, in the order of `CodeTree.paths`, to the totals of their tokens."""
+    for count, end in zip(counts, accumulate(counts)):
+        totals[:count] += values[end - count : end]
+
+
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, which are small integers, and the sum of the rows of values for each."""
-    present = np.zeros(keys.max() + 1, bool)
-    present[keys] = True
-    distinct, slots = np.flatnonzero(present), np.empty(len(present), np.intp)
-    slots[distinct] = np.arange(len(distinct))
-    sums = np.zeros((len(distinct), values.shape[1]), values.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(keys), axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
+    """The distinct keys, which are small integers, and the sum of the rows of values for each.
+
+    Most keys are rare, so one row of each is copied and only the others are scattered onto it.
+    """
+    positions, slots = np.arange(len(keys)), np.empty(keys.max(initial=0) + 1, np.int32)
+    slots.put(keys, positions)
+    is_last = slots.take(keys) == positions
+    lasts, others = np.flatnonzero(is_last), np.flatnonzero(~is_last)
+    distinct, sums = keys.take(lasts), values.take(lasts, axis=0)
+    slots.put(distinct, positions[: len(lasts)])
+    # Read as complex numbers, the rows take half as many additions.
+    kind = values.dtype if values.shape[1] % 2 else f"c{2 * values.itemsize}"
+    totals, added = sums.view(kind), values.take(others, axis=0).view(kind)
+    cells = np.arange(totals.size).reshape(totals.shape).take(slots.take(keys.take(others)), axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), added.ravel())
     return distinct, sums

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerwatch.llm.lm_scoring import pseudo_likelihoods, tokenize, train_masked_model
+from ledgerwatch.llm import averaging, queries
+from ledgerwatch.llm.lm_scoring import (
+    MAX_PERPLEXITY,
+    pseudo_likelihoods,
+    tokenize,
+    train_masked_model,
+)
 from ledgerwatch.llm.window_network import WindowNetwork
+from tests.builders import read_records
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import LONG_WORDS, texts
+from tests.llm.corpus import LONG_WORDS, prose, texts
 
 
 def sentences(rng: random.Random, count: int) -> str:
@@ -30,7 +39,7 @@ def model(spark):
 @pytest.fixture
 def network():
     random = np.random.default_rng(2)
-    network = WindowNetwork.initial(random.integers(0, 50, 23), 4, 3, 6, seed=0)
+    network = WindowNetwork.initial(random.integers(0, 50, 23), 4, 3, 6, seed=0, trees=9)
     network.weights = {name: random.normal(size=w.shape) / 2 for name, w in network.weights.items()}
     return network
 
@@ -110,6 +119,70 @@ def test_every_position_is_a_training_target(spark):
     assert above.any(axis=1).sum() == 200
 
 
+def test_unspaced_scripts_are_split_into_characters_and_no_score_is_infinite(spark, model):
+    tokens = tokenize(pa.array(["ab漢字cd 𠀀か—ไท 한글"]))[0].to_pylist()
+    assert [*map(bytes.decode, tokens)] == ["ab", "漢", "字", "cd", "𠀀", "か", "—", "ไ", "ท", "한글"]
+    scored = pseudo_likelihoods(texts(spark, ["q" * 300, "漢" * 104]), model)
+    long_word, chinese = sorted(scored.collect())
+    assert (long_word.perplexity, chinese.n_tokens) == (MAX_PERPLEXITY, 104)
+    assert chinese.perplexity < MAX_PERPLEXITY and np.isfinite(long_word.log_likelihood)
+
+
+def test_many_shards_learn_and_the_partitioning_plays_no_role(spark, monkeypatch):
+    monkeypatch.setattr(averaging, "FAN_IN", 2)
+    rng = random.Random(6)
+    corpus = texts(spark, [sentences(rng, 300) for _ in range(600)])
+    one, many = (train_masked_model(corpus.repartition(n), shard_tokens=50_000) for n in (1, 16))
+    for name, weights in one.network.weights.items():
+        assert np.array_equal(weights, many.network.weights[name])
+    counts, scores = many.score(pa.array([sentences(rng, 100)]))
+    assert np.exp(-scores / counts) < 1.5
+
+
+def test_without_a_vocabulary_size_the_network_predicts_every_word(spark):
+    words = [*prose(random.Random(7), 300).split(), "long" * 50]
+    model = train_masked_model(texts(spark, [" ".join(words)]), vocabulary_size=None)
+    assert {*map(bytes.decode, model.vocabulary.to_pylist())} == set(words)
+    assert model.tail.count() == 0
+
+
+def test_the_query_equals_a_loop_over_tokens(spark, sample_dir):
+    folder = sample_dir.replace("sf0.01", "sf0.001")
+    model = train_masked_model(queries.read_corpus_table(spark, folder, "documents"))
+    weights, tree = model.network.weights, model.network.tree
+    marks = rb"!-/:-@\[-`{-~"
+    documents = {
+        row["doc_id"]: re.findall(rb"[%s]|[^\s%s]+" % (marks, marks), row["text"].lower().encode())
+        for row in read_records(folder, "documents")
+    }
+    known = {word: 257 + n for n, word in enumerate(model.vocabulary.to_pylist())}
+    tail = Counter(word for words in documents.values() for word in words if word not in known)
+    occurrences = Counter(word[0] for word in tail.elements())
+    distinct = Counter(word[0] for word in tail)
+
+    def chance(word: bytes, window: list[int]) -> float:
+        hidden = np.maximum(weights["embedding"][window].ravel() @ weights["hidden"], 0)
+        hidden[0], token = 1, known.get(word, word[0])
+        odds = np.exp(weights["root"] @ hidden.astype(float))
+        result = odds[tree.roots[token]] / odds.sum()
+        for step in range(*tree.offsets[token : token + 2]):
+            result /= 1 + np.exp(-tree.turns[step] * weights["node"][tree.nodes[step]] @ hidden)
+        if word in known:
+            return result
+        spelt = np.exp(sum(model.classes.spelling[a * 256 + b] for a, b in pairwise(word + b" ")))
+        novel = distinct[word[0]] + 1
+        return result * (tail[word] + novel * spelt) / (occurrences[word[0]] + novel)
+
+    scored = queries.fluency_scores(spark, folder).collect()
+    assert tail and len(scored) == len(documents)
+    for key, n_tokens, log_likelihood, _ in scored:
+        words = pa.array(documents[key], pa.binary())
+        ids = [256, 256, *model.context_ids(words, model.token_ids(words)), 256, 256]
+        windows = ([*ids[at : at + 2], *ids[at + 3 : at + 5]] for at in range(len(words)))
+        expected = np.log([*map(chance, documents[key], windows)]).sum()
+        assert (n_tokens, log_likelihood) == (len(words), pytest.approx(expected, rel=1e-5))
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = rows_of(pseudo_likelihoods(odd_docs, train_masked_model(odd_docs)))
     assert_same_rows([row for row in rows if not row[1]], [(key, 0, 0, None) for key in (1, 2, 3)])
