@@ -18,12 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.license_templates import TERMS, Template, standard_templates
+from ledgerwatch.llm.license_templates import RESERVED, TERMS, Template, standard_templates
 from ledgerwatch.llm.tasks import broadcast_model, map_column, whole_text
 
-_WORD = re.compile(r"[^\W_]+")
+# A version number, with the "v" or "version" before it, is one word.
+_VERSION = r"(?:v(?:ersion|\.)?\s*+)?\d++(?:\.\d++){0,3}+(?![^\W_])"
+_WORD = re.compile(rf"{_VERSION}|[al]?gpl(?=v\d)|[^\W_]+", re.I)
+_VERSION_DRESSING = re.compile(r"(?<=\0)v(?:ersion|\.)?\s*+(?=[\d.]++\0)|\.0(?=\0)")
 # Spellings that differ between copies of one licence.
-_VARIANTS = {"licenc": "licens", "https": "http", "authoris": "authoriz", "organis": "organiz"}
+_VARIANTS = {
+    "authoris": "authoriz",
+    "https": "http",
+    "licenc": "licens",
+    "noderivs": "noderivatives",
+    "organis": "organiz",
+}
+_COPYRIGHT_LINE_REACH = 40
 _MATCHES = "matches array<struct<license string, terms string, dice double, start long, end long>>"
 
 
@@ -42,6 +52,9 @@ def scan_licenses(
     first, with offsets in code points. Of overlapping matches, the one that explains more of the
     text stays; ties go to the licence first by name. Nothing is shuffled.
 
+    A notice that names no known version gives the family alone, such as `GPL`. "All rights
+    reserved" within 40 words of a licence is part of its copyright line, and no match of its own.
+
     Without a match, as in null and empty texts, `matches` is empty and the other three are null.
     Long texts are scanned whole. Rows are independent, so repeated rows repeat, ids may be null,
     and no rows give no rows. Other columns are ignored.
@@ -65,11 +78,11 @@ def scan_licenses(
 
 
 def normalised_words(text: str) -> list[str]:
-    """The runs of letters and digits, in lower case and one spelling."""
-    joined = " ".join(_WORD.findall(text)).lower()
+    """The runs of letters and digits, in lower case and one spelling. `v3.0` becomes `3`."""
+    joined = _VERSION_DRESSING.sub("", "\0".join(["", *_WORD.findall(text), ""]).lower())
     for variant, spelling in _VARIANTS.items():
         joined = joined.replace(variant, spelling)
-    return joined.split()
+    return joined.split("\0")[1:-1]
 
 
 class _Passage(NamedTuple):
@@ -109,27 +122,35 @@ class _Scanner:
             passages = self._passages(bigrams, previous, wanted, template)
             found += _disjoint(sorted(passages, key=lambda each: -each.dice), len(bigrams))
         found.sort(key=lambda each: (-each.dice * each.shared, each.template.license, each.first))
+        found = _without_copyright_lines(list(_disjoint(found, len(bigrams))))
         spans = [word.span() for word in _WORD.finditer(text)]
         return [
             (template.license, template.terms, dice, spans[first][0], spans[last + 1][1])
-            for dice, _, first, last, template in _disjoint(found, len(bigrams))
+            for dice, _, first, last, template in found
         ]
 
     def _passages(
         self, bigrams: Sequence[tuple], previous: np.ndarray, wanted: frozenset, template: Template
     ) -> Iterator[_Passage]:
-        """For each bigram of the template in the text, the best passage that starts with it.
+        """For each run of the template's bigrams in the text, the best passage that starts with it.
 
-        A passage may be twice as long as the size bound allows its set to be, for repeated bigrams.
+        Starting later in a run never scores higher. A passage may be twice as long as the size
+        bound allows its set to be, for repeated bigrams.
         """
         hits = np.fromiter(map(wanted.__contains__, bigrams), bool, len(bigrams))
         longest = 2 * int(len(wanted) / self._size_ratio)
         starts = np.flatnonzero(hits)
         in_reach = np.searchsorted(starts, starts + longest) - np.arange(len(starts))
-        for first in starts[in_reach >= len(wanted) * self._size_ratio].tolist():
+        begins_run = np.diff(starts, prepend=-2) > 1
+        essential = [
+            np.array([at for at, bigram in enumerate(bigrams) if word in bigram] + [len(bigrams)])
+            for word in normalised_words(template.essential)
+        ]
+        for first in starts[begins_run & (in_reach >= len(wanted) * self._size_ratio)].tolist():
             new = previous[first : first + longest] < first
             shared = np.cumsum(new & hits[first : first + longest])
             dice = 2 * shared / (np.cumsum(new) + len(wanted))
+            dice[: max((at[at.searchsorted(first)] - first for at in essential), default=0)] = 0
             best = int(dice.argmax())
             if dice[best] >= self._min_dice:
                 yield _Passage(float(dice[best]), int(shared[best]), first, first + best, template)
@@ -144,6 +165,14 @@ def _disjoint(passages: Iterable[_Passage], length: int) -> Iterator[_Passage]:
             yield passage
 
 
+def _without_copyright_lines(passages: Sequence[_Passage]) -> list[_Passage]:
+    reach, near_grant = _COPYRIGHT_LINE_REACH, set()
+    for passage in passages:
+        if passage.template.terms != RESERVED:
+            near_grant.update(range(passage.first - reach, passage.last + reach))
+    return [p for p in passages if p.template.terms != RESERVED or p.first not in near_grant]
+
+
 def _previous_occurrences(bigrams: Sequence[tuple]) -> np.ndarray:
     latest, previous = {}, []
     for position, bigram in enumerate(bigrams):

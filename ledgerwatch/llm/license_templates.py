@@ -1,61 +1,94 @@
-"""The licences that are recognised by default: their standard texts, and one-line notices."""
+"""The licences that are recognised by default: full texts, file headers and one-line notices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from importlib import resources
+from itertools import product
 from typing import NamedTuple
 
+RESERVED = "reserved"
 # Kinds of terms, from the most restrictive to the least.
-TERMS = ("reserved", "noncommercial", "no_derivatives", "copyleft", "permissive", "public_domain")
-
-# By SPDX identifier: the kind of terms, then the names by which notices call the licence.
-_LICENSES = {
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
-    "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
-    "CC0-1.0": ("public_domain", "CC0 1.0"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GPLv3"),
-    "ISC": ("permissive", "the ISC License"),
-    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "MIT": ("permissive", "the MIT License"),
-    "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
-    "Unlicense": ("public_domain", "the Unlicense"),
+TERMS = (RESERVED, "noncommercial", "no_derivatives", "copyleft", "permissive", "public_domain")
+
+# By the stem of its SPDX identifiers, a family's kind of terms, versions and names in notices.
+_FAMILIES = {
+    "AGPL": ("copyleft", "3.0", "the GNU Affero General Public License {}", "the AGPL {}"),
+    "Apache": ("permissive", "1.0 1.1 2.0", "the Apache License {}", "the Apache {} License"),
+    "BSD": ("permissive", "", "the BSD License"),
+    "BSD-2-Clause": ("permissive", "", "the BSD 2-Clause License"),
+    "BSD-3-Clause": ("permissive", "", "the BSD 3-Clause License"),
+    "CC0": ("public_domain", "1.0", "CC0 {}"),
+    "EPL": ("copyleft", "1.0 2.0", "the Eclipse Public License {}"),
+    "GFDL": ("copyleft", "1.1 1.2 1.3", "the GNU Free Documentation License {}"),
+    "GPL": ("copyleft", "1.0 2.0 3.0", "the GNU General Public License {}", "the GPL {}"),
+    "ISC": ("permissive", "", "the ISC License"),
+    "LGPL": ("copyleft", "2.0 2.1 3.0", "the GNU Lesser General Public License {}", "the LGPL {}"),
+    "MIT": ("permissive", "", "the MIT License"),
+    "MPL": ("copyleft", "1.0 1.1 2.0", "the Mozilla Public License {}"),
+    "Unlicense": ("public_domain", "", "the Unlicense"),
 }
-# The Creative Commons 4.0 family, by short code: the kind of terms and the full name.
+# The Creative Commons families, by short code: the kind of terms and the full names.
 _CREATIVE_COMMONS = {
     "BY": ("permissive", "Attribution"),
     "BY-SA": ("copyleft", "Attribution-ShareAlike"),
     "BY-ND": ("no_derivatives", "Attribution-NoDerivatives"),
-    "BY-NC": ("noncommercial", "Attribution-NonCommercial"),
+    "BY-NC": ("noncommercial", "Attribution-NonCommercial", "NonCommercial"),
     "BY-NC-SA": ("noncommercial", "Attribution-NonCommercial-ShareAlike"),
     "BY-NC-ND": ("noncommercial", "Attribution-NonCommercial-NoDerivatives"),
 }
+_CREATIVE_COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under")
+_OPTIONAL_WORDS = {"a", "the", "GNU", "License"}
 
 
 class Template(NamedTuple):
-    """One wording of a licence. `terms` is one of `TERMS`."""
+    """One wording of a licence. `terms` is one of `TERMS`.
+
+    However similar a passage is, it matches only if it has all the words of `essential`.
+    """
 
     license: str
     terms: str
     text: str
+    essential: str = ""
 
 
 def standard_templates() -> list[Template]:
-    """Every opening with every name of a licence, its SPDX tag, and its text in `licenses/`."""
-    licenses = dict(_LICENSES)
-    for code, (terms, name) in _CREATIVE_COMMONS.items():
-        full_name = f"a Creative Commons {name} 4.0 International License"
-        licenses[f"CC-{code}-4.0"] = (terms, f"CC {code} 4.0", full_name)
-
-    templates = [Template("All-Rights-Reserved", "reserved", "All rights reserved")]
-    for key, (terms, *names) in licenses.items():
-        wordings = [f"{opening} {name}" for opening in _OPENINGS for name in names]
-        wordings.append(f"SPDX-License-Identifier: {key}")
-        if (stored := resources.files(__package__) / "licenses" / f"{key}.txt").is_file():
-            wordings.append(stored.read_text(encoding="utf-8"))
-        templates.extend(Template(key, terms, wording) for wording in wordings)
+    """The wordings of every version of every family, and of each family without a version."""
+    families = dict(_FAMILIES)
+    for code, (terms, *names) in _CREATIVE_COMMONS.items():
+        full = map(" ".join, product(("a", "the"), ["Creative Commons"], names, ["{}"]))
+        families[f"CC-{code}"] = (terms, _CREATIVE_COMMONS_VERSIONS, f"CC {code} {{}}", *full)
+
+    templates = [Template("All-Rights-Reserved", RESERVED, "All rights reserved")]
+    for family, (terms, versions, *names) in families.items():
+        for version in ("", *versions.split()):
+            key = f"{family}-{version}".rstrip("-")
+            wordings = *_notices(key, version, names), *_stored_texts(family, key, version)
+            templates.extend(Template(key, terms, *wording) for wording in dict.fromkeys(wordings))
     return templates
+
+
+def _notices(key: str, version: str, names: list[str]) -> Iterator[tuple[str, str]]:
+    yield f"SPDX-License-Identifier: {key}", key
+    for words in (name.format(version).split() for name in names):
+        essential = " ".join(word for word in words if word not in _OPTIONAL_WORDS)
+        yield from ((" ".join([opening, *words]), essential) for opening in _OPENINGS)
+        # A name that is spelt out with its version needs no opening.
+        if version and len(words) > 3:
+            yield " ".join(words[1:]), essential
+
+
+def _stored_texts(family: str, key: str, version: str) -> Iterator[tuple[str, str]]:
+    """The folder `licenses` has a licence's short text or file header, and its full terms."""
+    folder = resources.files(__package__) / "licenses"
+    header, terms = folder / f"{key}.txt", folder / f"{key}.terms.txt"
+    if terms.is_file():
+        yield terms.read_text(encoding="utf-8"), ""
+    if header.is_file():
+        yield header.read_text(encoding="utf-8"), version
+    elif family.endswith("GPL"):
+        # The GNU headers differ in little but the version.
+        latest = (folder / f"{family}-3.0.txt").read_text(encoding="utf-8")
+        yield latest.replace("3", version), version

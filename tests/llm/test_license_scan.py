@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from ledgerwatch.llm import queries
-from ledgerwatch.llm.license_scan import scan_licenses
+from ledgerwatch.llm.license_scan import normalised_words, scan_licenses
 from ledgerwatch.llm.license_templates import Template, standard_templates
 from tests.builders import read_records
 from tests.compare import assert_same_rows, rows_of
@@ -31,7 +31,8 @@ def test_altered_texts_offsets_and_the_strictest_terms(spark):
     commented = edited(random.Random(2), mit, 5).replace("\n", "\n * ")
     notice = "Released under the MIT Licence"
     late = f"😀 İ {LONG_TEXT} ({notice})"
-    docs = [f"All rights reserved.\n{commented}", late, "Licensed under the Imaginary License"]
+    reserved = f"All rights reserved.\n{prose(random.Random(2), 60)}\n{commented}"
+    docs = [reserved, late, "Licensed under the Imaginary License"]
     altered, found_late, unknown = scan_licenses(texts(spark, docs)).orderBy("doc_id").collect()
 
     assert (altered.license, altered.terms, len(altered.matches)) == ("MIT", "reserved", 2)
@@ -40,6 +41,56 @@ def test_altered_texts_offsets_and_the_strictest_terms(spark):
     assert unknown.license is None
 
 
+def test_versions_must_match_and_copyright_lines_override_no_grant(spark):
+    def text_of(key: str, rank: int = -1) -> str:
+        return sorted((each.text for each in TEMPLATES if each.license == key), key=len)[rank]
+
+    gpl, bsd = "Licensed under the GNU General Public License", text_of("BSD-3-Clause")
+    commons = "Licensed under a Creative Commons Attribution"
+    cases = {
+        f"{gpl} v3.0": ("GPL-3.0", "copyleft"),
+        f"{gpl}, version 1": ("GPL-1.0", "copyleft"),
+        f"{gpl}, version 7": ("GPL", "copyleft"),
+        f"{gpl}. Enjoy!": ("GPL", "copyleft"),
+        "released under the LGPLv2.1": ("LGPL-2.1", "copyleft"),
+        "Licensed under the Mozilla Public License, version 1.1": ("MPL-1.1", "copyleft"),
+        f"{commons}-NonCommercial 3.0 Unported License": ("CC-BY-NC-3.0", "noncommercial"),
+        f"{commons}-NoDerivs 2.5 License": ("CC-BY-ND-2.5", "no_derivatives"),
+        text_of("GPL-2.0", -2).replace("version 2", "version 9"): ("GPL", "copyleft"),
+        f"(c) Nobody. All rights reserved.\n{bsd}": ("BSD-3-Clause", "permissive"),
+        edited(random.Random(4), text_of("LGPL-3.0"), 20): ("LGPL-3.0", "copyleft"),
+        text_of("CC0-1.0").partition("Statement of Purpose")[2]: ("CC0-1.0", "public_domain"),
+        text_of("Apache-2.0") + text_of("Apache-2.0", -2): ("Apache-2.0", "permissive"),
+    }
+    found = scan_licenses(texts(spark, list(cases))).select("doc_id", "license", "terms")
+    assert_same_rows(found, [(key, *expected) for key, expected in enumerate(cases.values())])
+
+
+def test_the_query_equals_trying_every_template_on_every_short_passage(spark, sample_dir):
+    wordings = [
+        (each.license, set(pairwise(normalised_words(each.text))), normalised_words(each.essential))
+        for each in TEMPLATES
+    ]
+    folder = sample_dir.replace("sf0.01", "sf0.001")
+    expected = []
+    for row in read_records(folder, "documents"):
+        words, found = normalised_words(row["text"]), [(0, None, None)]
+        bigrams = set(pairwise(words))
+        # Dice is at most twice the share of a template that the whole document holds.
+        possible = (each for each in wordings if len(each[1] & bigrams) > 0.4 * len(each[1]))
+        for key, wanted, essential in possible:
+            starts = (at for at, bigram in enumerate(pairwise(words)) if bigram in wanted)
+            for passage in (words[at : at + n] for at in starts for n in range(2, 3 * len(wanted))):
+                own = set(pairwise(passage))
+                dice = 2 * len(own & wanted) / (len(own) + len(wanted))
+                if dice >= 0.85 and set(essential) <= set(passage):
+                    found.append((-dice * len(own & wanted), key, dice))
+        expected.append((row["doc_id"], *min(found)[1:]))
+    result = queries.document_licenses(spark, folder).select("doc_id", "license", "dice")
+    assert any(row[1] for row in expected)
+    assert_same_rows(result, expected)
+
+
 def test_pruning_loses_no_passage(spark):
     rng = random.Random(3)
     words = prose(rng, 14).split()
