@@ -2,44 +2,53 @@
 
 Spans that `pii_patterns` finds are certain. For other candidates nobody has labels, so the labelers
 in `pii_labelers` vote. Expectation-maximisation estimates from their agreement how reliable each
-is, and the resulting soft labels train a logistic span classifier, which has the last word.
+is and how many candidates are personal. The resulting soft labels train a logistic span classifier,
+which has the last word. It sees each example once with its votes and once without, and so learns to
+recognise, by shape and context, spans on which every labeler abstains.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerwatch.llm.pii_labelers import KINDS, LABELERS, TRAIT_LEVELS, TRAITS, candidates
+from ledgerwatch.llm.pii_labelers import FEATURE_SLOTS, KINDS, LABELERS, Candidate, candidates
 from ledgerwatch.llm.pii_patterns import base_spans
-from ledgerwatch.llm.tasks import map_batches, map_column, slices, whole_text
+from ledgerwatch.llm.tasks import broadcast_model, map_batches, map_column, slices, whole_text
+from ledgerwatch.sources.staging import release, stage
+
+EXAMPLES_PER_KIND = 20_000
 
-_DESCRIPTION = ("kind", *LABELERS, *TRAITS)
-_VOTES = slice(1, 1 + len(LABELERS))
-_FEATURES = 1 + 2 * len(LABELERS) + len(TRAITS) * TRAIT_LEVELS
 _RETURNS = "spans array<struct<kind string, start long, end long, score double>>, redacted string"
 
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20
-_RELIABILITY_RANGE = (0.6, 0.995)
+_RELIABILITY_RANGE, _SHARE_RANGE = (0.6, 0.995), (0.25, 0.75)
 _CHANCE_WITHOUT_VOTES = 0.05
+# Silence is weak evidence, since the labelers miss much, so such examples count for little.
+_WEIGHT_WITHOUT_VOTES = 0.1
 _STEPS = 100
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """For each kind of candidate: every labeler's reliability, and the classifier's weights."""
+    """For each kind of candidate: every labeler's reliability, and the classifier's weights.
+
+    The weights are those of the feature slots, then three for each labeler: against, silent, for.
+    """
 
     reliabilities: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, descriptions: np.ndarray) -> np.ndarray:
-        """The chance that each described candidate is personal data."""
-        return _sigmoid((_features(descriptions) * self.weights[descriptions[:, 0]]).sum(axis=1))
+    def probabilities(self, found: Sequence[Candidate]) -> np.ndarray:
+        """The chance that each candidate is personal data."""
+        *_, kinds, votes, features = map(np.array, zip(*found))
+        slots, offsets = _inputs(votes, features)
+        return _sigmoid(offsets + self.weights[kinds[:, None], slots].sum(axis=1))
 
     def spans(self, text: str, min_score: float) -> list[tuple[str, int, int, float]]:
         """The certain spans, then the likely candidates that earlier spans do not cover."""
@@ -48,31 +57,43 @@ class SpanModel:
             taken = np.zeros(len(text), bool)
             for _, start, end, _ in spans:
                 taken[start:end] = True
-            scores = self.probabilities(np.array([each.description for each in found]))
-            for (start, end, description), score in zip(found, scores.tolist()):
+            for (start, end, kind, *_), score in zip(found, self.probabilities(found).tolist()):
                 if score > min_score and not taken[start:end].all():
                     taken[start:end] = True
-                    spans.append((KINDS[description[0]].name, start, end, score))
+                    spans.append((KINDS[kind].name, start, end, score))
         return spans
 
 
-def train_span_model(docs: DataFrame, *, text_col: str = "text") -> SpanModel:
-    """Learn from every candidate in the corpus.
+def train_span_model(
+    docs: DataFrame, *, examples_per_kind: int = EXAMPLES_PER_KIND, text_col: str = "text"
+) -> SpanModel:
+    """Estimate reliabilities from the votes on every candidate, then train the classifier.
 
-    Spark counts the candidates by kind, votes and traits. These can combine in fewer than
-    42,000 ways, whatever the size of the corpus, and both models are fitted to the counts.
+    Spark counts the candidates by kind and votes, which can combine in a few thousand ways. For
+    each kind, the classifier learns from a sample of at most about `examples_per_kind` distinct
+    candidates with a vote, and as many without.
     """
-    schema = ", ".join(f"{name} long" for name in (*_DESCRIPTION, "n"))
-    partial = map_batches(docs.select(whole_text(text_col)), _count_candidates, schema)
-    counted = partial.groupBy(*_DESCRIPTION).sum("n").collect()
-    table = np.array(sorted(counted), np.int64).reshape(-1, len(_DESCRIPTION) + 1)
+    schema = "kind int, votes array<tinyint>, features array<smallint>"
+    found = stage(map_batches(docs.select(whole_text(text_col)), _describe_candidates, schema))
+    patterns = sorted(found.groupBy("kind", "votes").count().collect())
+    sizes = np.ones((len(KINDS), 2))
+    for kind, votes, count in patterns:
+        sizes[kind, int(any(votes))] += count
+    rates = np.minimum(examples_per_kind / sizes, 1)
+    rate = F.lit(rates.ravel().tolist())[F.expr("2 * kind + int(exists(votes, vote -> vote != 0))")]
+    sample = found.where(F.pmod(F.xxhash64("votes", "features"), 2**40) / 2**40 < rate)
+    examples = sorted(sample.groupBy(*found.columns).count().collect())
+    release(found)
+
     reliabilities, weights = [], []
     for kind in range(len(KINDS)):
-        rows = table[table[:, 0] == kind]
-        reliability, labels = estimate_reliabilities(rows[:, _VOTES], rows[:, -1])
+        counted = [(*votes, n) for number, votes, n in patterns if number == kind]
+        counted = np.array(counted, np.int64).reshape(-1, len(LABELERS) + 1)
+        reliability, share = estimate_reliabilities(counted[:, :-1], counted[:, -1])
+        own = [example[1:] for example in examples if example[0] == kind]
         reliabilities.append(reliability)
-        weights.append(_train_classifier(rows[:, :-1], labels, rows[:, -1], reliability))
-    return SpanModel(np.array(reliabilities), np.array(weights))
+        weights.append(_train_classifier(own, rates[kind, 1] / rates[kind, 0], reliability, share))
+    return SpanModel(np.array(reliabilities), np.array(weights, np.float32))
 
 
 def find_personal_data(
@@ -92,63 +113,85 @@ def find_personal_data(
     whole. Rows are independent, so repeated rows repeat, ids may be null, and no rows give no rows.
     Other columns are ignored.
     """
+    shared = broadcast_model(docs.sparkSession, model)
 
     def find(texts: pa.Array) -> tuple[list, list]:
         plain = texts.to_pylist()
-        spans = [model.spans(text, min_score) for text in plain]
+        spans = [shared.value.spans(text, min_score) for text in plain]
         return spans, list(map(_redact, plain, spans))
 
     return map_column(docs, [id_col], whole_text(text_col), find, _RETURNS)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each labeler is right when it votes, and the chance that each row is positive.
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often each labeler is right when it votes, and the share of positives among voted rows.
 
     `counts` says how often each row of votes occurs. Labelers are taken to err independently and
-    to beat chance, and a row on which all abstain is probably negative.
+    to beat chance. The share is kept moderate, so that a corpus of junk cannot outvote a labeler.
     """
-    reliability = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+    reliability, share = np.full(votes.shape[1], _PRIOR_RELIABILITY), 0.5
+    counts = counts * votes.any(axis=1)
+    # A lone vote agrees with nothing but itself, and so says nothing about its labeler.
+    compared = counts * (np.count_nonzero(votes, axis=1) > 1)
     for _ in range(_STEPS):
-        positive = _sigmoid(votes @ _logit(reliability))
-        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        cast = counts @ (votes != 0)
+        positive = soft_labels(votes, reliability, share)
+        right = (compared * positive) @ (votes > 0) + (compared * (1 - positive)) @ (votes < 0)
+        cast = compared @ (votes != 0)
         estimate = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         reliability = estimate.clip(*_RELIABILITY_RANGE)
-    positive = _sigmoid(votes @ _logit(reliability))
-    return reliability, np.where(votes.any(axis=1), positive, _CHANCE_WITHOUT_VOTES)
+        share = (counts @ positive + _PRIOR_VOTES / 2) / (counts.sum() + _PRIOR_VOTES)
+        share = np.clip(share, *_SHARE_RANGE)
+    return reliability, share
+
+
+def soft_labels(votes: np.ndarray, reliability: np.ndarray, share: float) -> np.ndarray:
+    """The chance that each row of votes is positive. One on which all abstain probably is not."""
+    positive = _sigmoid(_logit(share) + votes @ _logit(reliability))
+    return np.where(votes.any(axis=1), positive, _CHANCE_WITHOUT_VOTES)
 
 
 def _train_classifier(
-    descriptions: np.ndarray, labels: np.ndarray, counts: np.ndarray, reliability: np.ndarray
+    examples: Sequence[tuple], silent_scale: float, reliability: np.ndarray, share: float
 ) -> np.ndarray:
-    """Logistic regression on soft labels, by Newton's method with a fixed bound on the curvature.
+    """Logistic regression on soft labels, by accelerated descent under a bound on the curvature.
 
     The weights are shrunk towards the weighted vote, which so decides where examples are few.
+    `silent_scale` makes up for examples without a vote being sampled at another rate.
     """
-    features = _features(descriptions)
-    prior = np.zeros(_FEATURES)
-    by_vote = [_logit(_CHANCE_WITHOUT_VOTES), *_logit(reliability), *-_logit(reliability)]
-    prior[: len(by_vote)] = by_vote
-    inverse = np.linalg.inv(features.T @ (features * counts[:, None]) / 4 + np.eye(_FEATURES))
-    weights = prior
-    for _ in range(_STEPS):
-        gradient = features.T @ (counts * (_sigmoid(features @ weights) - labels)) + weights - prior
-        weights = weights - inverse @ gradient
+    prior = np.append(np.zeros(FEATURE_SLOTS), np.outer(_logit(reliability), [-1, 0, 1]))
+    if not examples:
+        return prior
+    votes, features, counts = map(np.array, zip(*examples))
+    labels, voted = soft_labels(votes, reliability, share), votes.any(axis=1)
+    counts = counts * np.where(voted, 1, _WEIGHT_WITHOUT_VOTES * silent_scale)
+    twice = np.append(np.arange(len(votes)), np.flatnonzero(voted))
+    slots, offsets = _inputs(np.vstack([votes, 0 * votes[voted]]), features[twice])
+    labels, counts = labels[twice], counts[twice]
+
+    def by_slot(values: np.ndarray) -> np.ndarray:
+        return np.bincount(slots.ravel(), values.repeat(slots.shape[1]), len(prior))
+
+    step = 1 / (by_slot(counts) * slots.shape[1] / 4 + 1)
+    step[FEATURE_SLOTS + 1 :: 3] = 0
+    weights = ahead = prior
+    for number in range(_STEPS):
+        errors = counts * (_sigmoid(offsets + ahead[slots].sum(axis=1)) - labels)
+        earlier, weights = weights, ahead - step * (by_slot(errors) + ahead - prior)
+        ahead = weights + number / (number + 3) * (weights - earlier)
     return weights
 
 
-def _features(descriptions: np.ndarray) -> np.ndarray:
-    votes, traits = descriptions[:, _VOTES], descriptions[:, _VOTES.stop :]
-    levels = [traits == level for level in range(TRAIT_LEVELS)]
-    return np.column_stack([~votes.any(axis=1), votes > 0, votes < 0, *levels]).astype(float)
+def _inputs(votes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that each candidate adds up, and the fixed log-odds from which it starts."""
+    slots = np.hstack([features, FEATURE_SLOTS + 3 * np.arange(len(LABELERS)) + 1 + votes])
+    return slots, np.where(votes.any(axis=1), 0, _logit(_CHANCE_WITHOUT_VOTES))
 
 
-def _count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = (text for part in slices(batches) for text in part[0].to_pylist())
-    counts = Counter(each.description for text in texts for each in candidates(text))
-    if counts:
-        columns = zip(*((*description, n) for description, n in counts.items()))
-        yield pa.record_batch([pa.array(column) for column in columns], [*_DESCRIPTION, "n"])
+def _describe_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = pa.int32(), pa.list_(pa.int8()), pa.list_(pa.int16())
+    for part in slices(batches):
+        if found := [each[2:] for text in part[0].to_pylist() for each in candidates(text)]:
+            yield pa.record_batch([*map(pa.array, zip(*found), types)], Candidate._fields[2:])
 
 
 def _redact(text: str, spans: list[tuple]) -> str:

@@ -1,12 +1,14 @@
 """Candidates for further personal data, and the weak labelers that vote on them.
 
-A loose pattern proposes candidates of each kind. Four labelers then vote 1, -1, or 0 to abstain: a
-strict regex, a gazetteer, the nearest cue word before, and the characters on either side.
+A loose pattern proposes candidates of each kind. Six labelers then vote 1, -1, or 0 to abstain: a
+strict regex, two gazetteers, the nearest cue word before, the word after, and the characters on
+either side. Apart from the votes, a candidate has hashed features of its shape and of its context.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -14,13 +16,13 @@ from typing import NamedTuple
 
 from ledgerwatch.llm.pii_patterns import digits_of, passes_luhn
 
-LABELERS = ("regex", "gazetteer", "cue_words", "surroundings")
-TRAITS = ("length", "before", "after")
-TRAIT_LEVELS = 4
+LABELERS = ("regex", "gazetteer", "second_gazetteer", "cue_words", "word_after", "surroundings")
+FEATURE_SLOTS = 1 << 15
 
 _CONTEXT_CHARACTERS = 40
 _CUE_WORDS = 3
 _WORD = re.compile(r"[^\W\d_]+")
+_RUN = re.compile(r"([A-Z]++)|([^\W\dA-Z_]++)|(\d++)")
 
 
 def _words(text: str) -> frozenset[str]:
@@ -37,6 +39,13 @@ _FAMILY_NAMES = _words("""anderson becker bernard brown chen davis doe dubois du
     fischer garcia gonzalez hernandez jackson johnson jones khan kim kumar lee lopez martin martinez
     meyer miller moore moreau müller nguyen patel perez rodriguez sanchez schmidt schneider sharma
     singh smith taylor thompson wagner wang weber williams wilson zhang""")
+# Words that mark the name of a place or an organisation, and words that follow a person's.
+_NOT_PEOPLE = _words("""airport bank bay city college company corporation county gmbh group hotel
+    inc institute island lake las los ltd motors mount museum national new north ocean park river
+    saint san santa school sea south states united university valley""")
+_AFTER_PEOPLE = _words("aged born died explained replied said says told wrote")
+# What documentation shows in place of a secret.
+_PLACEHOLDERS = ("changeme", "example", "placeholder", "redacted", "xxxx", "your_", "****")
 _MAIL_PROVIDERS = _words("aol fastmail gmail gmx hotmail icloud mail outlook proton yahoo yandex")
 _STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street")
 # How public services begin their access keys, and card networks their numbers.
@@ -60,13 +69,21 @@ class Kind:
     gazetteer: Callable[[str], int]
     cues: frozenset[str]
     counter_cues: frozenset[str]
+    second_gazetteer: Callable[[str], int] = lambda value: 0
+    cues_after: frozenset[str] = frozenset()
+    counter_cues_after: frozenset[str] = _words("bytes eur inr km ms px usd")
 
 
-def _known_name(value: str) -> int:
+def _known_given_name(value: str) -> int:
     words = value.lower().split()
-    if len(set(words)) < len(words):
+    return -1 if len(set(words)) < len(words) else int(not _GIVEN_NAMES.isdisjoint(words[:-1]))
+
+
+def _known_family_name(value: str) -> int:
+    words = value.lower().split()
+    if len(set(words)) < len(words) or _NOT_PEOPLE.intersection(words):
         return -1
-    return 1 if _GIVEN_NAMES.intersection(words[:-1]) or words[-1] in _FAMILY_NAMES else 0
+    return int(words[-1] in _FAMILY_NAMES)
 
 
 def _known_street(value: str) -> int:
@@ -106,6 +123,7 @@ KINDS = (
         gazetteer=lambda value: int(value.startswith(_KEY_PREFIXES)),
         cues=_words("apikey auth bearer credential key passwd password pwd secret token"),
         counter_cues=_words("checksum class commit digest hash href id md sha src uuid"),
+        second_gazetteer=lambda value: -any(word in value.lower() for word in _PLACEHOLDERS),
     ),
     Kind(
         "iban",
@@ -164,21 +182,27 @@ KINDS = (
     Kind(
         "name",
         needs="",
-        loose=rf"{_CAPITALISED}(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,2}}",
+        loose=rf"{_CAPITALISED}(?<!Contact)(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,2}}",
         strict=rf"{_TITLE} (?!{_TITLE}).*|\w+ [B-HJ-X]\. \w+",
-        gazetteer=_known_name,
-        cues=_words("dear dr frau herr madame miss monsieur mr mrs ms name prof señor señora"),
+        gazetteer=_known_given_name,
+        cues=_words("""author contact dear dr frau herr madame miss monsieur mr mrs ms name prof
+            regards señor señora sincerely"""),
         counter_cues=_words("fort hotel mount saint university"),
+        second_gazetteer=_known_family_name,
+        cues_after=_AFTER_PEOPLE,
+        counter_cues_after=_NOT_PEOPLE,
     ),
 )
 
 
 class Candidate(NamedTuple):
-    """A span, and its description: the number of its kind, its votes, then its traits."""
+    """A span, the number of its kind, the votes of the `LABELERS`, and its features' slots."""
 
     start: int
     end: int
-    description: tuple[int, ...]
+    kind: int
+    votes: tuple[int, ...]
+    features: tuple[int, ...]
 
 
 def candidates(text: str) -> Iterator[Candidate]:
@@ -187,22 +211,31 @@ def candidates(text: str) -> Iterator[Candidate]:
     for number, kind in enumerate(KINDS):
         for match in re.finditer(kind.loose, text) if present[kind.needs] else ():
             start, end = match.span(match.lastindex or 0)
-            yield Candidate(start, end, (number, *_describe(kind, text, start, end)))
+            yield Candidate(start, end, number, *_describe(kind, text, start, end))
 
 
-def _describe(kind: Kind, text: str, start: int, end: int) -> tuple[int, ...]:
+def _describe(kind: Kind, text: str, start: int, end: int) -> tuple[tuple, tuple]:
     value, before = text[start:end], text[max(start - _CONTEXT_CHARACTERS, 0) : start]
     whole_words = _WORD.findall(before.lower())[start > _CONTEXT_CHARACTERS :]
     cues = ((word in kind.cues) - (word in kind.counter_cues) for word in whole_words[::-1])
     left, right = _edge(before[-1:]), _edge(text[end : end + 1])
+    after = _WORD.findall(text[end : end + _CONTEXT_CHARACTERS].lower()) + ["", ""]
     embedded = 0 in (left, right)
     votes = (
         int(not embedded and re.fullmatch(kind.strict, value) is not None),
         kind.gazetteer(value),
+        kind.second_gazetteer(value),
         next(filter(None, islice(cues, _CUE_WORDS)), 0),
+        (after[0] in kind.cues_after) - (after[0] in kind.counter_cues_after),
         -int(embedded),
     )
-    return *votes, min(len(value) // 10, TRAIT_LEVELS - 1), left, right
+    *_, second_last, last = "", "", *whole_words
+    shape = _RUN.sub(lambda run: " Aa0"[run.lastindex], value)
+    # The span's own words are left out, or the classifier would merely learn the gazetteers.
+    own = (shape, left, right), len(value).bit_length()
+    around = last, (second_last, last), after[0], after[:2], (last, after[0])
+    hashes = (zlib.crc32(repr(trait).encode()) for trait in enumerate((*own, *around)))
+    return votes, tuple(number % FEATURE_SLOTS for number in hashes)
 
 
 def _edge(character: str) -> int:
