@@ -26,6 +26,7 @@ from ledgerwatch.sources.staging import release, stage, stage_measured
 
 UNKNOWN = "und"
 MAX_LANGUAGES = 400
+MIN_EXAMPLES = 20
 EXAMPLES_PER_LANGUAGE = 20_000
 
 # Country suffixes whose main language has another code than the suffix itself.
@@ -74,19 +75,25 @@ def train_text_model(
     docs: DataFrame,
     *,
     examples_per_language: int = EXAMPLES_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
+    min_examples: int = MIN_EXAMPLES,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> TextModel:
     """Learn from a sample of about `examples_per_language` whole texts of each language.
 
-    Rows with a null or unknown language are not used.
+    A label is cut down to its leading letters in lower case, so ` EN-us` is `en`. The model learns
+    the `max_languages` commonest, with ties by name, which bounds its labelled rows by the product
+    of the two parameters. A label with fewer than `min_examples` rows is taken for junk, unless it
+    has a twentieth of the commonest one's. Rows with other labels, or none, teach nothing.
     """
-    labelled = docs.select(F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
-    known = labelled.where(F.col("lang") != UNKNOWN)
-    sizes = dict(known.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} names more than {MAX_LANGUAGES} languages")
-    languages = sorted(sizes)
+    label = F.regexp_extract(F.lower(lang_col), r"^\s*([a-z]*)", 1)
+    labelled = docs.select(label.alias("lang"), whole_text(text_col).alias("text"))
+    named = labelled.where(~F.col("lang").isin("", UNKNOWN))
+    sizes = dict(named.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
+    enough = min(min_examples, max(sizes.values(), default=0) / 20)
+    languages = sorted(name for name, size in sizes.items() if size >= enough)
+    known = named.where(F.col("lang").isin(languages))
     counts = np.zeros((1 << _BITS, len(languages) + 1))
     if languages:
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")

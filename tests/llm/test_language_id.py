@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +66,49 @@ def test_other_evidence_decides_ambiguous_texts_but_not_clear_ones(spark, model,
     assert {"host", "clear text"} <= accepted and not {"no letters", "other script"} & accepted
 
 
+def test_posteriors_equal_a_plain_computation(spark, model):
+    rng = random.Random(3)
+    hosts, names = ["a.one.com", "b.one.com", "two.com", "three.de", "four.mx"], model.languages
+    rows = [
+        (f"{n:02d}", prose(rng, rng.randrange(3), rng.choice(names[:3])), rng.choice(hosts), claim)
+        for n, claim in enumerate(rng.choices([*names[:3], None], k=60))
+    ]
+    readable, by_text = map(np.array, model.evidence(pa.array([row[1] for row in rows])))
+    claims = [by_text[n][names.index(rows[n][3])] for n in np.flatnonzero(readable) if rows[n][3]]
+    trust = (sum(claims) + 9) / (len(claims) + 10)
+
+    def votes_of(ending: str) -> np.ndarray:
+        return by_text[readable & [row[2].endswith(ending) for row in rows]].sum(axis=0)
+
+    def smoothed(counts: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        return (counts + 10 * parent) / (counts.sum() + 10)
+
+    expected = []
+    for n, (key, _, host, claim) in enumerate(rows):
+        domain, suffix = ".".join(host.split(".")[-2:]), host.split(".")[-1]
+        national = np.array(names) == suffix.replace("mx", "es")
+        prior = smoothed(votes_of("") - votes_of(suffix), np.full(4, 0.25))
+        prior = (prior + national) / (1 + national.sum())
+        prior = smoothed(votes_of(suffix) - votes_of(domain), prior)
+        prior = smoothed(votes_of(domain) - votes_of(host), prior)
+        prior = smoothed(votes_of(host) - readable[n] * by_text[n], prior)
+        joint = by_text[n] * (0.99 * prior + 0.01 / 4)
+        joint *= np.where(np.array(names) == claim, trust, (1 - trust) / 3)
+        expected.append((key, names[joint.argmax()], joint.max() / joint.sum()))
+    pages = frame(spark, rows, PAGES)
+    found = identify_languages(pages, model, host_col="host", declared_col="declared")
+    assert_same_rows(found.select("doc_id", "language", "confidence"), expected)
+
+
+def test_hundreds_of_junk_labels_are_not_languages(spark):
+    junk = ["".join(letters) for letters in product("qxzjkvwy", repeat=3)] + ["", "7", None]
+    labels = ["en", " EN-us", "de_AT"] * 40 + junk
+    docs = frame(spark, [("some text", label) for label in labels], "text string, lang string")
+    assert train_text_model(docs).languages == ("de", "en", "und")
+    limited = train_text_model(docs, max_languages=3, min_examples=1)
+    assert limited.languages == ("de", "en", "jjj", "und")
+
+
 def test_odd_rows(model, odd_docs, no_docs):
     kept = keep_identified(odd_docs, train_text_model(odd_docs), host_col="source")
     assert_same_rows(kept, odd_docs.where("doc_id IS NULL OR doc_id > 3"))
