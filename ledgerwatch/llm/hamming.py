@@ -18,6 +18,8 @@ from ledgerwatch.sources.staging import release, stage
 
 SYMBOL = np.dtype("<u2")
 MAX_PROBES = 256
+# The lowest byte of a bucket that stands for no probe, and in which every close pair counts.
+NO_PROBE = MAX_PROBES - 1
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,14 @@ class Layout:
     chunk_length: int
 
     def __post_init__(self) -> None:
-        if self.chunk_length % 2 or not 0 < self.length <= MAX_PROBES:
-            raise ValueError(f"need chunks of even length and at most {MAX_PROBES} symbols")
+        if self.chunk_length % 2 or not 0 < self.length < MAX_PROBES:
+            raise ValueError(f"need chunks of even length and fewer than {MAX_PROBES} symbols")
 
     @classmethod
     def for_similarity(cls, similarity: float, miss_chance: float) -> Layout:
         """The most selective, then shortest, layout that misses so similar a pair so rarely."""
         for chunk_length in (6, 4, 2):
-            for chunks in range(1, MAX_PROBES // chunk_length + 1):
+            for chunks in range(1, NO_PROBE // chunk_length + 1):
                 if (layout := cls(chunks, chunk_length)).miss_chance(similarity) <= miss_chance:
                     return layout
         raise ValueError(f"no layout finds a similarity of {similarity} that reliably")
@@ -64,7 +66,7 @@ class Layout:
         """
         errors = others != signature
         near = np.flatnonzero(errors.sum(axis=1, dtype=np.int16) <= self.radius)
-        if bucket is None or not len(near):
+        if bucket is None or bucket % MAX_PROBES == NO_PROBE or not len(near):
             return near
         errors = errors[near].reshape(-1, self.chunks, self.chunk_length)
         chunk = (np.einsum("pcs->pc", errors.view(np.uint8)) <= 1).argmax(axis=1)

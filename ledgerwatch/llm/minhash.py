@@ -5,6 +5,7 @@
 3. Each is first tried against the best-connected document of its buckets, its hub. That gives most
    of a large group of near copies one label, in linear time.
 4. In buckets that still hold several labels, all rows with different labels meet, in bounded tiles.
+   Where a bucket is crowded, an exact filter (`rare_shingles`) first rules out most of these pairs.
 
 Every link is confirmed on the full shingle sets, and tiles return spanning trees, never pairs.
 """
@@ -22,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.hamming import SYMBOL, Layout, shared_buckets
+from ledgerwatch.llm.hamming import NO_PROBE, SYMBOL, Layout, shared_buckets
+from ledgerwatch.llm.rare_shingles import split_by_rarity
 from ledgerwatch.llm.sieve import sift
 from ledgerwatch.llm.tasks import map_column, whole_text
 from ledgerwatch.llm.tiles import (
@@ -35,12 +37,13 @@ from ledgerwatch.llm.tiles import (
 )
 from ledgerwatch.operators.components import lowest_connected
 from ledgerwatch.operators.joins import lookup, unused_name
-from ledgerwatch.sources.staging import release, stage
+from ledgerwatch.sources.staging import release, stage, stage_measured
 
 BLOCK_ROWS = 2048
 SHINGLES_PER_ROW = 1000
 
-_SCREENED = "group long, first_block long, second_block long, leads boolean, id long, label long"
+_SCREENED = "group long, first_block long, second_block long, leads boolean, id long"
+_ROLES = "label long, distinctive boolean"
 _LINKS = "a long, b long, root long, id long"
 _SLAB = 1024
 _MIX_64, _MIX_32 = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
@@ -94,8 +97,16 @@ def near_duplicates(
         return dealt.join(suspects.select("id", *columns), "id")
 
     spokes = confirmed(tiles_of(_around_hubs(members), "doc", "signature", "text"), by_bucket=False)
-    unsettled = tiles_of(_in_mixed_buckets(members, spokes), "signature")
-    close = map_tiles(unsettled, matcher.screen, _SCREENED)
+    labelled = members.join(spokes.select("root", "id"), "id", "left").selectExpr(
+        "bucket AS group", "id", "coalesce(root, id) AS label", "false AS distinctive"
+    )
+    meeting, most_hosts = _in_mixed_buckets(labelled)
+    if most_hosts > (crowded := block_rows // 4):
+        crowd = suspects.join(meeting.where(F.col("hosts") > crowded), "id", "left_semi")
+        sets = map_column(crowd, ["id"], F.col("text"), matcher.shingles, "shingles array<long>")
+        meeting, _ = _in_mixed_buckets(_thinned(labelled, stage(sets), matcher.similarity))
+    unsettled = tiles_of(meeting.drop("hosts"), "signature")
+    close = map_tiles(unsettled, matcher.screen, f"{_SCREENED}, {_ROLES}")
     bridges = confirmed(close.join(suspects.drop("n_shingles"), "id"), by_bucket=True)
 
     links = copies.union(spokes.union(bridges).select("a", "b"))
@@ -179,16 +190,30 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     return spokes.union(hosts).selectExpr("group", "id", "id AS label", "id != group AS guest")
 
 
-def _in_mixed_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The members of buckets with several labels. Those of the commonest label are guests."""
-    labelled = members.join(spokes.select("root", "id"), "id", "left")
-    labelled = labelled.selectExpr("bucket AS group", "id", "coalesce(root, id) AS label")
-    counts = labelled.groupBy("group", "label").count()
-    buckets = counts.groupBy("group").agg(
-        F.max_by("label", "count").alias("common"), F.count("*").alias("labels")
+def _in_mixed_buckets(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets in which some must meet, with the number of `hosts`, and its maximum.
+
+    Rows of one label need not meet, and neither do distinctive ones. The largest such class of a
+    bucket are its guests.
+    """
+    classed = labelled.withColumn("class", F.expr("if(distinctive, -1, label)"))
+    buckets = classed.groupBy("group", "class").count().groupBy("group").agg(
+        F.max_by("class", "count").alias("common"), F.expr("sum(count) - max(count) AS hosts")
     )
-    mixed = labelled.join(stage(buckets.where("labels > 1")), "group")
-    return mixed.selectExpr("group", "id", "label", "label = common AS guest")
+    mixed, measured = stage_measured(buckets.where("hosts > 0"), hosts=F.max("hosts"))
+    meeting = classed.join(mixed, "group").withColumn("guest", F.expr("class = common"))
+    return meeting.drop("class", "common"), measured["hosts"] or 0
+
+
+def _thinned(labelled: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Mark the distinctive members, and add the small buckets in which these meet instead."""
+    groups, distinctive = split_by_rarity(sets, similarity)
+    release(sets)
+    distinctive = distinctive.withColumn("distinctive", F.lit(True))
+    marked = labelled.drop("distinctive").join(distinctive, "id", "left")
+    small = groups.join(labelled.select("id", "label").distinct(), "id")
+    small = small.withColumn("group", F.col("group").bitwiseOR(NO_PROBE))
+    return marked.unionByName(small, allowMissingColumns=True).fillna(False, "distinctive")
 
 
 @dataclass(frozen=True)
@@ -215,12 +240,17 @@ class _Matcher:
             sketches.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature))
         return zip(*sketches)
 
+    def shingles(self, texts: pa.Array) -> list[list[np.ndarray]]:
+        """Each text's set."""
+        sets = (shingle_set(text, self.shingle_words) for text in texts.to_pylist())
+        return [[hashes.view(np.int64) for hashes in sets]]
+
     def screen(self, tile: Tile) -> pa.Table:
         """The rows of a bucket's tile that have a candidate there, and so need their texts."""
         needed = np.zeros(len(tile.rows), bool)
         for host, partners in self._candidates(tile, tile.rows["label"].to_numpy(), by_bucket=True):
             needed[host] = needed[partners] = True
-        return tile.rows.select([*TILE, "leads", "id", "label"]).filter(needed)
+        return tile.rows.select([*TILE, "leads", "id", "label", "distinctive"]).filter(needed)
 
     def links(self, tile: Tile, by_bucket: bool) -> pa.Table:
         """Links that span the labels which the tile's full sets show to be connected.
@@ -246,10 +276,13 @@ class _Matcher:
         """Each host with its partners that are within the radius and, by then, of another label."""
         packed = b"".join(tile.rows["signature"].to_pylist())
         signatures = np.frombuffer(packed, SYMBOL).reshape(-1, self.layout.length)
-        bucket = tile.rows["group"][0].as_py() if by_bucket else None
+        bucket, distinctive = None, np.zeros(len(signatures), bool)
+        if by_bucket:
+            bucket, distinctive = tile.rows["group"][0].as_py(), tile.rows["distinctive"].to_numpy()
         for host in range(tile.hosts):
             first = tile.first_partner(host)
             close = first + self.layout.close(signatures[host], signatures[first:], bucket)
+            close = close[~distinctive[close]] if distinctive[host] else close
             if len(partners := close[labels[close] != labels[host]]):
                 yield host, partners
 

@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerwatch.llm import queries
+from ledgerwatch.llm import minhash, queries
 from ledgerwatch.llm.hamming import SYMBOL, Layout, shared_buckets
 from ledgerwatch.llm.minhash import drop_near_duplicates, near_duplicates
 from ledgerwatch.llm.tiles import TILE, deal_into_tiles
@@ -58,6 +59,24 @@ def test_a_hot_group_a_chain_and_a_shared_passage_in_small_tiles(spark, no_broad
     assert_same_rows(result, by_brute_force(dict(enumerate(documents)), 5))
 
 
+def test_templated_pages_meet_only_their_twins(spark, monkeypatch):
+    rng, deal, meetings = random.Random(6), minhash.deal_into_tiles, []
+
+    def count_and_deal(rows):
+        pairs = rows.groupBy("group").agg(F.expr("count_if(NOT guest) * (count(*) - 1) AS pairs"))
+        meetings.append(pairs.agg(F.sum("pairs")).first()[0])
+        return deal(rows)
+
+    monkeypatch.setattr(minhash, "deal_into_tiles", count_and_deal)
+    # Any two pages have a similarity of 0.73, and each of the first hundred has one near copy.
+    template = prose(rng, 200)
+    pages = [f"{template} {prose(rng, 36)}" for _ in range(400)]
+    pages += [edited(rng, page, rng.randint(1, 6)) for page in pages[:100]]
+    result = near_duplicates(texts(spark, pages), block_rows=256)
+    assert_same_rows(result, by_brute_force(dict(enumerate(pages)), 5))
+    assert sum(meetings) < 3 * len(pages)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_same_rows(
         near_duplicates(odd_docs),
