@@ -4,7 +4,8 @@ Unit vectors with cosine c are sqrt(2 - 2c) apart, so the threshold is a radius
 at home in the cell of its nearest pivot. If x and y are within r but at home in different cells,
 the triangle inequality says that their distances to the border between those cells add up to at
 most r. One of them is thus within r / 2 of it, and each vector visits, as a guest, every cell whose
-border is that close. Cells then join independently, and large ones in tiles.
+border is that close, unless it lies more than r outside the ball that covers the cell's own
+vectors. Cells then join independently, and large ones in tiles.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.pivots import PRODUCTS_AT_ONCE, cells_of, choose_pivots
 from ledgerwatch.llm.tiles import Tile, deal_into_tiles, map_tiles, merge_labels, stage_numbered
 from ledgerwatch.operators.components import lowest_connected
 from ledgerwatch.operators.joins import lookup
@@ -30,7 +32,7 @@ MAX_PIVOT_VALUES = 1 << 22
 
 _FOUND = "id long, links long, key long, root long"
 _SLACK = 1e-6
-_PRODUCTS_AT_ONCE = 1 << 20
+_SAMPLE_ROWS_PER_PIVOT = 32
 
 
 def similar_vectors(
@@ -49,9 +51,10 @@ def similar_vectors(
     (the lowest id reachable) and `kept` (whether that is its own). If `within` names a column, only
     rows with the same non-null value in it are compared.
 
-    Each such group uses one pivot per `cell_rows` vectors. The pivots come from a sample of at most
-    `MAX_PIVOT_VALUES` numbers, and decide only where pairs meet, never whether. Identical vectors
-    are compared once, and tiles return counts and spanning trees rather than pairs.
+    Each such group uses at most one pivot per `cell_rows` vectors. Pivots are fitted to a sample of
+    at most `MAX_PIVOT_VALUES` numbers, and decide only where pairs meet, never whether. They have
+    the length of the largest group's vectors; longer ones are placed by their first components.
+    Identical vectors are compared once, and tiles return counts and spanning trees, not pairs.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Neither do vectors of different lengths, nor a row with a null id, which is kept. Repeated rows
@@ -76,8 +79,9 @@ def similar_vectors(
         rows.groupBy("space", "vector").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     )
 
-    placed = stage(_place(distinct, math.sqrt(2 - 2 * min_cosine) + _SLACK, cell_rows))
-    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell")).select(
+    radius = math.sqrt(2 - 2 * min_cosine) + _SLACK
+    placed = stage(_place(distinct, radius, cell_rows, block_rows))
+    visits = _within_reach(placed, radius).select(
         F.struct("space", "cell").alias("group"),
         (F.col("visit") > 0).alias("guest"),
         F.lit(1 / block_rows).alias("load"),
@@ -106,70 +110,64 @@ def similar_vectors(
     return result.withColumnRenamed("key", id_col)
 
 
-def _place(distinct: DataFrame, radius: float, cell_rows: int) -> DataFrame:
-    """Add `cells`: a vector's home cell, followed by those that it visits."""
+def _place(distinct: DataFrame, radius: float, cell_rows: int, block_rows: int) -> DataFrame:
+    """Add `cells`, a vector's home followed by those it may visit, and its `distances` to them."""
     spaces, largest = stage_measured(
-        distinct.groupBy("space").agg(F.ceil(F.count("*") / cell_rows).alias("pivots")),
-        pivots=F.max("pivots"),
-        length=F.max("space.length"),
+        distinct.groupBy("space").count(),
+        count=F.max("count"),
+        length=F.max_by("space.length", "count"),
     )
-    length = largest["length"] or 1
-    wanted = min(2 * (largest["pivots"] or 0), max(MAX_PIVOT_VALUES // length, 1))
-    sample = distinct.orderBy(F.xxhash64("key")).limit(wanted).select("vector").toArrow()
-    pivots = _spread_out(_unit_rows(sample["vector"].combine_chunks(), length), radius)
+    rows, length = largest["count"] or 1, largest["length"] or 1
+    most = math.ceil(rows / cell_rows)
+    wanted = min(_SAMPLE_ROWS_PER_PIVOT * most, max(MAX_PIVOT_VALUES // length, 1))
+    alike = distinct.where(F.col("space.length") == length)
+    sample = alike.orderBy(F.xxhash64("key")).limit(wanted).select("vector").toArrow()
+    sample = _unit_rows(sample["vector"].combine_chunks(), length)
+    pivots = choose_pivots(sample, radius, rows, most, block_rows)
 
     sized = lookup(distinct, spaces, "space", "inner", spread_by="id")
-    schema = sized.drop("pivots").withColumn("cells", F.lit(None).cast("array<int>")).schema
+    sized = sized.withColumn("pivots", F.ceil(F.col("count") * len(pivots) / rows)).drop("count")
+    added = "CAST(NULL AS array<int>) AS cells", "CAST(NULL AS array<double>) AS distances"
+    schema = sized.drop("pivots").selectExpr("*", *added).schema
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     return sized.mapInArrow(lambda batches: _add_cells(batches, shared, radius), schema)
 
 
-def _spread_out(sample: np.ndarray, radius: float) -> np.ndarray:
-    """Skip vectors near an earlier one, so that no border runs through a cluster of near copies."""
-    crowded = np.zeros(len(sample), bool)
-    step = max(_PRODUCTS_AT_ONCE // max(len(sample), 1), 1)
-    for start in range(0, len(sample), step):
-        near = _distances(sample[start : start + step] @ sample[: start + step].T) <= 2 * radius
-        crowded[start : start + step] = np.tril(near, start - 1).any(axis=1)
-    return sample[~crowded]
-
-
 def _add_cells(
     batches: Iterator[pa.RecordBatch], pivots: Broadcast[np.ndarray], radius: float
 ) -> Iterator[pa.RecordBatch]:
     count, length = pivots.value.shape
-    step = max(_PRODUCTS_AT_ONCE // max(count, length), 1)
+    step = max(PRODUCTS_AT_ONCE // max(count, length), 1)
     for batch in batches:
         for start in range(0, len(batch), step):
             rows = batch.slice(start, step)
-            points = _unit_rows(rows["vector"], length)
-            cells = _cells(points, rows["pivots"].to_numpy(), pivots.value, radius)
-            yield rows.drop_columns("pivots").append_column("cells", cells)
+            points, used = _unit_rows(rows["vector"], length), rows["pivots"].to_numpy()
+            point, cell, distance = cells_of(points, used, pivots.value, radius)
+            offsets = np.searchsorted(point, np.arange(len(points) + 1)).astype(np.int32)
+            for name, values in (("cells", cell.astype(np.int32)), ("distances", distance)):
+                rows = rows.append_column(name, pa.ListArray.from_arrays(offsets, values))
+            yield rows.drop_columns("pivots")
 
 
-def _cells(points: np.ndarray, used: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
-    """The home and visited cells of each point, among its first `used` pivots."""
-    pivots = pivots[: used.max()]
-    cosines = np.where(np.arange(len(pivots)) < used[:, None], points @ pivots.T, -np.inf)
-    home = cosines.argmax(axis=1)
-    # The border between pivots h and p lies (x.h - x.p) / |h - p| away from x.
-    lead = cosines.max(axis=1, keepdims=True) - cosines
-    point, cell = np.nonzero(lead <= radius / 2 * _distances(pivots[home] @ pivots.T))
-    home_first = np.lexsort((cell != home[point], point))
-    offsets = np.searchsorted(point, np.arange(len(points) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), cell[home_first].astype(np.int32))
+def _within_reach(placed: DataFrame, radius: float) -> DataFrame:
+    """A row for each `visit` to a `cell`, unless all that are at home there are out of reach."""
+    homes = placed.groupBy("space", F.col("cells")[0].alias("cell"))
+    covers = stage(homes.agg(F.max(F.col("distances")[0]).alias("cover")))
+    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
+    covered = lookup(visits, covers, ["space", "cell"], "inner", spread_by="id")
+    return covered.where(F.expr("distances[visit] - cover") <= radius)
 
 
 def _join_tile(tile: Tile, min_cosine: float) -> pa.Table:
     """For each linked row of a tile: the rows it links with here, and the root of its tree."""
     vectors = tile.rows["vector"].combine_chunks()
-    points = _scaled_rows(vectors, len(vectors[0]))
+    points = _scaled(vectors).reshape(len(vectors), -1)
     squares = np.einsum("ij,ij->i", points, points)
     ids, keys, copies = (tile.rows[name].to_numpy() for name in ("id", "key", "copies"))
     counted_elsewhere, home_number = _mutual_visits(tile)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
+    step = max(PRODUCTS_AT_ONCE // len(ids), 1)
     for start in range(0, tile.hosts, step):
         hosts = np.arange(start, min(start + step, tile.hosts))
         near = points[hosts] @ points.T / np.sqrt(squares[hosts, None] * squares) >= min_cosine
@@ -199,19 +197,17 @@ def _mutual_visits(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     return visits, home_number
 
 
-def _scaled_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    """Vectors as zero-padded rows, scaled by powers of two so that products cannot overflow."""
-    rows = np.zeros((len(vectors), length))
-    filled = np.arange(length) < vectors.value_lengths().to_numpy()[:, None]
-    rows[filled] = vectors.flatten().to_numpy()
-    _, exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))
-    return np.ldexp(rows, -exponents)
+def _scaled(vectors: pa.Array) -> np.ndarray:
+    """All components, each vector's scaled by a power of two so that products cannot overflow."""
+    values, lengths = vectors.flatten().to_numpy().astype(float), vectors.value_lengths().to_numpy()
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), np.cumsum(lengths) - lengths))
+    return np.ldexp(values, -exponents.repeat(lengths))
 
 
 def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    rows = _scaled_rows(vectors, length)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _distances(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    """Unit vectors, padded or cut to one length. Neither takes two of them further apart."""
+    values, lengths = _scaled(vectors), vectors.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    rows = values.take(starts[:, None] + np.arange(length), mode="clip")
+    norms = np.sqrt(np.add.reduceat(values**2, starts))
+    return rows * (np.arange(length) < lengths[:, None]) / norms[:, None]

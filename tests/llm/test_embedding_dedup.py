@@ -5,13 +5,53 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerwatch.llm import queries
 from ledgerwatch.llm.embedding_dedup import similar_vectors
-from tests.compare import assert_same_rows
+from ledgerwatch.llm.pivots import cells_of, choose_pivots
+from tests.builders import read_records
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, lowest_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
+def units_of(points: np.ndarray) -> np.ndarray:
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def by_brute_force(points: np.ndarray, labels: np.ndarray, min_cosine: float) -> list[tuple]:
+    linked = (units_of(points) @ units_of(points).T >= min_cosine) & (labels[:, None] == labels)
+    lowest = lowest_reachable(range(len(points)), np.argwhere(linked).tolist())
+    return [(key, linked[key].sum() - 1, low, low == key) for key, low in lowest.items()]
+
+
+def test_the_query_equals_brute_force(spark, sample_dir):
+    _, points, labels = map(np.array, zip(*sorted(rows_of(read_records(sample_dir, "embeddings")))))
+    expected = by_brute_force(points, labels, 0.98)
+    assert_same_rows(queries.embedding_duplicates(spark, sample_dir), expected)
+
+
+def test_fitted_pivots_replicate_less_than_sampled_ones():
+    random = np.random.default_rng(1)
+    topics = random.normal(size=(50, 256))
+    points = units_of(topics[random.integers(0, 50, 4500)] + random.normal(size=(4500, 256)) / 3)
+    fitted = choose_pivots(points[500:], 0.2, rows=200_000, most=200, block_rows=2048)
+    sampled, chosen = (
+        len(cells_of(points[:500], np.full(500, len(pivots)), pivots, 0.2)[0]) / 500
+        for pivots in (points[500:700], fitted)
+    )
+    assert chosen < sampled / 2
+
+
+def test_vectors_longer_than_the_pivots_are_still_compared_whole(spark):
+    short = np.random.default_rng(2).normal(size=(60, 3))
+    long = np.hstack([short[:20] / 9, np.eye(5000)[np.arange(20) % 4 * 1000]])
+    rows = frame(spark, enumerate([*short.tolist(), *long.tolist()]), VECTORS)
+    padded = np.vstack([np.pad(short, ((0, 0), (0, 5000))), long])
+    expected = by_brute_force(padded, np.arange(80) // 60, 0.98)
+    assert_same_rows(similar_vectors(rows, cell_rows=5, block_rows=8), expected)
+
+
 @pytest.mark.parametrize("length, min_cosine", [(4, 0.98), (24, 0.7)])
 def test_small_cells_and_tiles_lose_and_repeat_no_link(spark, length, min_cosine):
     random = np.random.default_rng(length)
@@ -20,12 +60,8 @@ def test_small_cells_and_tiles_lose_and_repeat_no_link(spark, length, min_cosine
     points = random.permutation(np.vstack([scattered, crowd, crowd[:40], 3 * scattered[:40]]))
     labels = random.integers(0, 2, len(points))
 
-    units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels)
-    lowest = lowest_reachable(range(len(points)), np.argwhere(linked).tolist())
-    expected = [(key, linked[key].sum() - 1, low, low == key) for key, low in lowest.items()]
-
-    vectors = frame(spark, zip(lowest, points.tolist(), labels.tolist()), VECTORS)
+    expected = by_brute_force(points, labels, min_cosine)
+    vectors = frame(spark, zip(range(len(points)), points.tolist(), labels.tolist()), VECTORS)
     options = {"within": "label", "cell_rows": 25, "block_rows": 40}
     assert_same_rows(similar_vectors(vectors, min_cosine=min_cosine, **options), expected)
 
