@@ -7,7 +7,7 @@ shuffles nothing: each task turns a bounded *segment* of its texts into these ro
     segment, ids, counts           once, with a null term: each document's id and number of terms
 
 A search totals the frequencies of its own terms over all segments, so that scores do not depend on
-sharding. It then gathers only these terms' lists into shards, and merges the shards' best documents.
+sharding. It then gathers only these terms' lists into shards, and merges their best documents.
 """
 
 from __future__ import annotations
@@ -118,13 +118,13 @@ class TextIndex:
         documents = self.segments.where("term IS NULL").withColumn("block", each_of(blocks))
         needed = self.segments.join(wanted, "term").unionByName(documents).drop("df", "length")
 
-        query_type, id_type = asked.schema["query"].dataType, needed.schema["ids"].dataType
+        id_type = needed.schema["ids"].dataType.elementType.simpleString()
         corpus = self.documents, self.terms
         hits = visit_shards(
             needed.withColumn("shard", one_of(shards, "segment")),
             weighted.withColumn("shard", each_of(shards)),
             partial(_search_shard, k=k, scoring=scoring, corpus=corpus, short_share=short_share),
-            f"query {query_type.simpleString()}, id {id_type.elementType.simpleString()}, score long",
+            f"query {dict(asked.dtypes)['query']}, id {id_type}, score long",
         )
         return best_hits(hits, k)
 

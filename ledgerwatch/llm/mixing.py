@@ -33,7 +33,9 @@ class Mixture:
 
     A null source is a source, and comes last. Null and wordless texts have size 0 and get no copy.
     The draw is a hash of `seed`, id and size, so reruns agree, a null id is an id like any other,
-    and repeated rows get equally many copies. No rows give no rows.
+    and repeated rows get equally many copies: rows that tie for the sample's last place are all
+    drawn. A long text is counted whole and copied whole, so a source can miss its target by about
+    its longest document. No rows give no rows.
     """
 
     def __init__(

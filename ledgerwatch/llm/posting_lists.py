@@ -34,7 +34,9 @@ class PostingList(NamedTuple):
         return self.scores[at] * (self.docs[at] == docs)
 
 
-def top_documents(lists: Sequence[PostingList], k: int, longest_short: int) -> list[tuple[int, int]]:
+def top_documents(
+    lists: Sequence[PostingList], k: int, longest_short: int
+) -> list[tuple[int, int]]:
     """The `(document, score)` of the `k` highest positive sums, ties going to lower numbers."""
     short = [one for one in lists if len(one.docs) - 1 <= longest_short]
     long = [one for one in lists if len(one.docs) - 1 > longest_short]
@@ -64,7 +66,8 @@ def _walk(lists: Sequence[PostingList], k: int, to_beat: int) -> list[tuple[int,
     """Lists are ordered by bound. As many as cannot together beat the k-th best are `optional`:
     they propose no documents, and are only skipped through for those that can still win."""
     lists = sorted(lists, key=lambda one: one.bound)
-    docs, scores = [memoryview(one.docs) for one in lists], [memoryview(one.scores) for one in lists]
+    docs = [memoryview(one.docs) for one in lists]
+    scores = [memoryview(one.scores) for one in lists]
     reach = list(accumulate(one.bound for one in lists))
     cursors, best = [0] * len(lists), []
     optional = bisect_right(reach, to_beat)

@@ -35,7 +35,7 @@ def visit_shards(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """Apply `search` to the index rows and the queries of each `shard` and `block` that has both."""
+    """Apply `search` to the index rows and queries of each `shard` and `block` that has both."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def visit(stored, asked):

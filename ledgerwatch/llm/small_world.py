@@ -64,7 +64,7 @@ class SmallWorld:
         return offsets, slots[np.argsort(owners, kind="stable")]
 
     def search(self, queries: np.ndarray, beam: int) -> Iterator[tuple[slice, np.ndarray]]:
-        """For batches of queries, the `beam` nodes found with the largest inner products, or all."""
+        """For batches of queries, up to `beam` nodes found to have the largest inner products."""
         beam = min(beam, len(self.points))
         batch = self._walks_at_once(beam)
         for start in range(0, len(queries), batch):
@@ -140,7 +140,7 @@ class SmallWorld:
         self, layer: int, nodes: np.ndarray, candidates: np.ndarray, scores: np.ndarray, beam: int
     ) -> None:
         """Fill the nodes' slots from their best `beam` candidates, passing over any that is nearer
-        to a chosen one than to the node. Links thus lead in many directions, and out of clusters."""
+        to a chosen one than to the node. So links lead in many directions, and out of clusters."""
         order = _best_first(scores, beam)
         candidates, scores = (np.take_along_axis(a, order, 1) for a in (candidates, scores))
         points, rows = self.points[candidates], np.arange(len(nodes))

@@ -40,7 +40,7 @@ _HITS = "query long, id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The table of graph nodes, its number of shards, and the links per node that it was built with."""
+    """The table of graph nodes, its number of shards, and its links per node and layer."""
 
     nodes: DataFrame
     shards: int

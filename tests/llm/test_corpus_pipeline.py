@@ -49,6 +49,25 @@ def test_every_stage_decides_on_what_the_last_one_kept(spark):
     )
 
 
+def test_each_later_stage_alone_on_odd_rows(spark, odd_docs):
+    def after(apply) -> list[tuple]:
+        result = apply(spark, odd_docs, "")
+        assert result.dtypes == odd_docs.dtypes
+        return [row[:5] for row in rows_of(result)]
+
+    assert_same_rows(after(corpus_pipeline.remove_boilerplate), ODD_ROWS)
+    assert_same_rows(after(corpus_pipeline.remove_near_copies), [*ODD_ROWS[:5], ODD_ROWS[-1]])
+    mixed = after(corpus_pipeline.mix_sources)
+    assert_same_rows([row for row in mixed if row[0] != 4], ODD_ROWS[4:] * 2)
+    assert mixed.count(ODD_ROWS[3]) in (1, 2)
+
+    library = Tokenizer.from_file(default_tokenizer())
+    assert_same_rows(
+        corpus_pipeline.encode_documents(spark, odd_docs, "").select("doc_id", "ids"),
+        [(key, library.encode(text or "").ids) for key, text, *_ in ODD_ROWS],
+    )
+
+
 def test_a_footer_of_a_few_percent_goes_and_small_groups_of_copies_stay(spark):
     rng = random.Random(2)
     footer, copied = prose(rng, 8), prose(rng, 30)

@@ -76,7 +76,8 @@ def test_settings_that_would_lose_text_are_refused():
 
 def test_odd_rows(odd_docs, no_docs):
     rows = round_trips(odd_docs)
-    expected = [(key, len(re.findall(TOKENS, text or "")), text or "") for key, text, *_ in ODD_ROWS]
+    given = [(key, text or "") for key, text, *_ in ODD_ROWS]
+    expected = [(key, len(re.findall(TOKENS, text)), text) for key, text in given]
     assert_same_rows([(row.doc_id, row.n, row.restored) for row in rows], expected)
     assert {row[1:] for row in rows if row.doc_id in (1, 2)} == {(0, "plain", None, None, "", "")}
     assert len({row for row in rows if row.doc_id == 5}) == 1

@@ -102,4 +102,5 @@ def test_odd_rows(spark):
     table, nothing = with_clashing_columns(frame(spark, rows, VECTORS)), frame(spark, [], VECTORS)
     index = index_vectors(table)
     assert_same_rows(index.search(table, 20, skip_own=True), brute_force(usable, usable, 20))
-    assert rows_of(index.search(nothing, 3)) == rows_of(index_vectors(nothing).search(table, 3)) == []
+    assert rows_of(index.search(nothing, 3)) == []
+    assert rows_of(index_vectors(nothing).search(table, 3)) == []
