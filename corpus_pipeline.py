@@ -33,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The labels only train the model, so a document with a null or wrong `lang` is judged by its text
     and source like any other. Null, empty and letterless texts go; repeated rows share their fate.
+    Long texts are read whole. A text on which two languages tie is not confident, and goes.
     """
     return keep_identified(docs, train_text_model(docs), host_col="source")
 
@@ -42,7 +43,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A line must also be in five of them, which spares chance repeats and small groups of copies.
     A document that had nothing else goes. One that loses no line is unchanged, as is any with a
-    null text or source. Repeated rows count as separate documents.
+    null text or source. Repeated rows count as separate documents, long texts are split whole, and
+    a line that is in exactly 1% stays.
     """
     dropped = unused_name(docs, "lines_dropped")
     cleaned = drop_boilerplate_lines(
@@ -61,7 +63,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 80% of their five-word shingles.
 
-    Of repeated rows, one stays. Documents without words or without an id all stay.
+    Of repeated rows, one stays. Documents without words or without an id all stay. Long texts are
+    compared whole, and a pair at exactly 80% is linked.
     """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
@@ -69,7 +72,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document none, one or two times, so that the sources meet their weights.
 
-    Copies keep their `doc_id`. A null source is a source, and documents without words go.
+    Copies keep their `doc_id`. A null source is a source, and documents without words go. Long
+    texts are copied whole. Repeated rows, and any others whose draws tie, get equally many copies.
     """
     return Mixture(docs, SOURCE_WEIGHTS, budget=MIX_BUDGET).documents()
 
@@ -77,7 +81,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, copies included: its token `ids`, and a digest of what they decode to.
 
-    Null and empty texts have no tokens. Only `doc_id`, `lang` and `source` are carried along.
+    Null and empty texts have no tokens, and long ones are not truncated. Of equal merges, the
+    leftmost comes first. Only `doc_id`, `lang` and `source` are carried along.
     """
     keep = ("doc_id", "lang", "source")
     return encode_texts(docs, default_tokenizer(), round_trip=True, keep=keep).select(

@@ -25,7 +25,7 @@ _SIZE_UNITS = 1000
 
 
 def case_outcomes(fraud_log: DataFrame) -> DataFrame:
-    """For each flagged `txn_id`: whether its sender was `blocked`, and whether it is `confirmed`."""
+    """For each flagged `txn_id`: if its sender was `blocked`, and if it is `confirmed`."""
     return fraud_log.groupBy("txn_id").agg(
         F.lit(True).alias("flagged"),
         F.bool_or(F.col("reason") == BLOCKED_SENDER_REASON).alias("blocked"),

@@ -22,9 +22,9 @@ _CELL = ["key", "period", "band"]
 def latest_in_range(probes: DataFrame, events: DataFrame, span: int, ratio: float) -> DataFrame:
     """`(id, match)` for each probe that an event fits: the id of the latest, then the highest.
 
-    Of `events(id, key, time, value)`, one fits a row of `probes(id, key, time, low, high)` if it has
-    its key, is strictly earlier by less than `span`, and has a value from `low` to `high`. All are
-    integers and never null, values are positive, and `high` is at most `ratio` times `low`.
+    Of `events(id, key, time, value)`, one fits a row of `probes(id, key, time, low, high)` if it
+    has its key, is strictly earlier by less than `span`, and has a value from `low` to `high`. All
+    are integers and never null, values are positive, and `high` is at most `ratio` times `low`.
     """
     probes, events = _near_each_other(probes, events, span, ratio)
 
@@ -45,7 +45,8 @@ def latest_in_range(probes: DataFrame, events: DataFrame, span: int, ratio: floa
     )
 
     timeline = timeline.withColumn("event", F.expr("if(is_event = 1, struct(time, id), NULL)"))
-    ranged = RangedOrder(timeline, ["time", "is_event", "id"], ["key", "node"], size=measured["rows"])
+    order = ["time", "is_event", "id"]
+    ranged = RangedOrder(timeline, order, ["key", "node"], size=measured["rows"])
     answered = ranged.rows.withColumn("latest", ranged.last_known("event"))
     fitting = answered.where(f"is_event = 0 AND time - latest.time < {span}")
     return fitting.groupBy("id").agg(F.max("latest")["id"].alias("match"))

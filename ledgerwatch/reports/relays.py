@@ -36,7 +36,7 @@ def relay_chains(
     if not 0 < share < 1:
         raise ValueError("share must lie between 0 and 1")
     ledger = open_ledger(spark, source)
-    moves = ledger.transfers.where(f"txn_time IS NOT NULL AND amount > 0 AND {SENDER} != {RECEIVER}")
+    moves = ledger.transfers.where(f"isnotnull(txn_time) AND amount > 0 AND {SENDER} != {RECEIVER}")
     moves = moves.withColumns({"time": F.unix_micros("txn_time"), "value": cents(F.col("amount"))})
     kept, whole = Decimal(str(share)).as_integer_ratio()
     highest = f"(value::decimal(12) * {whole} - 1) div {kept}"

@@ -34,8 +34,8 @@ def scoring_job(
 ) -> StreamJob:
     """Follow the transfers, in `txn_id` order, and score all that are not dated before `cutoff`.
 
-    Unless the output has a model already, one is first trained on the ledger's transfers from before
-    the cutoff, and saved. The state is one row of sums per sender, in hash buckets.
+    Unless the output has a model already, one is first trained on the ledger's transfers from
+    before the cutoff, and saved. The state is one row of sums per sender, in hash buckets.
     """
     training, options = F.col("txn_time") < instant(cutoff), f"cutoff {cutoff}; {limits}"
     features = live_risk.features()

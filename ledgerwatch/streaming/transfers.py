@@ -52,8 +52,8 @@ def scheduled_sweeps_job(books: Books, rules: Sequence[Rule], after: Sequence[in
 
     def writes(requests: DataFrame, micro_batch: str) -> list[Write]:
         last = requests.agg(F.max("request_id")).collect()[0][0]
-        batch = f"settlement {bisect_left(after, last):06d}"
-        return batch_writes(books, requests, batch, rules, last in after or not after, streamed=True)
+        batch, sweep = f"settlement {bisect_left(after, last):06d}", last in after or not after
+        return batch_writes(books, requests, batch, rules, sweep, streamed=True)
 
     options = f"sweep after {list(after)}; {describe(rules)}"
     return StreamJob("settlement", TRANSFER_REQUESTS, books, writes, options=options, breaks=after)

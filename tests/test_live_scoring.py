@@ -21,7 +21,8 @@ def test_held_out_quality_on_the_sample_ledger(spark, sample_dir, output_dir):
     assert sorted(row[:2] for row in rows) == sorted(row[:2] for row in rows_of(later))
 
     confirmed = {row["txn_id"] for row in flags if row["case_status"] == "Confirmed"}
-    real, others = ([p for key, _, p in rows if (key in confirmed) == side] for side in (True, False))
+    real = [score for key, _, score in rows if key in confirmed]
+    others = [score for key, _, score in rows if key not in confirmed]
     area = (np.sign(np.subtract.outer(real, others)).mean() + 1) / 2
     reported = Output(spark, output_dir).read(QUALITY).first()
     assert area > 0.95 and reported == (len(real), len(others), pytest.approx(area, abs=0.01))

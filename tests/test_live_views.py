@@ -16,8 +16,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_before_commit
 from tests.serial import SerialLedger
 
-ANSWERS = """SELECT (SELECT count(*) FROM fraud_transactions), (SELECT count(*) FROM blocked_accounts),
-    get_balance(1)"""
+ANSWERS = """SELECT (SELECT count(*) FROM fraud_transactions),
+    (SELECT count(*) FROM blocked_accounts), get_balance(1)"""
 
 
 @pytest.fixture

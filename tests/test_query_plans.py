@@ -99,7 +99,7 @@ def test_an_export_joins_transfers_to_flags_without_a_shuffle(
     assert_matches_sql(COMMANDS[name](spark, exported_dir), name, messy_dir)
 
 
-def test_an_export_to_which_a_file_was_added_is_read_as_plain_parquet(spark, exported_dir, tmp_path):
+def test_an_export_with_an_added_file_is_read_as_plain_parquet(spark, exported_dir, tmp_path):
     folder = shutil.copytree(exported_dir, tmp_path / "extended")
     write_file(folder / "fraud_log.parquet" / "more.parquet", FRAUD_LOG, [flag(10**9, 1)])
     assert_matches_sql(risk.account_risk_score(spark, str(folder)), "account_risk_score", folder)

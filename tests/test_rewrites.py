@@ -147,5 +147,5 @@ def test_verdicts_rewrite_only_the_dates_on_which_a_status_changes(spark, make_i
     parts = Output(spark, output_dir).commits[-1].parts
     assert [name[11:21] for name in parts["fraud_log"].partitions] == ["2025-03-04", "__HIVE_DEF"]
     assert (parts["fraud_log"].rows, parts["accounts"].rows) == (3, 0)
-    expected = [flag(n, 1, seconds=s, status=statuses.get(n, "Pending")) for n, s in enumerate(times)]
+    expected = [flag(n, 1, seconds=times[n], status=statuses.get(n, "Pending")) for n in range(5)]
     assert_same_rows(open_ledger(spark, output_dir).fraud_log, expected)

@@ -129,7 +129,7 @@ def test_a_block_rewrites_only_the_bucket_of_its_account(spark, make_input, outp
 def test_a_micro_batch_opens_and_rewrites_only_the_buckets_of_its_accounts(
     spark, make_input, output_dir, deliver, capsys
 ):
-    folder = make_input(accounts=[account(key, 9) for key in range(80)], payment_methods=[method(1)])
+    folder = make_input(accounts=[account(n, 9) for n in range(80)], payment_methods=[method(1)])
     books = Books(spark, folder, output_dir)
     job = transfers.settlement_job(books, standard_rules(), sweep=True)
     deliver(job, [request(1, 1, 2, 5)])
@@ -149,10 +149,10 @@ def test_a_micro_batch_opens_and_rewrites_only_the_buckets_of_its_accounts(
     assert re.findall("FileScan|Join|Union|Window|Filter ", capsys.readouterr().out) == ["FileScan"]
 
 
-def test_bytes_split_the_work_of_a_blocking_replay_but_not_its_sweeps(spark, messy_dir, tmp_path):
+def test_bytes_split_the_work_of_a_blocking_replay_but_not_its_sweeps(spark, messy_dir, output_dir):
     half = Path(messy_dir, "transfer_requests.parquet").stat().st_size // 2 + 1
-    result = transfers.stream_process_with_blocking(spark, messy_dir, str(tmp_path), batch_bytes=half)
-    assert len(Output(spark, str(tmp_path)).commits) == 4
+    result = transfers.stream_process_with_blocking(spark, messy_dir, output_dir, batch_bytes=half)
+    assert len(Output(spark, output_dir).commits) == 4
 
     serial, blocked_after = SerialLedger(messy_dir), {}
     ids = sorted({row["request_id"] for row in serial.requests})
