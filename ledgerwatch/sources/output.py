@@ -101,9 +101,10 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self.log = Location(spark, f"{self.folder}/_commits")
+        self.commit_log = Location(spark, f"{self.folder}/_commits")
         self._lock = threading.Lock()
-        self.commits = [_parse((self.log / name).read_text()) for name in self.log.names()]
+        entries = (self.commit_log / name for name in self.commit_log.names())
+        self.commits = [_parse(entry.read_text()) for entry in entries]
 
     def once(self, step: str, prepare: Callable[[], Sequence[Write]], options: str = "") -> str:
         """Publish what `prepare` returns, unless the step is published already. Returns `step`.
@@ -123,7 +124,7 @@ class Output:
         with self._lock:
             if any(parts.keys() & other.parts.keys() for other in self.commits[seen:]):
                 raise RuntimeError(f"another step changed the tables of {step} while it ran")
-            entry = self.log / f"{len(self.commits) + 1:08d}.json"
+            entry = self.commit_log / f"{len(self.commits) + 1:08d}.json"
             entry.create(json.dumps(asdict(commit), indent=1))
             self.commits.append(commit)
         log.info("published %s: %s", step, {table: part.rows for table, part in parts.items()})
@@ -139,7 +140,7 @@ class Output:
 
         It gets this object's session, and replaces any listener of that session with its name.
         """
-        _listeners.setdefault(self.spark, {})[name] = str(self.log), listener
+        _listeners.setdefault(self.spark, {})[name] = str(self.commit_log), listener
 
     def opening(self) -> Opening | None:
         """The ledger that this folder builds on, if any."""
@@ -215,9 +216,10 @@ class Output:
         return rows.drop("part", *([latest.layout.column] if hidden else []))
 
     def _announce(self, commit: Commit) -> None:
+        folder, application = str(self.commit_log), self.spark.sparkContext
         for session, named in list(_listeners.items()):
             for followed, listener in list(named.values()):
-                if followed == str(self.log) and session.sparkContext is self.spark.sparkContext:
+                if followed == folder and session.sparkContext is application:
                     listener(session, commit)
 
 
