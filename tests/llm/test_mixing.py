@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm import queries
 from ledgerwatch.llm.mixing import Mixture
+from tests.builders import read_records
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_WORDS, frame
 
@@ -60,6 +62,23 @@ def test_the_query_comes_near_every_target_and_reruns_agree(spark, sample_dir):
     assert all(words == pytest.approx(target, rel=0.06) for (_, target), words in taken.items())
 
 
+def test_the_sizes_and_targets_of_the_query_equal_a_plain_computation(spark, sample_dir):
+    folder = sample_dir.replace("sf0.01", "sf0.001")
+    documents = [
+        (row["doc_id"], len(row["text"].encode().split()), row["source"])
+        for row in read_records(folder, "documents")
+    ]
+    sizes = {name: sum(row[1] for row in documents if row[2] == name) for *_, name in documents}
+    weights, targets = dict(zip(sorted(sizes), cycle((3, 1, 2)))), {}
+    while weights:
+        rate = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        capped = [name for name, weight in weights.items() if rate * weight > 2 * sizes[name]]
+        for name in capped or list(weights):
+            targets[name] = min(rate * weights.pop(name), 2 * sizes[name])
+    result = queries.source_mix(spark, folder).select("doc_id", "size", "source_size", "target")
+    assert_same_rows(result, [(key, n, sizes[name], targets[name]) for key, n, name in documents])
+
+
 def test_odd_rows(odd_docs, no_docs, no_broadcast):
     mixture = Mixture(odd_docs, (1,), budget=1.5)
     rows = rows_of(mixture.allocation().select("doc_id", "size", "source_size", "copies"))
