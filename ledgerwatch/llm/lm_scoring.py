@@ -10,8 +10,8 @@ predicts a class: the first byte. Within its class a word has the Witten-Bell pr
     (count of the word + k * P(its spelling)) / (count of the class + k)
 
 where k is one more than the class's distinct words. The counts of all tail words stay in a Spark
-table, which grows with the corpus and is joined to the texts. As context, a tail word has the
-embedding that its hash selects.
+table, which grows with the corpus and is joined to the texts by a 64-bit hash of the word. As
+context, a tail word has the embedding that its hash selects.
 """
 
 from __future__ import annotations
@@ -46,8 +46,12 @@ _COUNTED_AT_ONCE = 1 << 22
 _SHUFFLED_AT_ONCE = 1 << 20
 _TRAINING_BATCH = 4096
 _SCORING_BATCH = 2048
-_IS_SPACE = np.array([chr(byte) in string.whitespace for byte in range(_BYTES)])
-_IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(_BYTES)])
+_SPACES, _MARKS = string.whitespace.encode(), string.punctuation.encode()
+_SPACE, _MARK, _WIDE = 1, 2, 3
+_BYTE_KINDS = bytes(
+    _SPACE * (byte in _SPACES) + _MARK * (byte in _MARKS) + _WIDE * (byte >= 0xE0)
+    for byte in range(_BYTES)
+)
 # Scripts without spaces: Thai to Burmese, Khmer, Chinese and Japanese, and their rarer ideographs.
 _UNSPACED = ((0x0E00, 0x1080), (0x1780, 0x1800), (0x3000, 0xA000), (0x20000, 0x32000))
 # The first two bytes of their characters in UTF-8.
@@ -80,7 +84,7 @@ class TailClasses:
 class MaskedModel:
     """Token ids are the 256 classes of tail words, the edge of a text, then the vocabulary.
 
-    `tail` holds every tail `word` of the corpus with its `gain`. Tasks get the model without it.
+    `tail` holds the hash of every tail `word` with its `gain`. Tasks get the model without it.
     """
 
     vocabulary: pa.Array
@@ -92,7 +96,7 @@ class MaskedModel:
     def score(self, texts: pa.Array, *, list_tail: bool = False) -> tuple:
         """The number of tokens in each text, and the sum of their log-probabilities before gains.
 
-        With `list_tail`, also each text's distinct tail words and how often it uses them, so that
+        With `list_tail`, also each text's distinct tail words, hashed, and their uses, so that
         `pseudo_likelihoods` can add their gains.
         """
         tokens, owners = tokenize(texts)
@@ -123,7 +127,7 @@ class MaskedModel:
         first, rare = _EDGE + 1 + len(self.vocabulary), ids < _BYTES
         hashed = len(self.network.weights["embedding"]) - first
         context = ids.copy()
-        context[rare] = first + _hashes(tokens.filter(rare)) % hashed
+        context[rare] = first + (_hashes(tokens.filter(rare)) >> 32) % hashed
         return context
 
     def windows(
@@ -204,7 +208,7 @@ def pseudo_likelihoods(
         [F.col(id_col).alias("id")],
         whole_text(text_col),
         lambda texts: shared.value.score(texts, list_tail=True),
-        "n_tokens long, score double, words array<struct<word binary, uses int>>",
+        "n_tokens long, score double, words array<struct<word long, uses int>>",
     )
     # Staging fixes the row numbers, so both sides of the join below agree on them.
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -222,17 +226,18 @@ def pseudo_likelihoods(
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts as UTF-8, and for each the number of its text."""
-    lowered = [text.lower().encode() + b" " for text in texts.to_pylist()]
-    content = np.frombuffer(b"".join(lowered), np.uint8)
-    space, mark = _IS_SPACE.take(content), _IS_MARK.take(content)
-    cut, wide = mark | np.roll(space | mark, 1), np.flatnonzero(content >= 0xE0)
-    wide = wide[np.isin(content[wide].astype(int) * _BYTES + content[wide + 1], _UNSPACED_STARTS)]
-    cut[wide] = cut[wide + 3 + (content[wide] >= 0xF0)] = True
-    begins = ~space & cut
-    owners = np.searchsorted(np.cumsum([*map(len, lowered)]), np.flatnonzero(begins), side="right")
-    packed = content[~space]
-    offsets = np.append(np.flatnonzero(begins[~space]), len(packed)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
+    lowered, text_starts = _buffers(pc.binary_join_element_wise(pc.utf8_lower(texts), "", " "))
+    content = lowered.tobytes()
+    kinds = np.frombuffer(content.translate(_BYTE_KINDS), np.uint8)
+    space, wide = kinds == _SPACE, np.flatnonzero(kinds == _WIDE)
+    cut = space | (kinds == _MARK)
+    cut |= np.roll(cut, 1)
+    wide = wide[np.isin(lowered[wide].astype(int) * _BYTES + lowered[wide + 1], _UNSPACED_STARTS)]
+    cut[wide] = cut[wide + 3 + (lowered[wide] >= 0xF0)] = True
+    starts, lasts = np.flatnonzero(cut & ~space), np.flatnonzero(np.roll(cut, -1) & ~space)
+    owners = np.arange(len(texts)).repeat(np.diff(starts.searchsorted(text_starts)))
+    offsets = np.append(0, np.cumsum(lasts + 1 - starts)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content.translate(None, _SPACES))]
     return pa.Array.from_buffers(pa.binary(), len(owners), buffers), owners
 
 
@@ -260,9 +265,10 @@ def _tail_gains(words: DataFrame, vocabulary: pa.Array, classes: TailClasses) ->
         vocabulary, classes = shared.value
         for part in slices(batches):
             counts, tail = part.filter(pc.invert(pc.is_in(part["word"], vocabulary))).columns
-            yield pa.record_batch({"word": tail, "gain": classes.gains(tail, counts.to_numpy())})
+            gains = classes.gains(tail, counts.to_numpy())
+            yield pa.record_batch({"word": _hashes(tail), "gain": gains})
 
-    return map_batches(words, weigh, "word binary, gain double")
+    return map_batches(words, weigh, "word long, gain double")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,10 +290,11 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_by_text(words: pa.Array, owners: np.ndarray, texts: int) -> pa.Array:
-    coded = words.dictionary_encode()
-    pairs, uses = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
-    columns = coded.dictionary.take(pairs & 0xFFFFFFFF), uses.astype(np.int32)
-    offsets = np.searchsorted(pairs >> 32, np.arange(texts + 1)).astype(np.int32)
+    hashes = _hashes(words)
+    hashes = hashes[np.argsort(owners << 32 | hashes >> 32 & 0xFFFFFFFF)]
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(hashes, prepend=0))
+    columns = hashes[firsts], np.diff(firsts, append=len(hashes)).astype(np.int32)
+    offsets = np.searchsorted(owners[firsts], np.arange(texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["word", "uses"]))
 
 
@@ -309,23 +316,23 @@ def _train_round(
 
     tasks = min(shards, shuffle_partitions(dealt))
     placed = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    in_order = placed.sortWithinPartitions("shard", "key").select("shard", "text")
+    in_order = placed.sortWithinPartitions("shard", "key").selectExpr("shard", "binary(text)")
     network = averaged(model.network, map_batches(in_order, train, CHANGES), shards)
     shared.unpersist()
     return replace(model, network=network)
 
 
-def _portions(texts: Iterable[str]) -> Iterator[pa.Array]:
+def _portions(texts: Iterable[bytes]) -> Iterator[pa.Array]:
     """Unlike `slices`, these end at the same texts wherever Arrow's batches end."""
     portion, filled = [], 0
     for text in texts:
         portion.append(text)
         filled += len(text) + 1
         if filled >= _SHUFFLED_AT_ONCE:
-            yield pa.array(portion)
+            yield pa.array(portion).view(pa.string())
             portion, filled = [], 0
     if portion:
-        yield pa.array(portion)
+        yield pa.array(portion).view(pa.string())
 
 
 def _buffers(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -344,13 +351,12 @@ def _first_bytes(words: pa.Array) -> np.ndarray:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A 32-bit polynomial hash of all bytes of each word, the same in every process."""
+    """A 64-bit polynomial hash of all bytes of each word, the same in every process."""
     content, offsets = _buffers(words)
     lengths = np.diff(offsets)
     powers = np.cumprod(np.full(lengths.max(initial=0), _HASH_FACTOR))
     places = np.arange(len(content)) - np.repeat(offsets[:-1], lengths)
-    sums = np.add.reduceat(content * powers.take(places), offsets[:-1])
-    return (sums >> np.uint64(32)).astype(np.int64)
+    return np.add.reduceat((content + np.uint64(1)) * powers[places], offsets[:-1]).view(np.int64)
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

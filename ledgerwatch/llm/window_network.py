@@ -11,6 +11,7 @@ import numpy as np
 TREES = 64
 
 _LARGEST_LOGIT = 20
+_BLOCK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ class WindowNetwork:
         at_steps = np.concatenate([hidden[:count] for count in counts])
         against = _odds_against(at_steps, self.weights["node"].take(nodes, axis=0), turns)
         odds, chosen = self._root_odds(hidden, tokens.take(order))
-        scores = np.log(odds.take(chosen)) - np.log(odds.sum(axis=0))
+        scores = np.log(odds.take(chosen)) - np.log(_row_sums(odds))
         _add_steps(scores, counts, -np.log(1 + against))
         scores[order] = scores.copy()
         return scores
@@ -130,9 +131,9 @@ class WindowNetwork:
             squares += self.squares[name].take(rows)
             gradient *= (rate / np.sqrt(squares))[:, None]
             self.squares[name][rows] = squares
-            moved = self.weights[name].take(rows, axis=0) - gradient
+            moved = np.subtract(self.weights[name].take(rows, axis=0), gradient, out=gradient)
             whole_row = f"V{moved.shape[1] * moved.itemsize}"
-            self.weights[name].view(whole_row).put(rows, moved.view(whole_row))
+            self.weights[name].view(whole_row).ravel()[rows] = moved.view(whole_row).ravel()
 
     def gradients(self, windows: np.ndarray, tokens: np.ndarray) -> dict[str, tuple]:
         """By weight, the rows that a batch uses and their gradient of its summed loss."""
@@ -140,7 +141,7 @@ class WindowNetwork:
         windows = windows.take(order, axis=0)
         inputs, hidden = self._hidden(windows)
         root_errors, chosen = self._root_odds(hidden, tokens.take(order))
-        root_errors *= 1 / root_errors.sum(axis=0)
+        root_errors *= 1 / _row_sums(root_errors)[:, None]
         root_errors.ravel()[chosen] -= 1
 
         at_steps = np.concatenate([hidden[:count] for count in counts])
@@ -148,31 +149,48 @@ class WindowNetwork:
         against = _odds_against(at_steps, node_weights, turns)
         errors = (-turns * against / (1 + against)).repeat(hidden.shape[1]).reshape(at_steps.shape)
 
-        hidden_errors = root_errors.T @ self.weights["root"]
-        _add_steps(hidden_errors, counts, errors * node_weights)
+        hidden_errors = _times(root_errors, self.weights["root"])
+        _add_steps(hidden_errors, counts, np.multiply(errors, node_weights, out=node_weights))
         hidden_errors *= hidden > 0
         hidden_errors[:, 0] = 0
-        input_errors = (hidden_errors @ self.weights["hidden"].T).reshape(windows.size, -1)
+        input_errors = _times(hidden_errors, self.weights["hidden"].T).reshape(windows.size, -1)
         return {
             "embedding": _sum_by(windows.ravel(), input_errors),
-            "hidden": (np.arange(inputs.shape[1]), inputs.T @ hidden_errors),
-            "root": (np.arange(len(root_errors)), root_errors @ hidden),
-            "node": _sum_by(nodes, errors * at_steps),
+            "hidden": (np.arange(inputs.shape[1]), _outer_sum(inputs, hidden_errors)),
+            "root": (np.arange(root_errors.shape[1]), _outer_sum(root_errors, hidden)),
+            "node": _sum_by(nodes, np.multiply(errors, at_steps, out=at_steps)),
         }
 
     def _root_odds(self, hidden: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One row per tree and one column per example, and the flat position of each token's."""
-        logits = self.weights["root"] @ hidden.T
+        """One row per example and one column per tree, and the flat position of each token's."""
+        logits = _times(hidden, self.weights["root"].T)
         odds = np.exp(logits.clip(-3 * _LARGEST_LOGIT, 3 * _LARGEST_LOGIT, out=logits), out=logits)
-        return odds, self.tree.roots.take(tokens) * len(tokens) + np.arange(len(tokens))
+        return odds, np.arange(0, odds.size, odds.shape[1]) + self.tree.roots.take(tokens)
 
     def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.maximum(inputs @ self.weights["hidden"], 0)
+        hidden = np.maximum(_times(inputs, self.weights["hidden"]), 0)
         hidden[:, 0] = 1
         return inputs, hidden
 
 
+def _in_blocks(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies such narrow matrices about twice as fast in small blocks as in one piece."""
+    return rows[None] if len(rows) % _BLOCK_ROWS else rows.reshape(-1, _BLOCK_ROWS, rows.shape[1])
+
+
+def _times(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (_in_blocks(rows) @ np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_blocks(left).transpose(0, 2, 1) @ _in_blocks(right)).sum(axis=0)
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones(rows.shape[1], rows.dtype)
+
+
 def _odds_against(hidden: np.ndarray, node_weights: np.ndarray, turns: np.ndarray) -> np.ndarray:
     return np.exp(np.minimum(-turns * np.einsum("ij,ij->i", hidden, node_weights), _LARGEST_LOGIT))
 
@@ -188,12 +206,13 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Most keys are rare, so one row of each is copied and only the others are scattered onto it.
     """
-    positions, slots = np.arange(len(keys)), np.empty(keys.max(initial=0) + 1, np.int32)
-    slots.put(keys, positions)
-    is_last = slots.take(keys) == positions
+    positions = np.arange(len(keys), dtype=np.int32)
+    slots = np.empty(keys.max(initial=0) + 1, np.int32)
+    slots[keys] = positions
+    is_last = slots[keys] == positions
     lasts, others = np.flatnonzero(is_last), np.flatnonzero(~is_last)
     distinct, sums = keys.take(lasts), values.take(lasts, axis=0)
-    slots.put(distinct, positions[: len(lasts)])
+    slots[distinct] = positions[: len(lasts)]
     # Read as complex numbers, the rows take half as many additions.
     kind = values.dtype if values.shape[1] % 2 else f"c{2 * values.itemsize}"
     totals, added = sums.view(kind), values.take(others, axis=0).view(kind)
