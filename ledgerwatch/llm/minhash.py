@@ -102,16 +102,16 @@ def near_duplicates(
     )
     meeting, most_hosts = _in_mixed_buckets(labelled)
     if most_hosts > (crowded := block_rows // 4):
-        crowd = suspects.join(meeting.where(F.col("hosts") > crowded), "id", "left_semi")
+        crowd = meeting.where(F.col("hosts") > crowded).select("id").distinct().join(suspects, "id")
         sets = map_column(crowd, ["id"], F.col("text"), matcher.shingles, "shingles array<long>")
-        meeting, _ = _in_mixed_buckets(_thinned(labelled, stage(sets), matcher.similarity))
+        meeting, _ = _in_mixed_buckets(_thinned(meeting, stage(sets), matcher.similarity))
     unsettled = tiles_of(meeting.drop("hosts"), "signature")
     close = map_tiles(unsettled, matcher.screen, f"{_SCREENED}, {_ROLES}")
     bridges = confirmed(close.join(suspects.drop("n_shingles"), "id"), by_bucket=True)
 
     links = copies.union(spokes.union(bridges).select("a", "b"))
     components = lowest_connected(links).toDF("doc", "component")
-    release(copies, members, suspects, spokes, bridges)
+    release(copies, members, meeting, suspects, spokes, bridges)
     component = F.coalesce("component", "doc")
     return sketches.join(components, "doc", "left").select(
         F.col("doc").alias(id_col),
@@ -196,13 +196,15 @@ def _in_mixed_buckets(labelled: DataFrame) -> tuple[DataFrame, int]:
     Rows of one label need not meet, and neither do distinctive ones. The largest such class of a
     bucket are its guests.
     """
-    classed = labelled.withColumn("class", F.expr("if(distinctive, -1, label)"))
+    classed = stage(labelled.withColumn("class", F.expr("if(distinctive, -1, label)")))
     buckets = classed.groupBy("group", "class").count().groupBy("group").agg(
         F.max_by("class", "count").alias("common"), F.expr("sum(count) - max(count) AS hosts")
     )
     mixed, measured = stage_measured(buckets.where("hosts > 0"), hosts=F.max("hosts"))
     meeting = classed.join(mixed, "group").withColumn("guest", F.expr("class = common"))
-    return meeting.drop("class", "common"), measured["hosts"] or 0
+    meeting = stage(meeting.drop("class", "common"))
+    release(classed, mixed)
+    return meeting, measured["hosts"] or 0
 
 
 def _thinned(labelled: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -210,7 +212,7 @@ def _thinned(labelled: DataFrame, sets: DataFrame, similarity: Fraction) -> Data
     groups, distinctive = split_by_rarity(sets, similarity)
     release(sets)
     distinctive = distinctive.withColumn("distinctive", F.lit(True))
-    marked = labelled.drop("distinctive").join(distinctive, "id", "left")
+    marked = labelled.select("group", "id", "label").join(distinctive, "id", "left")
     small = groups.join(labelled.select("id", "label").distinct(), "id")
     small = small.withColumn("group", F.col("group").bitwiseOR(NO_PROBE))
     return marked.unionByName(small, allowMissingColumns=True).fillna(False, "distinctive")
