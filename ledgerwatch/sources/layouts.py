@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import utc_date
+from ledgerwatch.operators.joins import fits_broadcast
 
 BUCKET = "bucket"
 MIN_BUCKETS = 8
 MAX_BUCKETS = 65_536
 
+_SMALL_WRITE_TASKS = 8
 # What Spark writes for a null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,7 +48,11 @@ class Layout:
 
         So the number of its files follows that size, however the rows were split before.
         """
-        return rows.withColumn(self.column, self._value(self.source)).hint("rebalance", self.column)
+        placed = rows.withColumn(self.column, self._value(self.source))
+        if fits_broadcast(rows):
+            # No partition needs splitting, and a rebalance would leave one task to open every file.
+            return placed.repartition(_SMALL_WRITE_TASKS, self.column)
+        return placed.hint("rebalance", self.column)
 
     def partitions_of(self, *sources: str) -> Column:
         """An aggregate: the names of the folders to which any value of these columns belongs."""

@@ -86,7 +86,7 @@ def test_bucketed_accounts_stay_so_through_appends_and_replacements(spark, make_
     assert alike.where("account_id = 77").count() == 1 and alike.count() < 15
 
 
-def test_files_per_date_follow_its_size_and_not_the_input(spark, empty_dir, output_dir):
+def test_files_per_date_follow_its_size_not_the_input(spark, empty_dir, output_dir, no_broadcast):
     rows = [transfer(key, seconds=max(key % 1000 - 997, 0) * DAY) for key in range(30_000, 0, -1)]
     scattered = spark.createDataFrame(arrow_table(TRANSFERS, rows)).repartition(12)
     books = Books(spark, empty_dir, output_dir)
