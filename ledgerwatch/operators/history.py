@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import fits_broadcast
 
-MAX_SPANS = 128
+# With many more, the filter's generated code would be too long for the JVM to compile.
+MAX_SPANS = 96
 
 _MAX_BUCKETS = 1 << 15
 _BUCKET_BITS = 10

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ledgerwatch.operators import history
 from ledgerwatch.operators.history import key_spans, within_keys_of
 from ledgerwatch.plans.posting import OUTCOMES
 from ledgerwatch.schema import INCOMING_TRANSFERS, TRANSFERS
+from ledgerwatch.sources.staging import stage
 from ledgerwatch.streaming.transfers import screening_job
 from tests.builders import account, arrow_table, method, transfer, write_file
 from tests.compare import assert_same_rows, rows_of
@@ -48,6 +50,12 @@ def test_no_key_is_lost_when_buckets_must_widen_and_spans_merge(spark, monkeypat
     assert set(values[:500]) <= kept and len(kept) < 1400
 
 
+def test_the_longest_filter_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    ids = stage(spark.range(2**40, 2**41, 2**31))
+    within_keys_of(ids, ids, "id").explain("codegen")
+    assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)[1]) < 8000
+
+
 def test_one_very_old_id_costs_a_micro_batch_one_row_group(
     spark, make_input, output_dir, tmp_path, no_broadcast, monkeypatch
 ):
