@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +92,13 @@ def test_a_report_leaves_a_live_view_but_a_fixed_ledger_a_fixed_one(spark, folde
     assert rows_of(spark.sql(ANSWERS)) == [(1, 1, money("12.34"))]
 
 
+def test_views_that_could_not_be_offered_do_not_hinder_later_steps(spark, folder, output_dir):
+    Path(folder, "app_users.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="app_users"):
+        register_views(spark, Books(spark, folder, output_dir))
+    assert update_accounts(spark, folder, output_dir).count() == 2
+
+
 def test_a_reader_can_watch_for_the_steps_of_another_application(
     spark, folder, output_dir, monkeypatch
 ):
