@@ -18,7 +18,6 @@ import operator
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -169,8 +168,7 @@ class RangedOrder:
         if not keys:
             return F.lit(True)
         cut = F.get(self._cut_table, F.col(RANGE) if upper else F.col(RANGE) - 1)
-        alike = (F.get(cut, place).eqNullSafe(F.col(name)) for place, name in enumerate(keys))
-        return reduce(operator.and_, alike)
+        return _as_array(keys).eqNullSafe(F.slice(cut, 1, len(keys)))
 
     def _on_lower_cut(self, keys: Sequence[str], values: Sequence, kind: DataType) -> Column:
         return self._on_cut(keys, values, kind, upper=False)
