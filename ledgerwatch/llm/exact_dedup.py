@@ -20,7 +20,12 @@ def lower_ascii(text: str | Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, *, prefix_chars: int = 128, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    prefix_chars: int = 128,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    hash_col: str | None = None,
 ) -> DataFrame:
     """Find texts that are identical once A-Z are lowered. Of each, the largest id stays.
 
@@ -32,6 +37,10 @@ def exact_duplicates(
     replace input columns of the same names. Null and empty texts are equal, and texts of any
     length are compared whole. Repeated rows count in `group_size` and get the same answer. A null
     id loses against any other, and is kept if its group has no other. No rows give no rows.
+
+    Args:
+        hash_col: a column in which to return the hexadecimal SHA-256 of every normalised text. The
+            last refinement then takes its hashes from there, so no text is hashed twice.
     """
     text = F.coalesce(text_col, F.lit(""))
     length = F.octet_length(text)
@@ -42,8 +51,11 @@ def exact_duplicates(
     prefixes = _repeated(lookup(outlines, lengths, "length", "left_semi", spread_by="id"), "prefix")
 
     survives, digest = unused_name(docs, "survives"), unused_name(docs, "digest")
-    full_hash = F.when(F.col(survives), F.unhex(F.sha2(lower_ascii(text), 256)))
-    marked = mark_possible(docs, prefix, prefixes, survives).withColumn(digest, full_hash)
+    marked = mark_possible(docs, prefix, prefixes, survives)
+    full_hash = F.sha2(lower_ascii(text), 256)
+    if hash_col:
+        marked, full_hash = marked.withColumn(hash_col, full_hash), F.col(hash_col)
+    marked = marked.withColumn(digest, F.when(F.col(survives), F.unhex(full_hash)))
     hashed = stage(marked.drop(survives, text_col, *RESULT_COLUMNS))
     release(outlines, lengths)
 

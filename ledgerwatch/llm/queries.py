@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.bpe import encode_texts
 from ledgerwatch.llm.embedding_dedup import similar_vectors
-from ledgerwatch.llm.exact_dedup import exact_duplicates, lower_ascii
+from ledgerwatch.llm.exact_dedup import exact_duplicates
 from ledgerwatch.llm.fill_in_middle import fill_in_middle, restored_text
 from ledgerwatch.llm.language_id import identify_languages, page_evidence, train_text_model
 from ledgerwatch.llm.lexical_search import index_texts
@@ -203,7 +203,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy that stays of all that differ from it in the case of A-Z only."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    found = exact_duplicates(docs.withColumn("text_sha256", F.sha2(lower_ascii("text"), 256)))
+    found = exact_duplicates(docs, hash_col="text_sha256")
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
-from ledgerwatch.llm import queries, sieve
+from ledgerwatch.llm import exact_dedup, queries, sieve
 from ledgerwatch.llm.exact_dedup import exact_duplicates
+from ledgerwatch.sources.staging import stage
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import texts
 
@@ -27,6 +29,22 @@ def test_each_refinement_separates_texts_even_with_a_saturated_filter(spark, mon
     assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
+def test_returned_hashes_are_the_ones_that_group_the_texts(spark, monkeypatch, capsys):
+    def explained_and_staged(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(exact_dedup, "stage", explained_and_staged)
+    docs = texts(spark, ["Ab", "aB", "other", None]).selectExpr("*", "'replaced' AS hash")
+    result = exact_duplicates(docs, hash_col="hash")
+    expected = [(1, b"ab"), (1, b"ab"), (2, b"other"), (3, b"")]
+    assert_same_rows(
+        result.select("keep_id", "hash"),
+        [(keep_id, sha256(text).hexdigest()) for keep_id, text in expected],
+    )
+    assert capsys.readouterr().out.count("sha2(") == 1
+
+
 def test_odd_rows(odd_docs, no_docs, no_broadcast):
     result = exact_duplicates(odd_docs)
     assert_same_rows(
