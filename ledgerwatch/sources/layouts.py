@@ -31,13 +31,15 @@ def bucket_count(stored: DataFrame, bucket_bytes: int) -> int:
 class Layout:
     """Folders go by `column`, which is the UTC date of `source` or else one of its hash `buckets`.
 
-    Within a file, rows are sorted by `order`, so that filters on it skip most pages.
+    A `monthly` table has the first date of each month only. Within a file, rows are sorted by
+    `order`, so that filters on it skip most pages.
     """
 
     column: str
     source: str
     order: str
     buckets: int | None = None
+    monthly: bool = False
 
     @classmethod
     def hashed(cls, key: str, buckets: int) -> Layout:
@@ -67,5 +69,5 @@ class Layout:
 
     def _value(self, source: str) -> Column:
         if self.buckets is None:
-            return utc_date(source)
+            return F.trunc(utc_date(source), "month") if self.monthly else utc_date(source)
         return F.pmod(F.xxhash64(F.col(source).cast("bigint")), F.lit(self.buckets)).cast("int")

@@ -25,14 +25,15 @@ from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 HOURLY_FLAGS = "hourly_flags"
 ACCOUNT_TOTALS = "account_totals"
 
-_BY_DATE = Layout("flag_date", "hour_start", "hour_start")
+# A day has 24 rows per reason however large the ledger is, which is too few for a file.
+_MONTHLY = Layout("flag_month", "hour_start", "hour_start", monthly=True)
 
 
 def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
     """Follow the fraud log, and keep the count and amount of dated flags per hour and reason.
 
     A join on the stream itself could not be salted, so each micro-batch looks up its amounts and
-    adds its totals to the published ones. Only the transfers and dates that it names are read.
+    adds its totals to the published ones. Only the transfers and months that it names are read.
     """
     key = ["hour_start", "reason"]
 
@@ -50,10 +51,10 @@ def fraud_monitor_job(output: Output, transfers: DataFrame) -> StreamJob:
             F.lit(1).alias("flag_count"),
             F.col("amount").alias("flagged_amount"),
         )
-        hours, seen = stage_measured(add_up(entries), dates=_BY_DATE.partitions_of("hour_start"))
+        hours, seen = stage_measured(add_up(entries), months=_MONTHLY.partitions_of("hour_start"))
         if output.last_change(HOURLY_FLAGS):
-            hours = add_up(hours.unionByName(output.read(HOURLY_FLAGS, seen["dates"])))
-        return [Write(HOURLY_FLAGS, OVERWRITE, hours, _BY_DATE, seen["dates"])]
+            hours = add_up(hours.unionByName(output.read(HOURLY_FLAGS, seen["months"])))
+        return [Write(HOURLY_FLAGS, OVERWRITE, hours, _MONTHLY, seen["months"])]
 
     return StreamJob("fraud_monitor", FRAUD_LOG, output, writes, ordered=False)
 

@@ -183,6 +183,22 @@ def test_a_batch_of_flags_reads_only_its_range_of_transfers(
         assert "GreaterThanOrEqual(txn_id,40), LessThanOrEqual(txn_id,42)" in plans
 
 
+def test_a_late_flag_rewrites_only_its_month_of_the_monitor(spark, make_input, output_dir, deliver):
+    ledger = open_ledger(spark, make_input(transfers=[transfer(1)]))
+    output, day = Output(spark, output_dir), 86_400
+    job = dashboards.fraud_monitor_job(output, ledger.transfers)
+    last_of_february = -2 * day - 1
+    times = [last_of_february, last_of_february + 1, 20 * day, 40 * day]
+    deliver(job, [flag(number, 1, seconds=time) for number, time in enumerate(times)])
+    deliver(job, [flag(9, 1, seconds=last_of_february)])
+
+    first, late = (commit.parts[dashboards.HOURLY_FLAGS] for commit in output.commits)
+    assert len(first.partitions) == 3
+    assert late.partitions == late.overwrites == ["flag_month=2025-02-01"]
+    hours = output.read(dashboards.HOURLY_FLAGS).select("hour_start", "flag_count")
+    assert_same_rows(hours, [(at(-2 * day - 3600), 2), *((at(time), 1) for time in times[1:])])
+
+
 def test_one_transfer_rewrites_only_the_runs_next_to_it(spark, output_dir, deliver):
     output = Output(spark, output_dir)
     job = bursts.bursts_job(output)
