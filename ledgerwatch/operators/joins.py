@@ -17,6 +17,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources.staging import row_count
+
 SALT = "_salt"
 
 MAX_SAMPLE_ROWS = 1_000_000
@@ -66,7 +68,7 @@ class Salting:
         """A value is hot if it would fill half a partition, so few values can be."""
         partitions = shuffle_partitions(rows)
         keys = rows.selectExpr(key)
-        sample = sample_keys(keys, keys.count(), partitions * _SAMPLE_ROWS_PER_PARTITION)
+        sample = sample_keys(keys, row_count(rows), partitions * _SAMPLE_ROWS_PER_PARTITION)
         loads = {value: n * partitions / len(sample) for (value,), n in Counter(sample).items()}
         hot = {value: load for value, load in loads.items() if load > 0.5}
         width = math.ceil(max(hot.values(), default=0) * _SALTS_PER_PARTITION)
@@ -113,7 +115,7 @@ def lookup(
     if fits_broadcast(keys):
         return rows.join(table.join(keys, on, "left_semi"), on, how)
     known, key = _measured.setdefault(like, {}), f"xxhash64({', '.join(on)})"
-    salting = known[key] = known.get(key) or Salting.measure(keys, key)
+    salting = known[key] = known.get(key) or Salting.measure(like, key)
     if not salting.hot:
         return rows.join(table, on, how)
     # Equal keys must hash alike on both sides, and so have one type.

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
 from ledgerwatch.operators.joins import sample_keys, shuffle_partitions
+from ledgerwatch.sources.staging import row_count
 
 RANGE = "_range"
 
@@ -58,6 +59,7 @@ class RangedOrder:
         size: the number of rows, if it is known already.
         ranges: how many ranges to cut. By default there are several for each shuffle partition, and
             only groups that fill a whole range are cut, since a window spreads the others itself.
+        sample: what `key_sample` gathered during an earlier write, which saves reading the keys.
     """
 
     def __init__(
@@ -70,6 +72,7 @@ class RangedOrder:
         like: DataFrame | None = None,
         size: int | None = None,
         ranges: int | None = None,
+        sample: Sequence[Sequence[int]] | None = None,
     ):
         self._group, self._order, self._tie = list(group), list(order), [*group, *order]
         self._keys = [*self._tie, spread_by] if spread_by else self._tie
@@ -77,8 +80,10 @@ class RangedOrder:
         if not all(isinstance(key.dataType, IntegralType) for key in keys.schema):
             raise TypeError(f"sort keys must be integers, not {keys.schema.simpleString()}")
         self.size = keys.count() if size is None else size
-        usual = min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(self.size))
-        self._cuts = _choose_cuts(keys, self.size, min(ranges or usual, MAX_RANGES))
+        count = min(ranges, MAX_RANGES) if ranges else _usual_ranges(rows, self.size)
+        if sample is None and count > 1:
+            sample = sample_keys(keys, self.size, count * _SAMPLE_ROWS_PER_RANGE)
+        self._cuts = _choose_cuts(sample, count) if sample else []
         if group and not ranges:
             cuts_in = Counter(self._prefixes(group))
             self._cuts = [cut for cut in self._cuts if cuts_in[cut[: len(group)]] > 1]
@@ -257,6 +262,18 @@ class RangedOrder:
         return self._on_lower_cut(self._group, carried, ArrayType(placed.schema["_value"].dataType))
 
 
+def key_sample(staged: DataFrame, *keys: str) -> Column:
+    """An aggregate that samples distinct keys for a `RangedOrder` with the default ranges.
+
+    It may be taken over any rows that are no more than those of `staged`. A hash decides which keys
+    are drawn, so a retried task adds none.
+    """
+    size = row_count(staged)
+    wanted = _usual_ranges(staged, size) * _SAMPLE_ROWS_PER_RANGE
+    drawn = F.pmod(F.xxhash64(*keys), F.lit(max(size, 1))) < wanted
+    return F.collect_set(F.when(drawn, _as_array(keys)))
+
+
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, *, start: int = 1) -> DataFrame:
     """Number rows without gaps in the given order, however they are partitioned."""
     ranged = RangedOrder(rows, order)
@@ -295,12 +312,14 @@ def trailing_sums(
     return ranged.rows.withColumns(dict(zip(spans, sums))).where("_wanted").drop("_wanted", RANGE)
 
 
-def _choose_cuts(keys: DataFrame, size: int, ranges: int) -> list[tuple]:
+def _usual_ranges(rows: DataFrame, size: int) -> int:
+    return min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(size), MAX_RANGES)
+
+
+def _choose_cuts(sample: Sequence[Sequence[int]], ranges: int) -> list[tuple]:
     """The highest key of every range but the last, in order."""
-    if ranges < 2:
-        return []
-    sample = sorted(sample_keys(keys, size, ranges * _SAMPLE_ROWS_PER_RANGE))
-    return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)} if sample else ())
+    keys = sorted(map(tuple, sample))
+    return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)})
 
 
 def _carry(sums: Sequence, cut_groups: Sequence[tuple], combine: Callable) -> list:

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _scope: ContextVar[Scope | None] = ContextVar("staging_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -74,10 +75,17 @@ def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     path = f"{folder}/rows"
     measured = write_measured(rows, path, **measures)
     table = spark.read.schema(rows.schema).parquet(path)
-    _folders[table] = folder
+    _folders[table], _sizes[table] = folder, measured["rows"]
     return table, measured
 
 
+def row_count(rows: DataFrame) -> int:
+    """The number of rows, counted at most once. A staged table was counted as it was written."""
+    if rows not in _sizes:
+        _sizes[rows] = rows.count()
+    return _sizes[rows]
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that `stage` returned and that nothing reads any more.
 

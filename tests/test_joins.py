@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import joins
 from ledgerwatch.operators.joins import SALT, Salting, lookup, repeat_rows, repeated_lookup
+from ledgerwatch.sources.staging import stage
 from tests.compare import assert_same_rows
 
 HOT_KEY = -(2**40)
@@ -52,6 +53,12 @@ def test_only_hot_keys_are_spread_and_copied(rows, table):
     assert salting.replicate(table).count() == 1500 + salting.width - 1
 
 
+def test_a_staged_table_is_not_counted_again_to_find_its_hot_keys(rows, monkeypatch):
+    staged = stage(rows)
+    monkeypatch.setattr(type(staged), "count", lambda _: pytest.fail("counted again"))
+    assert set(Salting.measure(staged, "key").hot) == {HOT_KEY, None}
+
+
 def test_repeated_lookup(rows, table, no_broadcast):
     with repeated_lookup(rows, "key", spread_by="id") as look_up:
         for other in (table, table.where("value < 2500")):
