@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache, cached_property, partial
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +138,14 @@ class Ledger:
 
     def last_id(self, table: Table) -> int:
         """The table's highest key, or 0 if it is empty."""
-        return self.table(table).agg(F.max(table.key)).collect()[0][0] or 0
+        return self.last_ids(table)[0]
+
+    def last_ids(self, *tables: Table) -> list[int]:
+        """The `last_id` of each table, found by one query."""
+        keys = (self.table(table).select(F.col(table.key).alias(table.name)) for table in tables)
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
+        (highest,) = together.agg(*map(F.max, together.columns)).collect()
+        return [key or 0 for key in highest]
 
     def with_method_type(self, transfers: DataFrame, how: str = "inner") -> DataFrame:
         """Add `method_type` to rows taken from this ledger's transfers."""

@@ -49,10 +49,7 @@ def money_flows(transfers: DataFrame) -> DataFrame:
 def move_money(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Move the money of settled transfers. A null balance stays null; an overflow fails."""
     net = money_flows(transfers).selectExpr("account_id", "total_credit - total_debit AS net")
-    closing = F.col("balance") + F.zeroifnull("net")
-    overflow = F.raise_error(F.format_string("the balance of account %d overflows", "account_id"))
-    checked = F.when(F.abs(closing) > LARGEST_AMOUNT, overflow).otherwise(closing.cast(MONEY))
-    return accounts.join(net, "account_id", "left").withColumn("balance", checked).drop("net")
+    return _add_net(accounts.join(net, "account_id", "left"))
 
 
 def block_repeat_offenders(
@@ -63,9 +60,31 @@ def block_repeat_offenders(
     Adds `flag_count`, `blocked_by_sweep`, and `already_blocked` for the status before the sweep.
     """
     flags = flagged_senders.selectExpr(f"{SENDER} AS account_id", "flag_count")
-    counted = accounts.join(flags, "account_id", "left").fillna(0, "flag_count")
-    offends = F.col("flag_count") > max_flags
-    return counted.withColumns({"blocked_by_sweep": offends, **blocking(offends)})
+    return _sweep(accounts.join(flags, "account_id", "left"), max_flags)
+
+
+def account_effects(transfers: DataFrame, past_flags: DataFrame) -> DataFrame:
+    """Per `account_id`: the `net` money and `new_flags` from transfers, and its whole `flag_count`.
+
+    Both inputs have a sender and a `flag_count` in every row. They are totalled in one shuffle.
+    """
+    sides = transfers.selectExpr(
+        f"stack(2, {SENDER}, -amount, bigint(flag_count), {RECEIVER}, amount, 0L)"
+        " AS (account_id, net, new_flags)"
+    )
+    past = past_flags.selectExpr(f"{SENDER} AS account_id", "0L AS new_flags", "flag_count")
+    entries = sides.unionByName(past, allowMissingColumns=True).fillna(0, "flag_count")
+    return entries.groupBy("account_id").agg(
+        total("net").alias("net"),
+        F.sum("new_flags").alias("new_flags"),
+        F.sum(F.col("flag_count") + F.col("new_flags")).alias("flag_count"),
+    )
+
+
+def apply_effects(accounts: DataFrame, effects: DataFrame, max_flags: int = MAX_FLAGS) -> DataFrame:
+    """`move_money` and then `block_repeat_offenders`, by a single join to `account_effects`."""
+    affected = accounts.join(effects.drop("new_flags"), "account_id", "left")
+    return _sweep(_add_net(affected), max_flags)
 
 
 def blocking(condition: Column) -> dict[str, Column]:
@@ -109,3 +128,16 @@ def apply_changes(
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in settable})
         .select(*ACCOUNTS.columns)
     )
+
+
+def _add_net(accounts: DataFrame) -> DataFrame:
+    closing = F.col("balance") + F.zeroifnull("net")
+    overflow = F.raise_error(F.format_string("the balance of account %d overflows", "account_id"))
+    checked = F.when(F.abs(closing) > LARGEST_AMOUNT, overflow).otherwise(closing.cast(MONEY))
+    return accounts.withColumn("balance", checked).drop("net")
+
+
+def _sweep(accounts: DataFrame, max_flags: int) -> DataFrame:
+    offends = F.col("flag_count") > max_flags
+    counted = accounts.fillna(0, "flag_count")
+    return counted.withColumns({"blocked_by_sweep": offends, **blocking(offends)})

@@ -57,10 +57,14 @@ class Books(Output):
 
     def last_id(self, table: Table) -> int:
         """The table's highest key, or 0. The table is scanned only if its last part cannot tell."""
-        parts = live_parts(self.commits, table.name)
-        if parts and parts[-1].last_id is not None:
-            return parts[-1].last_id
-        return self.ledger().last_id(table)
+        return self.last_ids(table)[0]
+
+    def last_ids(self, *tables: Table) -> list[int]:
+        """The `last_id` of each table. Those that must be scanned share one query."""
+        known = {name: part.last_id for step in self.commits for name, part in step.parts.items()}
+        if unknown := [table for table in tables if known.get(table.name) is None]:
+            known.update(zip((table.name for table in unknown), self.ledger().last_ids(*unknown)))
+        return [known[table.name] for table in tables]
 
     def appended_by(self, step: str, table: Table) -> DataFrame:
         """The rows that a finished step added to a ledger table."""
