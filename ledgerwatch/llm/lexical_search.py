@@ -22,13 +22,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerwatch.llm.posting_lists import PostingList, top_documents
-from ledgerwatch.llm.shards import best_hits, each_of, one_of, visit_shards
+from ledgerwatch.llm.shards import (
+    best_hits,
+    each_of,
+    one_of,
+    read_index,
+    visit_shards,
+    write_index,
+)
 from ledgerwatch.llm.tasks import map_batches, map_column, slices, whole_text
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.sources.staging import stage, stage_measured
@@ -73,6 +80,26 @@ class TextIndex:
     documents: int
     terms: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TextIndex:
+        """The index that was saved in a folder."""
+        segments, numbers = read_index(spark, folder)
+        return cls(segments, **numbers)
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, so that later applications can search it."""
+        write_index(self.segments, folder, documents=self.documents, terms=self.terms)
+
+    def union(self, other: TextIndex) -> TextIndex:
+        """An index of the documents of both, which scores exactly as one built from them all.
+
+        Segments hold counts and no weights, so new documents need no old text to be read again.
+        """
+        (last,) = self.segments.agg(F.zeroifnull(F.max("segment"))).first()
+        added = other.segments.withColumn("segment", F.col("segment") + (last + 1))
+        segments = self.segments.unionByName(added)
+        return TextIndex(segments, self.documents + other.documents, self.terms + other.terms)
+
     def search(
         self,
         queries: DataFrame,

@@ -6,17 +6,20 @@ queries, and neither is broadcast.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerwatch.operators.joins import shuffle_partitions
+from ledgerwatch.sources.files import Location
 
 _VISIT = ("shard", "block")
+_DESCRIPTION = "_index.json"
 
 
 def one_of(count: int, *keys: str) -> Column:
@@ -55,3 +58,18 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     ranked = hits.select("query", F.row_number().over(order).alias("rank"), "id", "score")
     return ranked.where(F.col("rank") <= k)
+
+
+def write_index(rows: DataFrame, folder: str, **numbers: int) -> None:
+    """Write an index's table to a new folder, and then the numbers that a search needs with it.
+
+    A write that stops halfway leaves no numbers, so it cannot be mistaken for a whole index.
+    """
+    rows.write.parquet(folder)
+    (Location(rows.sparkSession, folder) / _DESCRIPTION).create(json.dumps(numbers))
+
+
+def read_index(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """The table and the numbers that `write_index` wrote."""
+    numbers = json.loads((Location(spark, folder) / _DESCRIPTION).read_text())
+    return spark.read.parquet(folder), numbers

@@ -22,10 +22,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.shards import best_hits, each_of, one_of, visit_shards
+from ledgerwatch.llm.shards import (
+    best_hits,
+    each_of,
+    one_of,
+    read_index,
+    visit_shards,
+    write_index,
+)
 from ledgerwatch.llm.small_world import SmallWorld
 from ledgerwatch.operators.joins import shuffle_partitions
 from ledgerwatch.sources.staging import release, stage, stage_measured
@@ -46,6 +53,26 @@ class VectorIndex:
     shards: int
     links: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that was saved in a folder."""
+        nodes, numbers = read_index(spark, folder)
+        return cls(nodes, **numbers)
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new folder, so that later applications can search it."""
+        write_index(self.nodes, folder, shards=self.shards, links=self.links)
+
+    def union(self, other: VectorIndex) -> VectorIndex:
+        """An index of the rows of both, so that new rows need no old graph to be built again.
+
+        A row that is in both is found twice.
+        """
+        if other.links != self.links:
+            raise ValueError(f"graphs with {self.links} and {other.links} links cannot be combined")
+        added = other.nodes.withColumn("shard", F.col("shard") + self.shards)
+        return VectorIndex(self.nodes.unionByName(added), self.shards + other.shards, self.links)
+
     def search(
         self,
         queries: DataFrame,
@@ -104,9 +131,11 @@ def index_vectors(
     survives lost executors and lasts as long as the enclosing `staging_scope`.
 
     Args:
-        links: the neighbours of a node in an upper layer. The bottom layer has twice as many.
+        links: a node's neighbours in an upper layer, at least 2. The bottom one has twice as many.
         beam: among how many candidates a new node chooses its neighbours.
     """
+    if links < 2:
+        raise ValueError(f"layers do not shrink with {links} links per node")
     vectors, shards = _usable(rows, id_col, vector_col, shard_rows)
     kind = vectors.schema["vector"].dataType.simpleString()
     dealt = vectors.withColumn("shard", one_of(shards, "id", "vector"))

@@ -13,11 +13,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from ledgerwatch.llm import posting_lists
-from ledgerwatch.llm.lexical_search import Bm25, index_texts, split_terms
+from ledgerwatch.llm.lexical_search import Bm25, TextIndex, index_texts, split_terms
 from ledgerwatch.llm.posting_lists import PostingList, top_documents
 from ledgerwatch.llm.queries import BENCHMARK_MATCHES_SQL, benchmark_matches
+from ledgerwatch.sources.staging import staging_scope
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, frame, prose, texts, with_clashing_columns
 
@@ -100,6 +102,22 @@ def test_segments_shards_and_blocks_do_not_change_the_ranking(spark, no_broadcas
     assert_same_rows(found, expected)
 
 
+def test_a_saved_index_with_new_documents_scores_like_one_of_all(spark, no_docs, output_dir):
+    rng = random.Random(3)
+    samples = [prose(rng, rng.randrange(30)) for _ in range(120)]
+    docs, items = texts(spark, samples), [(number, prose(rng, 5)) for number in range(10)]
+    with staging_scope():
+        index_texts(no_docs).save(f"{output_dir}/empty")
+        index_texts(docs.where("doc_id % 3 > 0"), segment_bytes=500).save(f"{output_dir}/old")
+    empty, old = (TextIndex.load(spark, f"{output_dir}/{name}") for name in ("empty", "old"))
+    index = empty.union(old).union(index_texts(docs.where("doc_id % 3 = 0")))
+    found = index.search(frame(spark, items, ITEMS), 6, shard_terms=700)
+    assert_same_rows(found, brute_force(enumerate(samples), items, 6))
+
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(f"{output_dir}/old")
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = [row[:2] for row in ODD_ROWS] + [(7, "unheard-of"), (8, "th"), (8, "ing"), (9, "?!")]
     queries = with_clashing_columns(frame(spark, items, ITEMS))

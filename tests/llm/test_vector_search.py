@@ -10,7 +10,8 @@ import pytest
 
 from ledgerwatch.llm.queries import nearest_embeddings
 from ledgerwatch.llm.small_world import SmallWorld
-from ledgerwatch.llm.vector_search import index_vectors
+from ledgerwatch.llm.vector_search import VectorIndex, index_vectors
+from ledgerwatch.sources.staging import staging_scope
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -95,6 +96,22 @@ def test_copies_share_a_node_and_tie_by_id(spark):
     assert_same_rows(found, brute_force(rows, queries, 5))
 
 
+def test_a_saved_index_takes_in_new_rows(spark, output_dir):
+    rows = list(enumerate(np.round(shaped("uniform")[:300] * 8).tolist()))
+    old, new, queries = (frame(spark, part, VECTORS) for part in (rows[99:], rows[:99], rows[::20]))
+    with staging_scope():
+        index_vectors(old, shard_rows=80).save(output_dir)
+    saved = VectorIndex.load(spark, output_dir)
+    index = saved.union(index_vectors(new, shard_rows=80))
+    assert (saved.shards, index.shards) == (3, 5)
+    assert_same_rows(index.search(queries, 5, skip_own=True), brute_force(rows, rows[::20], 5))
+
+    with pytest.raises(ValueError, match="16 and 8 links"):
+        saved.union(VectorIndex(saved.nodes, saved.shards, links=8))
+    with pytest.raises(ValueError, match="1 links"):
+        index_vectors(new, links=1)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0]), (4, [2.0]), (5, [1.0] * 5000)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
