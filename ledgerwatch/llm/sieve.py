@@ -8,14 +8,12 @@ in twenty passes needlessly at ten million keys, and nearly all do beyond a hund
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from ledgerwatch.operators import bloom
 from ledgerwatch.operators.joins import unused_name
 
-FILTER_WORDS = 1 << 20
+FILTER_WORDS = bloom.WORDS
 
 
 def mark_possible(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
@@ -23,13 +21,7 @@ def mark_possible(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> D
 
     Both keys must have the same type. The broadcast table has at most `FILTER_WORDS` rows.
     """
-    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-    stored_word, stored_bits = _address(F.col(keys.columns[0]))
-    table = keys.groupBy(stored_word.alias(word)).agg(F.bit_or(stored_bits).alias(bits))
-    wanted_word, wanted_bits = _address(key)
-    joined = rows.join(F.broadcast(table), wanted_word == F.col(word), "left")
-    possible = F.col(bits).bitwiseAND(wanted_bits).eqNullSafe(wanted_bits)
-    return joined.withColumn(name, possible).drop(word, bits)
+    return bloom.mark_possible(rows, key, keys, name, FILTER_WORDS)
 
 
 def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,11 +29,3 @@ def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, Data
     possible = unused_name(rows, "possible")
     marked = mark_possible(rows, key, keys, possible)
     return marked.where(possible).drop(possible), marked.where(f"NOT {possible}").drop(possible)
-
-
-def _address(key: Column) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    positions = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63) for shift in (40, 46, 52))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, position.cast("int")) for position in positions)
-    return F.pmod(hashed, FILTER_WORDS), reduce(lambda a, b: a.bitwiseOR(b), bits)
