@@ -22,6 +22,7 @@ from ledgerwatch.sources.staging import row_count
 SALT = "_salt"
 
 MAX_SAMPLE_ROWS = 1_000_000
+ROWS_PER_TASK = 250_000
 _SAMPLE_ROWS_PER_PARTITION = 200
 _SALTS_PER_PARTITION = 4
 _REPEAT_BLOCK = 50_000
@@ -34,6 +35,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle at most `size` rows by their keys, into tasks of about `ROWS_PER_TASK` or fewer.
+
+    Groups and windows by these keys then need no further shuffle. More input gives them more tasks
+    rather than larger ones, whatever the session's number of partitions. No key is split.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / ROWS_PER_TASK), cores), *keys)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The lower-case name, lengthened until no column of the rows has it."""
     taken = {column.lower() for column in rows.columns}

@@ -12,8 +12,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.money import total
+from ledgerwatch.functions.money import or_zero, total
 from ledgerwatch.functions.times import HOUR, micros, period_number, span_ends, time_span, utc_date
+from ledgerwatch.operators.joins import in_bounded_tasks
 from ledgerwatch.schema import SENDER, TRANSFERS
 from ledgerwatch.sources.layouts import Layout
 from ledgerwatch.sources.output import Output, Write
@@ -46,15 +47,17 @@ def bursts_job(output: Output, gap: timedelta = HOUR) -> StreamJob:
         )
         fresh = _combine(singles.groupBy(SENDER, period_number("burst_start", gap).alias("run")))
         fresh, span = stage_measured(fresh, **time_span("burst_start", "burst_end"))
-        pieces = fresh.withColumn("is_new", F.lit(True))
+        pieces, size = fresh.withColumn("is_new", F.lit(True)), span["rows"]
         if span["rows"] and output.last_change(RUNS):
             runs = output.read(RUNS, dated=True)
             first, last = span_ends(span, gap)
             near = (F.col("burst_end") > first) & (F.col("burst_start") < last)
             runs = runs.where(near & (F.col("end_date") >= utc_date(first))).drop("end_date")
+            size += runs.count()
             runs = runs.join(fresh, SENDER, "left_semi")
             pieces = pieces.unionByName(runs.withColumn("is_new", F.lit(False)))
-        runs = rewrite(output, RUNS, _BY_END, _changes(pieces, gap), _KEY, gone="swallowed")
+        changes = _changes(in_bounded_tasks(pieces, size, SENDER), gap)
+        runs = rewrite(output, RUNS, _BY_END, changes, _KEY, gone="swallowed")
         return [runs, runs._replace(table=BURSTS, rows=runs.rows.where("txn_count > 1"))]
 
     return StreamJob("bursts", TRANSFERS, output, writes, ordered=False, options=f"gap {gap}")
@@ -85,12 +88,25 @@ def _changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
     run = F.count_if("apart").over(by_start)
     numbered = pieces.withColumn("apart", apart).withColumn("run", run)
     whole = Window.partitionBy(SENDER, "run")
-    extent = F.struct(F.min("burst_start").over(whole), F.max("burst_end").over(whole))
-    described = numbered.withColumns({"grows": F.bool_or("is_new").over(whole), "extent": extent})
-    growing = described.where("grows")
-    swallowed = growing.where("NOT is_new AND extent != struct(burst_start, burst_end)")
-    merged = _combine(growing.groupBy(SENDER, "run")).withColumn("swallowed", F.lit(False))
-    return merged.union(swallowed.withColumn("swallowed", F.lit(True)).select(*merged.columns))
+    described = numbered.withColumns(
+        {
+            "grows": F.bool_or("is_new").over(whole),
+            "run_start": F.min("burst_start").over(whole),
+            "run_end": F.max("burst_end").over(whole),
+            "run_count": F.sum("txn_count").over(whole),
+            "run_amount": or_zero(F.sum("total_amount").over(whole)),
+        }
+    )
+    # A run's first piece stands for all of it.
+    changes = described.where("grows").selectExpr(
+        SENDER,
+        """stack(2,
+            apart IS NOT FALSE, run_start, run_end, run_count, run_amount, false,
+            NOT is_new AND (burst_start != run_start OR burst_end != run_end),
+            burst_start, burst_end, txn_count, total_amount, true
+        ) AS (listed, burst_start, burst_end, txn_count, total_amount, swallowed)""",
+    )
+    return changes.where("listed").drop("listed")
 
 
 def _combine(pieces: GroupedData) -> DataFrame:
