@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.rules import BLOCKED_SENDER_REASON, Limits
 from ledgerwatch.functions.times import utc_hour
-from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.ordering import RANGE, RangedOrder
 from ledgerwatch.operators.screening import with_method
 from ledgerwatch.schema import CONFIRMED, INACTIVE, SENDER
@@ -22,6 +21,7 @@ from ledgerwatch.schema import CONFIRMED, INACTIVE, SENDER
 TALLIES = ("sent", "size", "at_night", "over_limit", "inactive", "flagged", "blocked", "confirmed")
 
 _SIZE_UNITS = 1000
+_LOWEST_ID = -(2**63)
 
 
 def case_outcomes(fraud_log: DataFrame) -> DataFrame:
@@ -62,16 +62,18 @@ def sender_totals(observed: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def with_past(observed: DataFrame, size: int, earlier: DataFrame | None = None) -> DataFrame:
-    """Add `past_*` for each tally: its sum over the sender's lower ids and its `earlier` totals."""
-    ranged = RangedOrder(observed, ["txn_id"], [SENDER], size=size)
+    """Add `past_*` for each tally: its sum over the sender's lower ids and its `earlier` totals.
+
+    The totals enter the running sums as one more row ahead of each sender's, which saves a join.
+    """
+    rows = observed
+    if earlier is not None:
+        brought = earlier.withColumn("txn_id", F.lit(_LOWEST_ID))
+        rows = observed.unionByName(brought, allowMissingColumns=True)
+    ranged = RangedOrder(rows, ["txn_id"], [SENDER], like=observed, size=size)
     sums = ranged.running_sums(*map(F.col, TALLIES))
     rows = ranged.rows.withColumns({f"past_{n}": s - F.col(n) for n, s in zip(TALLIES, sums)})
-    if earlier is None:
-        return rows.drop(RANGE)
-    brought = earlier.select(SENDER, F.struct(*TALLIES).alias("earlier"))
-    rows = lookup(rows, brought, SENDER, spread_by="txn_id", like=observed)
-    past = {f"past_{n}": F.col(f"past_{n}") + F.zeroifnull(f"earlier.{n}") for n in TALLIES}
-    return rows.withColumns(past).drop(RANGE, "earlier")
+    return rows.where("training IS NOT NULL").drop(RANGE)
 
 
 def features() -> Mapping[str, Column]:

@@ -1,22 +1,33 @@
-"""Logistic regression, kept as a readable table of weights and scored in plain Spark SQL."""
+"""Logistic regression, kept as a readable table of weights and scored in plain Spark SQL.
+
+Fitting reads the examples a dozen times or so. They are therefore staged as packed blocks of
+numbers, which the tasks multiply whole, and each task returns one small matrix of sums.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
 from itertools import compress
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.staging import stage_measured
+from ledgerwatch.session import runs_on_executors
+from ledgerwatch.sources.staging import release, stage
 
 INTERCEPT = "(intercept)"
 
 _REGULARISATION = 0.005
+_MAX_STEPS = 25
+_TOLERANCE = 1e-6
+_LEAST_CHANCE = 1e-16
+
+_EXAMPLES_PER_BLOCK = 32
+_BLOCKS_AT_ONCE = 128
 
 # Sums of floats differ in their last digits with the partitioning. Rounding the weights makes the
 # same examples give the same model however they are stored.
@@ -29,21 +40,21 @@ def fit(examples: DataFrame, features: Mapping[str, Column], label: Column) -> D
     Features that never vary are left out. Unless the label and some feature vary there is nothing
     to learn, and the model is only an intercept.
     """
-    values = F.array(*map(_as_number, features.values())).alias("values")
-    places = [F.col("values")[place] for place in range(len(features))]
-    training, seen = stage_measured(
-        examples.select(values, label.cast("double").alias("label")),
-        positives=F.count_if(F.col("label") == 1),
-        varies=F.array(*(F.min(value) < F.max(value) for value in places)),
-    )
-    useful = dict(compress(zip(features, places), seen["varies"]))
-    positives, negatives = seen["positives"], seen["rows"] - seen["positives"]
-    weights = {INTERCEPT: math.log((positives + 1) / (negatives + 1))}
-    if positives and negatives and useful:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION)
-        vector = array_to_vector(F.array(*useful.values()))
-        model = regression.fit(training.withColumn("features", vector))
-        weights = {INTERCEPT: model.intercept, **dict(zip(useful, model.coefficients))}
+    names = [INTERCEPT, *features]
+    columns = [F.lit(1.0), *map(_as_number, features.values()), label.cast("double")]
+    numbers = examples.select(*(column.alias(f"_{n}") for n, column in enumerate(columns)))
+    blocks = stage(numbers.mapInArrow(_pack, "block binary"))
+    fold = partial(_fold, blocks, len(columns))
+
+    highest, minus_lowest = fold(_extremes, np.fmax, np.full((2, len(columns)), -np.inf))
+    varies = -minus_lowest < highest
+    if varies[-1] and varies[:-1].any():
+        used = np.array([True, *varies[1:-1], False])
+        weights = dict(zip(compress(names, used), _reweighted_least_squares(fold, used)))
+    else:
+        negatives, positives = fold(_class_sizes, np.add, np.zeros(2))
+        weights = {INTERCEPT: math.log((positives + 1) / (negatives + 1))}
+    release(blocks)
     rounded = [round(float(weight), _WEIGHT_PLACES) for weight in weights.values()]
     table = pa.table({"feature": list(weights), "weight": rounded})
     return examples.sparkSession.createDataFrame(table)
@@ -58,3 +69,78 @@ def probability(model: DataFrame, features: Mapping[str, Column]) -> Column:
 
 def _as_number(feature: Column) -> Column:
     return F.zeroifnull(feature.cast("double"))
+
+
+def _reweighted_least_squares(fold: Callable[..., np.ndarray], used: np.ndarray) -> np.ndarray:
+    """The weights of the `used` columns. The first is the intercept, which has no penalty."""
+    size = used.sum() + 1
+
+    def step(weights: np.ndarray | None) -> np.ndarray:
+        sums = fold(partial(_weighted_products, used, weights), np.add, np.zeros((size, size)))
+        if not np.isfinite(sums).all():
+            raise ValueError("labels and features must be finite numbers")
+        means, penalty = sums / sums[0, 0], np.full(size - 1, _REGULARISATION)
+        if weights is None:
+            # The first guess is made on standardised columns.
+            variances = np.diag(means) - means[0] ** 2
+            penalty *= variances[:-1] / math.sqrt(variances[-1])
+        penalty[0] = 0
+        return np.linalg.solve(means[:-1, :-1] + np.diag(penalty), means[:-1, -1])
+
+    weights = step(None)
+    for _ in range(_MAX_STEPS):
+        previous, weights = weights, step(weights)
+        if np.abs(weights - previous).max() < _TOLERANCE:
+            break
+    return weights
+
+
+def _fold(
+    blocks: DataFrame, width: int, measure: Callable, combine: np.ufunc, neutral: np.ndarray
+) -> np.ndarray:
+    """Combine the `measure` of all examples, which is given them as rows of `width` numbers."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = neutral
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+                packed = b"".join(batch["block"].slice(start, _BLOCKS_AT_ONCE).to_pylist())
+                result = combine(result, measure(np.frombuffer(packed).reshape(-1, width)))
+        yield pa.record_batch({"result": [result.tobytes()]})
+
+    results = blocks.mapInArrow(of_task, "result binary").collect()
+    shaped = (np.frombuffer(result).reshape(neutral.shape) for (result,) in results)
+    return reduce(combine, shaped, neutral)
+
+
+@runs_on_executors
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        examples = np.column_stack([part.to_numpy(zero_copy_only=False) for part in batch.columns])
+        starts = range(0, len(examples), _EXAMPLES_PER_BLOCK)
+        blocks = [examples[start : start + _EXAMPLES_PER_BLOCK].tobytes() for start in starts]
+        yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
+
+
+def _extremes(examples: np.ndarray) -> np.ndarray:
+    return np.stack([np.fmax.reduce(examples), -np.fmin.reduce(examples)])
+
+
+def _class_sizes(examples: np.ndarray) -> np.ndarray:
+    return np.bincount(examples[:, -1] == 1, minlength=2)
+
+
+def _weighted_products(
+    used: np.ndarray, weights: np.ndarray | None, examples: np.ndarray
+) -> np.ndarray:
+    """Sums of products among the `used` columns and the log-odds that the next step aims at."""
+    values, labels = examples[:, used], examples[:, -1]
+    if weights is None:
+        aim, variance = np.log((labels + 0.5) / (1.5 - labels)), 1.0
+    else:
+        log_odds = values @ weights
+        chance = np.clip((1 + np.tanh(log_odds / 2)) / 2, _LEAST_CHANCE, 1 - _LEAST_CHANCE)
+        variance = chance * (1 - chance)
+        aim = log_odds + (labels - chance) / variance
+    columns = np.column_stack([values, aim])
+    return (columns.T * variance) @ columns

@@ -12,12 +12,13 @@ from ledgerwatch.functions.times import DEFAULT_CUTOFF, instant
 from ledgerwatch.ledger import Ledger
 from ledgerwatch.models import live_risk, logistic
 from ledgerwatch.models.workflow import quality
+from ledgerwatch.operators.bloom import likely_matches
 from ledgerwatch.operators.history import within_keys_of
 from ledgerwatch.schema import SENDER, TRANSFERS
 from ledgerwatch.sources.books import open_ledger
 from ledgerwatch.sources.output import APPEND, REPLACE, Output, Write
 from ledgerwatch.sources.rewrites import hash_buckets, rewrite
-from ledgerwatch.sources.staging import stage_measured
+from ledgerwatch.sources.staging import stage, stage_measured
 from ledgerwatch.streaming.job import DELIVERIES, StreamJob
 
 MODEL = "live_risk/model"
@@ -57,12 +58,18 @@ def scoring_job(
         observed, seen = stage_measured(
             live_risk.observe(transfers, ledger.methods, flags, training, limits),
             buckets=(stored or buckets).partitions_of(SENDER),
+            scored=F.count_if(~F.col("training")),
         )
         earlier = None
         if stored:
             earlier = output.read(SENDER_PASTS, seen["buckets"])
-            earlier = earlier.join(observed.select(SENDER).distinct(), SENDER, "left_semi")
-        scored = live_risk.with_past(observed, seen["rows"], earlier).where("NOT training")
+            earlier = stage(earlier.join(observed.select(SENDER).distinct(), SENDER, "left_semi"))
+        needed, counted = observed, seen
+        if seen["scored"] < seen["rows"] / 2:
+            # Only senders with a transfer to score need theirs put in order.
+            likely = likely_matches(observed, observed.where("NOT training"), SENDER)
+            needed, counted = stage_measured(likely)
+        scored = live_risk.with_past(needed, counted["rows"], earlier).where("NOT training")
         totals = live_risk.sender_totals(observed, earlier)
         return [
             Write(SCORES, APPEND, scored.select("txn_id", SENDER, chance)),
