@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import or_zero, total
 from ledgerwatch.functions.times import on_dates, utc_date
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import in_bounded_tasks, lookup
 from ledgerwatch.reports.activity import MICRO_AMOUNT, MICRO_TRANSFERS, repeated_amount_senders
 from ledgerwatch.reports.risk import risk_points
 from ledgerwatch.schema import RECEIVER, SENDER
@@ -68,19 +68,34 @@ def daily_figures(
     """Volume and fraud per day and method type, plus each day's total under a null type.
 
     It covers `dates`, or all history if none are given. Undated transfers form one null date.
+    Transfers are first totalled per day, sender and type, in tasks of a bounded size. Counting
+    those rows then counts the senders, so no task holds all the senders that it has met.
     """
     ledger = open_ledger(spark, source)
-    marked = ledger.marked_transfers
-    if dates:
-        marked = marked.where(on_dates("txn_time", dates))
+    wanted = on_dates("txn_time", dates) if dates else F.lit(True)
+    marked, size = ledger.marked_transfers.where(wanted), ledger.transfers.where(wanted).count()
     dated = ledger.with_method_type(marked).withColumn("txn_date", utc_date("txn_time"))
     flagged = F.col("flag_count") > 0
-    levels = [["txn_date", "method_type"], ["txn_date"]]
-    return dated.groupingSets(levels, "txn_date", "method_type").agg(
+    # Each transfer is listed twice after the shuffle: under its type, and for the whole day.
+    levels = (
+        in_bounded_tasks(dated, 2 * size, "txn_date", SENDER)
+        .withColumn("whole_day", F.expr("explode(array(false, true))"))
+        .withColumn("method_type", F.expr("if(whole_day, NULL, method_type)"))
+    )
+    keys = "txn_date", "method_type", "whole_day"
+    per_sender = levels.groupBy(*keys, SENDER).agg(
         F.count("*").alias("txn_count"),
-        total("amount").alias("total_amount"),
-        F.count_distinct(SENDER).alias("sender_count"),
+        F.sum("amount").alias("total_amount"),
         F.count_if(flagged).alias("flagged_count"),
-        total(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
+        F.sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"),
+        F.sum("flag_count").alias("flag_count"),
+    )
+    figures = per_sender.groupBy(*keys).agg(
+        F.sum("txn_count").alias("txn_count"),
+        total("total_amount").alias("total_amount"),
+        F.count(SENDER).alias("sender_count"),
+        F.sum("flagged_count").alias("flagged_count"),
+        total("flagged_amount").alias("flagged_amount"),
         F.sum("flag_count").alias("flag_count"),
     )
+    return figures.drop("whole_day")

@@ -1,4 +1,4 @@
-"""What Spark's tasks moved and held during a piece of work, from the session's own counters."""
+"""What Spark's tasks moved during a piece of work, from the session's own counters."""
 
 from __future__ import annotations
 
@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 class Effort(NamedTuple):
     shuffled_rows: int
     written_rows: int
-    task_memory: int
+    task_rows: int
 
 
 def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
-    """Do the work. `task_memory` is the most bytes that one task used to sort, join and group."""
+    """Do the work. `task_rows` is the most rows that one task read from shuffles."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     work()
@@ -30,5 +30,5 @@ def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
     return Effort(
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.outputRecords() for stage in stages),
-        max(task.get().peakExecutionMemory() for task in metrics if task.isDefined()),
+        max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()),
     )

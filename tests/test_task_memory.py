@@ -7,9 +7,12 @@ from collections.abc import Iterator
 import pytest
 
 from ledgerwatch.operators import joins
+from ledgerwatch.reports.summaries import daily_figures
 from ledgerwatch.sources.books import open_ledger
 from ledgerwatch.sources.output import Output
 from ledgerwatch.streaming.bursts import bursts_job
+from tests.compare import assert_matches_sql
+from tests.effort import effort_of
 
 
 @pytest.fixture
@@ -26,3 +29,10 @@ def test_runs_are_merged_in_many_tasks(spark, sample_dir, output_dir, small_task
     transfers = open_ledger(spark, sample_dir).transfers
     runs, _ = bursts_job(Output(spark, output_dir)).writes(transfers, "batch")
     assert len(runs.rows.inputFiles()) > 50
+
+
+def test_no_task_counts_the_senders_of_all_days(spark, sample_dir, small_tasks):
+    def check() -> None:
+        assert_matches_sql(daily_figures(spark, sample_dir), "daily_fraud_summary", sample_dir)
+
+    assert effort_of(spark, check).task_rows < 35_000
