@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 
 from ledgerwatch.operators import joins
+from ledgerwatch.reports.audit import constraint_violations
 from ledgerwatch.reports.summaries import daily_figures
 from ledgerwatch.sources.books import open_ledger
 from ledgerwatch.sources.output import Output
@@ -36,3 +37,12 @@ def test_no_task_counts_the_senders_of_all_days(spark, sample_dir, small_tasks):
         assert_matches_sql(daily_figures(spark, sample_dir), "daily_fraud_summary", sample_dir)
 
     assert effort_of(spark, check).task_rows < 35_000
+
+
+def test_no_task_audits_all_keys(spark, sample_dir, small_tasks, monkeypatch):
+    def check() -> None:
+        found = constraint_violations(spark, sample_dir)
+        assert_matches_sql(found, "constraint_violations", sample_dir)
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5_000)
+    assert effort_of(spark, check).task_rows < 10_000
