@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType
 
-from ledgerwatch.operators.joins import sample_keys, shuffle_partitions
+from ledgerwatch.operators.joins import ROWS_PER_TASK, sample_keys, shuffle_partitions
 from ledgerwatch.sources.staging import row_count
 
 RANGE = "_range"
@@ -91,6 +91,10 @@ class RangedOrder:
         self._cut_table = self._as_table(self._cuts, _KEY)
         self.rows = self._with_range(rows)
 
+    def cut_groups(self) -> list[tuple]:
+        """The groups that may lie in several ranges. Every other group is whole in one."""
+        return sorted(set(self._prefixes(self._group)))
+
     def position(self) -> Column:
         """Each row's number within its group, from 1, like `row_number`."""
         (counts,) = self._carried(F.lit(1))
@@ -313,7 +317,8 @@ def trailing_sums(
 
 
 def _usual_ranges(rows: DataFrame, size: int) -> int:
-    return min(shuffle_partitions(rows) * _RANGES_PER_PARTITION, math.isqrt(size), MAX_RANGES)
+    wanted = max(shuffle_partitions(rows) * _RANGES_PER_PARTITION, size // ROWS_PER_TASK)
+    return min(wanted, math.isqrt(size), MAX_RANGES)
 
 
 def _choose_cuts(sample: Sequence[Sequence[int]], ranges: int) -> list[tuple]:

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents, from_cents
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import in_bounded_tasks, lookup
 from ledgerwatch.operators.ordering import RANGE, RangedOrder
 from ledgerwatch.schema import RECEIVER, SENDER
 from ledgerwatch.sources.books import LedgerSource, open_ledger
 from ledgerwatch.sources.staging import release, stage, stage_measured
 
+_TOTALS = {"paid": "-least(change, 0)", "received": "greatest(change, 0)"}
+_NEEDS = {"gained": "sum(change)", "shortfall": "max(paid - received)"}
+
+_PAYMENT_START = "paid + change"
+_PAYMENT = "struct(txn_id, other, paid AS end)"
+_RECEIPT_START = "opening + received - change"
+_RECEIPT = "struct(txn_id, flagged, opening + received AS end)"
+_OPENING = "struct(bigint(NULL) AS txn_id, false AS flagged, opening AS end)"
+
 
 def trace_funds(spark: SparkSession, source: LedgerSource) -> DataFrame:
     """Each payment split among the receipts that funded it, and whether those were flagged.
@@ -21,33 +32,25 @@ def trace_funds(spark: SparkSession, source: LedgerSource) -> DataFrame:
 
     Laid end to end, an account's receipts cover one line of cents and its payments another. A part
     is where a stretch of each overlaps, so one sort of their starts finds all parts without a join.
+    An account is shuffled once and traced where it lands, unless it is too busy for one task.
     """
     ledger = open_ledger(spark, source)
-    movements = stage(_movements(ledger.marked_transfers))
-    openings = stage(_opening_money(movements, ledger.accounts))
-    stretches, counted = stage_measured(_stretches(movements, openings))
-    release(movements, openings)
-
-    ranged = RangedOrder(stretches, ["start", "is_receipt"], ["account_id"], size=counted["rows"])
-    current = {side: ranged.last_known(side) for side in ("payment", "receipt")}
-    overlap = F.least("payment.end", "receipt.end") - F.col("start")
-    parts = ranged.rows.withColumns(current).where("payment IS NOT NULL AND receipt IS NOT NULL")
-    return parts.where(overlap > 0).select(
-        "payment.txn_id",
-        F.col("receipt.txn_id").alias("source_txn_id"),
-        F.col("account_id").alias("payer_account_id"),
-        F.col("payment.other").alias("payee_account_id"),
-        from_cents(overlap).alias("funded_amount"),
-        F.col("receipt.flagged").alias("source_flagged"),
-    )
+    sides, size = _sides(ledger.marked_transfers)
+    ranged = RangedOrder(sides, ["txn_id"], ["account_id"], size=size)
+    cut = ", ".join(f"{account}L" for (account,) in ranged.cut_groups())
+    busy = F.expr(f"account_id IN ({cut})" if cut else "false")
+    whole = in_bounded_tasks(ranged.rows.where(~busy), size, "account_id")
+    parts = _trace_whole(whole, ledger.accounts)
+    return parts.union(_trace_in_ranges(ranged, busy, ledger.accounts)) if cut else parts
 
 
-def _movements(marked_transfers: DataFrame) -> DataFrame:
-    """Both sides of each transfer in cents, with all that its account has paid and received."""
+def _sides(marked_transfers: DataFrame) -> tuple[DataFrame, int]:
+    """Both sides of each transfer in cents, and their number."""
     moving = marked_transfers.where(f"amount != 0 AND {SENDER} != {RECEIVER}")
     amount, flagged = cents(F.col("amount")), F.col("flag_count") > 0
     transfers, counted = stage_measured(
-        moving.select("txn_id", SENDER, RECEIVER, amount.alias("cents"), flagged.alias("flagged"))
+        moving.select("txn_id", SENDER, RECEIVER, amount.alias("cents"), flagged.alias("flagged")),
+        compact=True,
     )
     sides = transfers.selectExpr(
         f"stack(2, {SENDER}, {RECEIVER}, -cents, {RECEIVER}, {SENDER}, cents)"
@@ -55,33 +58,82 @@ def _movements(marked_transfers: DataFrame) -> DataFrame:
         "txn_id",
         "flagged",
     )
-    ranged = RangedOrder(sides, ["txn_id"], ["account_id"], size=2 * counted["rows"])
-    paid, received = ranged.running_sums(F.expr("-least(change, 0)"), F.expr("greatest(change, 0)"))
-    return ranged.rows.withColumns({"paid": paid, "received": received}).drop(RANGE)
+    return sides, 2 * counted["rows"]
 
 
-def _opening_money(movements: DataFrame, accounts: DataFrame) -> DataFrame:
-    """What the stored balance implies, or more if the account would else have gone below zero."""
+def _trace_whole(sides: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The parts for accounts that each lie in one range. Every step keeps their partitioning."""
+    account = Window.partitionBy("account_id", RANGE)
+    by_id = account.orderBy("txn_id")
+    totals = {name: F.sum(F.expr(value)).over(by_id) for name, value in _TOTALS.items()}
+    movements = sides.withColumns({**totals, "is_first": F.row_number().over(by_id) == 1})
+    # The first movement is listed a second time, to stand for the opening money.
+    listed = (
+        movements.withColumns({name: F.expr(need).over(account) for name, need in _NEEDS.items()})
+        .withColumn("opens", F.expr("explode(if(is_first, array(true, false), array(false)))"))
+        .withColumn("receives", F.expr("opens OR change > 0"))
+    )
+    balances = accounts.selectExpr("account_id AS holder", "balance")
+    stretches = (
+        listed.join(balances, F.expr("account_id = holder AND receives"), "left")
+        .withColumn("opening", _opening_money())
+        .where("NOT opens OR opening > 0")
+        .selectExpr(
+            "account_id",
+            RANGE,
+            f"if(opens, 0, if(receives, {_RECEIPT_START}, {_PAYMENT_START})) AS start",
+            "receives",
+            f"if(receives, NULL, {_PAYMENT}) AS payment",
+            f"if(opens, {_OPENING}, if(receives, {_RECEIPT}, NULL)) AS receipt",
+        )
+    )
+    so_far = account.orderBy("start", "receives").rowsBetween(Window.unboundedPreceding, 0)
+    return _parts(stretches, lambda side: F.last(side, ignorenulls=True).over(so_far))
+
+
+def _trace_in_ranges(by_id: RangedOrder, busy: Column, accounts: DataFrame) -> DataFrame:
+    """The parts for the `busy` accounts, which are cut into ranges anew for the second sort."""
+    totals = dict(zip(_TOTALS, by_id.running_sums(*map(F.expr, _TOTALS.values()))))
+    movements = stage(by_id.rows.where(busy).withColumns(totals).drop(RANGE), compact=True)
     needs = movements.groupBy("account_id").agg(
-        F.sum("change").alias("gained"), F.expr("max(paid - received) AS shortfall")
+        *(F.expr(need).alias(name) for name, need in _NEEDS.items())
     )
-    opening = F.greatest(cents(F.col("balance")) - F.col("gained"), "shortfall", F.lit(0))
-    return needs.join(accounts, "account_id", "left").select("account_id", opening.alias("opening"))
+    known = needs.join(accounts, "account_id", "left")
+    openings = stage(known.select("account_id", _opening_money().alias("opening")))
+    stretches, counted = stage_measured(_stretches(movements, openings), compact=True)
+    release(movements, openings)
+
+    ranged = RangedOrder(stretches, ["start", "is_receipt"], ["account_id"], size=counted["rows"])
+    return _parts(ranged.rows, ranged.last_known)
+
+
+def _opening_money() -> Column:
+    """What the stored balance implies, or more if the account would else have gone below zero."""
+    return F.greatest(cents(F.col("balance")) - F.col("gained"), "shortfall", F.lit(0))
 
 
 def _stretches(movements: DataFrame, openings: DataFrame) -> DataFrame:
     payments = movements.where("change < 0").selectExpr(
-        "account_id",
-        "paid + change AS start",
-        "0 AS is_receipt",
-        "struct(txn_id, other, paid AS end) AS payment",
+        "account_id", f"{_PAYMENT_START} AS start", "0 AS is_receipt", f"{_PAYMENT} AS payment"
     )
     received = lookup(movements.where("change > 0"), openings, "account_id", spread_by="txn_id")
     opened = openings.where("opening > 0")
     receipts = received.selectExpr(
-        "account_id",
-        "opening + received - change AS start",
-        "1 AS is_receipt",
-        "struct(txn_id, flagged, opening + received AS end) AS receipt",
-    ).union(opened.selectExpr("account_id", "0L", "1", "struct(bigint(NULL), false, opening)"))
+        "account_id", f"{_RECEIPT_START} AS start", "1 AS is_receipt", f"{_RECEIPT} AS receipt"
+    ).union(opened.selectExpr("account_id", "0L", "1", _OPENING))
     return payments.unionByName(receipts, allowMissingColumns=True)
+
+
+def _parts(stretches: DataFrame, last_known: Callable[[str], Column]) -> DataFrame:
+    """At each start, the overlap of the latest payment and the latest receipt."""
+    current = {side: last_known(side) for side in ("payment", "receipt")}
+    overlap = F.least("payment.end", "receipt.end") - F.col("start")
+    parts = stretches.withColumns(current).where("payment IS NOT NULL AND receipt IS NOT NULL")
+    return parts.where(overlap > 0).select(
+        "payment.txn_id",
+        F.col("receipt.txn_id").alias("source_txn_id"),
+        F.col("account_id").alias("payer_account_id"),
+        F.col("payment.other").alias("payee_account_id"),
+        from_cents(overlap).alias("funded_amount"),
+        F.col("receipt.flagged").alias("source_flagged"),
+    )
