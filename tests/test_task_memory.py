@@ -32,11 +32,12 @@ def test_runs_are_merged_in_many_tasks(spark, sample_dir, output_dir, small_task
     assert len(runs.rows.inputFiles()) > 50
 
 
-def test_no_task_counts_the_senders_of_all_days(spark, sample_dir, small_tasks):
+def test_no_task_counts_the_senders_of_all_days(spark, sample_dir, small_tasks, monkeypatch):
     def check() -> None:
         assert_matches_sql(daily_figures(spark, sample_dir), "daily_fraud_summary", sample_dir)
 
-    assert effort_of(spark, check).task_rows < 35_000
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5_000)
+    assert effort_of(spark, check).task_rows < 15_000
 
 
 def test_no_task_audits_all_keys(spark, sample_dir, small_tasks, monkeypatch):
